@@ -1,0 +1,41 @@
+"""Holding a Spark result against the same result from DuckDB."""
+
+from pathlib import Path
+
+import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+def run_sql(statement: str, data_dir: str) -> pa.Table:
+    """Run `statement` with every Parquet table of the folder as a view."""
+    with duckdb.connect() as connection:
+        connection.sql("SET enable_progress_bar = false")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
+        return connection.sql(statement).to_arrow_table()
+
+
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9) -> None:
+    """The same columns, types and rows in any order. Floating-point values may differ by `tolerance`."""
+    actual, expected = (table.toArrow() if isinstance(table, DataFrame) else table for table in (actual, expected))
+    assert [_described(field) for field in actual.schema] == [_described(field) for field in expected.schema]
+    assert actual.num_rows == expected.num_rows
+    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_nested(field.type))]
+    actual, expected = (table.sort_by([(name, "ascending") for name in exact]) for table in (actual, expected))
+    for name in actual.column_names:
+        left, right = actual[name], expected[name]
+        if pa.types.is_list(left.type):
+            assert pc.list_value_length(left).equals(pc.list_value_length(right)), name
+            left, right = pc.list_flatten(left), pc.list_flatten(right)
+        if pa.types.is_floating(left.type):
+            assert left.is_null().equals(right.is_null()), name
+            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), tolerance, tolerance, err_msg=name)
+        else:
+            assert left.equals(right), name
+
+
+def _described(field: pa.Field) -> tuple[str, str]:
+    return field.name, f"list of {field.type.value_type}" if pa.types.is_list(field.type) else str(field.type)
