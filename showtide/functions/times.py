@@ -31,7 +31,7 @@ def time_literal(moment: datetime) -> Column:
 
 def epoch_seconds(time: Column | str) -> Column:
     """Whole seconds since the start of 1970."""
-    return (_column(time) - time_literal(datetime(1970, 1, 1))).cast("long")
+    return (_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
 
 
 def epoch_week(time: Column | str) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import CHANNEL, DURATION, END, SHOW, START, USER, VIEW_CHANNEL, VIEW_COLUMNS
+from showtide.functions.projections import computed_once
 from showtide.functions.times import add_seconds, parse_time
 
 # Anything shorter is zapping, not watching.
@@ -60,11 +61,7 @@ def clean_airings(parsed: DataFrame) -> DataFrame:
 
 
 def _with_times(raw: DataFrame, texts: dict[str, str]) -> DataFrame:
-    """Add each parsed time under its new name.
-
-    The times come out of a one-row generator. As plain columns, every later filter on them would be pushed below
-    this step and parse the text once more.
-    """
-    times = F.struct(*[parse_time(text).alias(name) for name, text in texts.items()])
+    """Add each parsed time under its new name, and `unreadable`."""
+    times = computed_once(**{name: parse_time(text) for name, text in texts.items()})
     failed = reduce(lambda either, other: either | other, [F.col(name).isNull() for name in texts])
-    return raw.select("*", F.inline(F.array(times))).withColumn("unreadable", F.when(failed, F.struct(*texts.values())))
+    return raw.select("*", times).withColumn("unreadable", F.when(failed, F.struct(*texts.values())))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import CHANNEL, END, MATCHED_COLUMNS, SHOW, START, VIEW_CHANNEL, VIEW_COLUMNS
+from showtide.functions.projections import computed_once
 from showtide.functions.times import epoch_seconds
 from showtide.operators.timeline import AsOfIndex, Intervals, overlap_join
 from showtide.settings import COVERAGE_TARGET
@@ -14,8 +15,9 @@ from showtide.sources.scratch import materialize
 
 def index_airings(airings: DataFrame) -> AsOfIndex:
     """Prepare clean airings for lookups. Of airings that start together the longest counts, then the lowest show."""
-    airing = F.struct((-epoch_seconds("prog_end")).alias("negated_end"), SHOW, "start_time")
-    return AsOfIndex.build(airings, CHANNEL, epoch_seconds("start_time"), airing)
+    timed = airings.withColumn("begin", epoch_seconds("start_time"))
+    airing = F.struct((-epoch_seconds("prog_end")).alias("negated_end"), SHOW, "begin", "start_time")
+    return AsOfIndex.build(timed, CHANNEL, F.col("begin"), airing)
 
 
 def airings_at_ends(views: DataFrame, index: AsOfIndex) -> DataFrame:
@@ -34,9 +36,10 @@ def label_views(views: DataFrame, index: AsOfIndex) -> DataFrame:
 
     The airings at the view's two ends compete. The larger overlap wins, and a tie goes to the start.
     """
-    first, last = _overlap(F.col("at_start")), _overlap(F.col("at_end"))
+    overlaps = computed_once(first=_overlap("at_start"), last=_overlap("at_end"))
+    first, last = F.col("first"), F.col("last")
     show = F.when(last > first, F.col(f"at_end.{SHOW}")).when(first > 0, F.col(f"at_start.{SHOW}"))
-    return _with_end_airings(views, index).select(*views.columns, show.alias(SHOW))
+    return _with_end_airings(views, index).select("*", overlaps).select(*views.columns, show.alias(SHOW))
 
 
 def matched_only(labelled: DataFrame) -> DataFrame:
@@ -90,12 +93,12 @@ def channel_coverage(views: DataFrame, airings: DataFrame, target: float = COVER
 
 
 def _with_end_airings(views: DataFrame, index: AsOfIndex) -> DataFrame:
-    at_start = index.look_up(views, VIEW_CHANNEL, epoch_seconds(START), "at_start")
-    return index.look_up(at_start, VIEW_CHANNEL, epoch_seconds(END), "at_end")
+    timed = views.withColumns({"_start": epoch_seconds(START), "_end": epoch_seconds(END)})
+    at_start = index.look_up(timed, VIEW_CHANNEL, F.col("_start"), "at_start")
+    return index.look_up(at_start, VIEW_CHANNEL, F.col("_end"), "at_end")
 
 
-def _overlap(airing: Column) -> Column:
+def _overlap(airing: str) -> Column:
     """The seconds that a view shares with `airing`; 0 if they share none or there is no airing."""
-    end = F.least(epoch_seconds(END), -airing["negated_end"])
-    start = epoch_seconds(F.greatest(START, airing["start_time"]))
-    return F.when(airing.isNotNull(), F.greatest(end - start, F.lit(0))).otherwise(0)
+    shared = F.least("_end", -F.col(f"{airing}.negated_end")) - F.greatest("_start", f"{airing}.begin")
+    return F.greatest(F.when(F.col(airing).isNotNull(), shared), F.lit(0))

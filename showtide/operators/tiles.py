@@ -42,6 +42,12 @@ def block_of(blocks: int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
 
 
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that would leave most cores idle. Only small inputs have so few partitions; others pass through."""
+    cores = parallelism(scan.sparkSession)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *scan.columns)
+
+
 def copy_to_blocks(df: DataFrame, blocks: int, name: str) -> DataFrame:
     """One copy of every row per block, numbered in column `name`. Many copies are made by many tasks."""
     if blocks > FAN:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showtide.operators import cleaning, embeddings, evaluation, matching, pooling, sessions
 from showtide.operators.interactions import interaction_matrix
+from showtide.operators.tiles import spread
 from showtide.plans import prepare
 from showtide.plans.content import Content
 from showtide.settings import EMBEDDING_DIM, Calendar
@@ -58,7 +59,7 @@ class Dataset:
 
     @cached_property
     def views(self) -> DataFrame:
-        return cleaning.clean_views(cleaning.parse_views(self.table("view_log")))
+        return cleaning.clean_views(cleaning.parse_views(spread(self.table("view_log"))))
 
     @cached_property
     def airings(self) -> DataFrame:
