@@ -8,20 +8,26 @@ from pyspark.sql import functions as F
 DAY_SECONDS = 86_400
 WEEK_SECONDS = 7 * DAY_SECONDS
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 # The two accepted layouts: yyyy-MM-dd HH:mm:ss and dd.MM.yyyy HH:mm:ss. The calendar has no year 0.
-_LAYOUTS = r"^(?:(?!0000)\d{4}-\d\d-\d\d|\d\d\.\d\d\.(?!0000)\d{4}) \d\d:\d\d:\d\d\z"
+_YEAR_FIRST = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_DAY_FIRST = r"^\d\d\.\d\d\.(?!0000)\d\d\d\d \d\d:\d\d:\d\d\z"
 
 # About 100,000 years: beyond every readable time, yet within what a timestamp can hold.
 _LONGEST_SPAN_SECONDS = 3_200_000_000_000
 
 
-def parse_time(text: Column | str) -> Column:
-    """The time that `text` spells in either accepted layout, or null. Dotted dates are always day first."""
-    trimmed = F.trim(text)
-    day, month, year, clock = (F.substring(trimmed, at, size) for at, size in ((1, 2), (4, 2), (7, 4), (11, 9)))
-    reordered = F.concat(F.concat_ws("-", year, month, day), clock)
-    year_first = F.when(F.substring(trimmed, 3, 1) == ".", reordered).otherwise(trimmed)
-    return F.when(trimmed.rlike(_LAYOUTS), year_first.try_cast("timestamp_ntz"))
+def parse_time(column: str) -> Column:
+    """The time that a text column spells in either accepted layout, or null. Dotted dates are always day first.
+
+    Both layouts end in a cast, which is much faster than parsing by pattern and never goes through a time zone.
+    """
+    text = f"trim(`{column}`)"
+    day, month, year, clock = (f"substr({text}, {at}, {size})" for at, size in ((1, 2), (4, 2), (7, 4), (11, 9)))
+    year_first = f"""CASE WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN {text}
+                          WHEN {text} RLIKE r'{_DAY_FIRST}' THEN concat({year}, '-', {month}, '-', {day}, {clock}) END"""
+    return F.expr(f"try_cast({year_first} AS timestamp_ntz)")
 
 
 def time_literal(moment: datetime) -> Column:
@@ -29,14 +35,19 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-def epoch_seconds(time: Column | str) -> Column:
+def epoch_seconds(column: str) -> Column:
     """Whole seconds since the start of 1970."""
-    return (_column(time) - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("long")
+    return F.expr(f"cast(`{column}` - {_EPOCH} AS long)")
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The inverse of `epoch_seconds`."""
+    return F.expr(_EPOCH) + seconds.cast("interval second")
 
 
-def epoch_week(time: Column | str) -> Column:
+def epoch_week(column: str) -> Column:
     """Whole weeks since the first Monday of 1970. Unlike the ISO week it never repeats, so tables are filed by it."""
-    return F.floor((epoch_seconds(time) - 4 * DAY_SECONDS) / WEEK_SECONDS).cast("int")
+    return F.floor((epoch_seconds(column) - 4 * DAY_SECONDS) / WEEK_SECONDS).cast("int")
 
 
 def add_seconds(time: Column | str, seconds: Column | str) -> Column:

@@ -43,7 +43,11 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
-def weighted_sum(vector: str, weight: str, dim: int) -> Column:
-    """Aggregate: the sum of `weight` times `vector`. One plain sum per position lets Spark combine before shuffling."""
-    sums = ", ".join(f"sum(`{weight}` * `{vector}`[{position}])" for position in range(dim))
+def vector_sum(vector: str, dim: int, weight: str | None = None) -> Column:
+    """Aggregate: the sum of a vector column, times the column `weight` if one is named.
+
+    It is one plain sum per position, so Spark combines the rows of a task before it shuffles.
+    """
+    factor = f"`{weight}` * " if weight else ""
+    sums = ", ".join(f"sum({factor}`{vector}`[{position}])" for position in range(dim))
     return F.expr(f"array({sums})")

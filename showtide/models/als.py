@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from showtide.columns import SHOW, USER
 from showtide.functions.arrays import positions_in, stripes, to_lists, to_matrix
 from showtide.functions.draws import normal_vector
-from showtide.functions.vectors import weighted_sum
+from showtide.functions.vectors import vector_sum
 from showtide.operators import retrieval
 from showtide.operators.embeddings import gram_matrix
 from showtide.operators.interactions import encode_ids
@@ -117,7 +117,7 @@ def _solve(matrix: DataFrame, side: str, other: str, fixed: DataFrame, model: Al
     whole = per_tile(pairs.join(hot, "id", "left_anti"), "id", tiles, solve_whole, f"{side} long, vec array<double>")
     write_down = partial(_equations_of_tile, pair_penalty=pair_penalty)
     parts = per_tile(pairs.join(hot, "id", "left_semi"), "key", tiles, write_down, "id long, row long, terms array<double>")
-    summed = parts.withColumn("one", F.lit(1.0)).groupBy("id", "row").agg(weighted_sum("terms", "one", dim + 1).alias("terms"))
+    summed = parts.groupBy("id", "row").agg(vector_sum("terms", dim + 1).alias("terms"))
     system = F.flatten(F.sort_array(F.collect_list(F.struct("row", "terms")))["terms"])
     return whole.union(summed.groupBy("id").agg(system.alias("system")).select("id", solve_summed("system")))
 

@@ -19,7 +19,7 @@ from showtide.models.training import Embedding
 from showtide.operators import graph, knowledge
 from showtide.operators.embeddings import mean_vectors
 from showtide.operators.interactions import baskets
-from showtide.sources.scratch import materialize
+from showtide.sources.scratch import materialize, materialize_all
 
 ENTITIES_PER_BASKET = 256
 
@@ -83,10 +83,9 @@ class GraphAttention(Network):
 def show_vectors(edges: DataFrame, model: GraphAttention = GraphAttention()) -> DataFrame:
     """A learned vector for every show of the knowledge graph's `edges`."""
     adjacency = knowledge.adjacency(edges)
-    entities = edges.select(F.col("entity_idx").alias("node")).distinct()
-    marks = materialize(entities.withColumn("vec", normal_vector(model.dim, 0.3, model.seed, "node")))
-    neighborhoods = graph.smooth(adjacency, marks, model.dim, model.hops).join(entities, "node", "left_semi")
-
-    facts = materialize(baskets(edges, SHOW, "entity_idx", "entities", ENTITIES_PER_BASKET))
+    entities = adjacency.nodes.where(F.col("kind") == knowledge.ENTITY_KIND)
+    marks = entities.withColumn("vec", normal_vector(model.dim, 0.3, model.seed, "id"))
+    marks, facts = materialize_all(marks, baskets(edges, SHOW, "entity_idx", "entities", ENTITIES_PER_BASKET))
+    neighborhoods = graph.of_kind(adjacency.smooth(marks, model.dim, model.hops), knowledge.ENTITY_KIND, "entity")
     trained = training.fit(model, facts, {"neighborhood": materialize(neighborhoods)})
     return mean_vectors(trained.apply(facts, model.predictor(model.encode), [SHOW]), SHOW, model.dim)

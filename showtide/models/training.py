@@ -23,7 +23,6 @@ from pyspark.sql.types import ArrayType
 from showtide.functions.arrays import sum_by_key, to_lists, to_matrix
 from showtide.models.shards import Examples, Parameters, Rows, by_name, read_parameters
 from showtide.operators.cleaning import union_tables
-from showtide.operators.ordering import small_table
 from showtide.operators.tiles import TILE, block_of, blocks_for, copy_to_blocks, map_tiles, parallelism, place_tiles
 from showtide.settings import SEED
 from showtide.sources.scratch import LoopState, materialize
@@ -119,32 +118,31 @@ def fit(
     Rows are spread by their whole content, so that no user is tied to one shard. Pass `shard_by` to keep groups
     together that are known to be small.
     """
-    spark = examples.sparkSession
     shards = _shard_count(examples, model.embeddings())
     placement = {TILE: block_of(shards, *(shard_by or examples.columns)), "_order": F.hash(*examples.columns)}
     tiled = place_tiles(examples.withColumns(placement), shards).persist()
+    given = [_as_parameters(name, table) for name, table in (features or {}).items()]
     try:
-        given = [
-            table.toDF("id", "vec").select(F.lit(name).alias("name"), "id", F.col("vec").cast("array<float>"))
-            for name, table in (features or {}).items()
-        ]
-        fixed = materialize(_route(tiled, model.features(), union_tables(given))) if given else small_table(spark, [], _ROUTED)
-        state, incoming, losses = LoopState(), fixed, []
+        incoming = fixed = [materialize(_route(tiled, model.features(), union_tables(given)))] if given else []
+        state, losses = LoopState(), []
         for sync in range(model.syncs):
-            sides = tiled.groupBy(TILE).cogroup(place_tiles(incoming, shards).groupBy(TILE))
-            local = sides.applyInArrow(_shard_trainer(model, shards, sync), _ROUTED)
+            local = _train_shards(tiled, incoming, model, shards, sync)
             progress = Observation()
             loss = F.max(F.when(F.col("name") == _LOSS, F.col("vec")[0])).alias(_LOSS)
             averaged = state.advance(_average(local, shards).observe(progress, loss)).where(F.col("name") != _LOSS)
-            incoming = averaged.withColumn(TILE, F.explode("shards")).drop("shards").unionByName(fixed)
-            if progress.get[_LOSS] is not None:
-                losses.append(progress.get[_LOSS])
-                log.info("%s, averaging %d of %d: loss %.4f", type(model).__name__, sync + 1, model.syncs, losses[-1])
+            incoming = [averaged.withColumn(TILE, F.explode("shards")).drop("shards"), *fixed]
+            if (mean_loss := progress.get[_LOSS]) is not None:
+                losses.append(mean_loss)
+                log.info("%s, averaging %d of %d: loss %.4f", type(model).__name__, sync + 1, model.syncs, mean_loss)
     finally:
         tiled.unpersist()
     return Trained(model, union_tables([averaged.drop("shards"), *given]), losses)
 
 
+def _as_parameters(name: str, table: DataFrame) -> DataFrame:
+    return table.toDF("id", "vec").select(F.lit(name).alias("name"), "id", F.col("vec").cast("array<float>"))
+
+
 def _ids(rows: DataFrame, column: str) -> Column:
     return F.col(column) if isinstance(rows.schema[column].dataType, ArrayType) else F.array(column)
 
@@ -166,11 +164,12 @@ def _route(tiled: DataFrame, lookups: Mapping[str, Embedding], parameters: DataF
     return union_tables(wanted).distinct().join(parameters, ["name", "id"])
 
 
-def _shard_trainer(model: ShardedModel, shards: int, sync: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    def train(rows: pa.Table, received: pa.Table) -> pa.Table:
+def _train_shards(tiled: DataFrame, incoming: list[DataFrame], model: ShardedModel, shards: int, sync: int) -> DataFrame:
+    """Every shard's parameter rows after one more stint. `incoming` holds the rows that the shards start from."""
+
+    def train(rows: pa.Table, parameters: Parameters) -> pa.Table:
         shard = rows[TILE][0]
         examples = Examples(rows.sort_by("_order").drop_columns([TILE, "_order"]))
-        parameters = read_parameters(received)
         if sync == 0:
             parameters.update(_start_values(model, examples))
         losses = model.train(examples, parameters, Turn(shard.as_py(), shards, sync))
@@ -180,7 +179,10 @@ def _shard_trainer(model: ShardedModel, shards: int, sync: int) -> Callable[[pa.
         table = pa.concat_tables(values.to_arrow(name) for name, values in learned.items())
         return table.add_column(0, TILE, pa.repeat(shard, table.num_rows))
 
-    return train
+    if not incoming:
+        return tiled.groupBy(TILE).applyInArrow(lambda rows: train(rows, {}), _ROUTED)
+    sides = tiled.groupBy(TILE).cogroup(place_tiles(union_tables(incoming), shards).groupBy(TILE))
+    return sides.applyInArrow(lambda rows, received: train(rows, read_parameters(received)), _ROUTED)
 
 
 def _start_values(model: ShardedModel, examples: Examples) -> Parameters:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from showtide.columns import SHOW, USER
 from showtide.functions.arrays import dense_stripes, positions_in, to_lists, to_matrix, unit_rows
-from showtide.functions.vectors import is_usable, scaled, weighted_sum
+from showtide.functions.vectors import is_usable, scaled, vector_sum
 from showtide.operators import retrieval
 from showtide.operators.tiles import TILE, block_of, map_tiles, rows_for_tiles, sum_batches, tiles_for
 from showtide.sources.scratch import materialize
@@ -28,7 +28,7 @@ def usable_vectors(delivered: DataFrame, dim: int) -> DataFrame:
 def mean_vectors(rows: DataFrame, key: str, dim: int, weight: Column | float = 1.0) -> DataFrame:
     """The mean `vec` per key, under positive weights."""
     weighted = rows.withColumn("_weight", F.lit(weight)).groupBy(key)
-    sums = weighted.agg(weighted_sum("vec", "_weight", dim).alias("vec"), F.sum("_weight").alias("_total"))
+    sums = weighted.agg(vector_sum("vec", dim, "_weight").alias("vec"), F.sum("_weight").alias("_total"))
     return sums.select(key, scaled("vec", 1 / F.col("_total")).alias("vec"))
 
 

@@ -1,67 +1,141 @@
-"""Weighted graphs as edge tables (src, dst, weight), and the smoothing of node vectors over them."""
+"""Degree-normalised graphs between shows and one other kind of node, and the smoothing of vectors over them.
 
+Node vectors are tables (kind, id, vec). The kind keeps a user and a show with the same id apart.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import SHOW, USER
-from showtide.functions.vectors import is_complete, scaled, weighted_sum, zeros
+from showtide.functions.arrays import dense_stripes, to_lists, to_matrix
+from showtide.functions.vectors import is_complete, scaled, vector_sum, zeros
+from showtide.operators.tiles import TILE, block_of, map_tiles, tiles_for
 from showtide.sources.scratch import materialize
 
+USER_KIND = "user"
+SHOW_KIND = "show"
+NODE = ["kind", "id"]
 
-def node(kind: str, column: str) -> Column:
-    """A node of the viewing graph. The kind keeps a user and a show with the same id apart."""
-    return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
-
+LINKS_PER_TILE = 500_000
 
-def both_ways(links: DataFrame, one: Column, other: Column, weight: Column) -> DataFrame:
-    """Two edges for every link."""
-    ways = [F.struct(src.alias("src"), dst.alias("dst")) for src, dst in ((one, other), (other, one))]
-    return links.select(F.inline(F.array(*ways)), weight.alias("weight"))
+# A node with more links than this has them dealt out to several tiles.
+LINKS_PER_PIECE = 16_384
 
 
-def viewing_graph(matrix: DataFrame) -> DataFrame:
-    """Users and the shows they watched, weighted by the number of views."""
-    return both_ways(matrix, node("user", USER), node("show", SHOW), F.col("views"))
-
-
-def succession_graph(show_transitions: DataFrame) -> DataFrame:
-    """Different shows that are watched one after the other, weighted by how often, in either direction."""
-    moves = show_transitions.where((F.col("markov_order") == 1) & (F.col("prev_id") != F.col("next_id")))
-    edges = both_ways(moves, F.col("prev_id"), F.col("next_id"), F.col("transitions"))
-    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def node(kind: str, column: str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
 
 
-def normalize(edges: DataFrame) -> DataFrame:
-    """Divide every weight of a symmetric graph by the square root of the product of its two nodes' weighted degrees."""
-    degrees = edges.groupBy("src").agg(F.sum("weight").cast("double"))
-    joined = edges.join(degrees.toDF("src", "_out"), "src").join(degrees.toDF("dst", "_in"), "dst")
-    return joined.select("src", "dst", (F.col("weight") / F.sqrt(F.col("_out") * F.col("_in"))).alias("weight"))
+def as_nodes(vectors: DataFrame, kind: str, key: str) -> DataFrame:
+    """A table (key, vec) as node vectors."""
+    return vectors.select(F.lit(kind).alias("kind"), F.col(key).alias("id"), "vec")
 
 
-def node_vectors(users: DataFrame, shows: DataFrame) -> DataFrame:
-    """User and show vectors as one table (node, vec) for the viewing graph."""
-    user_nodes = users.select(node("user", USER).alias("node"), "vec")
-    return user_nodes.unionByName(shows.select(node("show", SHOW).alias("node"), "vec"))
+def of_kind(vectors: DataFrame, kind: str, key: str) -> DataFrame:
+    """The node vectors of one kind as a table (key, vec)."""
+    return vectors.where(F.col("kind") == kind).select(F.col("id").alias(key), "vec")
 
 
-def propagate(edges: DataFrame, vectors: DataFrame, dim: int, hops: int) -> DataFrame:
-    """`smooth` for delivered vectors: every node gets a row, and one without a complete vector starts from zeros."""
-    given = vectors.where(is_complete("vec", dim)).select("node", F.col("vec").cast("array<double>"))
-    nodes = edges.select(F.col("src").alias("node")).distinct()
-    start = nodes.join(given, "node", "left").withColumn("vec", F.coalesce("vec", zeros(dim)))
-    return smooth(edges, materialize(start), dim, hops)
+def both_ways(links: DataFrame, one: Column, other: Column, weight: str) -> DataFrame:
+    """Two edges (src, dst, weight) for every link."""
+    ways = [F.struct(src.alias("src"), dst.alias("dst")) for src, dst in ((one, other), (other, one))]
+    return links.select(F.inline(F.array(*ways)), F.col(weight).alias("weight"))
 
 
-def smooth(edges: DataFrame, vectors: DataFrame, dim: int, hops: int) -> DataFrame:
-    """For each node, the mean of what reaches it from `vectors` (node, vec) over 0 to `hops` weighted hops.
+def normalized_links(pairs: DataFrame, key: str, strength: Column) -> DataFrame:
+    """Per pair of `key` and show: its `strength` over the square root of the product of the two weighted degrees.
 
-    The sum of all layers is built as x + A(x + A(x + ...)), so no layer has to be kept. Each hop is a join and a sum
-    that is combined before its shuffle, so the edges of a hub are never gathered. Both inputs are read once per hop
-    and should be stored tables.
+    Columns: id, tv_show_id, weight, and the number of `links` that the id has.
     """
-    start = total = vectors.select("node", "vec")
-    for _ in range(hops):
-        sent = edges.join(total.toDF("src", "vec"), "src").select(F.col("dst").alias("node"), "vec", "weight")
-        arriving = sent.unionByName(start.withColumn("weight", F.lit(1.0)))
-        total = arriving.groupBy("node").agg(weighted_sum("vec", "weight", dim).alias("vec"))
-    return total.withColumn("vec", scaled("vec", 1 / (hops + 1)))
+    links = pairs.select(F.col(key).alias("id"), SHOW, strength.cast("double").alias("weight"))
+    own = links.groupBy("id").agg(F.sum("weight").alias("_degree"), F.count("*").alias("links"))
+    shows = links.groupBy(SHOW).agg(F.sum("weight").alias("_show_degree"))
+    weight = F.col("weight") / F.sqrt(F.col("_degree") * F.col("_show_degree"))
+    return links.join(own, "id").join(shows, SHOW).select("id", SHOW, weight.alias("weight"), "links")
+
+
+def normalized_adjacency(matrix: DataFrame) -> DataFrame:
+    """Both directions of every link between a user and a watched show. View counts decide the weights."""
+    links = normalized_links(matrix, USER, F.col("views"))
+    edges = both_ways(links, node(USER_KIND, "id"), node(SHOW_KIND, SHOW), "weight")
+    return edges.select("src.*", "dst.*", "weight").toDF("src_kind", "src_id", "dst_kind", "dst_id", "weight")
+
+
+@dataclass(frozen=True)
+class ShowGraph:
+    """The normalised links between shows and nodes of `kind`, cut into tiles. `routes` lists each tile's nodes."""
+
+    kind: str
+    links: DataFrame
+    routes: DataFrame
+    tiles: int
+
+    @classmethod
+    def build(cls, pairs: DataFrame, kind: str, key: str, strength: Column) -> "ShowGraph":
+        """From a stored table of distinct pairs. A show's links spread over all tiles, so a hub is never gathered."""
+        tiles = tiles_for(pairs.sparkSession, pairs.count(), LINKS_PER_TILE)
+        piece = F.pmod(F.xxhash64(SHOW), F.ceil(F.col("links") / LINKS_PER_PIECE))
+        tiled = normalized_links(pairs, key, strength).withColumn(TILE, block_of(tiles, "id", piece))
+        links = materialize(tiled.drop("links"))
+        ends = links.select(TILE, F.inline(F.array(node(kind, "id"), node(SHOW_KIND, SHOW))))
+        return cls(kind, links, materialize(ends.distinct()), tiles)
+
+    @classmethod
+    def of_viewing(cls, matrix: DataFrame) -> "ShowGraph":
+        """Users and the shows they watched, weighted by the number of views."""
+        return cls.build(matrix, USER_KIND, USER, F.col("views"))
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self.routes.select(*NODE).distinct()
+
+    def propagate(self, delivered: DataFrame, dim: int, hops: int) -> DataFrame:
+        """`smooth` for delivered vectors: every node gets a row, and one without a complete vector starts from zero."""
+        given = delivered.where(is_complete("vec", dim)).withColumn("vec", F.col("vec").cast("array<double>"))
+        start = self.nodes.join(given, NODE, "left").withColumn("vec", F.coalesce("vec", zeros(dim)))
+        return self.smooth(materialize(start), dim, hops)
+
+    def smooth(self, vectors: DataFrame, dim: int, hops: int) -> DataFrame:
+        """For each node, the mean of what reaches it from the stored table `vectors` over 0 to `hops` weighted hops.
+
+        A missing row stands for zeros, in `vectors` and in the result. The sum of all layers is built as
+        x + A(x + A(x + ...)), so no layer has to be kept. A vector travels once per tile, not once per link.
+        """
+        start = total = vectors.select(*NODE, "vec")
+        other_kind = self.kind
+        for _ in range(hops):
+            arriving = map_tiles(
+                self.links,
+                self.routes.join(total, NODE),
+                self.tiles,
+                lambda links, sent: _hop(links, sent, other_kind),
+                "kind string, id long, vec array<double>",
+            )
+            total = arriving.unionByName(start).groupBy(*NODE).agg(vector_sum("vec", dim).alias("vec"))
+        return total.withColumn("vec", scaled("vec", 1 / (hops + 1)))
+
+
+def _hop(links: pa.Table, sent: pa.Table, other_kind: str) -> Iterator[list]:
+    """What one tile's links carry to each of its nodes, in both directions."""
+    links = links.sort_by("id")
+    ids, lengths = np.unique(links["id"].to_numpy(), return_counts=True)
+    show_ids, columns = np.unique(links[SHOW].to_numpy(), return_inverse=True)
+    senders, vectors = sent["id"].to_numpy(), to_matrix(sent["vec"])
+    from_show = pc.equal(sent["kind"], SHOW_KIND).to_numpy()
+
+    others, shows = np.zeros((len(ids), vectors.shape[1])), np.zeros((len(show_ids), vectors.shape[1]))
+    others[np.searchsorted(ids, senders[~from_show])] = vectors[~from_show]
+    shows[np.searchsorted(show_ids, senders[from_show])] = vectors[from_show]
+
+    to_others, to_shows = np.zeros_like(others), np.zeros_like(shows)
+    for rows, used, weights in dense_stripes(lengths, columns, links["weight"].to_numpy()):
+        to_others[rows] = weights @ shows[used]
+        to_shows[used] += weights.T @ others[rows]
+    yield [pa.repeat(other_kind, len(ids)), ids, to_lists(to_others)]
+    yield [pa.repeat(SHOW_KIND, len(show_ids)), show_ids, to_lists(to_shows)]

@@ -12,6 +12,8 @@ from showtide.operators.ordering import number_rows
 from showtide.settings import EMBEDDING_DIM
 from showtide.sources.scratch import materialize
 
+ENTITY_KIND = "entity"
+
 
 @dataclass(frozen=True)
 class KnowledgeGraph:
@@ -41,13 +43,12 @@ def build_graph(catalog: DataFrame, airings: DataFrame) -> KnowledgeGraph:
     return KnowledgeGraph(edges.select(SHOW, "relation", "entity", "show_idx", "entity_idx"), nodes)
 
 
-def adjacency(edges: DataFrame) -> DataFrame:
-    """The degree-normalised graph over node numbers, as a stored table."""
-    return materialize(graph.normalize(graph.both_ways(edges, F.col("show_idx"), F.col("entity_idx"), F.lit(1))))
+def adjacency(edges: DataFrame) -> graph.ShowGraph:
+    """The degree-normalised graph of shows and entity numbers, from the stored `edges`."""
+    return graph.ShowGraph.build(edges, ENTITY_KIND, "entity_idx", F.lit(1))
 
 
 def smooth_show_vectors(edges: DataFrame, shows: DataFrame, dim: int = EMBEDDING_DIM, hops: int = 2) -> DataFrame:
     """Spread show vectors over shared entities with nothing learned (Wu et al. 2019), so that new shows get one."""
-    numbers = edges.select(SHOW, F.col("show_idx").alias("node")).distinct()
-    smoothed = graph.propagate(adjacency(edges), numbers.join(shows, SHOW), dim, hops)
-    return numbers.join(smoothed, "node").select(SHOW, "vec")
+    smoothed = adjacency(edges).propagate(graph.as_nodes(shows, graph.SHOW_KIND, SHOW), dim, hops)
+    return graph.of_kind(smoothed, graph.SHOW_KIND, SHOW)

@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from showtide.columns import CHANNEL, END, MATCHED_COLUMNS, SHOW, START, VIEW_CHANNEL, VIEW_COLUMNS
 from showtide.functions.projections import computed_once
-from showtide.functions.times import epoch_seconds
+from showtide.functions.times import epoch_seconds, from_epoch_seconds
 from showtide.operators.timeline import AsOfIndex, Intervals, overlap_join
 from showtide.settings import COVERAGE_TARGET
-from showtide.sources.scratch import materialize
 
 
 def index_airings(airings: DataFrame) -> AsOfIndex:
     """Prepare clean airings for lookups. Of airings that start together the longest counts, then the lowest show."""
     timed = airings.withColumn("begin", epoch_seconds("start_time"))
-    airing = F.struct((-epoch_seconds("prog_end")).alias("negated_end"), SHOW, "begin", "start_time")
+    airing = F.struct((-epoch_seconds("prog_end")).alias("negated_end"), SHOW, "begin")
     return AsOfIndex.build(timed, CHANNEL, F.col("begin"), airing)
 
 
@@ -25,9 +24,9 @@ def airings_at_ends(views: DataFrame, index: AsOfIndex) -> DataFrame:
     return _with_end_airings(views, index).select(
         *views.columns,
         F.col(f"at_start.{SHOW}").alias("start_show_id"),
-        F.col("at_start.start_time").alias("start_airing_time"),
+        from_epoch_seconds(F.col("at_start.begin")).alias("start_airing_time"),
         F.col(f"at_end.{SHOW}").alias("end_show_id"),
-        F.col("at_end.start_time").alias("end_airing_time"),
+        from_epoch_seconds(F.col("at_end.begin")).alias("end_airing_time"),
     )
 
 
@@ -36,10 +35,9 @@ def label_views(views: DataFrame, index: AsOfIndex) -> DataFrame:
 
     The airings at the view's two ends compete. The larger overlap wins, and a tie goes to the start.
     """
-    overlaps = computed_once(first=_overlap("at_start"), last=_overlap("at_end"))
-    first, last = F.col("first"), F.col("last")
-    show = F.when(last > first, F.col(f"at_end.{SHOW}")).when(first > 0, F.col(f"at_start.{SHOW}"))
-    return _with_end_airings(views, index).select("*", overlaps).select(*views.columns, show.alias(SHOW))
+    first, last = _overlap("at_start"), _overlap("at_end")
+    show = f"CASE WHEN {last} > {first} THEN at_end.{SHOW} WHEN {first} > 0 THEN at_start.{SHOW} END"
+    return _with_end_airings(views, index).select(*views.columns, computed_once(**{SHOW: F.expr(show)}))
 
 
 def matched_only(labelled: DataFrame) -> DataFrame:
@@ -54,7 +52,7 @@ def match_views(views: DataFrame, airings: DataFrame) -> DataFrame:
 def overlapping_airings(views: DataFrame, airings: DataFrame) -> DataFrame:
     """One row per view and distinct airing that share time, with the shared seconds in `overlap_s`."""
     times = F.col("start_time").alias("airing_start"), F.col("prog_end").alias("airing_end")
-    distinct = materialize(airings.select(CHANNEL, SHOW, *times).distinct())
+    distinct = airings.select(CHANNEL, SHOW, *times).distinct()
     watched = Intervals(views, VIEW_CHANNEL, epoch_seconds(START), epoch_seconds(END))
     aired = Intervals(distinct, CHANNEL, epoch_seconds("airing_start"), epoch_seconds("airing_end"))
     return overlap_join(watched, aired, "overlap_s").drop(CHANNEL)
@@ -66,8 +64,8 @@ def match_views_exact(views: DataFrame, airings: DataFrame) -> DataFrame:
     Ties go to the earlier airing, then the longer one, then the lower show. Views have no id, so the copies within
     each input partition are counted, matched once and multiplied out again.
     """
-    identity = [*VIEW_COLUMNS, "_origin"]
-    counted = views.withColumn("_origin", F.spark_partition_id()).groupBy(*identity).agg(F.count("*").alias("_copies"))
+    identity = [*VIEW_COLUMNS, "_input"]
+    counted = views.withColumn("_input", F.spark_partition_id()).groupBy(*identity).agg(F.count("*").alias("_copies"))
     preference = F.struct(
         (-F.col("overlap_s")).alias("negated_overlap"), "airing_start", -epoch_seconds("airing_end"), SHOW
     )
@@ -94,11 +92,10 @@ def channel_coverage(views: DataFrame, airings: DataFrame, target: float = COVER
 
 def _with_end_airings(views: DataFrame, index: AsOfIndex) -> DataFrame:
     timed = views.withColumns({"_start": epoch_seconds(START), "_end": epoch_seconds(END)})
-    at_start = index.look_up(timed, VIEW_CHANNEL, F.col("_start"), "at_start")
-    return index.look_up(at_start, VIEW_CHANNEL, F.col("_end"), "at_end")
+    return index.look_up(timed, VIEW_CHANNEL, at_start="_start", at_end="_end")
 
 
-def _overlap(airing: str) -> Column:
+def _overlap(airing: str) -> str:
     """The seconds that a view shares with `airing`; 0 if they share none or there is no airing."""
-    shared = F.least("_end", -F.col(f"{airing}.negated_end")) - F.greatest("_start", f"{airing}.begin")
-    return F.greatest(F.when(F.col(airing).isNotNull(), shared), F.lit(0))
+    shared = f"least(_end, -{airing}.negated_end) - greatest(_start, {airing}.begin)"
+    return f"if({airing} IS NULL, 0, greatest({shared}, 0))"

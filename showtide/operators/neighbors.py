@@ -32,9 +32,10 @@ def estimated_audience_neighbors(
     """`audience_neighbors` with estimated cosines, at a cost per pair of shows that does not grow with the users.
 
     A viewer who adds less than `floor` to a cosine is sampled, in the manner of Zadeh and Goel (2013). By default a
-    cosine of 0.1 has a standard error of at most 0.007.
+    cosine of 0.1 has a standard error of at most 0.007. Estimates have six decimals, so a rerun gives equal rows.
     """
-    return _cosine_neighbors(matrix, USER, k, thinning=Thinning(floor, seed)).drop("shrink", "common")
+    estimated = _cosine_neighbors(matrix, USER, k, thinning=Thinning(floor, seed))
+    return estimated.withColumn("similarity", F.round("similarity", 6)).drop("shrink", "common")
 
 
 def term_neighbors(term_weights: DataFrame, k: int = NEIGHBORS_PER_SHOW) -> DataFrame:

@@ -44,6 +44,12 @@ def in_sorted_blocks(df: DataFrame, order: Order) -> DataFrame:
     return ranges.drop("_origin").withColumn(BLOCK, F.spark_partition_id())
 
 
+def in_window_blocks(df: DataFrame, order: Order) -> DataFrame:
+    """`in_sorted_blocks`, ready for windows over `BLOCK`. Left to itself, Spark would hash several to one task."""
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return in_sorted_blocks(df, order).repartitionById(tasks, BLOCK)
+
+
 def number_rows(df: DataFrame, order: Order, name: str, per: Sequence[str] = ()) -> DataFrame:
     """Number the rows from 0 without holes, in column `name`.
 
@@ -58,7 +64,7 @@ def number_rows(df: DataFrame, order: Order, name: str, per: Sequence[str] = ())
 def running_total(df: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
     """Put the sum of the whole-number column `amount` over all earlier rows in column `name`."""
     so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = in_sorted_blocks(df, order).withColumn(name, F.sum(amount).over(so_far) - F.col(amount))
+    local = in_window_blocks(df, order).withColumn(name, F.sum(amount).over(so_far) - F.col(amount))
     return _continue_across_blocks(materialize(local), name, F.col(amount), per=())
 
 

@@ -1,7 +1,8 @@
 """Ordered views of a session or a user: histories, training windows and the shows before each view.
 
-A screen that is never switched off has one endless session, so no window here runs over a whole session or user.
-The views are numbered by a balanced sort, and each window covers a fixed stretch of those numbers.
+A screen that is never switched off has one endless session, so a window runs over whole sessions or users only once
+the longest is known to be short. Otherwise the views are numbered by a balanced sort and handled in stretches.
+The views are read more than once, so they should be a stored table.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +15,20 @@ VIEWS_PER_STRETCH = 16_384
 
 
 def number_views(views: DataFrame, owner: str) -> DataFrame:
-    """The views that have an `owner` (a user or session column), with consecutive `view_no` in view order."""
-    columns = dict.fromkeys([USER, owner, SHOW, *VIEW_ORDER])
-    return number_rows(views.where(F.col(owner).isNotNull()).select(*columns), [owner, *VIEW_ORDER], "view_no")
+    """The views that have an `owner` (a user or session column), in view order.
+
+    `view_no` counts the owner's earlier views and `views_after` the later ones.
+    """
+    owned = views.where(F.col(owner).isNotNull()).select(*dict.fromkeys([USER, owner, SHOW, *VIEW_ORDER]))
+    whole = Window.partitionBy(owner)
+    if owned.groupBy(owner).count().where(F.col("count") > VIEWS_PER_STRETCH).isEmpty():
+        numbered = owned.withColumn("view_no", F.row_number().over(whole.orderBy(*VIEW_ORDER)).cast("long") - 1)
+        return numbered.withColumn("views_after", F.max("view_no").over(whole) - F.col("view_no"))
+
+    placed = number_rows(owned, [owner, *VIEW_ORDER], "_place")
+    bounds = placed.groupBy(owner).agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
+    counts = "_place - _first AS view_no", "_last - _place AS views_after"
+    return placed.join(bounds, owner).selectExpr(*owned.columns, *counts)
 
 
 def with_preceding(numbered: DataFrame, owner: str, column: str, depth: int) -> DataFrame:
@@ -27,20 +39,19 @@ def with_preceding(numbered: DataFrame, owner: str, column: str, depth: int) ->
     size = max(VIEWS_PER_STRETCH, depth)
     home = F.floor(F.col("view_no") / size)
     needed_in = F.explode(F.sequence(home, F.floor((F.col("view_no") + depth) / size)))
-    earlier = Window.partitionBy("_stretch", owner).orderBy("view_no").rowsBetween(-depth, -1)
-    looked_back = numbered.withColumn("_stretch", needed_in).withColumn("preceding", F.collect_list(column).over(earlier))
+    earlier = Window.partitionBy(owner, "_stretch").orderBy("view_no").rowsBetween(-depth, -1)
+    stretches = numbered.withColumn("_stretch", needed_in)
+    looked_back = stretches.withColumn("preceding", F.collect_list(column).over(earlier))
     return looked_back.where(F.col("_stretch") == home).drop("_stretch")
 
 
 def next_show_examples(views: DataFrame, max_length: int = 100) -> DataFrame:
     """One row per view that is not the first of its session: the latest shows before it, and its own show."""
-    numbered = number_views(views, SESSION)
-    first_views = numbered.groupBy(SESSION).agg(F.min("view_no").alias("_first"))
-    examples = with_preceding(numbered, SESSION, SHOW, max_length).where(F.size("preceding") > 0)
-    return examples.join(first_views, SESSION).select(
+    examples = with_preceding(number_views(views, SESSION), SESSION, SHOW, max_length)
+    return examples.where(F.size("preceding") > 0).select(
         USER,
         SESSION,
-        (F.col("view_no") - F.col("_first") + 1).cast("int").alias("position"),
+        (F.col("view_no") + 1).cast("int").alias("position"),
         F.col("preceding").alias("prefix"),
         F.col(SHOW).alias("next_show_id"),
     )
@@ -52,11 +63,9 @@ def show_windows(views: DataFrame, owner: str, length: int, overlap: int = 0) ->
     `age` is 0 for the latest window, 1 for the one before, and so on. Each window also begins with the last
     `overlap` shows of the window before it.
     """
-    numbered = number_views(views, owner)
-    last_views = numbered.groupBy(owner).agg(F.max("view_no").alias("_last"))
-    from_end = F.col("_last") - F.col("view_no")
+    from_end = F.col("views_after")
     ages = F.sequence(F.floor(F.greatest(from_end - overlap, F.lit(0)) / length), F.floor(from_end / length))
-    placed = numbered.join(last_views, owner).withColumn("age", F.explode(ages))
+    placed = number_views(views, owner).withColumn("age", F.explode(ages))
     return placed.groupBy(*dict.fromkeys([USER, owner]), "age").agg(_listed(SHOW, F.col("view_no")).alias("shows"))
 
 

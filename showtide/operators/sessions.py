@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from showtide.columns import DURATION, END, SESSION, SHOW, START, USER, VIEW_CHANNEL, VIEW_ORDER
 from showtide.functions.times import epoch_seconds
-from showtide.operators.ordering import BLOCK, in_sorted_blocks, small_table
+from showtide.operators.ordering import BLOCK, in_window_blocks, small_table
 from showtide.settings import Calendar, Weeks
 from showtide.sources.scratch import materialize
 
@@ -28,8 +28,12 @@ def sessionize(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_u
     in_block = Window.partitionBy(BLOCK).orderBy(USER, *VIEW_ORDER)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     pause = (F.col(START) - F.lag(START).over(in_block)).cast("long")
-    gaps = in_sorted_blocks(views, [USER, *VIEW_ORDER]).withColumns(
-        {"time_gap": F.when(F.lag(USER).over(in_block) == F.col(USER), pause), "_head": F.row_number().over(in_block) == 1}
+    gaps = in_window_blocks(views, [USER, *VIEW_ORDER]).withColumns(
+        {
+            "time_gap": F.when(F.lag(USER).over(in_block) == F.col(USER), pause),
+            "_head": F.lag(BLOCK).over(in_block).isNull(),
+            "_tail": F.lead(BLOCK).over(in_block).isNull(),
+        }
     )
     new_user = F.col(USER).isNotNull() & F.lit(split_users)
     opens = ~F.col("_head") & F.coalesce(F.col("time_gap") > gap_seconds, new_user)
@@ -114,19 +118,20 @@ def unite_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
 
 
 def _block_seams(local: DataFrame, gap_seconds: int, split_users: bool) -> DataFrame:
-    """The gap and the session of each range's first row, from one summary row per range."""
-    view = F.struct(F.col(USER).alias("user"), epoch_seconds(START).alias("second"))
-    summaries = local.groupBy(BLOCK).agg(F.min(view), F.max(view), F.max("_opened"))
+    """The gap and the session of each range's first row, worked out from the two outer rows of every range."""
+    outer_rows = local.where("_head OR _tail").withColumn("_second", epoch_seconds(START))
+    ends = outer_rows.select(BLOCK, USER, "_second", "_head", "_tail", "_opened").collect()
+    heads, tails = ({row[BLOCK]: row for row in ends if row[end]} for end in ("_head", "_tail"))
     seams, previous = [], None
     session = -1 if split_users else 0
-    for block, head, tail, opened in sorted(summaries.collect(), key=lambda row: row[BLOCK]):
+    for block, head in sorted(heads.items()):
         gap = None
-        if head.user is not None and previous is not None and previous.user == head.user:
-            gap = head.second - previous.second
+        if head[USER] is not None and previous is not None and previous[USER] == head[USER]:
+            gap = head["_second"] - previous["_second"]
             session += gap > gap_seconds
-        elif head.user is not None and split_users:
+        elif head[USER] is not None and split_users:
             session += 1
         seams.append((block, gap, session))
-        session += opened
-        previous = tail
+        previous = tails[block]
+        session += previous["_opened"]
     return small_table(local.sparkSession, seams, f"{BLOCK} int, _head_gap long, _head_session long")

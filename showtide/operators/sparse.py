@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtide.functions.arrays import best_per_row, expand_ranges, positions_in, stripes
+from showtide.functions.arrays import best_per_row, expand_ranges, list_lengths, positions_in, stripes
 from showtide.functions.draws import random_fraction
 from showtide.operators.ordering import best_first, top_k
-from showtide.operators.tiles import TILE, block_of, blocks_for, copy_to_blocks, map_tiles, parallelism
+from showtide.operators.tiles import TILE, TileKernel, block_of, blocks_for, copy_to_blocks, map_tiles, parallelism
 
 ENTRIES_PER_TILE = 4_000_000
 
@@ -78,12 +78,16 @@ class _Tiling:
         )
         return cls(left_blocks, right_blocks, key_blocks)
 
-    def run(self, left: DataFrame, right: DataFrame, kernel: partial, schema: str) -> DataFrame:
-        tile = (F.col("_left") * self.right_blocks + F.col("_right")) * self.key_blocks + block_of(self.key_blocks, "key")
+    def run(self, left: DataFrame, right: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
+        """Run `kernel` on every tile. The right side is copied often, so it travels as one row per vector."""
+        left, right = (side.withColumn("_keys", block_of(self.key_blocks, "key")) for side in (left, right))
+        right = right.groupBy("id", "_keys").agg(F.collect_list(F.struct("key", "value")).alias("entries"))
         left = copy_to_blocks(left, self.right_blocks, "_right").withColumn("_left", block_of(self.left_blocks, "id"))
         right = copy_to_blocks(right, self.left_blocks, "_left").withColumn("_right", block_of(self.right_blocks, "id"))
-        sides = [side.withColumn(TILE, tile).drop("_left", "_right") for side in (left, right)]
-        return map_tiles(*sides, self.left_blocks * self.right_blocks * self.key_blocks, kernel, schema)
+        tile = F.expr(f"(_left * {self.right_blocks} + _right) * {self.key_blocks} + _keys")
+        sides = [side.withColumn(TILE, tile).drop("_left", "_right", "_keys") for side in (left, right)]
+        tiles = self.left_blocks * self.right_blocks * self.key_blocks
+        return map_tiles(*sides, tiles, lambda entries, vectors: kernel(entries, _entries_of(vectors)), schema)
 
 
 def top_products(
@@ -124,6 +128,12 @@ def top_products(
     return best.select("shrink", "id", "other_id", "rank", "score", "common")
 
 
+def _entries_of(vectors: pa.Table) -> pa.Table:
+    keys, values = pc.list_flatten(vectors["entries"]).flatten()
+    ids = np.repeat(vectors["id"].to_numpy(), list_lengths(vectors["entries"]))
+    return pa.table({"id": ids, "key": keys, "value": values})
+
+
 def _best_in_tile(
     left: pa.Table, right: pa.Table, k: int, skip_self: bool, shrinks: Sequence[int], floor: float
 ) -> Iterator[list]:

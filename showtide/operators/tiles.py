@@ -42,10 +42,10 @@ def block_of(blocks: int, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that would leave most cores idle. Only small inputs have so few partitions; others pass through."""
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Deal out by `keys` a scan that would leave most cores idle. Large inputs have partitions enough and pass."""
     cores = parallelism(scan.sparkSession)
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *scan.columns)
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
 
 
 def copy_to_blocks(df: DataFrame, blocks: int, name: str) -> DataFrame:
@@ -94,11 +94,11 @@ def sum_batches(
     def pack(arrays: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"total": [sum(arrays, np.zeros(shape, dtype)).astype(dtype).tobytes()]})
 
-    def unpack(packed: bytes) -> np.ndarray:
-        return np.frombuffer(packed, dtype).reshape(shape)
+    def unpack(packed: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(packed.as_buffer(), dtype).reshape(shape)
 
     def add_partials(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack(unpack(cell.as_py()) for batch in batches for cell in batch["total"])
+        return pack(unpack(cell) for batch in batches for cell in batch["total"])
 
     partials = df.mapInArrow(lambda batches: pack(contribution(b) for b in batches if b.num_rows), "total binary")
     width = min(max(4 * BROADCAST_BYTES // max(zero.nbytes, 1), 2), FAN)
@@ -106,4 +106,4 @@ def sum_batches(
         partitions = blocks_for(partitions, width)
         numbered = partials.withColumn(TILE, F.spark_partition_id() % partitions)
         partials = numbered.repartitionById(partitions, TILE).mapInArrow(add_partials, "total binary")
-    return sum((unpack(row.total) for row in partials.collect()), zero)
+    return sum(map(unpack, partials.toArrow()["total"]), zero)

@@ -1,51 +1,31 @@
 """As-of and interval lookups against keyed events, as equi-joins.
 
 A join on the key alone would compare every probe with every event of its key, and would put a busy key on one
-task. Time is therefore cut into cells and the join runs on key and cell. The cells affect speed only, never results.
+task. Time is therefore cut into cells and the join runs on key and cell. Every key has a grid of its own, with as
+many cells as it needs, so a crowded key costs no more per probe than a quiet one. Grids affect speed, never results.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtide.operators.tiles import blocks_for, broadcast_if_small
+from showtide.operators.tiles import broadcast_if_small
 from showtide.sources.scratch import materialize
 
 EVENTS_PER_CELL = 2
-MAX_CELLS = 2**16
 
-# The room that one event takes in a join's hash table.
-_ENTRY_BYTES = 96
-_FOREVER = 2**62
-
-
-@dataclass(frozen=True)
-class TimeGrid:
-    """Equal cells over the period in which the events lie. The outer two cells are open-ended.
+# The most cells that one row is unrolled into.
+MAX_CELLS = 2**20
 
-    There are fewer cells than an average key has events, and a stray date centuries away adds none.
-    """
+# The room that one entry takes in a join's hash table.
+_ENTRY_BYTES = 64
 
-    origin: int
-    width: int
-    cells: int
-    events: int
+# About twelve days. A longer event counts as this long when the usual length is taken.
+_LONG_SECONDS = 2**20
 
-    @classmethod
-    def fit(cls, events: DataFrame, key: str, start: Column) -> "TimeGrid":
-        period = F.percentile_approx(start, [0.002, 0.998], 1000)
-        count, keys, bounds = events.agg(F.count("*"), F.approx_count_distinct(key), period).first()
-        first, last = bounds or (0, 0)
-        cells = min(blocks_for(count, max(keys, 1) * EVENTS_PER_CELL), MAX_CELLS)
-        return cls(first, blocks_for(last - first + 1, cells), cells, count)
-
-    def cell(self, seconds: Column) -> Column:
-        return F.least(F.greatest(F.floor((seconds - self.origin) / self.width), F.lit(0)), F.lit(self.cells - 1))
-
-    def each_cell(self, start: Column, end: Column) -> Column:
-        """One row per cell of the non-empty interval from `start` up to, but not including, `end`."""
-        return F.explode(F.sequence(self.cell(start), self.cell(end - 1)))
+_FOREVER = 2**62
+_GRID = ("_origin", "_width", "_cells")
 
 
 @dataclass(frozen=True)
@@ -57,7 +37,7 @@ class AsOfIndex:
     """
 
     entries: DataFrame
-    grid: TimeGrid
+    size: int
 
     @classmethod
     def build(cls, events: DataFrame, key: str, start: Column, event: Column) -> "AsOfIndex":
@@ -65,22 +45,25 @@ class AsOfIndex:
 
         Equal starts are merged before anything is sorted, so a key's sort holds at most one row per second.
         """
-        grid = TimeGrid.fit(events, key, start)
         distinct = events.groupBy(F.col(key).alias("_key"), start.alias("_from")).agg(F.min(event).alias("_event"))
-        following = F.lead("_from", default=_FOREVER).over(Window.partitionBy("_key").orderBy("_from"))
-        stretches = distinct.withColumn("_until", following)
-        return cls(stretches.withColumn("_cell", grid.each_cell(F.col("_from"), F.col("_until"))), grid)
-
-    def stored(self) -> "AsOfIndex":
-        """The same index, computed once. A stream would otherwise build it again for every batch."""
-        return replace(self, entries=materialize(self.entries))
-
-    def look_up(self, probes: DataFrame, key: str, at: Column, name: str) -> DataFrame:
-        """Add to every probe the latest event of its key that began at or before second `at`, or null."""
-        entries = broadcast_if_small(self.entries.toDF(*self.entries.columns), 2 * self.grid.events * _ENTRY_BYTES)
-        same_cell = (F.col(key) == F.col("_key")) & (self.grid.cell(at) == F.col("_cell"))
-        current = (F.col("_from") <= at) & (at < F.col("_until"))
-        return probes.join(entries, same_cell & current, "left").select(*probes.columns, F.col("_event").alias(name))
+        whole_key = Window.partitionBy("_key")
+        until = F.lead("_from", default=_FOREVER).over(whole_key.orderBy("_from")).alias("_until")
+        measures = [measure.over(whole_key).alias(name) for name, measure in _measures("_from").items()]
+        stretches = _with_grid(distinct.select("*", until, *measures))
+        entries = materialize(stretches.withColumn("_cell", _each_cell("_from", "_until")))
+        return cls(entries, entries.count())
+
+    def look_up(self, probes: DataFrame, key: str, **seconds: str) -> DataFrame:
+        """For each `name=column`, add as `name` the latest event of the key begun by that column's second, or null."""
+        size_bytes = self.size * _ENTRY_BYTES
+        grids = self.entries.where(f"_until = {_FOREVER} AND _cell = _cells - 1").select("_key", *_GRID)
+        found = probes.join(broadcast_if_small(grids.toDF(key, *_GRID), size_bytes), key, "left")
+        for name, second in seconds.items():
+            entries = self.entries.select("_key", "_cell", "_from", "_until", "_event")
+            entries = broadcast_if_small(entries.toDF("_key", "_cell", "_from", "_until", name), size_bytes)
+            current = f"{key} = _key AND {_cell(second)} = _cell AND _from <= {second} AND {second} < _until"
+            found = found.join(entries, F.expr(current), "left").drop("_key", "_cell", "_from", "_until")
+        return found.select(*probes.columns, *seconds)
 
 
 @dataclass(frozen=True)
@@ -92,8 +75,10 @@ class Intervals:
     start: Column
     end: Column
 
-    def by_cell(self, grid: TimeGrid, name: str) -> DataFrame:
-        return self.rows.where(self.start < self.end).withColumn(name, grid.each_cell(self.start, self.end))
+    def spans(self, start: str, end: str) -> DataFrame:
+        """The rows that last any time, with their two seconds under these names."""
+        spans = self.rows.withColumns({"_key": F.col(self.key), start: self.start, end: self.end})
+        return spans.where(f"{start} < {end}")
 
 
 def overlap_join(probes: Intervals, events: Intervals, name: str) -> DataFrame:
@@ -101,10 +86,44 @@ def overlap_join(probes: Intervals, events: Intervals, name: str) -> DataFrame:
 
     Two intervals meet in every cell that they share, and count only in the cell where their overlap begins.
     """
-    grid = TimeGrid.fit(events.rows, events.key, events.start)
-    begin = F.greatest(probes.start, events.start)
-    shared = F.least(probes.end, events.end) - begin
-    same_cell = (F.col(probes.key) == F.col(events.key)) & (F.col("_probe_cell") == F.col("_event_cell"))
-    counts_here = (shared > 0) & (grid.cell(begin) == F.col("_probe_cell"))
-    pairs = probes.by_cell(grid, "_probe_cell").join(events.by_cell(grid, "_event_cell"), same_cell & counts_here)
-    return pairs.withColumn(name, shared).drop("_probe_cell", "_event_cell")
+    asked, known = probes.spans("_start", "_end"), materialize(events.spans("_from", "_until"))
+    measures = [measure.alias(label) for label, measure in _measures("_from").items()]
+
+    # Cells shorter than the events would only file each event many times over. The grids rest on estimates, so they
+    # are stored to give both sides the same ones.
+    usual_length = F.expr(f"ceil(avg(least(_until - _from, {_LONG_SECONDS}))) AS _length")
+    grids = _with_grid(known.groupBy("_key").agg(*measures, usual_length), least_width="_length")
+    grids = materialize(grids.drop("_length"))
+
+    asked = asked.join(grids, "_key").withColumn("_cell", _each_cell("_start", "_end"))
+    known = known.join(grids, "_key").withColumn("_cell", _each_cell("_from", "_until")).drop(*_GRID)
+    begin = "greatest(_start, _from)"
+    pairs = asked.join(known, ["_key", "_cell"]).withColumn(name, F.expr(f"least(_end, _until) - {begin}"))
+    counted_once = pairs.where(f"{name} > 0 AND {_cell(begin)} = _cell")
+    return counted_once.select(*probes.rows.columns, *events.rows.columns, name)
+
+
+def _measures(start: str) -> dict[str, Column]:
+    """Aggregates: a key's number of events and the period in which they lie. A stray date does not stretch it."""
+    return {"_events": F.count("*"), "_period": F.expr(f"percentile_approx({start}, array(0.01, 0.99), 400)")}
+
+
+def _with_grid(measured: DataFrame, least_width: str = "1") -> DataFrame:
+    """Replace the `_measures` by equal cells over the period. The outer two cells are open-ended."""
+    span = "(_period[1] - _period[0])"
+    wanted = f"least(_events DIV {EVENTS_PER_CELL} + 1, {MAX_CELLS})"
+    width = f"greatest({span} DIV {wanted} + 1, {least_width})"
+
+    # A margin on both sides takes in the events that the percentiles left out.
+    margin = f"({span} DIV 50)"
+    grid = {"_origin": f"_period[0] - {margin}", "_width": width, "_cells": f"({span} + 2 * {margin}) DIV {width} + 1"}
+    return measured.withColumns({name: F.expr(text) for name, text in grid.items()}).drop("_events", "_period")
+
+
+def _cell(second: str) -> str:
+    return f"least(greatest(({second} - _origin) DIV _width, 0), _cells - 1)"
+
+
+def _each_cell(start: str, end: str) -> Column:
+    """One row per cell of the non-empty interval from `start` up to, but not including, `end`."""
+    return F.expr(f"explode(sequence({_cell(start)}, {_cell(f'{end} - 1')}))")

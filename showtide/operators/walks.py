@@ -1,4 +1,4 @@
-"""Random walks over a symmetric graph with whole-number weights.
+"""Random walks over a symmetric graph, given as edges (src, dst, weight) with whole-number weights.
 
 Every unit of weight is a numbered ticket, and a node's edges hold consecutive tickets. A move draws one of the
 node's tickets and looks it up with an equi-join. No neighbour list is ever built, a move costs the same at a hub as
@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showtide.columns import SHOW, USER
 from showtide.functions.draws import random_below, random_fraction
+from showtide.operators.graph import SHOW_KIND, USER_KIND, both_ways, node
 from showtide.operators.ordering import running_total
 from showtide.operators.tiles import blocks_for, broadcast_if_small
 from showtide.settings import SEED
@@ -28,6 +30,18 @@ _CELLS_PER_RUN = 4096
 _EDGE_BYTES = 128
 
 
+def viewing_graph(matrix: DataFrame) -> DataFrame:
+    """Users and the shows they watched, weighted by the number of views."""
+    return both_ways(matrix, node(USER_KIND, USER), node(SHOW_KIND, SHOW), "views")
+
+
+def succession_graph(show_transitions: DataFrame) -> DataFrame:
+    """Different shows that are watched one after the other, weighted by how often, in either direction."""
+    moves = show_transitions.where((F.col("markov_order") == 1) & (F.col("prev_id") != F.col("next_id")))
+    edges = both_ways(moves, F.col("prev_id"), F.col("next_id"), "transitions")
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+
+
 @dataclass(frozen=True)
 class _Tickets:
     """`nodes` is (node, code, tickets), a node's code being its first ticket. `exits` files the edges by cell."""

@@ -2,13 +2,15 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
+from functools import cached_property, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import USER
+from showtide.concurrency import side_by_side
 from showtide.models import als, autoencoder, bpr, contrastive, lightgcn, next_show, skipgram, two_tower
 from showtide.operators import embeddings, evaluation, markov, neighbors, pooling, popularity, retrieval
 from showtide.operators.interactions import interaction_matrix
@@ -34,6 +36,7 @@ class SourceInputs:
 
     workspace: Workspace
     content: Content | None = None
+    _writing_matrix: Lock = field(default_factory=Lock, init=False, repr=False)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -41,7 +44,10 @@ class SourceInputs:
 
     @cached_property
     def matrix(self) -> DataFrame:
-        return self.workspace.interactions.ensure(self.workspace.train.version, lambda: interaction_matrix(self.train))
+        """Written by the first source that asks for it, while the others wait."""
+        with self._writing_matrix:
+            version = self.workspace.train.version
+            return self.workspace.interactions.ensure(version, lambda: interaction_matrix(self.train))
 
 
 @dataclass(frozen=True)
@@ -107,13 +113,13 @@ def _item2vec(inputs: SourceInputs, n: int, **options) -> DataFrame:
 
 
 def _tfidf(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    weights = store_tfidf(inputs.workspace, inputs.content.catalog, **options)
-    return neighbors.recommend(inputs.matrix, neighbors.term_neighbors(weights), n)
+    nearest = neighbors.term_neighbors(store_tfidf(inputs.workspace, inputs.content.catalog, **options))
+    return neighbors.recommend(inputs.matrix, nearest, n)
 
 
 def _bm25(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    weights = store_bm25(inputs.workspace, inputs.content.catalog, **options)
-    return neighbors.recommend(inputs.matrix, neighbors.term_neighbors(weights), n)
+    nearest = neighbors.term_neighbors(store_bm25(inputs.workspace, inputs.content.catalog, **options))
+    return neighbors.recommend(inputs.matrix, nearest, n)
 
 
 def _profile(inputs: SourceInputs, n: int) -> DataFrame:
@@ -152,6 +158,16 @@ def store_source(inputs: SourceInputs, name: str, n: int, options: Options | Non
     return inputs.workspace.candidates(name).ensure(recipe, lambda: source.make(inputs, n, **own_options))
 
 
+def store_sources(
+    inputs: SourceInputs, names: Sequence[str], n: int, options: Options | None = None
+) -> dict[str, DataFrame]:
+    """`store_source` for several sources at the same time."""
+    _check_sources(names, inputs.content)
+    names = list(dict.fromkeys(names))
+    jobs = [partial(store_source, inputs, name, n, options) for name in names]
+    return dict(zip(names, side_by_side(inputs.workspace.spark, *jobs)))
+
+
 def stored_feed(workspace: Workspace, sources: Sequence[str]) -> DataFrame:
     """The stored lists of these sources as one feed."""
     return pooling.as_feed({name: workspace.candidates(name).read() for name in sources})
@@ -165,9 +181,7 @@ def make_candidates(
     pool_size: int = pooling.POOL_SIZE,
 ) -> DataFrame:
     """Run the unfinished `sources`, overwrite the pool with their merge and report how much it can reach."""
-    _check_sources(sources, content)
-    inputs = SourceInputs(workspace, content)
-    lists = {name: store_source(inputs, name, pooling.PLACES_PER_SOURCE, options) for name in sources}
+    lists = store_sources(SourceInputs(workspace, content), sources, pooling.PLACES_PER_SOURCE, options)
     pool = workspace.pool.write(pooling.fuse(pooling.as_feed(lists), pool_size))
     if workspace.validation.is_finished:
         recall = evaluation.pool_recall(pool, evaluation.truth_pairs(workspace.validation.read()), [100]).first()
@@ -186,8 +200,7 @@ def logs_to_candidates(
     make_data(raw, workspace, settings)
     ranking = store_popularity(workspace, **(options or {}).get(POPULARITY, {}))
     for_everyone = ranking.withColumnRenamed(popularity.SCORE, "score").withColumn(USER, F.lit(None).cast("long"))
-    inputs = SourceInputs(workspace)
-    personal = {name: store_source(inputs, name, n, options) for name in COLLABORATIVE_SOURCES}
+    personal = store_sources(SourceInputs(workspace), COLLABORATIVE_SOURCES, n, options)
     return pooling.as_feed({POPULARITY: for_everyone, **personal})
 
 

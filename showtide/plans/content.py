@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import SHOW
+from showtide.concurrency import side_by_side
 from showtide.functions.vectors import zeros
 from showtide.models import graph_encoder
 from showtide.operators import knowledge, similarity, terms
@@ -72,9 +73,12 @@ def store_learned_graph_vectors(workspace: Workspace, catalog: DataFrame, airing
 
 def store_show_vectors(workspace: Workspace, content: Content, airings: DataFrame) -> DataFrame:
     """What rankers see of a show: its reduced text vector, then its smoothed model vector if any were delivered."""
-    vectors = store_reduced_text(workspace, content.usable_text)
-    if content.embeddings is not None:
-        smoothed = store_graph_vectors(workspace, content.catalog, airings, content.embeddings).toDF(SHOW, "smoothed")
-        both = F.concat(F.coalesce("vec", zeros(REDUCED_TEXT_DIM)), F.coalesce("smoothed", zeros(EMBEDDING_DIM)))
-        vectors = vectors.join(smoothed, SHOW, "full").select(SHOW, both.alias("vec"))
-    return workspace.show_vectors.write(vectors)
+    if content.embeddings is None:
+        return workspace.show_vectors.write(store_reduced_text(workspace, content.usable_text))
+    text, smoothed = side_by_side(
+        workspace.spark,
+        lambda: store_reduced_text(workspace, content.usable_text),
+        lambda: store_graph_vectors(workspace, content.catalog, airings, content.embeddings).toDF(SHOW, "smoothed"),
+    )
+    both = F.concat(F.coalesce("vec", zeros(REDUCED_TEXT_DIM)), F.coalesce("smoothed", zeros(EMBEDDING_DIM)))
+    return workspace.show_vectors.write(text.join(smoothed, SHOW, "full").select(SHOW, both.alias("vec")))

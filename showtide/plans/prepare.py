@@ -3,11 +3,13 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from showtide.columns import MATCHED_COLUMNS, SESSION
+from showtide.concurrency import side_by_side
 from showtide.operators import cleaning, matching, sessions
 from showtide.operators.ordering import small_table
 from showtide.settings import COVERAGE_TARGET, Calendar
@@ -41,8 +43,8 @@ def make_data(raw: RawFiles, workspace: Workspace, settings: Preparation = Prepa
 
     A run that is started again skips every stage that was finished from the same files and settings.
     """
-    airings = load_airings(raw, workspace, settings)
-    views = load_views(raw, workspace, settings)
+    loads = [partial(load, raw, workspace, settings) for load in (load_views, load_airings)]
+    views, airings = side_by_side(workspace.spark, *loads)
     recipe = [workspace.views.version, workspace.airings.version, settings.min_view_seconds, settings.exact]
     if not workspace.matched.is_current(recipe):
         store_matches(workspace, views, airings, settings, recipe)
@@ -99,8 +101,8 @@ def store_splits(workspace: Workspace, settings: Preparation = Preparation()) ->
     unfinished = [split for split, stage in stages.items() if not stage.is_current(recipe)]
     if unfinished:
         numbered = sessions.sessionize(workspace.matched.read(), settings.session_gap_seconds)
-        for split in unfinished:
-            _store_split(numbered, split, calendar, stages[split], recipe)
+        writes = [partial(_store_split, numbered, split, calendar, stages[split], recipe) for split in unfinished]
+        side_by_side(workspace.spark, *writes)
     train, validation = workspace.train.facts, workspace.validation.facts
     log.info("%d sessions, %d train views, %d validation views", train["sessions"], train["rows"], validation["rows"])
     return workspace.train.read().unionByName(workspace.validation.read())

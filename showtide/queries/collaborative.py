@@ -1,9 +1,12 @@
 """Recommendations from who watched what: neighbours, factorisations, graphs and their training samples."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showtide.columns import SHOW
+from showtide.columns import SHOW, USER
+from showtide.concurrency import side_by_side
 from showtide.models import als, skipgram
 from showtide.operators import evaluation, graph, neighbors, retrieval, sampling, walks
 from showtide.plans import studies
@@ -66,19 +69,18 @@ def als_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's 50 best unseen shows by the delivered model vectors."""
-    return _retrieve(Dataset(spark, data_dir), retrieval.Search())
+    return retrieval.recommend(*_vectors_and_matrix(Dataset(spark, data_dir)), 50)
 
 
 def embedding_top_k_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """About 95 percent of `embedding_top_k`, from a search of the promising clusters of shows only."""
-    return _retrieve(Dataset(spark, data_dir), retrieval.Search(recall=0.95))
+    return retrieval.recommend(*_vectors_and_matrix(Dataset(spark, data_dir)), 50, retrieval.Search(recall=0.95))
 
 
 def bpr_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the delivered vectors rank each user's watched shows above offered but unwatched ones."""
     data = Dataset(spark, data_dir)
-    users, shows = data.usable_embeddings("user_embeddings"), data.usable_embeddings("show_embeddings")
-    return evaluation.pairwise_loss(users, shows, data.matrix, data.feed)
+    return evaluation.pairwise_loss(*_vectors_and_matrix(data), data.feed)
 
 
 def sample_user_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,28 +95,27 @@ def sample_interaction_negatives(spark: SparkSession, data_dir: str) -> DataFram
 
 def normalized_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symmetric, degree-normalised graph of users and shows."""
-    edges = graph.normalize(graph.viewing_graph(Dataset(spark, data_dir).matrix))
-    return edges.select("src.*", "dst.*", "weight").toDF("src_kind", "src_id", "dst_kind", "dst_id", "weight")
+    return graph.normalized_adjacency(Dataset(spark, data_dir).matrix)
 
 
 def propagate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered user and show vectors, smoothed over three hops of the viewing graph."""
     data = Dataset(spark, data_dir)
-    edges = materialize(graph.normalize(graph.viewing_graph(data.matrix)))
-    vectors = graph.node_vectors(data.table("user_embeddings"), data.table("show_embeddings"))
-    return graph.propagate(edges, vectors, EMBEDDING_DIM, hops=3).select("node.*", "vec")
+    users = graph.as_nodes(data.table("user_embeddings"), graph.USER_KIND, USER)
+    shows = graph.as_nodes(data.table("show_embeddings"), graph.SHOW_KIND, SHOW)
+    return graph.ShowGraph.of_viewing(data.matrix).propagate(users.union(shows), EMBEDDING_DIM, hops=3)
 
 
 def deepwalk_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five weighted random walks of ten moves from every user and show."""
-    drawn = walks.weighted_walks(graph.viewing_graph(Dataset(spark, data_dir).matrix))
+    drawn = walks.weighted_walks(walks.viewing_graph(Dataset(spark, data_dir).matrix))
     return drawn.select("start.*", "walk", "path.id").toDF("start_kind", "start_id", "walk", "path")
 
 
 def walk_embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each show's 100 nearest shows by vectors learned from random walks over the viewing graph."""
-    nodes = skipgram.walk_vectors(walks.weighted_walks(graph.viewing_graph(Dataset(spark, data_dir).matrix)))
-    shows = nodes.where(F.col("node.kind") == "show").select(F.col("node.id").alias(SHOW), "vec")
+    nodes = skipgram.walk_vectors(walks.weighted_walks(walks.viewing_graph(Dataset(spark, data_dir).matrix)))
+    shows = nodes.where(F.col("node.kind") == graph.SHOW_KIND).select(F.col("node.id").alias(SHOW), "vec")
     return retrieval.nearest_shows(materialize(shows), 100, retrieval.UNROUNDED)
 
 
@@ -123,6 +124,7 @@ def _lists(spark: SparkSession, data_dir: str, source: str, n: int) -> DataFrame
     return store_source(SourceInputs(data.staged(train=data.train)), source, n)
 
 
-def _retrieve(data: Dataset, search: retrieval.Search) -> DataFrame:
-    users, shows = data.usable_embeddings("user_embeddings"), data.usable_embeddings("show_embeddings")
-    return retrieval.recommend(users, shows, data.matrix, 50, search)
+def _vectors_and_matrix(data: Dataset) -> list[DataFrame]:
+    """The usable user vectors, the usable show vectors and the interaction matrix."""
+    vectors = [partial(data.usable_embeddings, name) for name in ("user_embeddings", "show_embeddings")]
+    return side_by_side(data.spark, *vectors, lambda: data.matrix)

@@ -1,12 +1,16 @@
 """Recommendations from what shows are about: words, text vectors and the knowledge graph."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from showtide.concurrency import side_by_side
 from showtide.operators import embeddings, features, neighbors, retrieval, terms
 from showtide.plans import content
 from showtide.plans.candidates import SourceInputs, store_source
 from showtide.queries.dataset import Dataset
 from showtide.settings import TEXT_DIM
+from showtide.sources.stages import Workspace
 
 
 def show_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,14 +32,12 @@ def bm25_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 unseen shows per user whose TF-IDF descriptions resemble the watched ones."""
-    data = Dataset(spark, data_dir)
-    return neighbors.recommend(data.matrix, neighbors.term_neighbors(content.store_tfidf(data.workspace, data.catalog)), 100)
+    return _by_terms(Dataset(spark, data_dir), content.store_tfidf)
 
 
 def bm25_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """100 unseen shows per user whose BM25 descriptions, rare names included, resemble the watched ones."""
-    data = Dataset(spark, data_dir)
-    return neighbors.recommend(data.matrix, neighbors.term_neighbors(content.store_bm25(data.workspace, data.catalog)), 100)
+    return _by_terms(Dataset(spark, data_dir), content.store_bm25)
 
 
 def multi_hot_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +63,7 @@ def text_vector_neighbors_approx(spark: SparkSession, data_dir: str) -> DataFram
 
 def profile_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 unseen shows closest to the mean text vector of each user's history."""
-    data = Dataset(spark, data_dir)
-    return embeddings.recommend_by_profile(data.matrix, _usable_text(data))
+    return _by_profile(Dataset(spark, data_dir), _usable_text)
 
 
 def two_tower_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,18 @@ def kg_learned_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kg_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 unseen shows closest to each user's history in the space of `kg_learned_encoder`."""
-    data = Dataset(spark, data_dir)
-    return embeddings.recommend_by_profile(data.matrix, _learned_graph_vectors(data))
+    return _by_profile(Dataset(spark, data_dir), _learned_graph_vectors)
+
+
+def _by_terms(data: Dataset, store_weights: Callable[[Workspace, DataFrame], DataFrame]) -> DataFrame:
+    matrix, nearest = side_by_side(
+        data.spark, lambda: data.matrix, lambda: neighbors.term_neighbors(store_weights(data.workspace, data.catalog))
+    )
+    return neighbors.recommend(matrix, nearest, 100)
+
+
+def _by_profile(data: Dataset, show_vectors: Callable[[Dataset], DataFrame]) -> DataFrame:
+    return embeddings.recommend_by_profile(*side_by_side(data.spark, lambda: data.matrix, lambda: show_vectors(data)))
 
 
 def _usable_text(data: Dataset) -> DataFrame:

@@ -1,21 +1,20 @@
 """A folder of input tables, and the intermediate results that many analyses start from."""
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showtide.columns import USER
+from showtide.concurrency import side_by_side
 from showtide.operators import cleaning, embeddings, evaluation, matching, pooling, sessions
 from showtide.operators.interactions import interaction_matrix
 from showtide.operators.tiles import spread
 from showtide.plans import prepare
 from showtide.plans.content import Content
 from showtide.settings import EMBEDDING_DIM, Calendar
-from showtide.sources import files
 from showtide.sources.scratch import materialize
 from showtide.sources.stages import Workspace
-
-PAST_SCHEDULES = ("schedule_11_20", "schedule_21_30")
-UPCOMING_SCHEDULE = "schedule_31_42"
+from showtide.sources.tables import PAST_SCHEDULES, read_table
 
 
 class Dataset:
@@ -25,27 +24,28 @@ class Dataset:
         self.spark = spark
         self.data_dir = data_dir
         self.calendar = Calendar()
+        self.workspace = Workspace.temporary(spark)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(files.child(self.data_dir, f"{name}.parquet"))
+        return read_table(self.spark, self.data_dir, name)
 
     def airings_of(self, *exports: str) -> DataFrame:
-        return cleaning.clean_airings(cleaning.parse_airings(cleaning.union_tables(list(map(self.table, exports)))))
+        return cleaning.clean_airings(cleaning.parse_airings(read_table(self.spark, self.data_dir, *exports)))
 
     def usable_embeddings(self, name: str) -> DataFrame:
         return embeddings.usable_vectors(self.table(name), EMBEDDING_DIM)
 
     def staged(self, train: DataFrame | None = None, validation: DataFrame | None = None) -> Workspace:
         """The workspace, with these rows written as the stages that a job will read."""
-        for stage, rows in ((self.workspace.train, train), (self.workspace.validation, validation)):
-            if rows is not None:
-                stage.write(rows)
+        stages = (self.workspace.train, train), (self.workspace.validation, validation)
+        side_by_side(self.spark, *(partial(stage.write, rows) for stage, rows in stages if rows is not None))
         return self.workspace
 
     def staged_splits(self) -> Workspace:
         """The workspace with both splits, from one matching of the log."""
         matched = materialize(self.matched)
-        return self.staged(*(matched.where(sessions.in_weeks(weeks)) for weeks in (self.calendar.train, self.calendar.validation)))
+        splits = self.calendar.train, self.calendar.validation
+        return self.staged(*(matched.where(sessions.in_weeks(weeks)) for weeks in splits))
 
     def staged_sessions(self) -> Workspace:
         """The workspace with both splits, cut into sessions."""
@@ -53,13 +53,9 @@ class Dataset:
         prepare.store_splits(self.workspace)
         return self.workspace
 
-    @cached_property
-    def workspace(self) -> Workspace:
-        return Workspace.temporary(self.spark)
-
     @cached_property
     def views(self) -> DataFrame:
-        return cleaning.clean_views(cleaning.parse_views(spread(self.table("view_log"))))
+        return cleaning.clean_views(cleaning.parse_views(spread(self.table("view_log"), USER, "start_time")))
 
     @cached_property
     def airings(self) -> DataFrame:

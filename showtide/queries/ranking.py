@@ -1,16 +1,21 @@
 """From candidate lists to final lists: pooling, features, rankers, reranking and the submission."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from showtide.columns import SHOW, USER
+from showtide.concurrency import side_by_side
 from showtide.models import field_rankers
 from showtide.operators import features, pooling, reranking
 from showtide.operators.sessions import in_weeks
 from showtide.plans import candidates, ranking, submission
 from showtide.plans.content import store_show_vectors
-from showtide.queries.dataset import PAST_SCHEDULES, UPCOMING_SCHEDULE, Dataset
+from showtide.queries.dataset import Dataset
 from showtide.settings import Reranking
 from showtide.sources.scratch import materialize
+from showtide.sources.stages import Workspace
+from showtide.sources.tables import PAST_SCHEDULES, UPCOMING_SCHEDULE
 
 
 def make_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +50,7 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranker_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranker's feature table, stored together with each show's text and graph vectors."""
     data = Dataset(spark, data_dir)
-    data.staged(train=data.train)
-    _store_show_vectors(data)
-    return _store_features(data)
+    return _with_features_and_vectors(data, lambda: data.staged(train=data.train)).ranker_features.read()
 
 
 def ranker_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,30 +61,31 @@ def ranker_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save boosted trees, and compare them with the best single source."""
-    data = _ready_to_train(spark, data_dir)
-    _store_show_vectors(data)
-    return ranking.train_ranker(data.workspace, data.feed)
+    data = Dataset(spark, data_dir)
+    return ranking.train_ranker(_with_features_and_vectors(data, data.staged_splits), data.feed)
 
 
 def predict_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's pool ranked by the boosted trees, loaded from their saved form."""
-    data = _ready_to_train(spark, data_dir)
-    _store_show_vectors(data)
-    ranking.fit_ranker(data.workspace, ranking.pool_labels(data.workspace))
-    return ranking.predict_rank(data.workspace)
+    data = Dataset(spark, data_dir)
+    workspace = _with_features_and_vectors(data, data.staged_splits)
+    ranking.fit_ranker(workspace, ranking.pool_labels(workspace))
+    return ranking.predict_rank(workspace)
 
 
 def fm_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's pool ranked by a factorisation machine."""
-    workspace = _ready_to_train(spark, data_dir).workspace
+    data = Dataset(spark, data_dir)
+    workspace = _with_features(data, data.staged_splits)
     return field_rankers.rank_with_fields(workspace.ranker_features.read(), ranking.pool_labels(workspace))
 
 
 def neural_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's pool ranked by a factorisation machine with deep layers, which also sees the show vectors."""
-    data = _ready_to_train(spark, data_dir)
-    rows, labels = data.workspace.ranker_features.read(), ranking.pool_labels(data.workspace)
-    return field_rankers.rank_with_fields(rows, labels, field_rankers.DeepFm(), _store_show_vectors(data))
+    data = Dataset(spark, data_dir)
+    workspace = _with_features_and_vectors(data, data.staged_splits)
+    rows, labels = workspace.ranker_features.read(), ranking.pool_labels(workspace)
+    return field_rankers.rank_with_fields(rows, labels, field_rankers.DeepFm(), workspace.show_vectors.read())
 
 
 def neumf_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,18 +134,18 @@ def final_train_and_submit(spark: SparkSession, data_dir: str) -> DataFrame:
     return submission.final_train_and_submit(data.staged_sessions(), data.content, airings, data.table("target_users"))
 
 
-def _ready_to_train(spark: SparkSession, data_dir: str) -> Dataset:
-    data = Dataset(spark, data_dir)
-    data.staged_splits()
-    _store_features(data)
-    return data
-
-
-def _store_features(data: Dataset) -> DataFrame:
-    ranking.store_pool(data.workspace, data.feed)
+def _with_features(data: Dataset, stage_views: Callable[[], Workspace]) -> Workspace:
+    """The workspace with the views that `stage_views` writes, the pool and its features."""
+    workspace, _ = side_by_side(data.spark, stage_views, lambda: ranking.store_pool(data.workspace, data.feed))
     as_of = data.calendar.validation_start
-    return ranking.store_features(data.workspace, data.feed, ranking.DELIVERED_SOURCES, data.airings, data.catalog, as_of)
+    ranking.store_features(workspace, data.feed, ranking.DELIVERED_SOURCES, data.airings, data.catalog, as_of)
+    return workspace
 
 
-def _store_show_vectors(data: Dataset) -> DataFrame:
-    return store_show_vectors(data.workspace, data.content_with_embeddings, data.airings)
+def _with_features_and_vectors(data: Dataset, stage_views: Callable[[], Workspace]) -> Workspace:
+    workspace, _ = side_by_side(
+        data.spark,
+        lambda: _with_features(data, stage_views),
+        lambda: store_show_vectors(data.workspace, data.content_with_embeddings, data.airings),
+    )
+    return workspace

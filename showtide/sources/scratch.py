@@ -6,10 +6,11 @@ application makes one folder of its own below `spark.checkpoint.dir`; only that
 
 import tempfile
 import uuid
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showtide.concurrency import side_by_side
 from showtide.sources import files
 
 _SETTING = "spark.checkpoint.dir"
@@ -37,6 +38,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return _write(df, new_folder(df.sparkSession, "table"))
 
 
+def materialize_all(*tables: DataFrame) -> list[DataFrame]:
+    """`materialize` for several tables at the same time."""
+    return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
+
+
 class LoopState:
     """The table that an iterative job hands from one step to the next. Only the newest one stays on disk."""
 
@@ -55,7 +61,8 @@ class LoopState:
 
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+    """Dictionaries take time to build, and would make the table look far smaller to the optimiser than it is."""
+    df.write.option("parquet.enable.dictionary", False).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

@@ -54,6 +54,10 @@ class LogStream:
         """All that `start_matching` has appended."""
         return self.workspace.spark.read.parquet(self.workspace.path("streamed/matched")).select(*MATCHED_COLUMNS)
 
+    def unreadable_views(self) -> DataFrame:
+        """All that `start_matching` has set aside, with the `batch` that it came in."""
+        return self.workspace.spark.read.parquet(self.workspace.path("streamed/unreadable"))
+
     def start_sessions(self) -> StreamingQuery:
         """Keep the table `sessions` current."""
         return self._start_upserts("sessions", self.sessions)
@@ -80,7 +84,7 @@ class LogStream:
 
     @cached_property
     def _index(self) -> AsOfIndex:
-        return matching.index_airings(self.airings).stored()
+        return matching.index_airings(self.airings)
 
     def _labelled(self, parsed: DataFrame) -> DataFrame:
         return matching.label_views(cleaning.clean_views(parsed), self._index)
