@@ -25,9 +25,9 @@ def parse_time(column: str) -> Column:
     """
     text = f"trim(`{column}`)"
     day, month, year, clock = (f"substr({text}, {at}, {size})" for at, size in ((1, 2), (4, 2), (7, 4), (11, 9)))
-    year_first = f"""CASE WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN {text}
-                          WHEN {text} RLIKE r'{_DAY_FIRST}' THEN concat({year}, '-', {month}, '-', {day}, {clock}) END"""
-    return F.expr(f"try_cast({year_first} AS timestamp_ntz)")
+    reordered = f"concat({year}, '-', {month}, '-', {day}, {clock})"
+    layouts = f"WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN {text} WHEN {text} RLIKE r'{_DAY_FIRST}' THEN {reordered}"
+    return F.expr(f"try_cast(CASE {layouts} END AS timestamp_ntz)")
 
 
 def time_literal(moment: datetime) -> Column:

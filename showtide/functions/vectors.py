@@ -37,10 +37,13 @@ def scaled(vector: Column | str, factor: Column | float) -> Column:
     return F.transform(vector, lambda value: value * factor)
 
 
+def array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b)
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    return array_sum(F.zip_with(left, right, lambda a, b: a.cast("double") * b))
 
 
 def vector_sum(vector: str, dim: int, weight: str | None = None) -> Column:

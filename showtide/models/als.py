@@ -116,7 +116,8 @@ def _solve(matrix: DataFrame, side: str, other: str, fixed: DataFrame, model: Al
     hot = materialize(sizes.where(F.col("count") > PAIRS_PER_TILE))
     whole = per_tile(pairs.join(hot, "id", "left_anti"), "id", tiles, solve_whole, f"{side} long, vec array<double>")
     write_down = partial(_equations_of_tile, pair_penalty=pair_penalty)
-    parts = per_tile(pairs.join(hot, "id", "left_semi"), "key", tiles, write_down, "id long, row long, terms array<double>")
+    hot_pairs = pairs.join(hot, "id", "left_semi")
+    parts = per_tile(hot_pairs, "key", tiles, write_down, "id long, row long, terms array<double>")
     summed = parts.groupBy("id", "row").agg(vector_sum("terms", dim + 1).alias("terms"))
     system = F.flatten(F.sort_array(F.collect_list(F.struct("row", "terms")))["terms"])
     return whole.union(summed.groupBy("id").agg(system.alias("system")).select("id", solve_summed("system")))

@@ -34,7 +34,12 @@ class Step:
     """One mini-batch. It hands out inputs and parameters, and gathers gradients. `rng` is None outside training."""
 
     def __init__(
-        self, model: ShardedModel, examples: Examples, rows: np.ndarray, parameters: Parameters, rng: np.random.Generator | None
+        self,
+        model: ShardedModel,
+        examples: Examples,
+        rows: np.ndarray,
+        parameters: Parameters,
+        rng: np.random.Generator | None,
     ) -> None:
         self.model, self.examples, self.rows, self.parameters, self.rng = model, examples, rows, parameters, rng
         self._row_gradients: dict[str, list] = defaultdict(list)
@@ -112,7 +117,8 @@ class Network(ShardedModel):
             for name, (touched, gradient) in step.gradients().items():
                 mean, square = moments[name]
                 steps[name][touched] += 1
-                direction, mean[touched], square[touched] = adam(gradient, mean[touched], square[touched], steps[name][touched])
+                taken = steps[name][touched]
+                direction, mean[touched], square[touched] = adam(gradient, mean[touched], square[touched], taken)
                 learned[name][touched] -= self.learning_rate * direction
         return losses
 

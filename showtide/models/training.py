@@ -91,7 +91,9 @@ class Trained:
         """One embedding table as (key, vec)."""
         return self.parameters.where(F.col("name") == name).select(F.col("id").alias(key), "vec")
 
-    def apply(self, rows: DataFrame, forward: Callable[[Examples, Parameters], np.ndarray], keep: Sequence[str]) -> DataFrame:
+    def apply(
+        self, rows: DataFrame, forward: Callable[[Examples, Parameters], np.ndarray], keep: Sequence[str]
+    ) -> DataFrame:
         """Run `forward` over the stored table `rows`, shard by shard. Returns the `keep` columns and `vec`."""
         lookups = {**self.model.embeddings(), **self.model.features()}
         shards = _shard_count(rows, lookups)
@@ -150,7 +152,8 @@ def _ids(rows: DataFrame, column: str) -> Column:
 def _shard_count(rows: DataFrame, lookups: Mapping[str, Embedding]) -> int:
     columns = {column for table in lookups.values() for column in table.columns if column in rows.columns}
     ids = rows.agg(F.sum(sum(F.size(_ids(rows, column)) for column in columns))).first()[0] or 0
-    return max(blocks_for(ids, MAX_IDS_PER_SHARD), min(blocks_for(ids, MIN_IDS_PER_SHARD), parallelism(rows.sparkSession)))
+    to_fill_cores = min(blocks_for(ids, MIN_IDS_PER_SHARD), parallelism(rows.sparkSession))
+    return max(blocks_for(ids, MAX_IDS_PER_SHARD), to_fill_cores)
 
 
 def _route(tiled: DataFrame, lookups: Mapping[str, Embedding], parameters: DataFrame) -> DataFrame:
@@ -164,7 +167,9 @@ def _route(tiled: DataFrame, lookups: Mapping[str, Embedding], parameters: DataF
     return union_tables(wanted).distinct().join(parameters, ["name", "id"])
 
 
-def _train_shards(tiled: DataFrame, incoming: list[DataFrame], model: ShardedModel, shards: int, sync: int) -> DataFrame:
+def _train_shards(
+    tiled: DataFrame, incoming: list[DataFrame], model: ShardedModel, shards: int, sync: int
+) -> DataFrame:
     """Every shard's parameter rows after one more stint. `incoming` holds the rows that the shards start from."""
 
     def train(rows: pa.Table, parameters: Parameters) -> pa.Table:
@@ -195,7 +200,7 @@ def _start_values(model: ShardedModel, examples: Examples) -> Parameters:
 
 
 def _average(local: DataFrame, shards: int) -> DataFrame:
-    """The mean of every row over the shards that hold it, and those shards. Each task gets an equal part of the rows."""
+    """The mean of every row over the shards that hold it, and those shards. The rows are dealt out evenly."""
 
     def average(copies: pa.Table) -> pa.Table:
         tables = []

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showtide.columns import SHOW, SOURCE, USER
-from showtide.functions.vectors import dot, ratio
+from showtide.functions.vectors import array_sum, dot, ratio
 from showtide.operators.ordering import small_table
 from showtide.operators.similarity import pairs_in_lists, similarity_of_pairs
 from showtide.settings import POOL_RECALL_TARGET
@@ -48,7 +48,7 @@ def user_metrics(lists: DataFrame, sources: DataFrame, truth: DataFrame, k: int
     hit_places = F.coalesce("places", F.array().cast("array<int>"))
     precisions = F.transform(hit_places, lambda place, before: (before + 1) / place)
     gains = F.transform(hit_places, lambda place: 1 / F.log2(place + 1))
-    precision, gain = (F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) for terms in (precisions, gains))
+    precision, gain = array_sum(precisions), array_sum(gains)
     possible = F.least("relevant", F.lit(k)).cast("int")
     ideal_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1))))
     return cases.join(places, [SOURCE, USER], "left").select(
@@ -107,7 +107,8 @@ def catalog_coverage(lists: DataFrame, sources: DataFrame, catalog: DataFrame, k
     counts = checked.groupBy(SOURCE).agg(
         F.count("_known").alias("recommended"), F.count_if(F.col("_known").isNull()).alias("unknown_shows")
     )
-    sized = sources.join(counts, SOURCE, "left").fillna(0).withColumn("catalog_shows", catalog.agg(F.count("*")).scalar())
+    every_source = sources.join(counts, SOURCE, "left").fillna(0)
+    sized = every_source.withColumn("catalog_shows", catalog.agg(F.count("*")).scalar())
     return sized.withColumn("coverage", ratio("recommended", "catalog_shows"))
 
 
@@ -146,7 +147,7 @@ def pairwise_loss(
     )
     place = F.row_number().over(Window.partitionBy(USER).orderBy("seen", SHOW))
     rows = scored.withColumn("_row", F.floor(place / SCORES_PER_ROW)).groupBy(USER, "seen", "_row")
-    side = F.struct(F.collect_list("score").alias("scores"), F.count("*").alias("shows"), F.avg("square").alias("square"))
+    side = F.expr("struct(collect_list(score) AS scores, count(*) AS shows, avg(square) AS square)")
     packed = materialize(rows.agg(side.alias("side")))
     positives = packed.where("seen").select(USER, F.col("side").alias("p"))
     negatives = packed.where(~F.col("seen")).select(USER, F.col("side").alias("n"))

@@ -30,7 +30,8 @@ def build_graph(catalog: DataFrame, airings: DataFrame) -> KnowledgeGraph:
     """
 
     def facts(relation: str, names: Column | str) -> Column:
-        return F.transform(labels(names), lambda name: F.struct(F.lit(relation).alias("relation"), name.alias("entity")))
+        kind = F.lit(relation).alias("relation")
+        return F.transform(labels(names), lambda name: F.struct(kind, name.alias("entity")))
 
     described = F.concat(facts("genre", "genres"), facts("actor", "actors"), facts("director", F.array("director")))
     aired = airings.select(SHOW, F.lit("channel").alias("relation"), F.col(CHANNEL).cast("string").alias("entity"))

@@ -38,8 +38,10 @@ def fuse(lists: DataFrame, size: int = POOL_SIZE, per: Sequence[str] = (USER,))
     The lists are already cut, so a user's rows are few and one shuffle serves both the sum and the ranking.
     """
     shows = lists.repartition(*per).groupBy(*per, SHOW)
-    scored = shows.agg(F.sum(1 / (FUSION_OFFSET + F.col("rank"))).alias("score"), F.count("*").cast("int").alias("sources"))
-    return top_k(scored, per, best_first("score", SHOW, decimals=9), size).select(*per, SHOW, "rank", "score", "sources")
+    score = F.sum(1 / (FUSION_OFFSET + F.col("rank")))
+    scored = shows.agg(score.alias("score"), F.count("*").cast("int").alias("sources"))
+    pool = top_k(scored, per, best_first("score", SHOW, decimals=9), size)
+    return pool.select(*per, SHOW, "rank", "score", "sources")
 
 
 def pool_candidates(feed: DataFrame, places: int = PLACES_PER_SOURCE, size: int = POOL_SIZE) -> DataFrame:

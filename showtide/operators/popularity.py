@@ -25,7 +25,8 @@ def popularity_ranking(views: DataFrame, decay_days: float = DECAY_DAYS) -> Data
 
 def top_shows(views: DataFrame, decays: Sequence[int] = (7, 15, 30), n: int = 5) -> DataFrame:
     """The `n` most popular shows under each of several decays, from one aggregation."""
-    scores = [F.struct(F.lit(days).alias("alpha_days"), _decayed_sum(F.col("age"), days).alias(SCORE)) for days in decays]
+    age = F.col("age")
+    scores = [F.struct(F.lit(days).alias("alpha_days"), _decayed_sum(age, days).alias(SCORE)) for days in decays]
     scored = _with_age(views).groupBy(SHOW).agg(F.array(*scores).alias("scores")).select(SHOW, F.inline("scores"))
     return top_k(scored, ["alpha_days"], best_first(SCORE, SHOW), n).select("alpha_days", "rank", SHOW, SCORE)
 

@@ -57,7 +57,9 @@ class Search:
 UNROUNDED = Search(decimals=None)
 
 
-def recommend(users: DataFrame, shows: DataFrame, seen: DataFrame | None, n: int, search: Search = Search()) -> DataFrame:
+def recommend(
+    users: DataFrame, shows: DataFrame, seen: DataFrame | None, n: int, search: Search = Search()
+) -> DataFrame:
     """Each user's `n` best shows, leaving out the pairs in `seen` before the cut."""
     excluded = None if seen is None else seen.select(USER, SHOW).toDF("id", "other_id")
     return _top_matches(_vectors(users, USER), _vectors(shows, SHOW), excluded, n, search).toDF(*LIST_COLUMNS)
@@ -161,7 +163,8 @@ def _top_matches(queries: DataFrame, shows: DataFrame, excluded: DataFrame | Non
 
     left = copy_to_blocks(queries, show_blocks, "_shows").withColumn("other_id", F.lit(None).cast("long"))
     if excluded is not None:
-        left = left.unionByName(excluded.withColumn("_shows", block_of(show_blocks, "other_id")), allowMissingColumns=True)
+        exclusions = excluded.withColumn("_shows", block_of(show_blocks, "other_id"))
+        left = left.unionByName(exclusions, allowMissingColumns=True)
     left = left.withColumn("_queries", block_of(query_blocks, "id"))
     right = copy_to_blocks(shows, query_blocks, "_queries").withColumn("_shows", block_of(show_blocks, "id"))
     tile = F.col("_queries") * show_blocks + F.col("_shows")

@@ -112,11 +112,13 @@ def top_products(
 
     if tiling.key_blocks == 1:
         kernel = partial(_best_in_tile, k=k, skip_self=skip is Skip.SELF, shrinks=shrinks, floor=floor)
-        scored = tiling.run(left, right, kernel, "shrink int, id long, other_id long, rank int, score double, common long")
+        schema = "shrink int, id long, other_id long, rank int, score double, common long"
+        scored = tiling.run(left, right, kernel, schema)
         if tiling.right_blocks == 1:
             return scored
     else:
-        parts = tiling.run(left, right, partial(_sums_in_tile, floor=floor), "id long, other_id long, dot double, common long")
+        schema = "id long, other_id long, dot double, common long"
+        parts = tiling.run(left, right, partial(_sums_in_tile, floor=floor), schema)
         sums = parts.groupBy("id", "other_id").agg(F.sum("dot").alias("dot"), F.sum("common").alias("common"))
         if skip is Skip.SELF:
             sums = sums.where(F.col("id") != F.col("other_id"))

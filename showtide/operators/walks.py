@@ -66,7 +66,8 @@ class _Tickets:
         last = (F.col("_first") + F.col("weight") - 1).alias("_last")
         exits = spans.join(targets, "dst").select("_first", last, "dst", "_code", "_tickets")
         first_cell, last_cell = _cell(F.col("_first"), per_cell), _cell(F.col("_last"), per_cell)
-        runs = exits.withColumn("_run", F.explode(F.sequence(first_cell, last_cell, F.lit(_CELLS_PER_RUN).cast("long"))))
+        run_starts = F.sequence(first_cell, last_cell, F.lit(_CELLS_PER_RUN).cast("long"))
+        runs = exits.withColumn("_run", F.explode(run_starts))
         cells = F.explode(F.sequence("_run", F.least(F.col("_run") + _CELLS_PER_RUN - 1, last_cell)))
         filed = materialize(runs.repartition("_run").withColumn("_cell", cells).drop("_run"))
         return cls(nodes.drop("_edges"), filed, per_cell, edge_count)

@@ -61,7 +61,8 @@ class Source:
 def store_popularity(workspace: Workspace, decay_days: float = popularity.DECAY_DAYS) -> DataFrame:
     """Rank all shows of the train stage by popularity, store the ranking and report its head."""
     recipe = [workspace.train.version, decay_days]
-    ranking = workspace.popularity.ensure(recipe, lambda: popularity.popularity_ranking(workspace.train.read(), decay_days))
+    train = workspace.train.read()
+    ranking = workspace.popularity.ensure(recipe, lambda: popularity.popularity_ranking(train, decay_days))
     for row in sorted(ranking.where(F.col("rank") <= 5).collect(), key=lambda row: row.rank):
         log.info("Popularity %d: show %d with %.3f", row.rank, row.tv_show_id, row.popularity_score)
     return ranking
@@ -128,7 +129,8 @@ def _profile(inputs: SourceInputs, n: int) -> DataFrame:
 
 def _two_tower(inputs: SourceInputs, n: int, **options) -> DataFrame:
     text = store_reduced_text(inputs.workspace, inputs.content.usable_text)
-    return two_tower.recommend(inputs.train, inputs.matrix, inputs.content.catalog, text, n, two_tower.TwoTower(**options))
+    model = two_tower.TwoTower(**options)
+    return two_tower.recommend(inputs.train, inputs.matrix, inputs.content.catalog, text, n, model)
 
 
 SOURCES = {
@@ -191,7 +193,11 @@ def make_candidates(
 
 
 def logs_to_candidates(
-    raw: RawFiles, workspace: Workspace, settings: Preparation = Preparation(), n: int = 50, options: Options | None = None
+    raw: RawFiles,
+    workspace: Workspace,
+    settings: Preparation = Preparation(),
+    n: int = 50,
+    options: Options | None = None,
 ) -> DataFrame:
     """From raw files to the popularity ranking and the lists of the four collaborative models, tagged by source.
 

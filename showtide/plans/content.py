@@ -59,7 +59,9 @@ def store_knowledge_graph(workspace: Workspace, catalog: DataFrame, airings: Dat
     return workspace.features("graph_edges").write(built.edges)
 
 
-def store_graph_vectors(workspace: Workspace, catalog: DataFrame, airings: DataFrame, embeddings: DataFrame) -> DataFrame:
+def store_graph_vectors(
+    workspace: Workspace, catalog: DataFrame, airings: DataFrame, embeddings: DataFrame
+) -> DataFrame:
     """Smooth delivered show vectors over the knowledge graph."""
     edges = store_knowledge_graph(workspace, catalog, airings)
     return workspace.features("graph_smoothed").write(knowledge.smooth_show_vectors(edges, embeddings))

@@ -53,14 +53,16 @@ def make_data(raw: RawFiles, workspace: Workspace, settings: Preparation = Prepa
     matched, train, validation = workspace.matched.facts, workspace.train.facts, workspace.validation.facts
     sizes = workspace.views.facts["rows"], matched["clean_views"], airings.count(), matched["rows"]
     coverage = matched["coverage"], matched["coverage"] > COVERAGE_TARGET
-    return small_table(workspace.spark, [(*sizes, *coverage, train["sessions"], train["rows"], validation["rows"])], _REPORT)
+    splits = train["sessions"], train["rows"], validation["rows"]
+    return small_table(workspace.spark, [(*sizes, *coverage, *splits)], _REPORT)
 
 
 def load_views(raw: RawFiles, workspace: Workspace, settings: Preparation = Preparation()) -> DataFrame:
     """Read the viewing log, set its unreadable rows aside and return the clean views."""
     spark, path = workspace.spark, raw.view_log_path
     parsed = cleaning.parse_views(read_view_log(spark, path, raw.multiline))
-    stored = _screen(parsed, files.fingerprint(spark, [path]), workspace.views, workspace.unreadable_views, settings.strict)
+    recipe = files.fingerprint(spark, [path])
+    stored = _screen(parsed, recipe, workspace.views, workspace.unreadable_views, settings.strict)
     return cleaning.clean_views(stored, settings.min_view_seconds)
 
 
@@ -68,12 +70,17 @@ def load_airings(raw: RawFiles, workspace: Workspace, settings: Preparation = Pr
     """Read all schedule exports, set their unreadable rows aside and return the clean airings."""
     spark, paths = workspace.spark, raw.schedule_paths
     parsed = cleaning.parse_airings(read_schedules(spark, paths, raw.multiline))
-    stored = _screen(parsed, files.fingerprint(spark, paths), workspace.airings, workspace.unreadable_airings, settings.strict)
+    recipe = files.fingerprint(spark, paths)
+    stored = _screen(parsed, recipe, workspace.airings, workspace.unreadable_airings, settings.strict)
     return cleaning.clean_airings(stored)
 
 
 def store_matches(
-    workspace: Workspace, views: DataFrame, airings: DataFrame, settings: Preparation = Preparation(), recipe: object = None
+    workspace: Workspace,
+    views: DataFrame,
+    airings: DataFrame,
+    settings: Preparation = Preparation(),
+    recipe: object = None,
 ) -> DataFrame:
     """Overwrite the matched stage and report the coverage. A low coverage is a warning, not an error."""
     if settings.exact:
@@ -87,7 +94,7 @@ def store_matches(
         clean, rows = clean_count(), matched_count()
         coverage = rows / clean if clean else 0.0
         level = logging.INFO if coverage > COVERAGE_TARGET else logging.WARNING
-        log.log(level, "Matched %d of %d views: coverage %.3f, target above %.2f", rows, clean, coverage, COVERAGE_TARGET)
+        log.log(level, "Matched %d of %d views: coverage %.3f, target %.2f", rows, clean, coverage, COVERAGE_TARGET)
         return {"rows": rows, "clean_views": clean, "coverage": coverage}
 
     return workspace.matched.write(matched, recipe, facts)

@@ -40,7 +40,8 @@ class MatchStore:
         if self.table.has_applied(export):
             return changes.read()
 
-        firsts = materialize(new_airings.groupBy(F.col(CHANNEL).alias("_channel")).agg(F.min("start_time").alias("_first")))
+        by_channel = new_airings.groupBy(F.col(CHANNEL).alias("_channel"))
+        firsts = materialize(by_channel.agg(F.min("start_time").alias("_first")))
         reached = (F.col(VIEW_CHANNEL) == F.col("_channel")) & (F.greatest(START, END) >= F.col("_first"))
         index = matching.index_airings(known_airings.unionByName(new_airings))
         after = materialize(matching.label_views(views.join(firsts, reached, "left_semi"), index))
@@ -113,7 +114,8 @@ class SessionStore:
             return
         pieces = self._arrived.advance(sessions.session_pieces(views, self.gap_seconds))
         if not self.table.exists:
-            self.table.replace([], sessions.unite_sessions(pieces, self.gap_seconds), epoch_week("session_start"), batch)
+            united = sessions.unite_sessions(pieces, self.gap_seconds)
+            self.table.replace([], united, epoch_week("session_start"), batch)
             return
 
         reach = pieces.groupBy(F.col(USER).alias("_user")).agg(
@@ -121,7 +123,7 @@ class SessionStore:
             add_seconds(F.max("last_start"), F.lit(self.gap_seconds)).alias("_to"),
         )
         recent = self.read().where(F.col("last_start") >= reach.agg(F.min("_from")).scalar())
-        near = (F.col(USER) == F.col("_user")) & (F.col("last_start") >= F.col("_from")) & (F.col("session_start") <= F.col("_to"))
+        near = F.expr(f"{USER} = _user AND last_start >= _from AND session_start <= _to")
         touched = self._touched.advance(recent.join(reach, near, "left_semi"))
         weeks = _weeks(pieces.unionByName(touched), "session_start")
         untouched = self.table.read(weeks).join(touched, [USER, "session_start"], "left_anti")
@@ -139,4 +141,4 @@ def _changed_shows(before: DataFrame, after: DataFrame) -> DataFrame:
     view = F.struct(*VIEW_COLUMNS).alias("view")
     old = before.select(view, F.col(SHOW).alias("old_show_id")).distinct()
     both = after.select(view, F.col(SHOW).alias("new_show_id")).join(old, "view", "left")
-    return both.where(~F.col("old_show_id").eqNullSafe(F.col("new_show_id"))).select("view.*", "old_show_id", "new_show_id")
+    return both.where("old_show_id IS DISTINCT FROM new_show_id").select("view.*", "old_show_id", "new_show_id")

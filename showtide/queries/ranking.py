@@ -44,7 +44,8 @@ def unseen_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pooled candidate's next airing and the time since its user last watched it, at the start of validation."""
     data = Dataset(spark, data_dir)
-    return features.with_time_features(data.pool.select(USER, SHOW), data.train, data.airings, data.calendar.validation_start)
+    as_of = data.calendar.validation_start
+    return features.with_time_features(data.pool.select(USER, SHOW), data.train, data.airings, as_of)
 
 
 def ranker_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ class PartitionedTable:
         return sum(file_system.getContentSummary(location).getLength() for file_system, location in located)
 
     def replace(self, parts: Iterable[int], rows: DataFrame, part: Column, batch: str | None = None) -> None:
-        """Let `rows` take the place of the partitions `parts` and of those that they fall in, and note `batch` as applied."""
+        """Put `rows` in place of the partitions `parts` and of those they fall in, and note `batch` as applied."""
         record = self._record()
         in_first_slot = [int(number) for number, slot in record["live"].items() if slot == 0]
         placed = rows.withColumn("part", part).withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))

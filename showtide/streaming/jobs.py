@@ -28,7 +28,9 @@ class LogStream:
     With an `interval` such as "5 minutes" a job keeps running. Without one it takes in what has arrived and stops.
     """
 
-    def __init__(self, raw_log: DataFrame, airings: DataFrame, workspace: Workspace, interval: str | None = None) -> None:
+    def __init__(
+        self, raw_log: DataFrame, airings: DataFrame, workspace: Workspace, interval: str | None = None
+    ) -> None:
         self.raw_log = raw_log
         self.airings = airings
         self.workspace = workspace
@@ -95,7 +97,9 @@ class LogStream:
 
         return self._start(name, self.raw_log, upsert)
 
-    def _start(self, name: str, stream: DataFrame, sink: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def _start(
+        self, name: str, stream: DataFrame, sink: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
         return writer.option("checkpointLocation", self.workspace.path(f"checkpoints/{name}")).start()

@@ -123,7 +123,7 @@ def test_learned_neighbors_share_more_audience_than_random_shows(rows, facts, vo
 @on(content.kg_learned_encoder)
 def test_graph_encoder_puts_shows_of_one_genre_together(rows, facts):
     shows, vectors = map(np.array, zip(*tuples(rows, "tv_show_id", "vec")))
-    assert sorted(shows) == [show for (show,) in facts.rows("SELECT DISTINCT tv_show_id FROM knowledge_graph ORDER BY 1")]
+    assert sorted(tuples(rows, "tv_show_id")) == sorted(facts.rows("SELECT DISTINCT tv_show_id FROM knowledge_graph"))
     assert vectors.shape[1] == 64 and np.isfinite(vectors).all()
 
     directions = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

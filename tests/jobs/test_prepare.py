@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -71,7 +72,7 @@ def test_a_missing_file_or_column_is_an_error(raw, workspace):
 
 @pytest.mark.parametrize(
     "job",
-    [prepare.store_splits, candidates.store_popularity, lambda workspace: candidates.make_candidates(workspace, ["bpr"])],
+    [prepare.store_splits, candidates.store_popularity, partial(candidates.make_candidates, sources=["bpr"])],
 )
 def test_a_missing_stage_is_an_error(workspace, job):
     with pytest.raises(MissingStageError):

@@ -41,7 +41,7 @@ def test_weeks_are_split_at_monday_midnight(spark):
 
 
 def test_copies_of_one_row_are_spread_over_tasks(spark):
-    half_copies = spark.range(0, 8000, 1, 8).select(F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id")).alias("key"))
+    half_copies = spark.range(0, 8000, 1, 8).selectExpr("if(id % 2 = 0, -1, id) AS key")
     sizes = ordering.in_sorted_blocks(half_copies, ["key"]).groupBy(ordering.BLOCK).count()
     assert max(count for _, count in tuples(sizes)) < 2000
 
