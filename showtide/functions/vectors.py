@@ -20,13 +20,13 @@ def softplus(number: Column) -> Column:
 
 
 def is_complete(vector: Column | str, dim: int) -> Column:
-    """Whether `vector` has exactly `dim` finite values."""
-    return (F.size(vector) == dim) & F.forall(vector, is_finite)
+    """True if `vector` has exactly `dim` finite values. A null value makes the search for infinity null."""
+    return (F.size(vector) == dim) & is_finite(F.array_max(vector)) & ~F.array_contains(vector, -float("inf"))
 
 
 def is_usable(vector: Column | str, dim: int) -> Column:
     """Whether `vector` is complete and has a direction, that is, is not all zero."""
-    return is_complete(vector, dim) & F.exists(vector, lambda value: value != 0)
+    return is_complete(vector, dim) & ((F.array_min(vector) < 0) | (F.array_max(vector) > 0))
 
 
 def zeros(dim: int) -> Column:

@@ -15,6 +15,7 @@ from showtide.models import training
 from showtide.models.layers import logistic_loss
 from showtide.models.network import Network, Step
 from showtide.models.training import Embedding
+from showtide.operators import graph, walks
 from showtide.operators.sequences import show_windows
 from showtide.sources.scratch import materialize
 
@@ -65,9 +66,21 @@ def session_vectors(views: DataFrame, model: SkipGram = SkipGram()) -> DataFrame
     return materialize(_token_vectors(sentences, model).toDF(SHOW, "vec"))
 
 
-def walk_vectors(walks: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
+def viewing_graph_vectors(matrix: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
+    """A vector for every watched show, from walks over the graph of users and shows."""
+    nodes = _walk_vectors(walks.weighted_walks(walks.viewing_graph(matrix), seed=model.seed), model)
+    return materialize(graph.of_kind(nodes.select("node.*", "vec"), graph.SHOW_KIND, SHOW))
+
+
+def succession_vectors(views: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
+    """A vector for every show that is watched before or after another, from outward-leaning walks over such shows."""
+    drawn = walks.second_order_walks(walks.succession_graph(views), seed=model.seed)
+    return materialize(_walk_vectors(drawn, model).toDF(SHOW, "vec"))
+
+
+def _walk_vectors(drawn: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
     """A vector for every node that starts a walk, as (node, vec)."""
-    sentences = materialize(walks.select("start", "walk", F.col("codes").alias("tokens")))
+    sentences = materialize(drawn.select("start", "walk", F.col("codes").alias("tokens")))
     nodes = sentences.where(F.col("walk") == 1).select("start", F.col("tokens")[0]).toDF("node", "token")
     return nodes.join(_token_vectors(sentences.drop("start"), model), "token").select("node", "vec")
 

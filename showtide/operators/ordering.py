@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from showtide.operators.tiles import shuffle_partitions
 from showtide.sources.scratch import materialize
 
 BLOCK = "_block"
@@ -46,8 +47,7 @@ def in_sorted_blocks(df: DataFrame, order: Order) -> DataFrame:
 
 def in_window_blocks(df: DataFrame, order: Order) -> DataFrame:
     """`in_sorted_blocks`, ready for windows over `BLOCK`. Left to itself, Spark would hash several to one task."""
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return in_sorted_blocks(df, order).repartitionById(tasks, BLOCK)
+    return in_sorted_blocks(df, order).repartitionById(shuffle_partitions(df.sparkSession), BLOCK)
 
 
 def number_rows(df: DataFrame, order: Order, name: str, per: Sequence[str] = ()) -> DataFrame:

@@ -62,7 +62,8 @@ def rank_by_score(pool: DataFrame) -> DataFrame:
 
 def best_scores(feed: DataFrame) -> DataFrame:
     """The highest finite score of every source, user and show, or null if there is none."""
-    return feed.groupBy(SOURCE, USER, SHOW).agg(F.max(F.when(is_finite("score"), F.col("score"))).alias("score"))
+    offers = feed.where(" AND ".join(f"{key} IS NOT NULL" for key in (SOURCE, USER, SHOW)))
+    return offers.groupBy(SOURCE, USER, SHOW).agg(F.max(F.when(is_finite("score"), F.col("score"))).alias("score"))
 
 
 def normalize_scores(feed: DataFrame) -> DataFrame:

@@ -1,26 +1,26 @@
 """The best shows for a vector, by dot product or cosine.
 
-Queries and shows are hashed into blocks. A task multiplies one block of each, masks the excluded pairs and returns
-only each query's best, so no table of all pairs ever exists and neither side has to fit in one place.
+Queries and shows are dealt into blocks. A task multiplies one block of each, masks the excluded pairs and returns
+only each query's best, so no table of all pairs ever exists and neither side has to fit in one place. An approximate
+search fills the show blocks cluster by cluster and sends a query only to the blocks of its most promising clusters.
+
 Vector tables have an id column and `vec`. They are read more than once, so they should be stored tables.
 """
 
 import logging
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import LIST_COLUMNS, NEIGHBOR, SHOW, USER
+from showtide.concurrency import side_by_side
 from showtide.functions.arrays import best_per_row, positions_in, stripes, to_matrix, unit_rows
 from showtide.functions.draws import random_key
+from showtide.operators.clusters import Clusters, scores_within_clusters
 from showtide.operators.ordering import best_first, top_k
 from showtide.operators.tiles import TILE, block_of, blocks_for, copy_to_blocks, map_tiles, parallelism
 from showtide.settings import SEED
@@ -42,9 +42,9 @@ _SCORES_AT_ONCE = 2**21
 class Search:
     """How vectors are compared and ranked.
 
-    Scores are ranked rounded to `decimals`, then by lower id. Setting `recall` makes the search approximate: shows
-    are clustered, and a query is compared only with as many clusters as it takes to find that share of the exact
-    results. The scores that it returns are exact, and its lists are as long as the exact ones.
+    Scores are ranked rounded to `decimals`, then by lower id. Setting `recall` makes the search approximate: a query
+    is compared only with as many clusters as it takes to find that share of the exact results. The scores that it
+    returns are exact, and its lists are as long as the exact ones.
     """
 
     cosine: bool = False
@@ -61,49 +61,94 @@ def recommend(
     users: DataFrame, shows: DataFrame, seen: DataFrame | None, n: int, search: Search = Search()
 ) -> DataFrame:
     """Each user's `n` best shows, leaving out the pairs in `seen` before the cut."""
-    excluded = None if seen is None else seen.select(USER, SHOW).toDF("id", "other_id")
-    return _top_matches(_vectors(users, USER), _vectors(shows, SHOW), excluded, n, search).toDF(*LIST_COLUMNS)
+    pairs = users.select(USER, F.col(USER).alias(SHOW)).limit(0) if seen is None else seen.select(USER, SHOW)
+    task = _Task(_vectors(users, USER), _vectors(shows, SHOW), pairs.toDF("id", "other_id"), n, search)
+    return task.solve().toDF(*LIST_COLUMNS)
 
 
 def nearest_shows(shows: DataFrame, k: int, search: Search = Search()) -> DataFrame:
     """Each show's `k` nearest other shows by cosine."""
     vectors = _vectors(shows, SHOW)
     itself = vectors.select("id", F.col("id").alias("other_id"))
-    nearest = _top_matches(vectors, vectors, itself, k, replace(search, cosine=True))
-    return nearest.toDF(SHOW, NEIGHBOR, "rank", "similarity")
+    task = _Task(vectors, vectors, itself, k, replace(search, cosine=True))
+    return task.solve().toDF(SHOW, NEIGHBOR, "rank", "similarity")
+
+
+def _vectors(table: DataFrame, key: str) -> DataFrame:
+    return table.select(F.col(key).alias("id"), "vec")
 
 
 @dataclass(frozen=True)
-class _Clusters:
-    """An inverted file: the centres of the show clusters, and how many of them a query looks into."""
-
-    centres: np.ndarray
-    probes: int
-
-    def assign(self, shows: np.ndarray) -> np.ndarray:
-        return np.argmax(shows @ self.centres.T - 0.5 * (self.centres**2).sum(axis=1), axis=1)
-
-    def by_promise(self, queries: np.ndarray) -> np.ndarray:
-        return np.argsort(-queries @ self.centres.T, axis=1)
-
-    def score(
-        self, queries: np.ndarray, shows: np.ndarray, cluster_of: np.ndarray, masked: np.ndarray, k: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each query's scores within its clusters, packed side by side, and the show behind each score."""
-        order = self.by_promise(queries)
-        sizes = np.bincount(cluster_of, minlength=len(self.centres))[order]
-        before = np.cumsum(sizes, axis=1) - sizes
-        too_few = before < k + masked.sum(axis=1, keepdims=True)
-        probed = (np.arange(order.shape[1]) < self.probes) | too_few
-        scores = np.full((len(queries), (before + sizes)[probed].max()), -np.inf)
-        behind = np.zeros(scores.shape, np.int64)
-        for cluster in np.unique(cluster_of):
-            members = np.flatnonzero(cluster_of == cluster)
-            rows, place = np.nonzero(probed & (order == cluster))
-            cells = rows[:, None], before[rows, place][:, None] + np.arange(len(members))
-            scores[cells] = np.where(masked[np.ix_(rows, members)], -np.inf, queries[rows] @ shows[members].T)
-            behind[cells] = members
-        return scores, behind
+class _Task:
+    """Find the `k` best of `shows` for each of `queries`, other than the `excluded` pairs (id, other_id)."""
+
+    queries: DataFrame
+    shows: DataFrame
+    excluded: DataFrame
+    k: int
+    search: Search
+
+    def solve(self) -> DataFrame:
+        """Columns: id, other_id, rank, score."""
+        spark = self.shows.sparkSession
+        queries, shows, exclusions = side_by_side(spark, self.queries.count, self.shows.count, self.excluded.count)
+        show_blocks = blocks_for(shows, SHOWS_PER_TILE)
+        query_blocks = max(
+            blocks_for(queries, QUERIES_PER_TILE),
+            blocks_for(exclusions, show_blocks * EXCLUSIONS_PER_TILE),
+            blocks_for(parallelism(spark), show_blocks),
+        )
+        approximate = self.search.recall is not None and queries > 0 and shows > max(self.k, 1)
+        routed = self._route_by_cluster(shows) if approximate else self._route_everywhere(show_blocks)
+
+        left = routed.queries.unionByName(routed.excluded, allowMissingColumns=True)
+        left = left.withColumn("_queries", block_of(query_blocks, "id"))
+        right = copy_to_blocks(routed.shows, query_blocks, "_queries")
+        tile = F.expr(f"_queries * {show_blocks} + block")
+        sides = [side.withColumn(TILE, tile).drop("_queries", "block") for side in (left, right)]
+        kernel, schema = _TileSearch(self.k, self.search, approximate), "id long, other_id long, rank int, score double"
+        best = map_tiles(*sides, query_blocks * show_blocks, kernel, schema)
+        if show_blocks == 1:
+            return best
+        return top_k(best, ["id"], best_first("score", "other_id", self.search.decimals), self.k)
+
+    def _route_everywhere(self, blocks: int) -> "_Task":
+        """Give every row the `block` of shows in which it is needed: all of them for a query."""
+        return replace(
+            self,
+            queries=copy_to_blocks(self.queries, blocks, "block"),
+            shows=self.shows.withColumn("block", block_of(blocks, "id")),
+            excluded=self.excluded.withColumn("block", block_of(blocks, "other_id")),
+        )
+
+    def _route_by_cluster(self, show_count: int) -> "_Task":
+        """As `_route_everywhere`, but a query gets its `clusters` and goes only to their blocks."""
+        search = self.search
+        (clusters, shows), (trial, exact) = side_by_side(
+            self.shows.sparkSession,
+            lambda: Clusters.fit(self.shows, show_count, SHOWS_PER_TILE, search.cosine, search.seed),
+            self._solve_a_few_exactly,
+        )
+        located = shows.select(F.col("id").alias("other_id"), "cluster", "block")
+        probes = clusters.probes_for(search.recall, trial, exact.join(located, "other_id"))
+        log.info("Searching %d of %d clusters for a recall of %.2f", probes, len(clusters.sizes), search.recall)
+
+        counted = self.queries.join(self.excluded.groupBy("id").count(), "id", "left")
+        plan = clusters.plan(probes, "vec", least_shows=self.k + F.coalesce("count", F.lit(0)))
+        planned = counted.withColumn("plan", plan)
+        return replace(
+            self,
+            queries=planned.select("id", "vec", "plan.clusters", F.explode("plan.blocks").alias("block")),
+            shows=shows,
+            excluded=self.excluded.join(located.drop("cluster"), "other_id"),
+        )
+
+    def _solve_a_few_exactly(self) -> tuple[DataFrame, DataFrame]:
+        shuffled = self.queries.orderBy(random_key(self.search.seed, "calibration", "id"))
+        trial = materialize(shuffled.limit(CALIBRATION_QUERIES))
+        excluded = self.excluded.join(trial, "id", "left_semi")
+        exact = _Task(trial, self.shows, excluded, self.k, replace(self.search, recall=None))
+        return trial, materialize(exact.solve())
 
 
 @dataclass(frozen=True)
@@ -112,15 +157,15 @@ class _TileSearch:
 
     k: int
     search: Search
-    clusters: _Clusters | None
+    approximate: bool
 
     def __call__(self, left: pa.Table, right: pa.Table) -> Iterator[list]:
         asked, excluded = left.filter(left["other_id"].is_null()), left.filter(left["other_id"].is_valid())
         if not asked.num_rows:
             return
-        ids, queries = self._matrix(asked)
-        show_ids, shows = self._matrix(right)
-        cluster_of = self.clusters.assign(shows) if self.clusters else None
+        asked, right = asked.sort_by("id"), right.sort_by("id")
+        ids, show_ids = asked["id"].to_numpy(), right["id"].to_numpy()
+        queries, shows = self._matrix(asked), self._matrix(right)
         masked_row = positions_in(ids, excluded["id"].to_numpy())
         masked_column = positions_in(show_ids, excluded["other_id"].to_numpy())
 
@@ -128,76 +173,19 @@ class _TileSearch:
             here = (masked_row >= rows.start) & (masked_row < rows.stop) & (masked_column >= 0)
             masked = np.zeros((rows.stop - rows.start, len(show_ids)), bool)
             masked[masked_row[here] - rows.start, masked_column[here]] = True
-            if self.clusters:
-                scores, behind = self.clusters.score(queries[rows], shows, cluster_of, masked, self.k)
-                candidates = show_ids[behind]
+            if self.approximate:
+                wanted, cluster_of = asked["clusters"][rows], right["cluster"].to_numpy()
+                scores, behind = scores_within_clusters(queries[rows], wanted, shows, cluster_of)
+                candidates, masked = show_ids[behind], np.take_along_axis(masked, behind, axis=1)
             else:
                 scores = queries[rows] @ shows.T
-                scores[masked] = -np.inf
                 candidates = np.broadcast_to(show_ids, scores.shape)
+            scores[masked] = -np.inf
             if self.search.cosine:
                 np.clip(scores, -1, 1, out=scores, where=scores > -np.inf)
             row, column, rank = best_per_row(scores, candidates, self.k, self.search.decimals)
             yield [ids[rows][row], candidates[row, column], rank, scores[row, column]]
 
-    def _matrix(self, vectors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        vectors = vectors.sort_by("id")
+    def _matrix(self, vectors: pa.Table) -> np.ndarray:
         matrix = to_matrix(vectors["vec"])
-        return vectors["id"].to_numpy(), unit_rows(matrix) if self.search.cosine else matrix
-
-
-def _vectors(table: DataFrame, key: str) -> DataFrame:
-    return table.select(F.col(key).alias("id"), "vec")
-
-
-def _top_matches(queries: DataFrame, shows: DataFrame, excluded: DataFrame | None, k: int, search: Search) -> DataFrame:
-    show_count = shows.count()
-    show_blocks = blocks_for(show_count, SHOWS_PER_TILE)
-    query_blocks = max(
-        blocks_for(show_count if queries is shows else queries.count(), QUERIES_PER_TILE),
-        blocks_for(0 if excluded is None else excluded.count(), show_blocks * EXCLUSIONS_PER_TILE),
-        blocks_for(parallelism(shows.sparkSession), show_blocks),
-    )
-    approximate = search.recall is not None and show_count > max(k, 1)
-    clusters = _fit_clusters(queries, shows, excluded, show_count, k, search) if approximate else None
-
-    left = copy_to_blocks(queries, show_blocks, "_shows").withColumn("other_id", F.lit(None).cast("long"))
-    if excluded is not None:
-        exclusions = excluded.withColumn("_shows", block_of(show_blocks, "other_id"))
-        left = left.unionByName(exclusions, allowMissingColumns=True)
-    left = left.withColumn("_queries", block_of(query_blocks, "id"))
-    right = copy_to_blocks(shows, query_blocks, "_queries").withColumn("_shows", block_of(show_blocks, "id"))
-    tile = F.col("_queries") * show_blocks + F.col("_shows")
-    sides = [side.withColumn(TILE, tile).drop("_queries", "_shows") for side in (left, right)]
-
-    schema = "id long, other_id long, rank int, score double"
-    best = map_tiles(*sides, query_blocks * show_blocks, _TileSearch(k, search, clusters), schema)
-    return best if show_blocks == 1 else top_k(best, ["id"], best_first("score", "other_id", search.decimals), k)
-
-
-def _fit_clusters(
-    queries: DataFrame, shows: DataFrame, excluded: DataFrame | None, show_count: int, k: int, search: Search
-) -> _Clusters:
-    """Cluster the shows, then see in which of their clusters the exact results of a few queries lie."""
-    points = shows.select(F.col("id").alias("other_id"), array_to_vector("vec").alias("point"))
-    if search.cosine:
-        points = Normalizer(inputCol="point", outputCol="unit").transform(points)
-    count = max(2, math.isqrt(min(show_count, SHOWS_PER_TILE)))
-    kmeans = KMeans(featuresCol=points.columns[-1], k=count, maxIter=5, initMode="random", seed=search.seed).fit(points)
-    clusters = _Clusters(np.array(kmeans.clusterCenters()), probes=1)
-
-    trial = materialize(queries.orderBy(random_key(search.seed, "calibration", "id")).limit(CALIBRATION_QUERIES))
-    trial_excluded = None if excluded is None else excluded.join(trial, "id", "left_semi")
-    exact = _top_matches(trial, shows, trial_excluded, k, replace(search, recall=None))
-    located = exact.join(kmeans.transform(points), "other_id").groupBy("id", "prediction").count().toArrow()
-    if not located.num_rows:
-        return clusters
-
-    asked = trial.toArrow().sort_by("id")
-    hits = np.zeros((asked.num_rows, len(clusters.centres)))
-    rows = np.searchsorted(asked["id"].to_numpy(), located["id"].to_numpy())
-    hits[rows, located["prediction"].to_numpy()] = located["count"].to_numpy()
-    found = np.take_along_axis(hits, clusters.by_promise(to_matrix(asked["vec"])), axis=1).sum(axis=0).cumsum()
-    probes = int(np.searchsorted(found, search.recall * found[-1])) + 1
-    log.info("Searching %d of %d clusters for a recall of %.2f", probes, len(clusters.centres), search.recall)
-    return replace(clusters, probes=probes)
+        return unit_rows(matrix) if self.search.cosine else matrix

@@ -27,8 +27,12 @@ def number_views(views: DataFrame, owner: str) -> DataFrame:
 
     placed = number_rows(owned, [owner, *VIEW_ORDER], "_place")
     bounds = placed.groupBy(owner).agg(F.min("_place").alias("_first"), F.max("_place").alias("_last"))
-    counts = "_place - _first AS view_no", "_last - _place AS views_after"
-    return placed.join(bounds, owner).selectExpr(*owned.columns, *counts)
+
+    # An owner's bounds are copied to each stretch of its views, so that the join does not bring these together.
+    each_stretch = F.expr(f"explode(sequence(_first DIV {VIEWS_PER_STRETCH}, _last DIV {VIEWS_PER_STRETCH}))")
+    stretches = placed.withColumn("_stretch", F.expr(f"_place DIV {VIEWS_PER_STRETCH}"))
+    bounded = stretches.join(bounds.withColumn("_stretch", each_stretch), [owner, "_stretch"])
+    return bounded.selectExpr(*owned.columns, "_place - _first AS view_no", "_last - _place AS views_after")
 
 
 def with_preceding(numbered: DataFrame, owner: str, column: str, depth: int) -> DataFrame:

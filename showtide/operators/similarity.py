@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from showtide.columns import SHOW, SOURCE, USER
 from showtide.functions.text import labels
 from showtide.functions.vectors import dot, is_usable, ratio
+from showtide.operators.tiles import for_heavy_work
 from showtide.settings import TEXT_DIM
 from showtide.sources.scratch import materialize
 
@@ -50,4 +51,4 @@ def pairs_in_lists(lists: DataFrame, k: int, per: Sequence[str] = (SOURCE, USER)
 
 def similarity_of_pairs(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """`with_similarity` once for every distinct pair, in however many lists it stands."""
-    return with_similarity(pairs.select("show_a", "show_b").distinct(), profiles)
+    return with_similarity(for_heavy_work(pairs.select("show_a", "show_b").distinct()), profiles)

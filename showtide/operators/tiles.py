@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 TILE = "tile"
 
 # The most that this package asks Spark to send to every executor.
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 128 * 2**20
 
 # The most copies that one task makes of its input, and the most partial sums that are added up in one place.
 FAN = 32
@@ -29,6 +29,10 @@ def parallelism(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def blocks_for(size: int, per_block: int) -> int:
     return max(1, math.ceil(size / per_block))
 
@@ -48,6 +52,11 @@ def spread(scan: DataFrame, *keys: str) -> DataFrame:
     return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, *keys)
 
 
+def for_heavy_work(df: DataFrame) -> DataFrame:
+    """Deal out distinct rows that are small but costly. By their bytes, Spark would give them only a few tasks."""
+    return df.repartition(shuffle_partitions(df.sparkSession), F.xxhash64(*df.columns))
+
+
 def copy_to_blocks(df: DataFrame, blocks: int, name: str) -> DataFrame:
     """One copy of every row per block, numbered in column `name`. Many copies are made by many tasks."""
     if blocks > FAN:
@@ -101,7 +110,7 @@ def sum_batches(
         return pack(unpack(cell) for batch in batches for cell in batch["total"])
 
     partials = df.mapInArrow(lambda batches: pack(contribution(b) for b in batches if b.num_rows), "total binary")
-    width = min(max(4 * BROADCAST_BYTES // max(zero.nbytes, 1), 2), FAN)
+    width = min(max(2 * BROADCAST_BYTES // max(zero.nbytes, 1), 2), FAN)
     while partitions > width:
         partitions = blocks_for(partitions, width)
         numbered = partials.withColumn(TILE, F.spark_partition_id() % partitions)

@@ -26,6 +26,10 @@ _LONG_SECONDS = 2**20
 
 _FOREVER = 2**62
 _GRID = ("_origin", "_width", "_cells")
+_ENTRY = ("_key", "_cell", "_from", "_until")
+
+# True for exactly one entry of every key.
+_LAST_OF_KEY = f"_until = {_FOREVER} AND _cell = _cells - 1"
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class AsOfIndex:
 
     entries: DataFrame
     size: int
+    keys: int
 
     @classmethod
     def build(cls, events: DataFrame, key: str, start: Column, event: Column) -> "AsOfIndex":
@@ -51,18 +56,17 @@ class AsOfIndex:
         measures = [measure.over(whole_key).alias(name) for name, measure in _measures("_from").items()]
         stretches = _with_grid(distinct.select("*", until, *measures))
         entries = materialize(stretches.withColumn("_cell", _each_cell("_from", "_until")))
-        return cls(entries, entries.count())
+        return cls(entries, *entries.selectExpr("count(*)", f"count_if({_LAST_OF_KEY})").first())
 
     def look_up(self, probes: DataFrame, key: str, **seconds: str) -> DataFrame:
         """For each `name=column`, add as `name` the latest event of the key begun by that column's second, or null."""
-        size_bytes = self.size * _ENTRY_BYTES
-        grids = self.entries.where(f"_until = {_FOREVER} AND _cell = _cells - 1").select("_key", *_GRID)
-        found = probes.join(broadcast_if_small(grids.toDF(key, *_GRID), size_bytes), key, "left")
+        grids = self.entries.where(_LAST_OF_KEY).select(F.col("_key").alias(key), *_GRID)
+        found = probes.join(broadcast_if_small(grids, self.keys * _ENTRY_BYTES), key, "left")
         for name, second in seconds.items():
-            entries = self.entries.select("_key", "_cell", "_from", "_until", "_event")
-            entries = broadcast_if_small(entries.toDF("_key", "_cell", "_from", "_until", name), size_bytes)
+            entries = self.entries.select(*_ENTRY, "_event").toDF(*_ENTRY, name)
+            entries = broadcast_if_small(entries, self.size * _ENTRY_BYTES)
             current = f"{key} = _key AND {_cell(second)} = _cell AND _from <= {second} AND {second} < _until"
-            found = found.join(entries, F.expr(current), "left").drop("_key", "_cell", "_from", "_until")
+            found = found.join(entries, F.expr(current), "left").drop(*_ENTRY)
         return found.select(*probes.columns, *seconds)
 
 

@@ -13,10 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtide.columns import SHOW, USER
+from showtide.columns import SESSION, SHOW, USER
 from showtide.functions.draws import random_below, random_fraction
 from showtide.operators.graph import SHOW_KIND, USER_KIND, both_ways, node
 from showtide.operators.ordering import running_total
+from showtide.operators.sequences import number_views, with_preceding
 from showtide.operators.tiles import blocks_for, broadcast_if_small
 from showtide.settings import SEED
 from showtide.sources.scratch import materialize
@@ -35,11 +36,12 @@ def viewing_graph(matrix: DataFrame) -> DataFrame:
     return both_ways(matrix, node(USER_KIND, USER), node(SHOW_KIND, SHOW), "views")
 
 
-def succession_graph(show_transitions: DataFrame) -> DataFrame:
-    """Different shows that are watched one after the other, weighted by how often, in either direction."""
-    moves = show_transitions.where((F.col("markov_order") == 1) & (F.col("prev_id") != F.col("next_id")))
-    edges = both_ways(moves, F.col("prev_id"), F.col("next_id"), "transitions")
-    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+def succession_graph(views: DataFrame) -> DataFrame:
+    """Different shows that follow each other in a session, weighted by how often in either order, as a stored table."""
+    steps = with_preceding(number_views(views, SESSION), SESSION, SHOW, depth=1)
+    moves = steps.select(F.get("preceding", 0).alias("previous"), SHOW, F.lit(1).alias("weight"))
+    edges = both_ways(moves.where(F.col("previous") != F.col(SHOW)), F.col("previous"), F.col(SHOW), "weight")
+    return materialize(edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
 
 
 @dataclass(frozen=True)

@@ -9,12 +9,13 @@ from threading import Lock
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showtide.columns import USER
+from showtide.columns import CHANNEL, USER, VIEW_CHANNEL
 from showtide.concurrency import side_by_side
 from showtide.models import als, autoencoder, bpr, contrastive, lightgcn, next_show, skipgram, two_tower
+from showtide.models.graph_encoder import GraphAttention
 from showtide.operators import embeddings, evaluation, markov, neighbors, pooling, popularity, retrieval
 from showtide.operators.interactions import interaction_matrix
-from showtide.plans.content import Content, store_bm25, store_reduced_text, store_tfidf
+from showtide.plans.content import Content, store_bm25, store_learned_graph_vectors, store_reduced_text, store_tfidf
 from showtide.plans.prepare import Preparation, make_data
 from showtide.settings import POOL_RECALL_TARGET
 from showtide.sources.raw_csv import RawFiles
@@ -108,9 +109,27 @@ def _autoencoder(inputs: SourceInputs, n: int, **options) -> DataFrame:
     return autoencoder.recommend(inputs.matrix, n, autoencoder.MultVae(**options))
 
 
+def _by_skipgram(inputs: SourceInputs, n: int, vectors: DataFrame) -> DataFrame:
+    return neighbors.recommend(inputs.matrix, retrieval.nearest_shows(vectors, n).where(F.col("similarity") > 0), n)
+
+
 def _item2vec(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    nearest = retrieval.nearest_shows(skipgram.session_vectors(inputs.train, skipgram.SkipGram(**options)), n)
-    return neighbors.recommend(inputs.matrix, nearest.where(F.col("similarity") > 0), n)
+    return _by_skipgram(inputs, n, skipgram.session_vectors(inputs.train, skipgram.SkipGram(**options)))
+
+
+def _deepwalk(inputs: SourceInputs, n: int, **options) -> DataFrame:
+    return _by_skipgram(inputs, n, skipgram.viewing_graph_vectors(inputs.matrix, skipgram.SkipGram(**options)))
+
+
+def _node2vec(inputs: SourceInputs, n: int, **options) -> DataFrame:
+    return _by_skipgram(inputs, n, skipgram.succession_vectors(inputs.train, skipgram.SkipGram(**options)))
+
+
+def _knowledge(inputs: SourceInputs, n: int, **options) -> DataFrame:
+    """A show's channels are taken from the train views, so this source needs no schedule."""
+    aired = inputs.train.withColumnRenamed(VIEW_CHANNEL, CHANNEL)
+    vectors = store_learned_graph_vectors(inputs.workspace, inputs.content.catalog, aired, GraphAttention(**options))
+    return embeddings.recommend_by_profile(inputs.matrix, vectors, n)
 
 
 def _tfidf(inputs: SourceInputs, n: int, **options) -> DataFrame:
@@ -145,6 +164,9 @@ SOURCES = {
     "contrastive": Source(_contrastive),
     "multvae": Source(_autoencoder),
     "item2vec": Source(_item2vec),
+    "deepwalk": Source(_deepwalk),
+    "node2vec": Source(_node2vec),
+    "knowledge": Source(_knowledge, needs_content=True),
     "tfidf": Source(_tfidf, needs_content=True),
     "bm25": Source(_bm25, needs_content=True),
     "profile": Source(_profile, needs_content=True),

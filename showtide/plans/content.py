@@ -10,6 +10,7 @@ from showtide.columns import SHOW
 from showtide.concurrency import side_by_side
 from showtide.functions.vectors import zeros
 from showtide.models import graph_encoder
+from showtide.models.graph_encoder import GraphAttention
 from showtide.operators import knowledge, similarity, terms
 from showtide.operators.embeddings import reduce_vectors, usable_vectors
 from showtide.settings import EMBEDDING_DIM, REDUCED_TEXT_DIM, TEXT_DIM
@@ -67,10 +68,12 @@ def store_graph_vectors(
     return workspace.features("graph_smoothed").write(knowledge.smooth_show_vectors(edges, embeddings))
 
 
-def store_learned_graph_vectors(workspace: Workspace, catalog: DataFrame, airings: DataFrame) -> DataFrame:
+def store_learned_graph_vectors(
+    workspace: Workspace, catalog: DataFrame, airings: DataFrame, model: GraphAttention = GraphAttention()
+) -> DataFrame:
     """Train show vectors on the knowledge graph alone."""
     edges = store_knowledge_graph(workspace, catalog, airings)
-    return workspace.features("graph_learned").write(graph_encoder.show_vectors(edges))
+    return workspace.features("graph_learned").write(graph_encoder.show_vectors(edges, model))
 
 
 def store_show_vectors(workspace: Workspace, content: Content, airings: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from showtide.columns import CHANNEL, END, SHOW, START, USER, VIEW_CHANNEL, VIEW_COLUMNS
 from showtide.functions.times import add_seconds, epoch_week
 from showtide.operators import interactions, matching, sessions
-from showtide.sources.partitioned import PartitionedTable
+from showtide.sources.partitioned import PartitionedTable, parts_of
 from showtide.sources.scratch import LoopState, materialize
 from showtide.sources.stages import Workspace
 
@@ -47,7 +47,7 @@ class MatchStore:
         after = materialize(matching.label_views(views.join(firsts, reached, "left_semi"), index))
         changed = changes.write(_changed_shows(self.read().join(firsts, reached, "left_semi"), after))
 
-        weeks = _weeks(changed, START)
+        weeks = parts_of(changed, epoch_week(START))
         untouched = self.table.read(weeks).join(firsts, reached, "left_anti")
         rematched = matching.matched_only(after).where(epoch_week(START).isin(weeks))
         self.table.replace(weeks, untouched.unionByName(rematched), epoch_week(START), export)
@@ -125,17 +125,12 @@ class SessionStore:
         recent = self.read().where(F.col("last_start") >= reach.agg(F.min("_from")).scalar())
         near = F.expr(f"{USER} = _user AND last_start >= _from AND session_start <= _to")
         touched = self._touched.advance(recent.join(reach, near, "left_semi"))
-        weeks = _weeks(pieces.unionByName(touched), "session_start")
+        weeks = parts_of(pieces.unionByName(touched), epoch_week("session_start"))
         untouched = self.table.read(weeks).join(touched, [USER, "session_start"], "left_anti")
         united = sessions.unite_sessions(pieces.unionByName(touched), self.gap_seconds)
         self.table.replace(weeks, united.unionByName(untouched), epoch_week("session_start"), batch)
 
 
-def _weeks(rows: DataFrame, time: str) -> list[int]:
-    """The weeks in which the rows lie; the calendar bounds their number."""
-    return rows.agg(F.collect_set(epoch_week(time))).first()[0]
-
-
 def _changed_shows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Copies of a view always have the same show, so a view's columns identify it. As a struct, nulls compare equal."""
     view = F.struct(*VIEW_COLUMNS).alias("view")

@@ -3,7 +3,6 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showtide.columns import SHOW, USER
 from showtide.concurrency import side_by_side
@@ -13,7 +12,6 @@ from showtide.plans import studies
 from showtide.plans.candidates import SourceInputs, store_source
 from showtide.queries.dataset import Dataset
 from showtide.settings import EMBEDDING_DIM
-from showtide.sources.scratch import materialize
 
 
 def item_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,9 +112,8 @@ def deepwalk_walks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_embedding_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each show's 100 nearest shows by vectors learned from random walks over the viewing graph."""
-    nodes = skipgram.walk_vectors(walks.weighted_walks(walks.viewing_graph(Dataset(spark, data_dir).matrix)))
-    shows = nodes.where(F.col("node.kind") == graph.SHOW_KIND).select(F.col("node.id").alias(SHOW), "vec")
-    return retrieval.nearest_shows(materialize(shows), 100, retrieval.UNROUNDED)
+    vectors = skipgram.viewing_graph_vectors(Dataset(spark, data_dir).matrix)
+    return retrieval.nearest_shows(vectors, 100, retrieval.UNROUNDED)
 
 
 def _lists(spark: SparkSession, data_dir: str, source: str, n: int) -> DataFrame:

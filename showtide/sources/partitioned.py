@@ -5,7 +5,7 @@ writes the record, so it either happens completely or not at all, and the table
 There is one writer at a time, and a DataFrame read from the table stays valid until the second update after it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,14 @@ from showtide.sources import files
 from showtide.sources.stages import MissingStageError
 
 
+def parts_of(rows: DataFrame, part: Column) -> list[int]:
+    """The partitions in which these rows would lie."""
+    return rows.agg(F.collect_set(part)).first()[0]
+
+
 class PartitionedTable:
+    """The table in the folder `path`. Partitions are numbered by a column expression with few values, such as weeks."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
@@ -63,6 +70,15 @@ class PartitionedTable:
         record = {"updates": updates, "live": live, "batches": batches, "schema": rows.schema.jsonValue()}
         files.write_json(self.spark, self._record_path(updates % 2), record)
 
+    def upsert(self, rows: DataFrame, keys: Sequence[str], part: Column) -> None:
+        """Put the stored table `rows` in place of the rows with the same `keys`. Other partitions stay untouched."""
+        parts = parts_of(rows, part)
+        if self.exists:
+            key = F.struct(*keys).alias("_key")
+            kept = self.read(parts).select("*", key).join(rows.select(key), "_key", "left_anti")
+            rows = rows.unionByName(kept.drop("_key"))
+        self.replace(parts, rows, part)
+
     def _record(self) -> dict:
         """The newer of two records that take turns, so that one survives if the job stops while writing the other."""
         stored = [files.read_json(self.spark, self._record_path(turn)) for turn in (0, 1)]

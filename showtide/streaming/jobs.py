@@ -73,16 +73,22 @@ class LogStream:
         daily = LoopState()
 
         def refresh(sums: DataFrame, batch: int) -> None:
-            _replace_all(self.popularity, popularity.current_popularity(daily.advance(sums), decay_days))
+            self.popularity.replace([0], popularity.current_popularity(daily.advance(sums), decay_days), F.lit(0))
 
         matched = matching.matched_only(self._labelled(cleaning.parse_views(self.raw_log)))
         return self._start("popularity", popularity.daily_popularity(matched, decay_days), refresh, "complete")
 
     def start_coverage(self) -> StreamingQuery:
-        """Refresh the table `coverage`, per channel and day, after every batch."""
+        """Keep the table `coverage` current. A batch rewrites only the months of the days that it adds to."""
+        changed = LoopState()
+
+        def refresh(figures: DataFrame, batch: int) -> None:
+            month = F.year("day") * 100 + F.month("day")
+            self.coverage.upsert(changed.advance(figures), ["day", VIEW_CHANNEL], month)
+
         labelled = self._labelled(cleaning.parse_views(self.raw_log))
-        figures = matching.coverage(labelled, [F.to_date(START).alias("day"), VIEW_CHANNEL])
-        return self._start("coverage", figures, lambda rows, batch: _replace_all(self.coverage, rows), "complete")
+        per_day = matching.coverage(labelled, [F.to_date(START).alias("day"), VIEW_CHANNEL])
+        return self._start("coverage", per_day, refresh, "update")
 
     @cached_property
     def _index(self) -> AsOfIndex:
@@ -103,8 +109,3 @@ class LogStream:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
         return writer.option("checkpointLocation", self.workspace.path(f"checkpoints/{name}")).start()
-
-
-def _replace_all(table: PartitionedTable, rows: DataFrame) -> None:
-    """Readers see the old figures until the new ones are complete."""
-    table.replace([0], rows, F.lit(0))

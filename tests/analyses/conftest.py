@@ -27,7 +27,7 @@ def results(request: pytest.FixtureRequest, spark: SparkSession, facts: Facts) -
     def run(analysis: Callable) -> pa.Table:
         return analysis(spark, facts.data_dir).toArrow()
 
-    with ThreadPoolExecutor(4) as threads:
+    with ThreadPoolExecutor(8) as threads:
         return {analysis: threads.submit(run, analysis) for analysis in wanted}
 
 

@@ -44,6 +44,19 @@ def test_seen_shows_never_shorten_a_list(spark, monkeypatch, shows_per_tile):
     assert_best_of(lists, USERS @ with_copy.T, WEIGHTS == 0, 20)
 
 
+@pytest.mark.parametrize("recall", [1.0, 0.1])
+def test_a_clustered_search_over_many_blocks_keeps_lists_full(spark, monkeypatch, recall):
+    monkeypatch.setattr(retrieval, "SHOWS_PER_TILE", 4)
+    with_copies = np.vstack([SHOWS[:-8], np.tile(SHOWS[3], (8, 1))])
+    users, shows = rows.vectors(spark, "user_id", USERS), rows.vectors(spark, "tv_show_id", with_copies)
+    lists = retrieval.recommend(users, shows, rows.matrix(spark, WEIGHTS), 3, retrieval.Search(recall=recall))
+    if recall == 1:
+        assert_best_of(lists, USERS @ with_copies.T, WEIGHTS == 0, 3)
+    else:
+        found = ranked_lists(lists, decimals=6)
+        assert all(len(found[user]) == 3 and not WEIGHTS[user, found[user]].any() for user in range(1, len(USERS)))
+
+
 @pytest.mark.parametrize("links_per_piece", [1000, 4])
 def test_smoothing_is_the_mean_of_the_powers_of_the_adjacency(spark, monkeypatch, links_per_piece):
     monkeypatch.setattr(graph, "LINKS_PER_PIECE", links_per_piece)
