@@ -87,6 +87,7 @@ def dense_stripes(
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-values)), in a form that does not overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 

@@ -19,6 +19,11 @@ def labels(texts: Column | str) -> Column:
     return F.coalesce(kept, F.array().cast("array<string>"))
 
 
+def people() -> Column:
+    """The distinct labels of a catalogue row's actors and director."""
+    return F.array_union(labels("actors"), labels(F.array("director")))
+
+
 def words(text: Column | str) -> Column:
     """All words of `text` in lower case, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)

@@ -30,14 +30,17 @@ def is_usable(vector: Column | str, dim: int) -> Column:
 
 
 def zeros(dim: int) -> Column:
+    """A vector of `dim` zeros."""
     return F.array_repeat(F.lit(0.0), dim)
 
 
 def scaled(vector: Column | str, factor: Column | float) -> Column:
+    """Every value of `vector` times `factor`."""
     return F.transform(vector, lambda value: value * factor)
 
 
 def array_sum(values: Column) -> Column:
+    """The sum of a list; 0 for an empty one."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 

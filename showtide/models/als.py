@@ -30,6 +30,8 @@ PAIRS_PER_TILE = 500_000
 
 @dataclass(frozen=True)
 class Als:
+    """The settings of a factorisation. An iteration refits all users and all shows once."""
+
     factors: int = 64
     regularization: float = 0.05
     iterations: int = 15

@@ -46,6 +46,7 @@ class GraphAttention(Network):
         return {"message": square, "attention": (self.dim + 1, 1), "inner": square, "outer": square}
 
     def encode(self, step: Step, visible: np.ndarray | bool = True) -> tuple[np.ndarray, Backward]:
+        """Each show's vector, gathered by attention from those of its entities that are `visible`."""
         entities, mask = step.column("entities")
         mask = mask & visible
         own, back_own = step.embed("entity", entities, mask)

@@ -12,6 +12,8 @@ Layer = Callable[[Step, np.ndarray], tuple[np.ndarray, Backward]]
 
 
 def chain(*layers: Layer) -> Layer:
+    """The layers one after the other."""
+
     def forward(step: Step, x: np.ndarray) -> tuple[np.ndarray, Backward]:
         ways_back = []
         for layer in layers:
@@ -29,6 +31,8 @@ def chain(*layers: Layer) -> Layer:
 
 
 def residual(*layers: Layer) -> Layer:
+    """The input plus what the layers make of it."""
+
     def forward(step: Step, x: np.ndarray) -> tuple[np.ndarray, Backward]:
         change, back = chain(*layers)(step, x)
         return x + change, lambda gradient: gradient + back(gradient)
@@ -63,6 +67,8 @@ def tanh(step: Step, x: np.ndarray) -> tuple[np.ndarray, Backward]:
 
 
 def dropout(rate: float) -> Layer:
+    """In training, zero a share `rate` of the values and scale up the rest."""
+
     def forward(step: Step, x: np.ndarray) -> tuple[np.ndarray, Backward]:
         if step.rng is None:
             return x, lambda gradient: gradient
@@ -80,6 +86,7 @@ def normalize(step: Step, x: np.ndarray) -> tuple[np.ndarray, Backward]:
 
 
 def softmax(step: Step, x: np.ndarray) -> tuple[np.ndarray, Backward]:
+    """Turn the last axis into shares that add up to 1."""
     y = np.exp(x - x.max(axis=-1, keepdims=True))
     y /= y.sum(axis=-1, keepdims=True)
     return y, lambda gradient: y * (gradient - (gradient * y).sum(axis=-1, keepdims=True))

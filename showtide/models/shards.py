@@ -26,6 +26,7 @@ class Rows:
         return cls(ids, ((fractions - 0.5) * deviation * 12**0.5).astype(np.float32))
 
     def to_arrow(self, name: str) -> pa.Table:
+        """The rows as (name, id, vec)."""
         return pa.table({"name": pa.repeat(name, len(self.ids)), "id": self.ids, "vec": to_lists(self.values)})
 
 
@@ -39,6 +40,7 @@ def by_name(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
 
 
 def read_parameters(table: pa.Table) -> Parameters:
+    """The parameter tables in (name, id, vec) rows, as matrices that can be changed in place."""
     return {name: Rows(rows["id"].to_numpy(), to_matrix(rows["vec"], np.float32)) for name, rows in by_name(table)}
 
 

@@ -25,6 +25,11 @@ def usable_vectors(delivered: DataFrame, dim: int) -> DataFrame:
     return materialize(delivered.where(is_usable("vec", dim)))
 
 
+def longest_vector(vectors: DataFrame) -> int:
+    """The most values that any `vec` has; 0 for an empty table."""
+    return vectors.agg(F.max(F.size("vec"))).first()[0] or 0
+
+
 def mean_vectors(rows: DataFrame, key: str, dim: int, weight: Column | float = 1.0) -> DataFrame:
     """The mean `vec` per key, under positive weights."""
     weighted = rows.withColumn("_weight", F.lit(weight)).groupBy(key)

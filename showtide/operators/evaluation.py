@@ -31,10 +31,12 @@ def truth_pairs(held_out: DataFrame) -> DataFrame:
 
 
 def feed_sources(feed: DataFrame) -> DataFrame:
+    """The sources that occur in a feed, as the `sources` of a report."""
     return feed.select(SOURCE).distinct()
 
 
 def named_sources(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """These names as the `sources` of a report."""
     return small_table(spark, [(name,) for name in names], f"{SOURCE} string")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from showtide.columns import CHANNEL, SHOW, SOURCE, START, USER
 from showtide.functions.draws import random_key
-from showtide.functions.text import label, labels
+from showtide.functions.text import label, labels, people
 from showtide.functions.times import days_between, time_literal
 from showtide.operators.ordering import number_rows
 from showtide.operators.pooling import FUSION_OFFSET, normalize_scores
@@ -85,6 +85,13 @@ def ranker_features(
     return _with_positions(timed, multi_hot(catalog))
 
 
+def with_people(candidates: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add `people`: the actors and the director of each candidate's show, or an empty list."""
+    casts = catalog.select(SHOW, people().alias("people"))
+    joined = candidates.join(casts, SHOW, "left")
+    return joined.select(*candidates.columns, F.coalesce("people", F.array().cast("array<string>")).alias("people"))
+
+
 def dense_features(features: DataFrame) -> dict[str, Column]:
     """The numeric columns of `ranker_features` by name, without nulls and on a scale of about 1.
 

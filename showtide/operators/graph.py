@@ -29,6 +29,7 @@ LINKS_PER_PIECE = 16_384
 
 
 def node(kind: str, column: str) -> Column:
+    """The node (kind, id) whose id stands in `column`."""
     return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
 
 
@@ -93,6 +94,7 @@ class ShowGraph:
 
     @property
     def nodes(self) -> DataFrame:
+        """Every node (kind, id) that has a link."""
         return self.routes.select(*NODE).distinct()
 
     def propagate(self, delivered: DataFrame, dim: int, hops: int) -> DataFrame:

@@ -41,6 +41,7 @@ def label_views(views: DataFrame, index: AsOfIndex) -> DataFrame:
 
 
 def matched_only(labelled: DataFrame) -> DataFrame:
+    """The views of `label_views` that found a show."""
     return labelled.where(F.col(SHOW).isNotNull()).select(*MATCHED_COLUMNS)
 
 

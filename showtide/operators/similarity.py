@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import SHOW, SOURCE, USER
-from showtide.functions.text import labels
+from showtide.functions.text import labels, people
 from showtide.functions.vectors import dot, is_usable, ratio
 from showtide.operators.tiles import for_heavy_work
 from showtide.settings import TEXT_DIM
@@ -20,8 +20,7 @@ def show_genres(catalog: DataFrame) -> DataFrame:
 
 def show_profiles(catalog: DataFrame, text_vectors: DataFrame, dim: int = TEXT_DIM) -> DataFrame:
     """All that similarity needs of a show, as a stored table. What a show lacks is null."""
-    people = F.array_union(labels("actors"), labels(F.array("director")))
-    described = catalog.select(SHOW, labels("genres").alias("genres"), people.alias("people"))
+    described = catalog.select(SHOW, labels("genres").alias("genres"), people().alias("people"))
     encoded = text_vectors.where(is_usable("vec", dim)).select(SHOW, "vec", F.sqrt(dot("vec", "vec")).alias("length"))
     return materialize(described.join(encoded, SHOW, "full"))
 

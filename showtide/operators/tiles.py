@@ -26,14 +26,17 @@ TileKernel = Callable[[pa.Table, pa.Table], Iterator[list]]
 
 
 def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that can run at once."""
     return spark.sparkContext.defaultParallelism
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session is set up to shuffle into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def blocks_for(size: int, per_block: int) -> int:
+    """How many blocks of `per_block` it takes to hold `size`; at least one."""
     return max(1, math.ceil(size / per_block))
 
 
@@ -43,6 +46,7 @@ def tiles_for(spark: SparkSession, size: int, per_tile: int) -> int:
 
 
 def block_of(blocks: int, *keys: Column | str) -> Column:
+    """The block from 0 to `blocks` - 1 that these keys hash to."""
     return F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
 
 

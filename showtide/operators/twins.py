@@ -24,6 +24,7 @@ class Twins:
         return cls(materialize(digests.join(stand_ins, ["half_0", "half_1"]).select(USER, "stand_in")))
 
     def one_of_each(self, inputs: DataFrame) -> DataFrame:
+        """The rows of the stand-ins."""
         return inputs.join(self.members.where(F.col(USER) == F.col("stand_in")), USER, "left_semi")
 
     def share(self, lists: DataFrame) -> DataFrame:

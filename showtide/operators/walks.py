@@ -147,12 +147,12 @@ def second_order_walks(
 
 def _moved(walkers: DataFrame) -> DataFrame:
     """Take the step to `dst`, where there is one."""
-    return walkers.select(
+    return walkers.selectExpr(
         "start",
         "walk",
-        F.when(F.col("dst").isNull(), F.col("path")).otherwise(F.concat("path", F.array("dst"))).alias("path"),
-        F.when(F.col("dst").isNull(), F.col("codes")).otherwise(F.concat("codes", F.array("_code"))).alias("codes"),
-        F.coalesce("_tickets", "tickets").alias("tickets"),
+        "if(dst IS NULL, path, concat(path, array(dst))) AS path",
+        "if(dst IS NULL, codes, concat(codes, array(_code))) AS codes",
+        "coalesce(_tickets, tickets) AS tickets",
     )
 
 

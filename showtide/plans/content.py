@@ -28,10 +28,12 @@ class Content:
 
     @cached_property
     def usable_text(self) -> DataFrame:
+        """The text vectors that are complete and not all zero."""
         return usable_vectors(self.text_vectors, TEXT_DIM)
 
     @cached_property
     def profiles(self) -> DataFrame:
+        """What content similarity needs to know of each show."""
         return similarity.show_profiles(self.catalog, self.text_vectors)
 
     @cached_property
@@ -42,14 +44,17 @@ class Content:
 
 
 def store_tfidf(workspace: Workspace, catalog: DataFrame, min_df: int = 5) -> DataFrame:
+    """Overwrite the TF-IDF weights of every show's terms."""
     return workspace.features("tfidf").write(terms.tfidf(materialize(terms.show_terms(catalog)), min_df))
 
 
 def store_bm25(workspace: Workspace, catalog: DataFrame, k1: float = 1.2, b: float = 0.75) -> DataFrame:
+    """Overwrite the BM25 weights of every show's terms."""
     return workspace.features("bm25").write(terms.bm25(materialize(terms.show_terms(catalog)), k1, b))
 
 
 def store_reduced_text(workspace: Workspace, usable_text: DataFrame) -> DataFrame:
+    """Overwrite the text vectors in the reduced form that models see."""
     return workspace.features("text").write(reduce_vectors(usable_text, TEXT_DIM, REDUCED_TEXT_DIM))
 
 

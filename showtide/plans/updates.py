@@ -23,6 +23,7 @@ class MatchStore:
         self.table = PartitionedTable(workspace.spark, workspace.path("tables/matched"))
 
     def read(self) -> DataFrame:
+        """The matches under all exports taken in so far."""
         return self.table.read()
 
     def build(self, export: str, views: DataFrame, airings: DataFrame) -> None:
@@ -103,6 +104,7 @@ class SessionStore:
         self._arrived, self._touched = LoopState(), LoopState()
 
     def read(self) -> DataFrame:
+        """One row per session, those that may still grow included."""
         return self.table.read()
 
     def upsert(self, batch: str, views: DataFrame) -> None:

@@ -30,9 +30,11 @@ class Dataset:
         return read_table(self.spark, self.data_dir, name)
 
     def airings_of(self, *exports: str) -> DataFrame:
+        """The clean airings of these schedule exports."""
         return cleaning.clean_airings(cleaning.parse_airings(read_table(self.spark, self.data_dir, *exports)))
 
     def usable_embeddings(self, name: str) -> DataFrame:
+        """The complete, non-zero vectors of a table of delivered model vectors."""
         return embeddings.usable_vectors(self.table(name), EMBEDDING_DIM)
 
     def staged(self, train: DataFrame | None = None, validation: DataFrame | None = None) -> Workspace:
@@ -55,14 +57,17 @@ class Dataset:
 
     @cached_property
     def views(self) -> DataFrame:
+        """The clean views of all weeks."""
         return cleaning.clean_views(cleaning.parse_views(spread(self.table("view_log"), USER, "start_time")))
 
     @cached_property
     def airings(self) -> DataFrame:
+        """The clean airings of the logged weeks."""
         return self.airings_of(*PAST_SCHEDULES)
 
     @cached_property
     def matched(self) -> DataFrame:
+        """The views of all weeks that are credited to a show."""
         return matching.match_views(self.views, self.airings)
 
     @cached_property
@@ -76,6 +81,7 @@ class Dataset:
 
     @cached_property
     def split_sessions(self) -> DataFrame:
+        """The train and validation views with their sessions."""
         return sessions.split_by_week(sessions.sessionize(materialize(self.matched)), self.calendar)
 
     @cached_property
@@ -84,10 +90,12 @@ class Dataset:
 
     @cached_property
     def matrix(self) -> DataFrame:
+        """The interactions of the train weeks, as a stored table."""
         return materialize(interaction_matrix(self.train))
 
     @cached_property
     def truth(self) -> DataFrame:
+        """Who watched what in the validation weeks, as a stored table."""
         return evaluation.truth_pairs(self.validation)
 
     @cached_property
@@ -96,6 +104,7 @@ class Dataset:
 
     @cached_property
     def pool(self) -> DataFrame:
+        """The merge of the feed's lists."""
         return pooling.pool_candidates(self.feed)
 
     @cached_property

@@ -12,6 +12,7 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 def names() -> list[str]:
+    """The names of all definitions: the analyses, and the steps that they share."""
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir())
 
 

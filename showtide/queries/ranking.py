@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from showtide.columns import SHOW, USER
 from showtide.concurrency import side_by_side
 from showtide.models import field_rankers
-from showtide.operators import features, pooling, reranking
+from showtide.operators import features, pooling, reranking, variety
 from showtide.operators.sessions import in_weeks
 from showtide.plans import candidates, ranking, submission
 from showtide.plans.content import store_show_vectors
@@ -82,10 +82,10 @@ def fm_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def neural_ranker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's pool ranked by a factorisation machine with deep layers, which also sees the show vectors."""
+    """Every user's pool ranked by a factorisation machine with deep layers, which also sees cast and show vectors."""
     data = Dataset(spark, data_dir)
     workspace = _with_features_and_vectors(data, data.staged_splits)
-    rows, labels = workspace.ranker_features.read(), ranking.pool_labels(workspace)
+    rows, labels = features.with_people(workspace.ranker_features.read(), data.catalog), ranking.pool_labels(workspace)
     return field_rankers.rank_with_fields(rows, labels, field_rankers.DeepFm(), workspace.show_vectors.read())
 
 
@@ -106,7 +106,7 @@ def mmr_rerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five relevant but varied shows from each user's pool."""
     data = Dataset(spark, data_dir)
     pool = materialize(pooling.with_relevance(data.pool))
-    return reranking.diversify(pool, data.content.profiles, Reranking(max_per_genre=None))
+    return variety.diversify(pool, data.content.profiles, Reranking(max_per_genre=None))
 
 
 def genre_quota(spark: SparkSession, data_dir: str) -> DataFrame:

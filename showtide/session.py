@@ -16,6 +16,7 @@ _SETTINGS = {
 _LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.driver.memory": "8g",
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": False,
     "spark.ui.showConsoleProgress": False,
 }

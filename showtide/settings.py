@@ -39,10 +39,12 @@ class Calendar:
 
     @property
     def labels(self) -> Weeks:
+        """The weeks from which the ranker learns."""
         return self.validation[0], self.validation[0] + self.label_weeks - 1
 
     @property
     def holdout(self) -> Weeks:
+        """The weeks on which the ranker is measured."""
         return self.labels[1] + 1, self.validation[1]
 
     @property
@@ -54,6 +56,7 @@ class Calendar:
         return self.start_of(self.validation[1] + 1)
 
     def start_of(self, week: int) -> datetime:
+        """Midnight at the start of the Monday of `week`."""
         return datetime.fromisocalendar(self.year, week, 1)
 
 

@@ -25,6 +25,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def require(spark: SparkSession, path: str) -> None:
+    """Raise unless `path` exists."""
     if not exists(spark, path):
         raise FileNotFoundError(f"Input is missing: {path}")
 

@@ -37,6 +37,7 @@ class PartitionedTable:
         return sorted(map(int, self._record()["live"]))
 
     def has_applied(self, batch: str) -> bool:
+        """Whether an update of this name has been completed."""
         return batch in self._record()["batches"]
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:

@@ -38,6 +38,7 @@ class Stage:
     path: str
 
     def read(self) -> DataFrame:
+        """The stored rows. An unfinished stage is an error."""
         return self.spark.read.schema(StructType.fromJson(self._record()["schema"])).parquet(self.path)
 
     def write(self, df: DataFrame, recipe: object = None, facts: Callable[[], dict] = dict) -> DataFrame:
@@ -75,6 +76,7 @@ class Stage:
 
     @property
     def facts(self) -> dict:
+        """The figures that were recorded when the stage was written."""
         return self._record()["facts"]
 
     def _record(self) -> dict:

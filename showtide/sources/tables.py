@@ -31,6 +31,7 @@ COLUMNS = {
 
 
 def as_ddl(columns: dict[str, str]) -> str:
+    """Column names and types as the text of a schema."""
     return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in columns.items())
 
 

@@ -21,10 +21,9 @@ def spark() -> Iterator[SparkSession]:
     """Runs in a zone with daylight saving, which no result may depend on. Quick compiling suits such short jobs."""
     settings = {
         "spark.sql.session.timeZone": "Europe/Berlin",
-        "spark.sql.shuffle.partitions": 8,
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     }
-    session = build_session(local_cores=4, settings=settings)
+    session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from showtide.operators import evaluation, interactions, pooling, popularity, reranking, similarity, terms
+from showtide.operators import evaluation, interactions, pooling, popularity, reranking, similarity, terms, variety
 from showtide.operators.ordering import small_table
 from showtide.settings import Calendar, Reranking
 from showtide.sources.tables import COLUMNS, as_ddl
@@ -65,7 +65,7 @@ def test_the_genre_quota_gives_way_when_nothing_else_is_left(spark):
     assert sorted(tuples(reranking.genre_quota(pool, shows), "rank", "tv_show_id")) == expected
 
     profiles = similarity.show_profiles(shows, rows.vectors(spark, "tv_show_id", {}))
-    picks = reranking.diversify(pooling.with_relevance(pool), profiles, Reranking(relevance_weight=1.0))
+    picks = variety.diversify(pooling.with_relevance(pool), profiles, Reranking(relevance_weight=1.0))
     assert sorted(tuples(picks, "rank", "tv_show_id")) == expected
 
 
