@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtide.columns import CHANNEL, SHOW, SOURCE, START, USER
+from showtide.columns import CHANNEL, SHOW, START, USER
 from showtide.functions.draws import random_key
 from showtide.functions.text import label, labels, people
 from showtide.functions.times import days_between, time_literal
 from showtide.operators.ordering import number_rows
-from showtide.operators.pooling import FUSION_OFFSET, normalize_scores
+from showtide.operators.pooling import FUSION_OFFSET, normalized_by_source
 from showtide.settings import SEED
+from showtide.sources.scratch import materialize
 
 TIME_FEATURES = (CHANNEL, "hour_sin", "hour_cos", "day_of_week", "near_airtime", "recency")
 SCORE_PREFIX = "score_"
@@ -23,10 +24,13 @@ CLOSENESS_DAYS = 7
 
 
 def next_airings(airings: DataFrame, as_of: datetime) -> DataFrame:
-    """Each show's first airing at or after `as_of`, ties by lower channel, and the fractional `days_ahead` of it."""
+    """Each show's first airing at or after `as_of`, ties by lower channel, and the fractional `days_ahead` of it.
+
+    The table is stored, so that Spark knows how small it is and does not shuffle all candidates by show to join it.
+    """
     upcoming = airings.where(F.col("start_time") >= time_literal(as_of))
     first = upcoming.groupBy(SHOW).agg(F.min(F.struct("start_time", CHANNEL)).alias("airing")).select(SHOW, "airing.*")
-    return first.withColumn("days_ahead", days_between(time_literal(as_of), "start_time"))
+    return materialize(first.withColumn("days_ahead", days_between(time_literal(as_of), "start_time")))
 
 
 def with_time_features(candidates: DataFrame, history: DataFrame, airings: DataFrame, as_of: datetime) -> DataFrame:
@@ -76,13 +80,11 @@ def ranker_features(
     as_of: datetime,
 ) -> DataFrame:
     """One row per pooled candidate: its pool score, each of `sources`' normalised score or 0, time and content."""
-    names = [SCORE_PREFIX + source for source in sources]
-    normalized = normalize_scores(feed.where(F.col(SOURCE).isin(*sources)))
-    columns = [F.max(F.when(F.col(SOURCE) == source, F.col("normalized"))) for source in sources]
-    scores = normalized.groupBy(USER, SHOW).agg(*columns).toDF(USER, SHOW, *names)
-    scored = pool.select(USER, SHOW, F.col("score").alias("pool_score")).join(scores, [USER, SHOW], "left")
-    timed = with_time_features(scored.fillna(0.0, names), history, airings, as_of)
-    return _with_positions(timed, multi_hot(catalog))
+    columns = {source: SCORE_PREFIX + source for source in sources}
+    pooled = pool.select(USER, SHOW, F.col("score").alias("pool_score"))
+    scored = pooled.join(normalized_by_source(feed, columns), [USER, SHOW], "left").fillna(0.0, list(columns.values()))
+    timed = with_time_features(scored, history, airings, as_of)
+    return _with_positions(timed, materialize(multi_hot(catalog)))
 
 
 def with_people(candidates: DataFrame, catalog: DataFrame) -> DataFrame:

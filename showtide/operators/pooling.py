@@ -5,7 +5,7 @@ A feed is (source, user_id, tv_show_id, rank, score). It may repeat rows, list a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtide.columns import LIST_COLUMNS, SHOW, SOURCE, USER
@@ -62,8 +62,7 @@ def rank_by_score(pool: DataFrame) -> DataFrame:
 
 def best_scores(feed: DataFrame) -> DataFrame:
     """The highest finite score of every source, user and show, or null if there is none."""
-    offers = feed.where(" AND ".join(f"{key} IS NOT NULL" for key in (SOURCE, USER, SHOW)))
-    return offers.groupBy(SOURCE, USER, SHOW).agg(F.max(F.when(is_finite("score"), F.col("score"))).alias("score"))
+    return _with_keys(feed).groupBy(SOURCE, USER, SHOW).agg(F.max(_finite_score()).alias("score"))
 
 
 def normalize_scores(feed: DataFrame) -> DataFrame:
@@ -73,14 +72,36 @@ def normalize_scores(feed: DataFrame) -> DataFrame:
     """
     scores = best_scores(feed)
     ranges = scores.groupBy(SOURCE, USER).agg(F.min("score").alias("_low"), F.max("score").alias("_high"))
+    normalized = _within_range("score", "_low", "_high").alias("normalized")
+    return scores.join(ranges, [SOURCE, USER]).select(*scores.columns, normalized)
 
-    # Halving first keeps the difference of two huge scores finite.
-    score, low, high = (F.col(name) / 2 for name in ("score", "_low", "_high"))
-    normalized = F.when(high > low, (score - low) / (high - low)).when(score.isNotNull(), 1.0)
-    return scores.join(ranges, [SOURCE, USER]).select(*scores.columns, normalized.alias("normalized"))
+
+def normalized_by_source(feed: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """`normalize_scores` as one row per user and show. `columns` names a column for each source that gets one."""
+    wanted = [F.when(F.col(SOURCE) == source, _finite_score()) for source in columns]
+    best = _with_keys(feed).groupBy(USER, SHOW).agg(F.array(*map(F.max, wanted)).alias("_scores"))
+    each = [F.col("_scores")[at] for at in range(len(columns))]
+    ranges = best.groupBy(USER).agg(F.array(*map(F.min, each)).alias("_low"), F.array(*map(F.max, each)).alias("_high"))
+    scaled = [_within_range(f"_scores[{at}]", f"_low[{at}]", f"_high[{at}]") for at in range(len(columns))]
+    return best.join(ranges, USER).select(USER, SHOW, *scaled).toDF(USER, SHOW, *columns.values())
 
 
 def unseen_top_k(feed: DataFrame, matrix: DataFrame, k: int = 50) -> DataFrame:
     """Each source's `k` best-scored shows per user among those that the user has not watched."""
     unseen = exclude_seen(best_scores(feed).where(F.col("score").isNotNull()), matrix)
     return top_k(unseen, [SOURCE, USER], best_first("score", SHOW, decimals=None), k).select(SOURCE, *LIST_COLUMNS)
+
+
+def _with_keys(feed: DataFrame) -> DataFrame:
+    """Joins would add these filters to one use of an aggregate and not to another, and Spark would compute it twice."""
+    return feed.where(f"{SOURCE} IS NOT NULL AND {USER} IS NOT NULL AND {SHOW} IS NOT NULL")
+
+
+def _finite_score() -> Column:
+    return F.when(is_finite("score"), F.col("score"))
+
+
+def _within_range(score: str, low: str, high: str) -> Column:
+    """Where `score` lies from `low` to `high`. Halving first keeps the difference of two huge scores finite."""
+    share = f"({score} / 2 - {low} / 2) / ({high} / 2 - {low} / 2)"
+    return F.expr(f"CASE WHEN {high} / 2 > {low} / 2 THEN {share} WHEN {score} IS NOT NULL THEN 1d END")

@@ -101,7 +101,9 @@ class _Task:
         approximate = self.search.recall is not None and queries > 0 and shows > max(self.k, 1)
         routed = self._route_by_cluster(shows) if approximate else self._route_everywhere(show_blocks)
 
-        left = routed.queries.unionByName(routed.excluded, allowMissingColumns=True)
+        # Excluded pairs travel among the queries. Their lists are empty, as long runs of null lists convert slowly.
+        lists = {name: F.array().cast(kind) for name, kind in routed.queries.dtypes if kind.startswith("array")}
+        left = routed.queries.unionByName(routed.excluded.withColumns(lists), allowMissingColumns=True)
         left = left.withColumn("_queries", block_of(query_blocks, "id"))
         right = copy_to_blocks(routed.shows, query_blocks, "_queries")
         tile = F.expr(f"_queries * {show_blocks} + block")

@@ -52,8 +52,13 @@ def in_weeks(weeks: Weeks) -> Column:
     return F.weekofyear(START).between(*weeks)
 
 
-def split_by_week(views: DataFrame, calendar: Calendar = Calendar()) -> DataFrame:
-    """Add `week` and `split`, and drop the views that belong to neither split."""
+def split_by_week(views: DataFrame, calendar: Calendar = Calendar(), any_year: bool = True) -> DataFrame:
+    """Add `week` and `split`, and drop the views that belong to neither split.
+
+    The same weeks of other years count too, unless `any_year` is switched off.
+    """
+    if not any_year:
+        views = views.where(F.extract(F.lit("yearofweek"), START) == calendar.year)
     split = F.when(in_weeks(calendar.train), TRAIN).when(in_weeks(calendar.validation), VALIDATION)
     return views.withColumns({"week": F.weekofyear(START), "split": split}).where(F.col("split").isNotNull())
 

@@ -40,6 +40,12 @@ def test_weeks_are_split_at_monday_midnight(spark):
     assert [splits.get(place) for place in range(len(days))] == list(days.values())
 
 
+def test_other_years_can_be_left_out(spark):
+    views = rows.matched(spark, [(1, year, at("10:00", f"{year}-04-03")) for year in (2020, 2021)])
+    assert tuples(sessions.split_by_week(views), "tv_show_id") == [(2020,), (2021,)]
+    assert tuples(sessions.split_by_week(views, any_year=False), "tv_show_id") == [(2020,)]
+
+
 def test_copies_of_one_row_are_spread_over_tasks(spark):
     half_copies = spark.range(0, 8000, 1, 8).selectExpr("if(id % 2 = 0, -1, id) AS key")
     sizes = ordering.in_sorted_blocks(half_copies, ["key"]).groupBy(ordering.BLOCK).count()

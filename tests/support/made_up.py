@@ -67,7 +67,7 @@ def _slot_start(week: int, slot: int) -> datetime:
 
 
 def _show_in(channel: int, week: int, slot: int) -> int:
-    """A channel opens with two hits and then goes round the shows of its taste in a fixed order."""
+    """A channel opens with two hits and then cycles through the shows of its taste in a fixed order."""
     own = (HITS if slot < 2 else SHOWS)[channel % TASTES :: TASTES]
     return own[(week * (SLOTS_PER_EVENING - 2) + slot + 9 * channel) % len(own)]
 
