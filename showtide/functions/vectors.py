@@ -14,6 +14,15 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
 
+def exact_sum(number: Column) -> Column:
+    """Aggregate: a sum that does not depend on the order of its terms, for up to a million terms of like size.
+
+    The leading and the trailing digits are added up apart, which leaves both sums room enough to need no rounding.
+    """
+    leading = number.cast("float").cast("double")
+    return F.sum(leading) + F.sum(number - leading)
+
+
 def softplus(number: Column) -> Column:
     """ln(1 + exp(number)), in a form that does not overflow."""
     return F.greatest(number, F.lit(0.0)) + F.log1p(F.exp(-F.abs(number)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showtide.columns import LIST_COLUMNS, SHOW, SOURCE, USER
-from showtide.functions.vectors import is_finite
+from showtide.functions.vectors import exact_sum, is_finite
 from showtide.operators.cleaning import union_tables
 from showtide.operators.interactions import exclude_seen
 from showtide.operators.ordering import best_first, top_k
@@ -35,10 +35,11 @@ def source_lists(feed: DataFrame, places: int) -> DataFrame:
 def fuse(lists: DataFrame, size: int = POOL_SIZE, per: Sequence[str] = (USER,)) -> DataFrame:
     """Merge `source_lists` into one pool per group, scored by the sum of reciprocal ranks.
 
-    The lists are already cut, so a user's rows are few and one shuffle serves both the sum and the ranking.
+    The lists are already cut, so a user's rows are few and one shuffle serves both the sum and the ranking. Ratios of
+    such scores often fall exactly on a rounding boundary, where the last digit of a plain sum would decide ranks.
     """
     shows = lists.repartition(*per).groupBy(*per, SHOW)
-    score = F.sum(1 / (FUSION_OFFSET + F.col("rank")))
+    score = exact_sum(1 / (FUSION_OFFSET + F.col("rank")))
     scored = shows.agg(score.alias("score"), F.count("*").cast("int").alias("sources"))
     pool = top_k(scored, per, best_first("score", SHOW, decimals=9), size)
     return pool.select(*per, SHOW, "rank", "score", "sources")

@@ -53,12 +53,13 @@ def test_each_ablation_leaves_out_one_part(rows, facts):
     freshness = {show: math.exp(-days / 3) for show, days in waits}
 
     def scorecard(without: str = "", boost: float = 0.1, varied: bool = True) -> list[float]:
-        fused = defaultdict(lambda: defaultdict(float))
+        votes = defaultdict(lambda: defaultdict(list))
         for source, user, show, place in offers:
             if source != without:
-                fused[user][show] += 1 / (60 + place)
+                votes[user][show].append(1 / (60 + place))
         lists = {}
-        for user, scores in fused.items():
+        for user, own in votes.items():
+            scores = {show: math.fsum(parts) for show, parts in own.items()}
             pool = relative({show: scores[show] for show in best_first(scores, decimals=9)[:300]})
             boosted = {show: relevance + boost * freshness.get(show, 0) for show, relevance in pool.items()}
             lists[user] = list(facts.varied_picks(boosted)) if varied else best_first(boosted)[:5]

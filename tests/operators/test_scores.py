@@ -1,6 +1,7 @@
 """Popularity, pooling, reranking and metrics on examples small enough to work out by hand."""
 
 import math
+from itertools import permutations
 
 import pytest
 
@@ -41,6 +42,12 @@ def test_pooling_closes_holes_and_counts_a_repeated_show_once(spark):
     assert tuples(pool) == [(1, 8, 1, pytest.approx(1 / 62 + 1 / 61), 2), (1, 7, 2, pytest.approx(1 / 61), 1)]
 
 
+def test_a_pool_score_does_not_depend_on_the_order_of_its_sources(spark):
+    orders = enumerate(permutations([1, 1, 1, 3]))
+    offers = [(source, user, 7, rank, None) for user, ranks in orders for source, rank in zip("abcd", ranks)]
+    assert set(tuples(pooling.fuse(feed(spark, offers)), "score")) == {(math.fsum([1 / 61] * 3 + [1 / 63]),)}
+
+
 def test_normalizing_copes_with_huge_equal_and_missing_scores(spark):
     scores = [("a", 1e308), ("a", -1e308), ("a", 0.0), ("a", math.inf), ("b", 3.0), ("b", math.nan), ("c", None)]
     offers = feed(spark, [(source, 1, show, 1, score) for show, (source, score) in enumerate(scores)])
