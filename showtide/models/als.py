@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showtide.columns import SHOW, USER
+from showtide.concurrency import side_by_side
 from showtide.functions.arrays import positions_in, stripes, to_lists, to_matrix
 from showtide.functions.draws import normal_vector
 from showtide.functions.vectors import vector_sum
@@ -22,7 +23,7 @@ from showtide.operators.embeddings import gram_matrix
 from showtide.operators.interactions import encode_ids
 from showtide.operators.tiles import TILE, block_of, map_tiles, rows_for_tiles, tiles_for
 from showtide.settings import SEED
-from showtide.sources.scratch import LoopState, materialize
+from showtide.sources.scratch import LoopState, materialize, materialize_all
 
 # The most pairs that one task solves. A show with a larger audience has its equations summed over many tasks.
 PAIRS_PER_TILE = 500_000
@@ -74,7 +75,8 @@ def fold_in_users(matrix: DataFrame, shows: DataFrame, model: Als = Als()) -> Da
 
 def _fit_with_spark_ml(matrix: DataFrame, model: Als, blocks: int) -> tuple[DataFrame, DataFrame]:
     """Spark ML takes 32-bit ids, so users and shows go through dictionaries."""
-    users, shows = encode_ids(matrix, USER, "user"), encode_ids(matrix, SHOW, "item")
+    dictionaries = partial(encode_ids, matrix, USER, "user"), partial(encode_ids, matrix, SHOW, "item")
+    users, shows = side_by_side(matrix.sparkSession, *dictionaries)
     fitted = ALS(
         rank=model.factors,
         regParam=model.regularization,
@@ -86,10 +88,11 @@ def _fit_with_spark_ml(matrix: DataFrame, model: Als, blocks: int) -> tuple[Data
         numItemBlocks=blocks,
         seed=model.seed,
     ).fit(matrix.join(users, USER).join(shows, SHOW))
-    return (
-        materialize(fitted.userFactors.toDF("user", "vec").join(users, "user").select(USER, "vec")),
-        materialize(fitted.itemFactors.toDF("item", "vec").join(shows, "item").select(SHOW, "vec")),
+    user_factors, show_factors = materialize_all(
+        fitted.userFactors.toDF("user", "vec").join(users, "user").select(USER, "vec"),
+        fitted.itemFactors.toDF("item", "vec").join(shows, "item").select(SHOW, "vec"),
     )
+    return user_factors, show_factors
 
 
 def _solve(matrix: DataFrame, side: str, other: str, fixed: DataFrame, model: Als, penalty_per_pair: bool) -> DataFrame:

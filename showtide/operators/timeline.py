@@ -37,7 +37,7 @@ class AsOfIndex:
     """Answers which event of a key began last at a given second.
 
     An event is the answer from its start until the key's next start, and is filed under the cells of that stretch.
-    The stretches of a key do not overlap, so the index has fewer than twice as many entries as there are events.
+    The stretches of a key do not overlap, so the index has at most about two entries per event.
     """
 
     entries: DataFrame

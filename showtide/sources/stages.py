@@ -113,6 +113,12 @@ class Workspace:
         """A workspace in the shared scratch space, gone when the application ends."""
         return cls(spark, scratch.new_folder(spark, "workspace"))
 
+    def phase(self, name: str) -> "Workspace":
+        """A workspace in the subfolder `name`, for one of several fits. All share show vectors and submission."""
+        phase = Workspace(self.spark, self.path(name))
+        phase.show_vectors, phase.submission_path = self.features("phase_show_vectors"), self.submission_path
+        return phase
+
     def path(self, name: str) -> str:
         return files.child(self.root, name)
 

@@ -6,9 +6,12 @@ from itertools import combinations
 from statistics import fmean
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 
+from showtide.plans import candidates
 from showtide.queries import collaborative, content, ranking, sequential
+from showtide.queries.dataset import Dataset
 from tests.analyses import on
 from tests.support.brute_force import accuracy
 from tests.support.comparison import ranked_lists, tuples
@@ -55,6 +58,24 @@ def test_knowledge_graph_lists_foresee_the_validation_weeks(rows, facts):
     assert facts.lift(lists, keeps_seen=False) > LEAST_LIFT
 
 
+FURTHER_SOURCES = ("bm25", "item2vec", "deepwalk", "node2vec", "knowledge")
+
+
+def further_source_lists(spark, data_dir):
+    """The stored lists of the pool sources that no analysis runs."""
+    data = Dataset(spark, data_dir)
+    candidates.make_candidates(data.staged(train=data.train_sessions), FURTHER_SOURCES, data.content)
+    return candidates.stored_feed(data.workspace, FURTHER_SOURCES)
+
+
+@on(further_source_lists)
+@pytest.mark.parametrize("source", FURTHER_SOURCES)
+def test_further_sources_offer_unseen_shows_better_than_chance(rows, facts, source):
+    lists = ranked_lists(rows.filter(pc.field("source") == source).drop_columns("source"), decimals=6)
+    assert all(facts.seen[user].keys().isdisjoint(shows) for user, shows in lists.items())
+    assert facts.lift(lists, keeps_seen=False) > 1.2
+
+
 @on(sequential.sasrec_candidates, sequential.conv_sequence_candidates)
 def test_next_show_lists_are_full_and_foresee_the_validation_weeks(rows, facts):
     lists = ranked_lists(rows)
