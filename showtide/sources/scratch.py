@@ -14,6 +14,7 @@ from showtide.concurrency import side_by_side
 from showtide.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_FOLDER = "scratch_folder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,8 +35,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once and return the written result."""
-    return _write(df, new_folder(df.sparkSession, "table"))
+    """Compute `df` once and return the written result.
+
+    Parquet's dictionaries stay off: they take time to build, and make a table look far smaller than it is.
+    """
+    folder = new_folder(df.sparkSession, "table")
+    df.write.option("parquet.enable.dictionary", False).parquet(folder)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    vars(table)[_FOLDER] = folder
+    return table
 
 
 def materialize_all(*tables: DataFrame) -> list[DataFrame]:
@@ -43,27 +51,32 @@ def materialize_all(*tables: DataFrame) -> list[DataFrame]:
     return side_by_side(tables[0].sparkSession, *(partial(materialize, table) for table in tables))
 
 
+def stored_bytes(table: DataFrame) -> int:
+    """The size on disk of a table that `materialize` returned."""
+    file_system, location = files.locate(table.sparkSession, vars(table)[_FOLDER])
+    return file_system.getContentSummary(location).getLength()
+
+
+def release(*tables: DataFrame) -> None:
+    """Free tables that `materialize` returned; they can no longer be read. Any other table is left alone."""
+    for table in tables:
+        if folder := vars(table).pop(_FOLDER, None):
+            file_system, location = files.locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+
+
 class LoopState:
     """The table that an iterative job hands from one step to the next. Only the newest one stays on disk."""
 
     def __init__(self) -> None:
-        self._written: str | None = None
+        self._state: DataFrame | None = None
 
     def advance(self, df: DataFrame) -> DataFrame:
         """Write `df` as the new state. The table returned by the call before can no longer be read."""
-        folder = new_folder(df.sparkSession, "state")
-        state = _write(df, folder)
-        if self._written:
-            file_system, superseded = files.locate(df.sparkSession, self._written)
-            file_system.delete(superseded, True)
-        self._written = folder
-        return state
-
-
-def _write(df: DataFrame, folder: str) -> DataFrame:
-    """Dictionaries take time to build, and would make the table look far smaller to the optimiser than it is."""
-    df.write.option("parquet.enable.dictionary", False).parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+        superseded, self._state = self._state, materialize(df)
+        if superseded is not None:
+            release(superseded)
+        return self._state
 
 
 @cache
