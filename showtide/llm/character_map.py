@@ -1,13 +1,15 @@
 """SentencePiece's text normalisation, with a record of the source byte behind every normalised byte."""
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 BLANK = "▁".encode()
 
+# For each position of a text at which a rule fits, the end and the replacement of the longest one.
+Rules = dict[int, tuple[int, bytes]]
+
 
 class CharacterMap:
     """A model's compiled rewriting rules: a double-array trie over UTF-8 bytes, followed by the replacements.
@@ -25,12 +27,9 @@ class CharacterMap:
         self._values = units & 0x7FFFFFFF
         self._replacements = compiled[4 + size :]
 
-    def longest_rules(self, data: np.ndarray) -> dict[int, tuple[int, bytes]]:
-        """For each position at which a rule fits, the end and the replacement of the longest one.
-
-        All characters descend the trie together, a byte per step.
-        """
-        found: dict[int, tuple[int, bytes]] = {}
+    def longest_rules(self, data: np.ndarray) -> Rules:
+        """The rules that fit anywhere in `data`. All its characters descend the trie together, a byte per step."""
+        found: Rules = {}
         if not len(self._labels):
             return found
         starts = np.flatnonzero(data & 0xC0 != 0x80)
@@ -61,42 +60,47 @@ class Normalizer:
 
     def normalize(self, text: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and for each of its bytes and for its end the position in `text` that it came from."""
-        text, sources = self._rewritten(text)
+        rules = self.rules.longest_rules(np.frombuffer(text, np.uint8))
+        if self.protected:
+            rules |= {symbol.start(): (symbol.end(), symbol[0]) for symbol in self.protected.finditer(text)}
+        start = _after_leading_blanks(text, rules) if self.squeezes_blanks else 0
+        adds_blank = self.adds_blank and start < len(text)
+
+        text, sources = _rewritten(text, rules)
         if self.squeezes_blanks:
             text, sources = _squeezed(text, sources)
-        if self.adds_blank and not self.blank_is_suffix and sources[-1]:
-            text, sources = b" " + text, np.concatenate([sources[:1], sources])
+        if adds_blank and not self.blank_is_suffix:
+            text, sources = b" " + text, np.concatenate([[start], sources], dtype=np.int32)
         widths = np.ones(len(sources), np.intp)
         widths[np.flatnonzero(np.frombuffer(text, np.uint8) == 0x20)] = len(BLANK)
         text, sources = text.replace(b" ", BLANK), np.repeat(sources, widths)
         if self.squeezes_blanks:
             text = text.decode().rstrip(BLANK.decode()).encode()
             sources = sources[: len(text) + 1]
-        if self.adds_blank and self.blank_is_suffix and text:
+        if adds_blank and self.blank_is_suffix:
             text, sources = text + BLANK, np.pad(sources, (0, len(BLANK)), "edge")
         return text, sources
 
-    def _rewritten(self, text: bytes) -> tuple[bytes, np.ndarray]:
-        data = np.frombuffer(text, np.uint8)
-        character_starts = np.arange(len(data) + 1, dtype=np.int32)
-        character_starts[:-1] *= data & 0xC0 != 0x80
-        np.maximum.accumulate(character_starts, out=character_starts)
-        parts, sources, done = [], [], 0
-        for start, end, replacement in self._rules_taken(text, data):
+
+def _after_leading_blanks(text: bytes, rules: Rules) -> int:
+    start = 0
+    while (step := rules.get(start, (start + 1, text[start : start + 1])))[1] == b" ":
+        start = step[0]
+    return start
+
+
+def _rewritten(text: bytes, rules: Rules) -> tuple[bytes, np.ndarray]:
+    """From left to right, applies the rule at each position that no earlier rule has consumed."""
+    character_starts = np.arange(len(text) + 1, dtype=np.int32)
+    character_starts[:-1] *= np.frombuffer(text, np.uint8) & 0xC0 != 0x80
+    np.maximum.accumulate(character_starts, out=character_starts)
+    parts, sources, done = [], [], 0
+    for start, (end, replacement) in sorted(rules.items()):
+        if start >= done:
             parts += [text[done:start], replacement]
             sources += [character_starts[done:start], np.full(len(replacement), start, np.int32)]
             done = end
-        return b"".join([*parts, text[done:]]), np.concatenate([*sources, character_starts[done:]])
-
-    def _rules_taken(self, text: bytes, data: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-        """From left to right, the longest rule at each position that no earlier rule has consumed."""
-        rules, done = self.rules.longest_rules(data), 0
-        if self.protected:
-            rules |= {symbol.start(): (symbol.end(), symbol[0]) for symbol in self.protected.finditer(text)}
-        for start, (end, replacement) in sorted(rules.items()):
-            if start >= done:
-                yield start, end, replacement
-                done = end
+    return b"".join([*parts, text[done:]]), np.concatenate([*sources, character_starts[done:]])
 
 
 def _squeezed(text: bytes, sources: np.ndarray) -> tuple[bytes, np.ndarray]:
