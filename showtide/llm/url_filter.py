@@ -132,7 +132,7 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
 
 
 def _words(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
-    """For each `row` with any letters, its `host_words` and all its `words`."""
+    """For each `row` with any letters, its `host_words` and its distinct `words`, so that no repeat weighs more."""
     host, path = (F.regexp_extract_all(F.lower(part), F.lit(_NAME), 0) for part in ("host", "path"))
     listed = urls.select("row", F.size(host).alias("in_host"), F.concat(host, path).alias("names"))
     names = listed.select("row", "in_host", F.posexplode("names").alias("place", "name"))
@@ -141,8 +141,8 @@ def _words(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
     def in_order(wanted: Column) -> Column:
         return F.flatten(F.sort_array(F.collect_list(F.when(wanted, F.struct("place", "words"))))["words"])
 
-    host_words = in_order(F.col("place") < F.col("in_host"))
-    return split.groupBy("row").agg(host_words.alias("host_words"), in_order(F.lit(True)).alias("words"))
+    host_words, words = in_order(F.col("place") < F.col("in_host")), F.array_distinct(in_order(F.lit(True)))
+    return split.groupBy("row").agg(host_words.alias("host_words"), words.alias("words"))
 
 
 def _block_odds(worded: DataFrame, smoothing: float) -> DataFrame:
