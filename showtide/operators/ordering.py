@@ -10,9 +10,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from showtide.operators.tiles import shuffle_partitions
+from showtide.settings import SEED
 from showtide.sources.scratch import materialize
 
 BLOCK = "_block"
+SAMPLE_PER_BLOCK = 100
 
 # `monotonically_increasing_id` keeps a row's place within its partition in its lowest 33 bits.
 _PLACE_IN_PARTITION = 2**33 - 1
@@ -45,9 +47,24 @@ def in_sorted_blocks(df: DataFrame, order: Order) -> DataFrame:
     return ranges.drop("_origin").withColumn(BLOCK, F.spark_partition_id())
 
 
-def in_window_blocks(df: DataFrame, order: Order) -> DataFrame:
-    """`in_sorted_blocks`, ready for windows over `BLOCK`. Left to itself, Spark would hash several to one task."""
-    return in_sorted_blocks(df, order).repartitionById(shuffle_partitions(df.sparkSession), BLOCK)
+def in_window_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """`in_sorted_blocks` for windows over `BLOCK`, by ascending columns of a stored table.
+
+    A window would shuffle Spark's own ranges a second time. So each row finds its block before the one shuffle, by a
+    binary search among bounds that were taken from a sample.
+    """
+    blocks, place = shuffle_partitions(df.sparkSession), F.struct(*order, F.spark_partition_id().alias("_origin"))
+    sample = df.select(place.alias("place")).sample(min(SAMPLE_PER_BLOCK * blocks / max(df.count(), 1), 1.0), SEED)
+    ordered = sample.agg(F.sort_array(F.collect_list("place")).alias("places"))
+    evenly = F.expr(f"transform(sequence(0, {blocks - 1}), block -> get(places, int(size(places) / {blocks} * block)))")
+    bounds = F.from_json(F.lit(ordered.select(F.to_json(evenly)).first()[0]), ordered.schema["places"].dataType)
+
+    def narrowed(block: Column, step: Column) -> Column:
+        return F.when(F.get(bounds, block + step) <= F.col("_place"), block + step).otherwise(block)
+
+    steps = F.lit([1 << bit for bit in reversed(range(blocks.bit_length()))])
+    located = df.withColumn("_place", place).withColumn(BLOCK, F.aggregate(steps, F.lit(0), narrowed))
+    return located.drop("_place").repartitionById(blocks, BLOCK)
 
 
 def number_rows(df: DataFrame, order: Order, name: str, per: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +78,7 @@ def number_rows(df: DataFrame, order: Order, name: str, per: Sequence[str] = ())
     return _continue_across_blocks(materialize(local), name, F.lit(1), per)
 
 
-def running_total(df: DataFrame, order: Order, amount: str, name: str) -> DataFrame:
+def running_total(df: DataFrame, order: Sequence[str], amount: str, name: str) -> DataFrame:
     """Put the sum of the whole-number column `amount` over all earlier rows in column `name`."""
     so_far = Window.partitionBy(BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = in_window_blocks(df, order).withColumn(name, F.sum(amount).over(so_far) - F.col(amount))

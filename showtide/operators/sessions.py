@@ -1,5 +1,7 @@
 """Viewing sessions, and the split into train and validation weeks."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,20 @@ TRAIN = "train"
 VALIDATION = "val"
 
 
+class Sessions(NamedTuple):
+    """Views with their sessions, how many session numbers there are, and the scratch table behind the views."""
+
+    views: DataFrame
+    total: int
+    stored: DataFrame
+
+
 def sessionize(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_users: bool = True) -> DataFrame:
+    """The views of `cut_sessions`."""
+    return cut_sessions(views, gap_seconds, split_users).views
+
+
+def cut_sessions(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_users: bool = True) -> Sessions:
     """Add `time_gap`, the seconds since the user's previous view started, and `session_id`.
 
     Sessions are numbered from 0 by user and then time. Views without a user get neither value. With
@@ -39,12 +54,13 @@ def sessionize(views: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, split_u
     opens = ~F.col("_head") & F.coalesce(F.col("time_gap") > gap_seconds, new_user)
     local = materialize(gaps.withColumn("_opened", F.count_if(opens).over(so_far)))
 
-    joined = local.join(F.broadcast(_block_seams(local, gap_seconds, split_users)), BLOCK)
-    return joined.select(
+    seams, total = _block_seams(local, gap_seconds, split_users)
+    numbered = local.join(F.broadcast(seams), BLOCK).select(
         *views.columns,
         F.when(F.col("_head"), F.col("_head_gap")).otherwise(F.col("time_gap")).alias("time_gap"),
         F.when(F.col(USER).isNotNull(), F.col("_head_session") + F.col("_opened")).alias(SESSION),
     )
+    return Sessions(numbered, total, local)
 
 
 def in_weeks(weeks: Weeks) -> Column:
@@ -122,8 +138,8 @@ def unite_sessions(pieces: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     ).drop("_session")
 
 
-def _block_seams(local: DataFrame, gap_seconds: int, split_users: bool) -> DataFrame:
-    """The gap and the session of each range's first row, worked out from the two outer rows of every range."""
+def _block_seams(local: DataFrame, gap_seconds: int, split_users: bool) -> tuple[DataFrame, int]:
+    """The gap and the session of each range's first row, and the number of sessions, from the ranges' outer rows."""
     outer_rows = local.where("_head OR _tail").withColumn("_second", epoch_seconds(START))
     ends = outer_rows.select(BLOCK, USER, "_second", "_head", "_tail", "_opened").collect()
     heads, tails = ({row[BLOCK]: row for row in ends if row[end]} for end in ("_head", "_tail"))
@@ -139,4 +155,4 @@ def _block_seams(local: DataFrame, gap_seconds: int, split_users: bool) -> DataF
         seams.append((block, gap, session))
         previous = tails[block]
         session += previous["_opened"]
-    return small_table(local.sparkSession, seams, f"{BLOCK} int, _head_gap long, _head_session long")
+    return small_table(local.sparkSession, seams, f"{BLOCK} int, _head_gap long, _head_session long"), session + 1

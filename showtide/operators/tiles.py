@@ -68,9 +68,14 @@ def copy_to_blocks(df: DataFrame, blocks: int, name: str) -> DataFrame:
     return df.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
 
+def may_broadcast(size_bytes: int) -> bool:
+    """Whether a table of this size is small enough for every executor to hold."""
+    return size_bytes <= BROADCAST_BYTES
+
+
 def broadcast_if_small(df: DataFrame, size_bytes: int) -> DataFrame:
     """Ask for a broadcast join up to `BROADCAST_BYTES`. Beyond it Spark shuffles, and splits skewed partitions."""
-    return F.broadcast(df) if size_bytes <= BROADCAST_BYTES else df
+    return F.broadcast(df) if may_broadcast(size_bytes) else df
 
 
 def place_tiles(df: DataFrame, tiles: int) -> DataFrame:
@@ -78,16 +83,21 @@ def place_tiles(df: DataFrame, tiles: int) -> DataFrame:
     return df.toDF(*df.columns).repartitionById(tiles, TILE)
 
 
-def map_tiles(left: DataFrame, right: DataFrame, tiles: int, kernel: TileKernel, schema: str) -> DataFrame:
-    """Run `kernel` on the two sides of every tile that has both. It yields lists of columns that fit `schema`."""
+def map_tiles(
+    left: DataFrame, right: DataFrame, tiles: int, kernel: TileKernel, schema: str, left_is_placed: bool = False
+) -> DataFrame:
+    """Run `kernel` on the two sides of every tile that has both. It yields lists of columns that fit `schema`.
+
+    A loop can keep the result of `place_tiles` as its left side, which is then not shuffled again.
+    """
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
         results = kernel(left_rows, right_rows) if left_rows.num_rows and right_rows.num_rows else ()
         return pa.Table.from_batches([pa.record_batch(columns, layout) for columns in results], layout)
 
-    left_tiles, right_tiles = (place_tiles(side, tiles).groupBy(TILE) for side in (left, right))
-    return left_tiles.cogroup(right_tiles).applyInArrow(run, schema)
+    left_tiles = (left if left_is_placed else place_tiles(left, tiles)).groupBy(TILE)
+    return left_tiles.cogroup(place_tiles(right, tiles).groupBy(TILE)).applyInArrow(run, schema)
 
 
 def rows_for_tiles(tiled: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -10,7 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from showtide.operators.tiles import broadcast_if_small
+from showtide.functions.projections import computed_once
+from showtide.operators.tiles import broadcast_if_small, may_broadcast
 from showtide.sources.scratch import materialize
 
 EVENTS_PER_CELL = 2
@@ -54,21 +55,61 @@ class AsOfIndex:
         whole_key = Window.partitionBy("_key")
         until = F.lead("_from", default=_FOREVER).over(whole_key.orderBy("_from")).alias("_until")
         measures = [measure.over(whole_key).alias(name) for name, measure in _measures("_from").items()]
-        stretches = _with_grid(distinct.select("*", until, *measures))
+        stretches = _with_grid(distinct.select("*", until, F.min("_from").over(whole_key).alias("_first"), *measures))
         entries = materialize(stretches.withColumn("_cell", _each_cell("_from", "_until")))
         return cls(entries, *entries.selectExpr("count(*)", f"count_if({_LAST_OF_KEY})").first())
 
     def look_up(self, probes: DataFrame, key: str, **seconds: str) -> DataFrame:
-        """For each `name=column`, add as `name` the latest event of the key begun by that column's second, or null."""
-        grids = self.entries.where(_LAST_OF_KEY).select(F.col("_key").alias(key), *_GRID)
-        found = probes.join(broadcast_if_small(grids, self.keys * _ENTRY_BYTES), key, "left")
-        for name, second in seconds.items():
-            entries = self.entries.select(*_ENTRY, "_event").toDF(*_ENTRY, name)
-            entries = broadcast_if_small(entries, self.size * _ENTRY_BYTES)
-            current = f"{key} = _key AND {_cell(second)} = _cell AND _from <= {second} AND {second} < _until"
-            found = found.join(entries, F.expr(current), "left").drop(*_ENTRY)
+        """For each `name=column`, add as `name` the latest event of the key begun by that column's second, or null.
+
+        The key's own row answers for the time outside its events, and names the cell for any other second.
+        """
+        outlines = self.entries.where(_LAST_OF_KEY).withColumnRenamed("_key", key).drop("_cell", "_until")
+        outlined = probes.join(broadcast_if_small(outlines, self.keys * 2 * _ENTRY_BYTES), key, "left")
+        outer = [f"if({at} >= _from, _event, NULL) AS {name}" for name, at in seconds.items()]
+        cells = [f"if(_first <= {at} AND {at} < _from, {_cell(at)}, NULL) AS {at}_cell" for at in seconds.values()]
+        found = outlined.select(*probes.columns, *map(F.expr, outer + cells))
+        if may_broadcast(self.size * _ENTRY_BYTES):
+            for name, second in seconds.items():
+                found = _answered(found, F.broadcast(self.entries), key, name, second)
+        else:
+            found = self._answered_by_shuffle(found, key, seconds)
         return found.select(*probes.columns, *seconds)
 
+    def _answered_by_shuffle(self, found: DataFrame, key: str, seconds: dict[str, str]) -> DataFrame:
+        """One shuffle brings a probe the entries of its first second's cell and of the next cell.
+
+        Only the few probes with a second beyond those go through another.
+        """
+        lent = self.entries.withColumn("_cell", F.expr("explode(array(_cell - 1, _cell))")).where("_cell >= 0")
+        nearby = lent.groupBy("_key", "_cell").agg(F.expr("collect_list(struct(_from, _until, _event)) AS _near"))
+        (_, first), *later = seconds.items()
+        joined = found.join(nearby, F.expr(f"{key} = _key AND {_cell_or_any(first)} = _cell"), "left")
+
+        answers = {
+            name: F.expr(f"coalesce({name}, get(filter(_near, e -> e._from <= {at} AND {at} < e._until), 0)._event)")
+            for name, at in seconds.items()
+        }
+        # No part of the two filters below may slip under the shuffle, or each side would get a shuffle of its own.
+        answers |= {f"{at}_cell": F.col(f"{at}_cell") for _, at in later}
+        found = joined.select(*found.drop(*answers).columns, computed_once(**answers))
+        is_open = " OR ".join(["false", *(f"({at}_cell IS NOT NULL AND {name} IS NULL)" for name, at in later)])
+        distant = found.where(is_open)
+        for name, second in later:
+            distant = _answered(distant, self.entries, key, name, second)
+        return found.where(f"NOT ({is_open})").unionByName(distant)
+
+
+def _answered(found: DataFrame, entries: DataFrame, key: str, name: str, second: str) -> DataFrame:
+    current = f"{key} = _key AND {_cell_or_any(second)} = _cell AND _from <= {second} AND {second} < _until"
+    joined = found.join(entries.select(*_ENTRY, "_event"), F.expr(current), "left")
+    return joined.withColumn(name, F.coalesce(name, "_event")).select(*found.columns)
+
+
+def _cell_or_any(second: str) -> str:
+    """Probes that need no cell are spread by their second over cells that do not exist, so they form no hot key."""
+    return f"coalesce({second}_cell, -1 - pmod({second}, {MAX_CELLS}))"
+
 
 @dataclass(frozen=True)
 class Intervals:

@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from showtide.columns import MATCHED_COLUMNS, SESSION
+from showtide.columns import MATCHED_COLUMNS
 from showtide.concurrency import side_by_side
 from showtide.operators import cleaning, matching, sessions
 from showtide.operators.ordering import small_table
 from showtide.settings import COVERAGE_TARGET, Calendar
 from showtide.sources import files
 from showtide.sources.raw_csv import RawFiles, read_schedules, read_view_log
+from showtide.sources.scratch import release
 from showtide.sources.stages import Stage, Workspace
 
 log = logging.getLogger(__name__)
@@ -107,19 +108,18 @@ def store_splits(workspace: Workspace, settings: Preparation = Preparation()) ->
     stages = {sessions.TRAIN: workspace.train, sessions.VALIDATION: workspace.validation}
     unfinished = [split for split, stage in stages.items() if not stage.is_current(recipe)]
     if unfinished:
-        numbered = sessions.sessionize(workspace.matched.read(), settings.session_gap_seconds)
+        numbered = sessions.cut_sessions(workspace.matched.read(), settings.session_gap_seconds)
         writes = [partial(_store_split, numbered, split, calendar, stages[split], recipe) for split in unfinished]
         side_by_side(workspace.spark, *writes)
+        release(numbered.stored)
     train, validation = workspace.train.facts, workspace.validation.facts
     log.info("%d sessions, %d train views, %d validation views", train["sessions"], train["rows"], validation["rows"])
     return workspace.train.read().unionByName(workspace.validation.read())
 
 
-def _store_split(numbered: DataFrame, split: str, calendar: Calendar, stage: Stage, recipe: object) -> None:
-    every_week = Observation()
-    observed = numbered.observe(every_week, F.coalesce(F.max(SESSION) + 1, F.lit(0)).alias("sessions"))
-    rows, count = _counted(sessions.split_by_week(observed, calendar).where(F.col("split") == split))
-    stage.write(rows, recipe, lambda: {"rows": count(), **every_week.get})
+def _store_split(numbered: sessions.Sessions, split: str, calendar: Calendar, stage: Stage, recipe: object) -> None:
+    rows, count = _counted(sessions.split_by_week(numbered.views, calendar).where(F.col("split") == split))
+    stage.write(rows, recipe, lambda: {"rows": count(), "sessions": numbered.total})
 
 
 def _screen(parsed: DataFrame, recipe: str, stage: Stage, aside: Stage, strict: bool) -> DataFrame:

@@ -7,6 +7,7 @@ application makes one folder of its own below `spark.checkpoint.dir`; only that
 import tempfile
 import uuid
 from functools import cache, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,13 @@ _SETTING = "spark.checkpoint.dir"
 _FOLDER = "scratch_folder"
 
 
+class Buckets(NamedTuple):
+    """Tables that are stored in the same buckets join on `key` without a shuffle."""
+
+    number: int
+    key: str
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session gets a temporary one if none is named."""
     folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -34,14 +42,22 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(_application_folder(spark, shared_folder(spark)), f"{purpose}-{uuid.uuid4().hex}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, buckets: Buckets | None = None) -> DataFrame:
     """Compute `df` once and return the written result.
 
     Parquet's dictionaries stay off: they take time to build, and make a table look far smaller than it is.
     """
-    folder = new_folder(df.sparkSession, "table")
-    df.write.option("parquet.enable.dictionary", False).parquet(folder)
-    table = df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, writer = df.sparkSession, df.write.option("parquet.enable.dictionary", False)
+    folder = new_folder(spark, "table")
+    if buckets is None:
+        writer.parquet(folder)
+        table = spark.read.schema(df.schema).parquet(folder)
+    else:
+        # Only the catalogue can tell a reader about buckets. Once the reader exists, the entry can go.
+        name = f"showtide_{uuid.uuid4().hex}"
+        writer.bucketBy(*buckets).saveAsTable(name, "parquet", path=folder)
+        table = spark.table(name)
+        spark.sql(f"DROP TABLE {name}")
     vars(table)[_FOLDER] = folder
     return table
 
@@ -68,12 +84,13 @@ def release(*tables: DataFrame) -> None:
 class LoopState:
     """The table that an iterative job hands from one step to the next. Only the newest one stays on disk."""
 
-    def __init__(self) -> None:
+    def __init__(self, buckets: Buckets | None = None) -> None:
+        self._buckets = buckets
         self._state: DataFrame | None = None
 
     def advance(self, df: DataFrame) -> DataFrame:
         """Write `df` as the new state. The table returned by the call before can no longer be read."""
-        superseded, self._state = self._state, materialize(df)
+        superseded, self._state = self._state, materialize(df, self._buckets)
         if superseded is not None:
             release(superseded)
         return self._state

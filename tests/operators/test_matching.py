@@ -4,7 +4,9 @@ import random
 from collections import Counter
 from datetime import datetime, timedelta
 
-from showtide.operators import matching
+import pytest
+
+from showtide.operators import matching, tiles
 from tests.support import rows
 from tests.support.comparison import tuples
 from tests.support.rows import at
@@ -45,7 +47,9 @@ def random_spans(rng: random.Random, count: int) -> list[tuple]:
     return spans + [spans[0]] * (count // 2)
 
 
-def test_lookups_equal_plain_loops(spark):
+@pytest.mark.parametrize("broadcast_bytes", [2**20, 0], ids=["broadcast", "shuffled"])
+def test_lookups_equal_plain_loops(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tiles, "BROADCAST_BYTES", broadcast_bytes)
     rng = random.Random(1)
     aired = [(channel, rng.randrange(1, 9), start, end) for channel, start, end in random_spans(rng, 300)]
     watched = [(7, *span) for span in random_spans(rng, 200)]

@@ -1,12 +1,19 @@
 """Properties of the physical plans that matter on a cluster."""
 
+import re
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from showtide.operators import cleaning, matching, pooling, sequences, sessions, tiles
+from showtide.operators import cleaning, matching, ordering, pooling, sequences, sessions, tiles
 from showtide.operators.interactions import interaction_matrix
 from showtide.queries.dataset import Dataset
-from showtide.sources.scratch import materialize
+from showtide.sources.scratch import Buckets, materialize
+from tests.support import rows
+from tests.support.comparison import assert_same_table, tuples
+from tests.support.rows import at
 
 
 @pytest.fixture(scope="module")
@@ -35,6 +42,42 @@ def test_the_schedule_is_broadcast_only_while_it_is_small(data, plan_of, monkeyp
     assert "Broadcast" not in large and "Cartesian" not in large
 
 
+def test_a_large_schedule_costs_one_shuffle_of_the_log_and_changes_no_row(data, plan_of, monkeypatch):
+    index, views = matching.index_airings(data.airings), materialize(data.views)
+    with_broadcast = matching.label_views(views, index).toArrow()
+    monkeypatch.setattr(tiles, "BROADCAST_BYTES", 2000)
+    shuffled = matching.label_views(views, index)
+    assert_same_table(shuffled, with_broadcast)
+
+    # The views that end hours later read the same shuffle again, and only they go on to a second one.
+    plan = plan_of(shuffled)
+    of_the_log = re.findall(r"\((\d+)\) Scan parquet.*\n.*user_id", plan)
+    executed = re.findall(r"Scan parquet +\((\d+)\)", plan.split("== Initial Plan ==")[0])
+    assert sum(number in of_the_log for number in executed) == 1
+
+
+@pytest.mark.parametrize("channel, day", [(1, "2021-01-01"), (1, "2019-01-01"), (2, "2020-04-03"), (None, "2020-04-03")])
+def test_late_early_and_unscheduled_views_form_no_hot_key(spark, plan_of, separate_partitions, monkeypatch, channel, day):
+    starts = [timedelta(minutes=minute) for minute in range(800)]
+    aired = [(1, 5, at("00:00") + start, at("00:01") + start) for start in starts]
+    views = rows.views(spark, [(7, channel, at("00:00", day) + start, at("00:05", day) + start) for start in starts])
+    monkeypatch.setattr(tiles, "BROADCAST_BYTES", 2000)
+    labelled = matching.label_views(views, matching.index_airings(rows.airings(spark, aired)))
+    assert max(count for _, count in tuples(labelled.groupBy(F.spark_partition_id()).count())) < 200
+
+
+def test_the_views_are_shuffled_once_to_be_cut_into_sessions(data, plan_of):
+    blocks = ordering.in_window_blocks(materialize(data.matched), ["user_id", "start_time_view"])
+    assert len(re.findall(r"\) Exchange", plan_of(blocks))) == 1
+    sizes = [count for _, count in tuples(blocks.groupBy(ordering.BLOCK).count())]
+    assert len(sizes) == 8 and max(sizes) < 2 * min(sizes)
+
+
+def test_tables_in_the_same_buckets_join_without_a_shuffle(spark, plan_of):
+    one, other = (materialize(spark.range(100), Buckets(4, "id")) for _ in range(2))
+    assert "Exchange" not in plan_of(one.join(other, "id")) and one.join(other, "id").count() == 100
+
+
 def test_sessions_and_sequences_never_gather_all_rows(data, plan_of):
     for result in (sessions.summarize_sessions(data.split_sessions), sequences.next_show_examples(data.train_sessions)):
         assert "SinglePartition" not in plan_of(result)
