@@ -44,23 +44,24 @@ def recommend(users: DataFrame, ranking: DataFrame, n: int = 100) -> DataFrame:
 
 
 def daily_popularity(views: DataFrame, decay_days: float = DECAY_DAYS) -> DataFrame:
-    """Each show's score per day, valued at that day's midnight. This also works on a stream.
-
-    These sums do not depend on which view is the latest, so they can be kept up to date by plain addition.
-    """
+    """Each show's score per day, valued `as_of` that day's midnight, so that no view has to be known as the latest."""
     day = F.to_date(START).cast("timestamp_ntz")
-    return views.groupBy(SHOW, day.alias("day")).agg(
+    return views.groupBy(SHOW, day.alias("as_of")).agg(
         F.count("*").alias("views"),
         _decayed_sum(days_between(START, day), decay_days).alias(SCORE),
         F.max(START).alias("last_view"),
     )
 
 
-def current_popularity(daily: DataFrame, decay_days: float = DECAY_DAYS) -> DataFrame:
-    """Age the rows of `daily_popularity` to the latest view of all, and add them up per show."""
-    aged = daily.withColumn("age", days_between("day", daily.agg(F.max("last_view")).scalar()))
-    score = F.sum(F.exp(-F.col("age") / decay_days) * F.col(SCORE))
-    return aged.groupBy(SHOW).agg(F.sum("views").alias("views"), score.alias(SCORE))
+def current_popularity(sums: DataFrame, decay_days: float = DECAY_DAYS) -> DataFrame:
+    """Age rows of `daily_popularity`, or of an earlier result, to the latest view of all, and add them up per show."""
+    aged = sums.withColumn("latest", sums.agg(F.max("last_view")).scalar())
+    return aged.groupBy(SHOW).agg(
+        F.max("latest").alias("as_of"),
+        F.sum("views").alias("views"),
+        F.sum(F.exp(-days_between("as_of", "latest") / decay_days) * F.col(SCORE)).alias(SCORE),
+        F.max("last_view").alias("last_view"),
+    )
 
 
 def _with_age(views: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Stored tables that are brought up to date batch by batch.
 
-Every batch has a name. A batch that was already applied is skipped, and one that was interrupted has left no trace,
-so updates can be repeated or restarted freely.
+Every batch has a name or a number. A batch that was already applied is skipped, and one that was interrupted has left
+no trace, so updates can be repeated or restarted freely.
 """
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from showtide.columns import CHANNEL, END, SHOW, START, USER, VIEW_CHANNEL, VIEW_COLUMNS
 from showtide.functions.times import add_seconds, epoch_week
-from showtide.operators import interactions, matching, sessions
-from showtide.sources.partitioned import PartitionedTable, parts_of
-from showtide.sources.scratch import LoopState, materialize
+from showtide.operators import interactions, matching, popularity, sessions
+from showtide.sources.partitioned import Batch, PartitionedTable, parts_of
+from showtide.sources.scratch import materialize, release
 from showtide.sources.stages import Workspace
 
+# Batches wait beside a table until they amount to this share of what merging them would rewrite, or grow too many.
+MAX_WAITING_SHARE = 0.25
+MAX_WAITING_BATCHES = 64
+
 
 class MatchStore:
     """Matched views, filed by week, that follow the schedule as further exports arrive."""
@@ -52,6 +56,7 @@ class MatchStore:
         untouched = self.table.read(weeks).join(firsts, reached, "left_anti")
         rematched = matching.matched_only(after).where(epoch_week(START).isin(weeks))
         self.table.replace(weeks, untouched.unionByName(rematched), epoch_week(START), export)
+        release(firsts, index.entries, after)
         return changed
 
 
@@ -64,8 +69,6 @@ class InteractionStore:
     """
 
     MERGED = 0
-    MAX_WAITING_SHARE = 0.25
-    MAX_WAITING_BATCHES = 64
 
     def __init__(self, workspace: Workspace) -> None:
         self.table = PartitionedTable(workspace.spark, workspace.path("tables/interactions"))
@@ -75,15 +78,13 @@ class InteractionStore:
         rows = self.table.read()
         return interactions.add_up_totals(rows) if self._waiting() else rows
 
-    def upsert(self, batch: str, views: DataFrame) -> None:
+    def upsert(self, batch: Batch, views: DataFrame) -> None:
         """Add a batch of matched views: known pairs are updated and the others inserted."""
         if self.table.has_applied(batch):
             return
         next_part = max(self.table.parts, default=-1) + 1
         self.table.replace([], interactions.interaction_totals(views), F.lit(next_part), batch)
-        waiting = self._waiting()
-        too_large = self.table.size(waiting) > self.MAX_WAITING_SHARE * self.table.size([self.MERGED])
-        if too_large or len(waiting) >= self.MAX_WAITING_BATCHES:
+        if _is_due(self.table, self._waiting(), [self.MERGED]):
             self.merge()
 
     def merge(self) -> None:
@@ -96,41 +97,87 @@ class InteractionStore:
 
 
 class SessionStore:
-    """Every user's current sessions, filed by the week in which they start."""
+    """Every user's current sessions, filed by the week of their last view's start.
+
+    A late row would make a batch rewrite whole weeks, so batches wait beside the weeks as pieces of sessions, as
+    those of `InteractionStore` do. Pieces can only reach sessions that end after them, so earlier weeks stay unread.
+    """
+
+    # Higher than the number of any week.
+    FIRST_WAITING = 1_000_000
 
     def __init__(self, workspace: Workspace, gap_seconds: int = sessions.SESSION_GAP_SECONDS) -> None:
         self.table = PartitionedTable(workspace.spark, workspace.path("tables/sessions"))
         self.gap_seconds = gap_seconds
-        self._arrived, self._touched = LoopState(), LoopState()
 
     def read(self) -> DataFrame:
-        """One row per session, those that may still grow included."""
-        return self.table.read()
-
-    def upsert(self, batch: str, views: DataFrame) -> None:
-        """Add a batch of matched views, however late. Sessions that they extend or unite are replaced.
-
-        Only the batch's users' sessions near its views are looked at, and only their weeks are rewritten.
-        """
+        """One row per session, those that may still grow included, with every applied batch counted."""
+        if not self._waiting():
+            return self.table.read()
+        pieces, touched = self._changes()
+        return self._with_changes([part for part in self.table.parts if part < self.FIRST_WAITING], pieces, touched)
+
+    def upsert(self, batch: Batch, views: DataFrame) -> None:
+        """Add a batch of matched views, however late. Sessions that they extend or unite are replaced."""
         if self.table.has_applied(batch):
             return
-        pieces = self._arrived.advance(sessions.session_pieces(views, self.gap_seconds))
-        if not self.table.exists:
-            united = sessions.unite_sessions(pieces, self.gap_seconds)
-            self.table.replace([], united, epoch_week("session_start"), batch)
-            return
+        next_part = self.FIRST_WAITING + len(self._waiting())
+        self.table.replace([], sessions.session_pieces(views, self.gap_seconds), F.lit(next_part), batch)
+        weeks = parts_of(self.table.read(self._waiting()), epoch_week("last_start"))
+        if _is_due(self.table, self._waiting(), weeks):
+            self.merge()
 
+    def merge(self) -> None:
+        """Merge the waiting batches in now. Only the weeks in which a session changes are rewritten."""
+        if waiting := self._waiting():
+            pieces, touched = self._changes()
+            touched = materialize(touched)
+            weeks = parts_of(pieces.unionByName(touched), epoch_week("last_start"))
+            self.table.replace(weeks + waiting, self._with_changes(weeks, pieces, touched), epoch_week("last_start"))
+            release(touched)
+
+    def _waiting(self) -> list[int]:
+        return [part for part in self.table.parts if part >= self.FIRST_WAITING]
+
+    def _changes(self) -> tuple[DataFrame, DataFrame]:
+        """The waiting pieces, and the stored sessions of the same users that lie near them."""
+        pieces = self.table.read(self._waiting())
         reach = pieces.groupBy(F.col(USER).alias("_user")).agg(
             add_seconds(F.min("session_start"), F.lit(-self.gap_seconds)).alias("_from"),
             add_seconds(F.max("last_start"), F.lit(self.gap_seconds)).alias("_to"),
         )
-        recent = self.read().where(F.col("last_start") >= reach.agg(F.min("_from")).scalar())
+        earliest = reach.agg(F.min(epoch_week("_from"))).first()[0]
+        recent = self.table.read([part for part in self.table.parts if earliest <= part < self.FIRST_WAITING])
         near = F.expr(f"{USER} = _user AND last_start >= _from AND session_start <= _to")
-        touched = self._touched.advance(recent.join(reach, near, "left_semi"))
-        weeks = parts_of(pieces.unionByName(touched), epoch_week("session_start"))
+        return pieces, recent.join(reach, near, "left_semi")
+
+    def _with_changes(self, weeks: list[int], pieces: DataFrame, touched: DataFrame) -> DataFrame:
         untouched = self.table.read(weeks).join(touched, [USER, "session_start"], "left_anti")
-        united = sessions.unite_sessions(pieces.unionByName(touched), self.gap_seconds)
-        self.table.replace(weeks, united.unionByName(untouched), epoch_week("session_start"), batch)
+        return sessions.unite_sessions(pieces.unionByName(touched), self.gap_seconds).unionByName(untouched)
+
+
+class PopularityStore:
+    """One row per show: its views, and its decayed score as of the latest view of all."""
+
+    def __init__(self, workspace: Workspace, decay_days: float = popularity.DECAY_DAYS) -> None:
+        self.table = PartitionedTable(workspace.spark, workspace.path("tables/popularity"))
+        self.decay_days = decay_days
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("as_of", "last_view")
+
+    def upsert(self, batch: Batch, views: DataFrame) -> None:
+        """Add a batch of matched views, however late. Shows without new views decay too."""
+        if self.table.has_applied(batch):
+            return
+        arrived = materialize(popularity.daily_popularity(views, self.decay_days))
+        sums = arrived.unionByName(self.table.read()) if self.table.exists else arrived
+        self.table.replace([0], popularity.current_popularity(sums, self.decay_days), F.lit(0), batch)
+        release(arrived)
+
+
+def _is_due(table: PartitionedTable, waiting: list[int], rewritten: list[int]) -> bool:
+    return table.size(waiting) > MAX_WAITING_SHARE * table.size(rewritten) or len(waiting) >= MAX_WAITING_BATCHES
 
 
 def _changed_shows(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 from showtide.sources import files
 from showtide.sources.stages import MissingStageError
 
+# A name, or the number of a stream's batch. Numbers only rise, so a table remembers just the highest.
+Batch = str | int
+
 
 def parts_of(rows: DataFrame, part: Column) -> list[int]:
     """The partitions in which these rows would lie."""
@@ -36,9 +39,10 @@ class PartitionedTable:
         """The partitions that hold rows."""
         return sorted(map(int, self._record()["live"]))
 
-    def has_applied(self, batch: str) -> bool:
-        """Whether an update of this name has been completed."""
-        return batch in self._record()["batches"]
+    def has_applied(self, batch: Batch) -> bool:
+        """Whether the update of this batch has been completed."""
+        record = self._record()
+        return batch <= record.get("streamed", -1) if isinstance(batch, int) else batch in record["batches"]
 
     def read(self, parts: Iterable[int] | None = None) -> DataFrame:
         """The current rows of these partitions, or of all."""
@@ -54,7 +58,7 @@ class PartitionedTable:
         located = [files.locate(self.spark, folder) for folder in self._live_folders(self._record(), parts)]
         return sum(file_system.getContentSummary(location).getLength() for file_system, location in located)
 
-    def replace(self, parts: Iterable[int], rows: DataFrame, part: Column, batch: str | None = None) -> None:
+    def replace(self, parts: Iterable[int], rows: DataFrame, part: Column, batch: Batch | None = None) -> None:
         """Put `rows` in place of the partitions `parts` and of those they fall in, and note `batch` as applied."""
         record = self._record()
         in_first_slot = [int(number) for number, slot in record["live"].items() if slot == 0]
@@ -67,8 +71,9 @@ class PartitionedTable:
         live = {number: slot for number, slot in record["live"].items() if int(number) not in emptied}
         live.update({str(number): int(number in in_first_slot) for number in written.get["parts"]})
         updates = record["updates"] + 1
-        batches = record["batches"] + ([] if batch is None else [batch])
-        record = {"updates": updates, "live": live, "batches": batches, "schema": rows.schema.jsonValue()}
+        record |= {"updates": updates, "live": live, "schema": rows.schema.jsonValue()}
+        if batch is not None:
+            record |= {"streamed": batch} if isinstance(batch, int) else {"batches": [*record["batches"], batch]}
         files.write_json(self.spark, self._record_path(updates % 2), record)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], part: Column) -> None:

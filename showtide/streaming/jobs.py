@@ -1,7 +1,7 @@
 """Keep matches, sessions, feedback, popularity and coverage current as log files arrive.
 
-Log rows can be many days late and none may be dropped, so there is no watermark. State that grows only with
-channels, shows and days lives in Spark's state store. State that grows with users lives in the stored table itself.
+Log rows can be many days late and none may be dropped, so there is no watermark. The counts per channel and day
+live in Spark's state store. All other state lives in the stored tables themselves.
 Every job keeps its checkpoint in the workspace and can be stopped and started again; a batch that is processed twice
 changes nothing.
 """
@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from showtide.columns import MATCHED_COLUMNS, START, VIEW_CHANNEL
-from showtide.operators import cleaning, matching, popularity
+from showtide.operators import cleaning, matching
 from showtide.operators.timeline import AsOfIndex
-from showtide.plans.updates import InteractionStore, SessionStore
+from showtide.plans.updates import InteractionStore, PopularityStore, SessionStore
+from showtide.sources import files
 from showtide.sources.partitioned import PartitionedTable
 from showtide.sources.scratch import LoopState
 from showtide.sources.stages import Workspace
 
 
+class LostCheckpointError(RuntimeError):
+    """A job's results stem from a checkpoint that is gone, so its new batches would be taken for old ones."""
+
+
 class LogStream:
     """Starts jobs on `raw_log`, a stream such as `raw_csv.stream_view_log` gives, with the schedule known in full.
 
@@ -37,7 +42,7 @@ class LogStream:
         self.interval = interval
         self.sessions = SessionStore(workspace)
         self.interactions = InteractionStore(workspace)
-        self.popularity = PartitionedTable(workspace.spark, workspace.path("tables/popularity"))
+        self.popularity = PopularityStore(workspace)
         self.coverage = PartitionedTable(workspace.spark, workspace.path("tables/coverage"))
 
     def start_matching(self) -> StreamingQuery:
@@ -68,15 +73,9 @@ class LogStream:
         """Keep the table `interactions` current."""
         return self._start_upserts("interactions", self.interactions)
 
-    def start_popularity(self, decay_days: float = popularity.DECAY_DAYS) -> StreamingQuery:
-        """Refresh the table `popularity` after every batch. Shows without new views decay too."""
-        daily = LoopState()
-
-        def refresh(sums: DataFrame, batch: int) -> None:
-            self.popularity.replace([0], popularity.current_popularity(daily.advance(sums), decay_days), F.lit(0))
-
-        matched = matching.matched_only(self._labelled(cleaning.parse_views(self.raw_log)))
-        return self._start("popularity", popularity.daily_popularity(matched, decay_days), refresh, "complete")
+    def start_popularity(self) -> StreamingQuery:
+        """Keep the table `popularity` current."""
+        return self._start_upserts("popularity", self.popularity)
 
     def start_coverage(self) -> StreamingQuery:
         """Keep the table `coverage` current. A batch rewrites only the months of the days that it adds to."""
@@ -97,15 +96,22 @@ class LogStream:
     def _labelled(self, parsed: DataFrame) -> DataFrame:
         return matching.label_views(cleaning.clean_views(parsed), self._index)
 
-    def _start_upserts(self, name: str, store: SessionStore | InteractionStore) -> StreamingQuery:
+    def _start_upserts(self, name: str, store: SessionStore | InteractionStore | PopularityStore) -> StreamingQuery:
         def upsert(raw: DataFrame, batch: int) -> None:
-            store.upsert(f"stream batch {batch}", matching.matched_only(self._labelled(cleaning.parse_views(raw))))
+            store.upsert(batch, matching.matched_only(self._labelled(cleaning.parse_views(raw))))
 
         return self._start(name, self.raw_log, upsert)
 
     def _start(
         self, name: str, stream: DataFrame, sink: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> StreamingQuery:
+        checkpoint, record = self.workspace.path(f"checkpoints/{name}"), self.workspace.path(f"tables/_{name}.json")
+        writer_so_far = files.read_json(self.workspace.spark, record)
+        if writer_so_far not in (None, files.read_json(self.workspace.spark, files.child(checkpoint, "metadata"))):
+            raise LostCheckpointError(f"Restore {checkpoint}, or start the job {name!r} in a new workspace")
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(sink).trigger(**trigger)
-        return writer.option("checkpointLocation", self.workspace.path(f"checkpoints/{name}")).start()
+        query = writer.option("checkpointLocation", checkpoint).start()
+        files.write_json(self.workspace.spark, record, {"id": query.id})
+        return query

@@ -1,15 +1,18 @@
 """Stored tables that follow new batches, in batch jobs and in streams."""
 
 import math
+import random
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from showtide.concurrency import side_by_side
 from showtide.operators import interactions, matching
-from showtide.plans.updates import InteractionStore, MatchStore
+from showtide.plans import updates
+from showtide.plans.updates import InteractionStore, MatchStore, SessionStore
 from showtide.sources.raw_csv import stream_view_log
-from showtide.streaming.jobs import LogStream
+from showtide.streaming.jobs import LogStream, LostCheckpointError
 from tests.support import rows
 from tests.support.comparison import assert_same_table, tuples
 from tests.support.rows import at
@@ -33,7 +36,7 @@ def test_a_new_export_adds_changes_and_undoes_matches_once(spark, workspace):
 
 @pytest.mark.parametrize("waiting_share", [0, 100], ids=["merged at once", "merged on reading"])
 def test_a_repeated_batch_counts_once(spark, workspace, monkeypatch, waiting_share):
-    monkeypatch.setattr(InteractionStore, "MAX_WAITING_SHARE", waiting_share)
+    monkeypatch.setattr(updates, "MAX_WAITING_SHARE", waiting_share)
     batches = {
         "later": rows.matched(spark, [(1, 7, at("12:00")), (2, 7, at("12:00"))]),
         "earlier": rows.matched(spark, [(1, 7, at("09:00")), (1, 8, at("09:00")), (None, 8, at("09:00"))]),
@@ -45,6 +48,22 @@ def test_a_repeated_batch_counts_once(spark, workspace, monkeypatch, waiting_sha
     assert_same_table(InteractionStore(workspace).read(), expected)
 
 
+def test_one_late_row_waits_beside_its_week_and_counts_at_once(spark, workspace):
+    rng = random.Random(0)
+    crowd = [(rng.getrandbits(62), 7, at("00:00", SUNDAY) + timedelta(seconds=rng.randrange(86_400))) for _ in range(5000)]
+    first, bridge, last = at("23:00", SUNDAY), at("23:45", SUNDAY), at("00:30", MONDAY)
+    store = SessionStore(workspace)
+    store.upsert(0, rows.matched(spark, [*crowd, (5, 7, first), (5, 7, last)]))
+    weeks = set(store.table.read().inputFiles())
+
+    store.upsert(1, rows.matched(spark, [(5, 7, bridge)]))
+    assert weeks < set(store.table.read().inputFiles())
+    while_waiting = store.read().toArrow()
+    assert [row for row in tuples(while_waiting) if row[0] == 5] == [(5, first, last, 3, 540)]
+    store.merge()
+    assert_same_table(store.table.read(), while_waiting)
+
+
 def test_streams_take_in_late_rows_after_a_restart_and_count_nothing_twice(spark, workspace, tmp_path):
     airings = rows.airings(spark, [(1, 10, at("20:00", SUNDAY), at("04:00", MONDAY))])
 
@@ -77,3 +96,7 @@ def test_streams_take_in_late_rows_after_a_restart_and_count_nothing_twice(spark
     assert tuples(stream.popularity.read()) == [(10, 3, pytest.approx(decayed))]
     counts = sorted(tuples(stream.coverage.read(), "day", "vsetv_id", "views", "matched_views"))
     assert counts == [(first.date(), 1, 2, 2), (last.date(), 1, 1, 1), (last.date(), 2, 1, 0)]
+
+    Path(workspace.path("checkpoints/sessions/metadata")).unlink()
+    with pytest.raises(LostCheckpointError):
+        stream.start_sessions()
