@@ -1,6 +1,9 @@
 """Weighted matrix factorisation for implicit feedback (Hu, Koren and Volinsky 2008).
 
 A watched show has preference 1 and confidence 1 + alpha * weight; every other show has preference 0 and confidence 1.
+
+Spark ML's solver gathers a show's whole audience in one task. Here the pairs are dealt into tiles once for each side,
+an audience too large for one tile being spread over many, and only the factors move from one half-step to the next.
 """
 
 from collections.abc import Iterator
@@ -9,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +20,11 @@ from showtide.concurrency import side_by_side
 from showtide.functions.arrays import positions_in, stripes, to_lists, to_matrix
 from showtide.functions.draws import normal_vector
 from showtide.functions.vectors import vector_sum
-from showtide.operators import retrieval
 from showtide.operators.embeddings import gram_matrix
-from showtide.operators.interactions import encode_ids
-from showtide.operators.tiles import TILE, block_of, map_tiles, rows_for_tiles, tiles_for
+from showtide.operators.retrieval import Scorer
+from showtide.operators.tiles import TILE, TileKernel, block_of, map_tiles, place_tiles, tiles_for
 from showtide.settings import SEED
-from showtide.sources.scratch import LoopState, materialize, materialize_all
+from showtide.sources.scratch import LoopState, materialize, release
 
 # The most pairs that one task solves. A show with a larger audience has its equations summed over many tasks.
 PAIRS_PER_TILE = 500_000
@@ -40,29 +41,25 @@ class Als:
     seed: int = SEED
 
 
-def recommend(matrix: DataFrame, n: int = 50, model: Als = Als()) -> DataFrame:
-    """Factorise the interaction matrix and give each user the `n` best unseen shows."""
-    users, shows = fit(matrix, model)
-    return retrieval.recommend(users, shows, matrix, n, retrieval.UNROUNDED)
-
+def recommend(matrix: DataFrame, n: int = 50, model: Als = Als(), keep_seen: bool = False) -> DataFrame:
+    """Factorise the interaction matrix and give each user the `n` best shows, by default of the unseen ones."""
+    return fit(matrix, model).lists(matrix, n, keep_seen)
 
-def fit(matrix: DataFrame, model: Als = Als()) -> tuple[DataFrame, DataFrame]:
-    """The user and the show factors. As in Spark ML, a vector's penalty is multiplied by its number of pairs.
-
-    Spark ML gathers a show's whole audience in one task, so it is used only while the largest audience fits a tile.
-    """
-    audiences = matrix.groupBy(SHOW).count()
-    pairs, largest = audiences.agg(F.sum("count"), F.max("count")).first()
-    if pairs and largest <= PAIRS_PER_TILE:
-        return _fit_with_spark_ml(matrix, model, tiles_for(matrix.sparkSession, pairs, PAIRS_PER_TILE))
 
+def fit(matrix: DataFrame, model: Als = Als()) -> Scorer:
+    """The user and the show factors. A vector's penalty is multiplied by its number of pairs (Zhou et al. 2008)."""
     user_state, show_state = LoopState(), LoopState()
-    shows = show_state.advance(audiences.select(SHOW, normal_vector(model.factors, 0.1, model.seed, SHOW).alias("vec")))
-    users = user_state.advance(_solve(matrix, USER, SHOW, shows, model, penalty_per_pair=True))
-    for _ in range(model.iterations if pairs else 0):
-        shows = show_state.advance(_solve(matrix, SHOW, USER, users, model, penalty_per_pair=True))
-        users = user_state.advance(_solve(matrix, USER, SHOW, shows, model, penalty_per_pair=True))
-    return users, shows
+    start = matrix.select(USER).distinct().withColumn("vec", normal_vector(model.factors, 0.1, model.seed, USER))
+    sides = [partial(_Side, matrix, own, other, model) for own, other in ((USER, SHOW), (SHOW, USER))]
+    by_user, by_show, users = side_by_side(matrix.sparkSession, *sides, partial(user_state.advance, start))
+    try:
+        for _ in range(max(model.iterations, 1)):
+            shows = show_state.advance(by_show.solve(users, pair_penalty=model.regularization))
+            users = user_state.advance(by_user.solve(shows, pair_penalty=model.regularization))
+    finally:
+        by_user.free()
+        by_show.free()
+    return Scorer(users, shows)
 
 
 def fold_in_users(matrix: DataFrame, shows: DataFrame, model: Als = Als()) -> DataFrame:
@@ -70,62 +67,66 @@ def fold_in_users(matrix: DataFrame, shows: DataFrame, model: Als = Als()) -> Da
 
     Only shows that have a vector take part, and users who watched none of them get no row.
     """
-    return _solve(matrix, USER, SHOW, shows, model, penalty_per_pair=False)
-
-
-def _fit_with_spark_ml(matrix: DataFrame, model: Als, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Spark ML takes 32-bit ids, so users and shows go through dictionaries."""
-    dictionaries = partial(encode_ids, matrix, USER, "user"), partial(encode_ids, matrix, SHOW, "item")
-    users, shows = side_by_side(matrix.sparkSession, *dictionaries)
-    fitted = ALS(
-        rank=model.factors,
-        regParam=model.regularization,
-        maxIter=model.iterations,
-        implicitPrefs=True,
-        alpha=model.alpha,
-        ratingCol="weight",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-        seed=model.seed,
-    ).fit(matrix.join(users, USER).join(shows, SHOW))
-    user_factors, show_factors = materialize_all(
-        fitted.userFactors.toDF("user", "vec").join(users, "user").select(USER, "vec"),
-        fitted.itemFactors.toDF("item", "vec").join(shows, "item").select(SHOW, "vec"),
-    )
-    return user_factors, show_factors
-
-
-def _solve(matrix: DataFrame, side: str, other: str, fixed: DataFrame, model: Als, penalty_per_pair: bool) -> DataFrame:
-    """One half-step: the vectors of `side`, given the `fixed` vectors of the `other` side."""
-    spark, dim = matrix.sparkSession, model.factors
-    pairs = matrix.select(side, other, model.alpha * F.col("weight")).toDF("id", "key", "weight")
-    vectors = fixed.select(other, "vec").toDF("key", "vec")
-    pair_penalty, own_penalty = (model.regularization, 0.0) if penalty_per_pair else (0.0, model.regularization)
-    shared = gram_matrix(vectors, dim) + own_penalty * np.eye(dim)
-
-    def per_tile(rows: DataFrame, by: str, tiles: int, kernel: partial, schema: str) -> DataFrame:
-        tiled = rows.withColumn(TILE, block_of(tiles, by))
-        return map_tiles(tiled, rows_for_tiles(tiled, vectors, "key"), tiles, kernel, schema)
-
-    sizes = pairs.groupBy("id").count()
-    total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
-    tiles = tiles_for(spark, total, PAIRS_PER_TILE)
-    solve_whole = partial(_solve_tile, shared=shared, pair_penalty=pair_penalty)
-    if largest <= PAIRS_PER_TILE:
-        return per_tile(pairs, "id", tiles, solve_whole, f"{side} long, vec array<double>")
-
-    @F.arrow_udf("array<double>")
-    def solve_summed(system: pa.Array) -> pa.Array:
-        return to_lists(_solutions(to_matrix(system).reshape(-1, dim, dim + 1), shared))
-
-    hot = materialize(sizes.where(F.col("count") > PAIRS_PER_TILE))
-    whole = per_tile(pairs.join(hot, "id", "left_anti"), "id", tiles, solve_whole, f"{side} long, vec array<double>")
-    write_down = partial(_equations_of_tile, pair_penalty=pair_penalty)
-    hot_pairs = pairs.join(hot, "id", "left_semi")
-    parts = per_tile(hot_pairs, "key", tiles, write_down, "id long, row long, terms array<double>")
-    summed = parts.groupBy("id", "row").agg(vector_sum("terms", dim + 1).alias("terms"))
-    system = F.flatten(F.sort_array(F.collect_list(F.struct("row", "terms")))["terms"])
-    return whole.union(summed.groupBy("id").agg(system.alias("system")).select("id", solve_summed("system")))
+    by_user = _Side(matrix, USER, SHOW, model)
+    try:
+        return materialize(by_user.solve(shows.select(SHOW, "vec"), own_penalty=model.regularization))
+    finally:
+        by_user.free()
+
+
+class _Tiles:
+    """Pairs (id, key, weight) that are dealt out once, with the keys whose vectors each tile needs."""
+
+    def __init__(self, pairs: DataFrame, by: str, count: int) -> None:
+        self.count = count
+        self.pairs = place_tiles(pairs.withColumn(TILE, block_of(count, by)), count).persist()
+        self.routes = materialize(self.pairs.select(TILE, "key").distinct())
+
+    def run(self, vectors: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
+        return map_tiles(self.pairs, self.routes.join(vectors, "key"), self.count, kernel, schema, left_is_placed=True)
+
+    def free(self) -> None:
+        self.pairs.unpersist()
+        release(self.routes)
+
+
+class _Side:
+    """The least-squares problems of all users, or of all shows."""
+
+    def __init__(self, matrix: DataFrame, own: str, other: str, model: Als) -> None:
+        self.own, self.dim = own, model.factors
+        pairs = matrix.select(own, other, model.alpha * F.col("weight")).toDF("id", "key", "weight")
+        sizes = pairs.groupBy("id").count()
+        total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+        tiles, self.spread = tiles_for(matrix.sparkSession, total, PAIRS_PER_TILE), None
+        if largest > PAIRS_PER_TILE:
+            hot = materialize(sizes.where(F.col("count") > PAIRS_PER_TILE))
+            self.spread = _Tiles(pairs.join(hot, "id", "left_semi"), "key", tiles)
+            pairs = pairs.join(hot, "id", "left_anti")
+        self.whole = _Tiles(pairs, "id", tiles)
+
+    def solve(self, fixed: DataFrame, pair_penalty: float = 0.0, own_penalty: float = 0.0) -> DataFrame:
+        """One half-step: this side's vectors, given the `fixed` ones of the other side."""
+        vectors, dim = fixed.toDF("key", "vec"), self.dim
+        shared = gram_matrix(vectors, dim) + own_penalty * np.eye(dim)
+        solve_whole = partial(_solve_tile, shared=shared, pair_penalty=pair_penalty)
+        whole = self.whole.run(vectors, solve_whole, f"{self.own} long, vec array<double>")
+        if self.spread is None:
+            return whole
+
+        @F.arrow_udf("array<double>")
+        def solve_summed(system: pa.Array) -> pa.Array:
+            return to_lists(_solutions(to_matrix(system).reshape(-1, dim, dim + 1), shared))
+
+        write_down = partial(_equations_of_tile, pair_penalty=pair_penalty)
+        parts = self.spread.run(vectors, write_down, "id long, row long, terms array<double>")
+        summed = parts.groupBy("id", "row").agg(vector_sum("terms", dim + 1).alias("terms"))
+        system = F.flatten(F.sort_array(F.collect_list(F.struct("row", "terms")))["terms"])
+        return whole.union(summed.groupBy("id").agg(system.alias("system")).select("id", solve_summed("system")))
+
+    def free(self) -> None:
+        for tiles in filter(None, (self.whole, self.spread)):
+            tiles.free()
 
 
 def _systems(pairs: pa.Table, fixed: pa.Table, pair_penalty: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -17,12 +17,9 @@ from showtide.models.layers import dense, pool, relu, residual, sampled_softmax,
 from showtide.models.network import Backward, Network, Step
 from showtide.models.training import Embedding
 from showtide.operators import graph, knowledge
-from showtide.operators.embeddings import mean_vectors
-from showtide.operators.interactions import baskets
+from showtide.operators.interactions import member_lists
 from showtide.sources.scratch import materialize, materialize_all
 
-ENTITIES_PER_BASKET = 256
-
 
 @dataclass(frozen=True)
 class GraphAttention(Network):
@@ -33,7 +30,6 @@ class GraphAttention(Network):
     hidden_share: float = 0.3
     sampled_entities: int = 256
     learning_rate: float = 1e-2
-    step_budget: int = 200
 
     def embeddings(self) -> dict[str, Embedding]:
         return {"entity": Embedding(("entities",), self.dim, 0.1)}
@@ -86,7 +82,8 @@ def show_vectors(edges: DataFrame, model: GraphAttention = GraphAttention()) ->
     adjacency = knowledge.adjacency(edges)
     entities = adjacency.nodes.where(F.col("kind") == knowledge.ENTITY_KIND)
     marks = entities.withColumn("vec", normal_vector(model.dim, 0.3, model.seed, "id"))
-    marks, facts = materialize_all(marks, baskets(edges, SHOW, "entity_idx", "entities", ENTITIES_PER_BASKET))
+    marks, facts = materialize_all(marks, member_lists(edges, SHOW, "entity_idx", "entities"))
     neighborhoods = graph.of_kind(adjacency.smooth(marks, model.dim, model.hops), knowledge.ENTITY_KIND, "entity")
     trained = training.fit(model, facts, {"neighborhood": materialize(neighborhoods)})
-    return mean_vectors(trained.apply(facts, model.predictor(model.encode), [SHOW]), SHOW, model.dim)
+    encoded = trained.apply(facts, model.predictor(model.encode), [SHOW])
+    return encoded.withColumn("vec", F.col("vec").cast("array<double>"))

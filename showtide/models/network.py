@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from showtide.functions.arrays import positions_in, sum_by_key
-from showtide.models.shards import Examples, Parameters
+from showtide.models.shards import Examples, Memory, Parameters
 from showtide.models.training import ShardedModel, Turn
 
 # Adam's usual constants (Kingma and Ba 2015).
@@ -17,17 +17,24 @@ MEAN_DECAY = 0.9
 SQUARE_DECAY = 0.999
 EPSILON = 1e-8
 
+# A shard with too few examples for this many batches takes smaller ones, as its steps are what a merge passes on.
+LEAST_BATCHES = 12
+
 # Takes the gradient of a layer's output, records those of its parameters and returns that of its input.
 Backward = Callable[[np.ndarray], np.ndarray | None]
 
 
 def adam(
-    gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, steps: np.ndarray | int
+    gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, steps: np.ndarray | int, earlier: np.ndarray | int = 0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The direction to move against, and the new running mean and mean square of the gradient."""
+    """The direction to move against, and the new running mean and mean square of the gradient.
+
+    Both have then run for `steps`, and the mean square for `earlier` steps before that.
+    """
     mean = MEAN_DECAY * mean + (1 - MEAN_DECAY) * gradient
     square = SQUARE_DECAY * square + (1 - SQUARE_DECAY) * gradient * gradient
-    return mean / (1 - MEAN_DECAY**steps) / (np.sqrt(square / (1 - SQUARE_DECAY**steps)) + EPSILON), mean, square
+    spread = np.sqrt(square / (1 - SQUARE_DECAY ** (steps + earlier))) + EPSILON
+    return mean / (1 - MEAN_DECAY**steps) / spread, mean, square
 
 
 class Step:
@@ -85,41 +92,39 @@ class Step:
 
 @dataclass(frozen=True)
 class Network(ShardedModel):
-    """A model trained by mini-batch Adam.
-
-    A shard goes through its examples up to `epochs` times, and fewer if it has had `step_budget` steps by then. It
-    always goes through all of them at least once.
-    """
+    """A model trained by mini-batch Adam. Every example is seen `epochs` times, and each epoch ends in a merge."""
 
     learning_rate: float = 5e-3
     batch_size: int = 32
     epochs: int = 20
-    step_budget: int = 300
 
     @abstractmethod
     def loss(self, step: Step) -> float:
         """The batch's loss. Its gradients are left in `step`."""
 
-    def train(self, examples: Examples, parameters: Parameters, turn: Turn) -> list[float]:
-        shuffler = np.random.default_rng([self.seed, turn.shard])
-        epochs = min(self.epochs, math.ceil(self.step_budget * self.batch_size / examples.count))
-        plan = [rows for _ in range(epochs) for rows in examples.batches(self.batch_size, shuffler)]
-        first, end = (math.ceil(len(plan) * sync / self.syncs) for sync in (turn.sync, turn.sync + 1))
-
-        learned = {name: parameters[name].values for name in (*self.embeddings(), *self.weights())}
-        moments = {name: np.zeros((2, *values.shape), values.dtype) for name, values in learned.items()}
-        steps = {name: np.zeros((len(values), 1), values.dtype) for name, values in learned.items()}
-        rng = np.random.default_rng([self.seed, turn.shard, turn.sync + 1])
-        losses = []
-        for rows in plan[first:end]:
+    @property
+    def syncs(self) -> int:
+        return self.epochs
+
+    def memory_size(self, dim: int) -> int:
+        """Adam's mean squares and their number of steps. Its running means give way to the velocity of the merges."""
+        return dim + 1
+
+    def train(self, examples: Examples, parameters: Parameters, memory: Memory, turn: Turn) -> list[float]:
+        means = {name: np.zeros_like(parameters[name].values) for name in memory}
+        steps = {name: np.zeros((len(rows), 1), rows.dtype) for name, rows in memory.items()}
+        rng, losses = np.random.default_rng([self.seed, turn.shard, turn.sync]), []
+        for rows in examples.batches(min(self.batch_size, math.ceil(examples.count / LEAST_BATCHES)), rng):
             step = Step(self, examples, rows, parameters, rng)
             losses.append(self.loss(step))
             for name, (touched, gradient) in step.gradients().items():
-                mean, square = moments[name]
+                mean, (square, earlier) = means[name], np.hsplit(memory[name], [-1])
                 steps[name][touched] += 1
-                taken = steps[name][touched]
-                direction, mean[touched], square[touched] = adam(gradient, mean[touched], square[touched], taken)
-                learned[name][touched] -= self.learning_rate * direction
+                taken = steps[name][touched], earlier[touched]
+                direction, mean[touched], square[touched] = adam(gradient, mean[touched], square[touched], *taken)
+                parameters[name].values[touched] -= self.learning_rate * direction
+        for name, taken in steps.items():
+            memory[name][:, -1:] += taken
         return losses
 
     def predictor(self, forward: Callable[[Step], tuple]) -> Callable[[Examples, Parameters], np.ndarray]:

@@ -32,6 +32,9 @@ class Rows:
 
 Parameters = dict[str, Rows]
 
+# Per parameter table, what the optimiser remembers about each of its rows.
+Memory = dict[str, np.ndarray]
+
 
 def by_name(table: pa.Table) -> Iterator[tuple[str, pa.Table]]:
     """Split (name, id, vec) rows into their parameter tables, each sorted by id."""

@@ -1,12 +1,14 @@
-"""Skip-gram vectors with negative sampling (Mikolov et al. 2013), from sessions or from random walks.
+"""Skip-gram vectors (Mikolov et al. 2013), from sessions or from random walks.
 
-Spark ML's Word2Vec keeps its whole vocabulary in one process. Walks over the viewing graph have a word for every
-user, so the vectors are trained as a sharded table instead.
+Where the words are shows, Spark ML's Word2Vec trains them. It keeps its whole vocabulary in one process, so walks over
+the viewing graph, which have a word for every user, are trained as a sharded table instead.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.feature import Word2Vec
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,9 +19,23 @@ from showtide.models.network import Network, Step
 from showtide.models.training import Embedding
 from showtide.operators import graph, walks
 from showtide.operators.sequences import show_windows
-from showtide.sources.scratch import materialize
+from showtide.operators.tiles import blocks_for
+from showtide.settings import SEED
+from showtide.sources.scratch import materialize, release
 
-SHOWS_PER_WINDOW = 40
+SHOWS_PER_WINDOW = 500
+SHOWS_PER_PARTITION = 1_000_000
+
+
+@dataclass(frozen=True)
+class ShowWords:
+    """The settings of Word2Vec over sequences of shows."""
+
+    dim: int = 64
+    window: int = 5
+    learning_rate: float = 0.025
+    epochs: int = 10
+    seed: int = SEED
 
 
 @dataclass(frozen=True)
@@ -33,7 +49,6 @@ class SkipGram(Network):
     learning_rate: float = 0.02
     batch_size: int = 64
     epochs: int = 10
-    step_budget: int = 200
 
     def embeddings(self) -> dict[str, Embedding]:
         return {"centre": Embedding(("tokens",), self.dim), "context": Embedding(("tokens",), self.dim)}
@@ -59,30 +74,48 @@ class SkipGram(Network):
         return true_loss + noise_loss
 
 
-def session_vectors(views: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
+def session_vectors(views: DataFrame, model: ShowWords = ShowWords()) -> DataFrame:
     """A vector for every show in a session of two or more views (item2vec, Barkan and Koenigstein 2016)."""
     windows = show_windows(views, SESSION, SHOWS_PER_WINDOW, overlap=model.window).where(F.size("shows") > 1)
-    sentences = materialize(windows.select(SESSION, "age", F.col("shows").alias("tokens")))
-    return materialize(_token_vectors(sentences, model).toDF(SHOW, "vec"))
+    return _show_vectors(windows.select(SESSION, "age", "shows"), model)
 
 
-def viewing_graph_vectors(matrix: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
-    """A vector for every watched show, from walks over the graph of users and shows."""
-    nodes = _walk_vectors(walks.weighted_walks(walks.viewing_graph(matrix), seed=model.seed), model)
-    return materialize(graph.of_kind(nodes.select("node.*", "vec"), graph.SHOW_KIND, SHOW))
-
-
-def succession_vectors(views: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
+def succession_vectors(views: DataFrame, model: ShowWords = ShowWords()) -> DataFrame:
     """A vector for every show that is watched before or after another, from outward-leaning walks over such shows."""
     drawn = walks.second_order_walks(walks.succession_graph(views), seed=model.seed)
-    return materialize(_walk_vectors(drawn, model).toDF(SHOW, "vec"))
+    return _show_vectors(drawn.select("start", "walk", F.col("path").alias("shows")), model)
 
 
-def _walk_vectors(drawn: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
-    """A vector for every node that starts a walk, as (node, vec)."""
+def viewing_graph_vectors(matrix: DataFrame, model: SkipGram = SkipGram()) -> DataFrame:
+    """A vector for every watched show, from walks over the graph of users and shows."""
+    drawn = walks.weighted_walks(walks.viewing_graph(matrix), seed=model.seed)
     sentences = materialize(drawn.select("start", "walk", F.col("codes").alias("tokens")))
-    nodes = sentences.where(F.col("walk") == 1).select("start", F.col("tokens")[0]).toDF("node", "token")
-    return nodes.join(_token_vectors(sentences.drop("start"), model), "token").select("node", "vec")
+    nodes = sentences.where(F.col("walk") == 1).select("start.*", F.col("tokens")[0].alias("token"))
+    vectors = nodes.join(_token_vectors(sentences.drop("start"), model), "token").drop("token")
+    return materialize(graph.of_kind(vectors, graph.SHOW_KIND, SHOW))
+
+
+def _show_vectors(sequences: DataFrame, model: ShowWords) -> DataFrame:
+    """A vector for each of the `shows` in any sequence, however rare. The other columns tell sequences apart."""
+    order = F.xxhash64(F.lit(model.seed), *sequences.columns).alias("order")
+    sentences = materialize(sequences.select(order, F.col("shows").cast("array<string>")))
+    words = sentences.agg(F.sum(F.size("shows"))).first()[0]
+    if not words:
+        return sentences.sparkSession.createDataFrame([], f"{SHOW} long, vec array<double>")
+    partitions = blocks_for(words, SHOWS_PER_PARTITION)
+    fitted = Word2Vec(
+        inputCol="shows",
+        vectorSize=model.dim,
+        windowSize=model.window,
+        stepSize=model.learning_rate,
+        maxIter=model.epochs,
+        minCount=1,
+        numPartitions=partitions,
+        seed=model.seed,
+    ).fit(sentences.repartition(partitions, "order").sortWithinPartitions("order"))
+    release(sentences)
+    vectors = fitted.getVectors().select(F.col("word").cast("long"), vector_to_array("vector"))
+    return materialize(vectors.toDF(SHOW, "vec"))
 
 
 def _token_vectors(sentences: DataFrame, model: SkipGram) -> DataFrame:

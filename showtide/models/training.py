@@ -1,18 +1,19 @@
-"""Data-parallel training by parameter averaging (Zinkevich et al. 2010; McMahan et al. 2017).
+"""Data-parallel training with block momentum (Chen and Huo 2016).
 
-A Spark job per gradient step would be far too slow. Examples are therefore hashed into shards of bounded size; each
-shard takes many steps on its own, and the shards' results are averaged a few times in between.
+A Spark job per gradient step would be far too slow. Examples are therefore hashed into shards, whose number follows
+from the data alone. Each shard takes many steps on its own, and then their changes are merged. A plain mean would
+move a row that k shards hold only a k-th of the way that their steps add up to. So the mean feeds a velocity that
+keeps 1 - 1/k of itself, which makes up for that over the following merges.
 
-Parameters are a table (name, id, vec). A shard receives only the rows that its examples refer to, by a shuffle, so
-no process ever holds a whole model, whatever the number of users or shows. The table is written to the shared
-scratch space after each averaging, and shards are seeded, so a lost executor costs only its own tasks.
+Parameters are a table (name, id, vec). A shard receives only the rows that it needs, by a shuffle, so no process ever
+holds all users. The table is written to the shared scratch space after each merge, and shards are seeded, so a lost
+executor costs only its own tasks.
 """
 
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -21,47 +22,58 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from showtide.functions.arrays import sum_by_key, to_lists, to_matrix
-from showtide.models.shards import Examples, Parameters, Rows, by_name, read_parameters
+from showtide.models.shards import Examples, Memory, Parameters, Rows, by_name, read_parameters
 from showtide.operators.cleaning import union_tables
-from showtide.operators.tiles import TILE, block_of, blocks_for, copy_to_blocks, map_tiles, parallelism, place_tiles
+from showtide.operators.tiles import FAN, TILE, block_of, blocks_for, copy_to_blocks, map_tiles, place_tiles
 from showtide.settings import SEED
-from showtide.sources.scratch import LoopState, materialize
+from showtide.sources.scratch import LoopState, materialize, release
 
 log = logging.getLogger(__name__)
 
-# The size of a shard, counted in the ids that its examples list.
+# The size of a shard, counted in the ids that its examples list. Between the two, shards grow and stay so many.
 MAX_IDS_PER_SHARD = 1_000_000
-MIN_IDS_PER_SHARD = 4_000
+MIN_IDS_PER_SHARD = 10_000
+USUAL_SHARDS = 8
+
+# A velocity that keeps more of itself than this overshoots.
+HIGHEST_MOMENTUM = 0.85
 
 _LOSS = "loss"
-_ROUTED = f"{TILE} int, name string, id long, vec array<float>"
+_PARAMETERS = "name string, id long, vec array<float>"
 
 
 @dataclass(frozen=True)
 class Embedding:
-    """A parameter table with one row for each id in the given example columns."""
+    """A parameter table with one row for each id in the given example columns.
+
+    A shard holds the rows of its own ids, or all rows if they are wanted `everywhere`, which suits the catalogue.
+    """
 
     columns: tuple[str, ...]
     dim: int
     deviation: float = 0.05
+    everywhere: bool = False
 
 
 @dataclass(frozen=True)
 class Turn:
-    """One shard's stint between two averagings."""
+    """One shard's stint between two merges."""
 
     shard: int
-    shards: int
     sync: int
 
 
 @dataclass(frozen=True)
 class ShardedModel(ABC):
-    """A model that `fit` can train. `syncs` is the number of averagings."""
+    """A model that `fit` can train."""
 
-    syncs: int = 4
     seed: int = SEED
 
+    @property
+    @abstractmethod
+    def syncs(self) -> int:
+        """The number of merges."""
+
     @abstractmethod
     def embeddings(self) -> dict[str, Embedding]:
         """The learned tables that are keyed by id."""
@@ -74,14 +86,27 @@ class ShardedModel(ABC):
         """The shapes of the matrices of fixed size, which every shard holds."""
         return {}
 
+    def memory_size(self, dim: int) -> int:
+        """How many values, all zero at first, the optimiser remembers behind a row of `dim` parameters."""
+        return 0
+
     @abstractmethod
-    def train(self, examples: Examples, parameters: Parameters, turn: Turn) -> list[float]:
-        """Improve `parameters` in place on one shard, and return the losses met on the way."""
+    def train(self, examples: Examples, parameters: Parameters, memory: Memory, turn: Turn) -> list[float]:
+        """Improve `parameters` and `memory` in place on one shard, and return the losses met on the way."""
+
+    def merge(self, change: np.ndarray, noted: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The step and the momentum of rows, from the sums of what their `holders` changed and `noted` in memory."""
+        return change / holders, np.minimum(1 - 1 / holders, HIGHEST_MOMENTUM)
+
+    def dims(self) -> dict[str, int]:
+        """The length of a row in each learned table."""
+        tables = {name: table.dim for name, table in self.embeddings().items()}
+        return tables | {name: dim for name, (_, dim) in self.weights().items()}
 
 
 @dataclass(frozen=True)
 class Trained:
-    """A model with its parameter table, and its mean loss before each averaging."""
+    """A model with its parameter table, and its mean loss before each merge."""
 
     model: ShardedModel
     parameters: DataFrame
@@ -98,8 +123,7 @@ class Trained:
         lookups = {**self.model.embeddings(), **self.model.features()}
         shards = _shard_count(rows, lookups)
         tiled = rows.withColumn(TILE, block_of(shards, *rows.columns))
-        weights = self.parameters.where(F.col("name").isin(list(self.model.weights())))
-        needed = _route(tiled, lookups, self.parameters).unionByName(copy_to_blocks(weights, shards, TILE))
+        needed = _routes(tiled, shards, lookups, self.model.weights()).join(self.parameters, ["name", "id"])
 
         def run(examples: pa.Table, parameters: pa.Table) -> Iterator[list]:
             vectors = forward(Examples(examples), read_parameters(parameters))
@@ -125,20 +149,25 @@ def fit(
     tiled = place_tiles(examples.withColumns(placement), shards).persist()
     given = [_as_parameters(name, table) for name, table in (features or {}).items()]
     try:
-        incoming = fixed = [materialize(_route(tiled, model.features(), union_tables(given)))] if given else []
-        state, losses = LoopState(), []
+        routes = materialize(_routes(tiled, shards, model.embeddings(), model.weights()))
+        fixed = [materialize(_routes(tiled, shards, model.features()).join(table, ["name", "id"])) for table in given]
+        states, losses = LoopState(), []
+        state = states.advance(_start_state(routes.drop(TILE).distinct(), model))
         for sync in range(model.syncs):
-            local = _train_shards(tiled, incoming, model, shards, sync)
+            incoming = union_tables([routes.join(state.drop("velocity"), ["name", "id"]), *fixed])
+            merged = _merge(_train_shards(tiled, incoming, model, shards, sync), state, model, shards, sync)
             progress = Observation()
             loss = F.max(F.when(F.col("name") == _LOSS, F.col("vec")[0])).alias(_LOSS)
-            averaged = state.advance(_average(local, shards).observe(progress, loss)).where(F.col("name") != _LOSS)
-            incoming = [averaged.withColumn(TILE, F.explode("shards")).drop("shards"), *fixed]
+            state = states.advance(merged.observe(progress, loss)).where(F.col("name") != _LOSS)
             if (mean_loss := progress.get[_LOSS]) is not None:
                 losses.append(mean_loss)
-                log.info("%s, averaging %d of %d: loss %.4f", type(model).__name__, sync + 1, model.syncs, mean_loss)
+                log.info("%s, merge %d of %d: loss %.4f", type(model).__name__, sync + 1, model.syncs, mean_loss)
+        release(routes, *fixed)
     finally:
         tiled.unpersist()
-    return Trained(model, union_tables([averaged.drop("shards"), *given]), losses)
+    dim = F.coalesce(*[F.when(F.col("name") == name, dim) for name, dim in model.dims().items()])
+    learned = state.select("name", "id", F.slice("vec", 1, dim).alias("vec"))
+    return Trained(model, union_tables([learned, *given]), losses)
 
 
 def _as_parameters(name: str, table: DataFrame) -> DataFrame:
@@ -152,65 +181,90 @@ def _ids(rows: DataFrame, column: str) -> Column:
 def _shard_count(rows: DataFrame, lookups: Mapping[str, Embedding]) -> int:
     columns = {column for table in lookups.values() for column in table.columns if column in rows.columns}
     ids = rows.agg(F.sum(sum(F.size(_ids(rows, column)) for column in columns))).first()[0] or 0
-    to_fill_cores = min(blocks_for(ids, MIN_IDS_PER_SHARD), parallelism(rows.sparkSession))
-    return max(blocks_for(ids, MAX_IDS_PER_SHARD), to_fill_cores)
+    return max(blocks_for(ids, MAX_IDS_PER_SHARD), min(blocks_for(ids, MIN_IDS_PER_SHARD), USUAL_SHARDS))
+
 
+def _routes(
+    tiled: DataFrame, shards: int, lookups: Mapping[str, Embedding], weights: Mapping[str, tuple] | None = None
+) -> DataFrame:
+    """Which shard needs which row of which table."""
+    wanted = []
+    for name, table in lookups.items():
+        for column in set(table.columns).intersection(tiled.columns):
+            ids = tiled.select(TILE, F.explode(_ids(tiled, column)).alias("id"), F.lit(name).alias("name"))
+            wanted.append(copy_to_blocks(ids.drop(TILE).distinct(), shards, TILE) if table.everywhere else ids)
+    if weights:
+        sizes = [F.struct(F.lit(name).alias("name"), F.lit(rows).alias("rows")) for name, (rows, _) in weights.items()]
+        matrices = tiled.select(TILE).distinct().select(TILE, F.inline(F.array(*sizes)))
+        wanted.append(matrices.selectExpr(TILE, "name", "explode(sequence(0L, rows - 1)) AS id"))
+    return union_tables(wanted).distinct()
+
+
+def _start_state(keys: DataFrame, model: ShardedModel) -> DataFrame:
+    """During training, `vec` holds a row's parameters and then the optimiser's memory."""
+    deviations = {name: table.deviation for name, table in model.embeddings().items()}
+    deviations |= {name: rows**-0.5 for name, (rows, _) in model.weights().items()}
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, rows in (table for batch in batches for table in by_name(pa.table(batch))):
+            dim = model.dims()[name]
+            start = Rows.seeded(name, rows["id"].to_numpy(), dim, deviations[name], model.seed)
+            padded = Rows(start.ids, np.pad(start.values, ((0, 0), (0, model.memory_size(dim))))).to_arrow(name)
+            yield from padded.append_column("velocity", to_lists(np.zeros_like(start.values))).to_batches()
+
+    return keys.mapInArrow(draw, f"{_PARAMETERS}, velocity array<float>")
+
+
+def _train_shards(tiled: DataFrame, incoming: DataFrame, model: ShardedModel, shards: int, sync: int) -> DataFrame:
+    """What each shard's stint changes in the rows that it holds. A last value of 1 lets sums count the shards."""
+
+    def train(rows: pa.Table, received: pa.Table) -> Iterator[list]:
+        shard, before = rows[TILE][0], read_parameters(received)
+        after = {name: before[name].values.copy() for name in model.dims()}
+        parameters = before | {name: Rows(before[name].ids, after[name][:, :dim]) for name, dim in model.dims().items()}
+        memory = {name: after[name][:, dim:] for name, dim in model.dims().items()}
+        examples = Examples(rows.sort_by("_order").drop_columns([TILE, "_order"]))
+        losses = model.train(examples, parameters, memory, Turn(shard.as_py(), sync))
+        changes = {name: Rows(before[name].ids, values - before[name].values) for name, values in after.items()}
+        changes[_LOSS] = Rows(np.zeros(1, np.int64), np.full((1, 1), np.mean(losses), np.float32))
+        for name, change in changes.items():
+            counted = np.pad(change.values, ((0, 0), (0, 1)), constant_values=1)
+            yield [pa.repeat(shard, len(counted)), pa.repeat(name, len(counted)), change.ids, to_lists(counted)]
 
-def _route(tiled: DataFrame, lookups: Mapping[str, Embedding], parameters: DataFrame) -> DataFrame:
-    """The rows of `parameters` that each shard's examples refer to."""
-    wanted = [
-        tiled.select(TILE, F.explode(_ids(tiled, column)).alias("id")).withColumn("name", F.lit(name))
-        for name, table in lookups.items()
-        for column in table.columns
-        if column in tiled.columns
-    ]
-    return union_tables(wanted).distinct().join(parameters, ["name", "id"])
+    return map_tiles(tiled, incoming, shards, train, f"shard int, {_PARAMETERS}", left_is_placed=True)
 
 
-def _train_shards(
-    tiled: DataFrame, incoming: list[DataFrame], model: ShardedModel, shards: int, sync: int
-) -> DataFrame:
-    """Every shard's parameter rows after one more stint. `incoming` holds the rows that the shards start from."""
+def _merge(changes: DataFrame, state: DataFrame, model: ShardedModel, shards: int, sync: int) -> DataFrame:
+    """The next state. Changes are added up through a tree, so that no task meets more than `FAN` copies of a row."""
 
-    def train(rows: pa.Table, parameters: Parameters) -> pa.Table:
-        shard = rows[TILE][0]
-        examples = Examples(rows.sort_by("_order").drop_columns([TILE, "_order"]))
-        if sync == 0:
-            parameters.update(_start_values(model, examples))
-        losses = model.train(examples, parameters, Turn(shard.as_py(), shards, sync))
-        learned = {name: parameters[name] for name in (*model.embeddings(), *model.weights())}
-        if losses:
-            learned[_LOSS] = Rows(np.zeros(1, np.int64), np.full((1, 1), np.mean(losses), np.float32))
-        table = pa.concat_tables(values.to_arrow(name) for name, values in learned.items())
-        return table.add_column(0, TILE, pa.repeat(shard, table.num_rows))
-
-    if not incoming:
-        return tiled.groupBy(TILE).applyInArrow(lambda rows: train(rows, {}), _ROUTED)
-    sides = tiled.groupBy(TILE).cogroup(place_tiles(union_tables(incoming), shards).groupBy(TILE))
-    return sides.applyInArrow(lambda rows, received: train(rows, read_parameters(received)), _ROUTED)
-
-
-def _start_values(model: ShardedModel, examples: Examples) -> Parameters:
-    seeded = partial(Rows.seeded, seed=model.seed)
-    parameters = {name: seeded(name, np.arange(rows), dim, rows**-0.5) for name, (rows, dim) in model.weights().items()}
-    for name, table in model.embeddings().items():
-        ids = np.unique(np.concatenate([examples.values[column] for column in table.columns]))
-        parameters[name] = seeded(name, ids, table.dim, table.deviation)
-    return parameters
-
-
-def _average(local: DataFrame, shards: int) -> DataFrame:
-    """The mean of every row over the shards that hold it, and those shards. The rows are dealt out evenly."""
-
-    def average(copies: pa.Table) -> pa.Table:
-        tables = []
+    def sums(copies: pa.Table) -> Iterator[tuple[str, Rows]]:
         for name, rows in by_name(copies):
-            ids, sums = sum_by_key(rows["id"].to_numpy(), to_matrix(rows["vec"]))
-            bounds = np.append(np.searchsorted(rows["id"].to_numpy(), ids), rows.num_rows).astype(np.int32)
-            means = Rows(ids, (sums / np.diff(bounds)[:, None]).astype(np.float32)).to_arrow(name)
-            tables.append(means.append_column("shards", pa.ListArray.from_arrays(bounds, rows["shard"].to_numpy())))
+            yield name, Rows(*sum_by_key(rows["id"].to_numpy(), to_matrix(rows["vec"], np.float32)))
+
+    def add_up(copies: pa.Table) -> pa.Table:
+        table = pa.concat_tables(rows.to_arrow(name) for name, rows in sums(copies))
+        return table.add_column(0, "shard", pa.repeat(copies["shard"][0], table.num_rows))
+
+    def move(copies: pa.Table, current: pa.Table) -> pa.Table:
+        tables, stored = [], dict(by_name(current))
+        for name, total in sums(copies):
+            if name == _LOSS:
+                values = velocity = total.values[:, :1] / total.values[:, 1:]
+            else:
+                values, velocity = (to_matrix(stored[name][column], np.float32) for column in ("vec", "velocity"))
+                change, noted, holders = np.hsplit(total.values, [velocity.shape[1], -1])
+                step, momentum = model.merge(change, noted, holders)
+                velocity = (momentum * velocity + step).astype(np.float32)
+                # Shards start from where the velocity is about to lead (Nesterov), but the result does not look ahead.
+                values += np.hstack([step + momentum * velocity * (sync + 1 < model.syncs), noted / holders])
+            tables.append(Rows(total.ids, values).to_arrow(name).append_column("velocity", to_lists(velocity)))
         return pa.concat_tables(tables)
 
-    by_row = local.withColumnRenamed(TILE, "shard").withColumn(TILE, block_of(shards, "name", "id"))
-    schema = "name string, id long, vec array<float>, shards array<int>"
-    return place_tiles(by_row, shards).groupBy(TILE).applyInArrow(average, schema)
+    groups = shards
+    while groups > FAN:
+        groups, grouped = blocks_for(groups, FAN), changes.withColumn("shard", F.expr(f"int(shard DIV {FAN})"))
+        tiled = grouped.withColumn(TILE, block_of(shards // groups, "name", "id") * groups + F.col("shard"))
+        changes = place_tiles(tiled, shards).groupBy(TILE).applyInArrow(add_up, f"shard int, {_PARAMETERS}")
+    by_row = (place_tiles(side.withColumn(TILE, block_of(shards, "name", "id")), shards) for side in (changes, state))
+    summed, stored = (side.groupBy(TILE) for side in by_row)
+    return summed.cogroup(stored).applyInArrow(move, f"{_PARAMETERS}, velocity array<float>")

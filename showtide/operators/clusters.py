@@ -1,104 +1,74 @@
-"""Clusters of show vectors, which let a search skip most shows (an inverted file, Jégou et al. 2011)."""
+"""Clusters of the shows in one tile, which let its queries skip most of them (an inverted file, Jégou et al. 2011)."""
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import Normalizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from showtide.functions.arrays import ArrowColumn, flat_values, list_lengths, positions_in, run_starts, to_matrix
-from showtide.operators.tiles import spread
-from showtide.sources.scratch import materialize
+from showtide.functions.arrays import run_starts
 
-# The centres travel with every task, so their number is bounded.
-MAX_CLUSTERS = 1024
+# The centres are fitted to this many shows each, in this many passes. Every show is then filed under the nearest.
+SAMPLE_PER_CLUSTER = 16
+PASSES = 3
+
+# Query numbers and show numbers, pair by pair.
+Pairs = tuple[np.ndarray, np.ndarray]
 
 
-@dataclass(frozen=True)
 class Clusters:
-    """The clusters are laid end to end and cut into blocks of about `block_size`, so a large one spans several."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    block_size: int
-
-    @classmethod
-    def fit(
-        cls, shows: DataFrame, count: int, block_size: int, cosine: bool, seed: int
-    ) -> tuple["Clusters", DataFrame]:
-        """Cluster the `count` rows (id, vec) of `shows`, and return them with their `cluster` and `block` too."""
-        points = spread(shows, "id").withColumn("point", array_to_vector("vec"))
-        if cosine:
-            points = Normalizer(inputCol="point", outputCol="direction").transform(points)
-        wanted = min(max(2, math.isqrt(count)), MAX_CLUSTERS)
-        kmeans = KMeans(featuresCol=points.columns[-1], predictionCol="cluster", k=wanted, seed=seed)
-        model = kmeans.setInitMode("random").setMaxIter(5).fit(points)
-        assigned = materialize(model.transform(points).select("id", "vec", "cluster"))
-
-        centres, counts = np.array(model.clusterCenters()), assigned.groupBy("cluster").count().toArrow()
-        sizes = np.bincount(counts["cluster"], counts["count"], len(centres)).astype(np.int64)
-        first, size = (f"array({', '.join(map(str, values))})[cluster]" for values in (run_starts(sizes), sizes))
-        block = F.expr(f"int(({first} + pmod(xxhash64(id), {size})) DIV {block_size})")
-        return cls(centres, sizes, block_size), assigned.withColumn("block", block)
-
-    def probes_for(self, recall: float, trial: DataFrame, results: DataFrame) -> int:
-        """How many clusters hold the share `recall` of the exact `results` (id, cluster) of a few `trial` queries."""
-        asked, located = trial.toArrow().sort_by("id"), results.groupBy("id", "cluster").count().toArrow()
-        hits = np.zeros((asked.num_rows, len(self.sizes)))
-        hits[np.searchsorted(asked["id"], located["id"]), located["cluster"]] = located["count"]
-        found = np.take_along_axis(hits, self._by_promise(asked["vec"]), axis=1).sum(axis=0).cumsum()
-        return int(np.searchsorted(found, recall * found[-1])) + 1
-
-    def plan(self, probes: int, vec: str, least_shows: Column) -> Column:
-        """A query's `clusters` and their `blocks`: the best `probes`, and more until they hold `least_shows`."""
-        firsts = run_starts(self.sizes)[:, None]
-        block_starts = np.arange(0, self.sizes.sum(), self.block_size)
-        reaches = (firsts < block_starts + self.block_size) & (block_starts < firsts + self.sizes[:, None])
-
-        @F.arrow_udf("struct<clusters: array<int>, blocks: array<int>>")
-        def choose(queries: pa.Array, needed: pa.Array) -> pa.Array:
-            order = self._by_promise(queries)
-            before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
-            taken = (np.arange(order.shape[1]) < probes) | (before < needed.to_numpy()[:, None])
-            chosen = np.zeros(order.shape, bool)
-            np.put_along_axis(chosen, order, taken, axis=1)
-            lists = _true_columns(chosen), _true_columns(chosen @ reaches)
-            return pa.StructArray.from_arrays(lists, ["clusters", "blocks"])
-
-        return choose(vec, least_shows)
-
-    def _by_promise(self, queries: ArrowColumn) -> np.ndarray:
-        return np.argsort(-to_matrix(queries) @ self.centres.T, axis=1)
-
-
-def scores_within_clusters(
-    queries: np.ndarray, wanted: ArrowColumn, shows: np.ndarray, cluster_of: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's dot products with the shows of its `wanted` clusters, and the show behind each of them.
-
-    A query's products are packed side by side, and the rest of its row is minus infinity.
-    """
-    present, sizes = np.unique(cluster_of, return_counts=True)
-    query = np.repeat(np.arange(len(queries)), list_lengths(wanted))
-    place = positions_in(present, flat_values(wanted))
-    widths = np.zeros((len(queries), len(present)), np.int64)
-    widths[query[place >= 0], place[place >= 0]] = sizes[place[place >= 0]]
-    ends = np.cumsum(widths, axis=1)
-
-    scores = np.full((len(queries), max(ends.max(), 1)), -np.inf)
-    behind = np.zeros(scores.shape, np.int64)
-    for at, cluster in enumerate(present):
-        members, rows = np.flatnonzero(cluster_of == cluster), np.flatnonzero(widths[:, at])
-        cells = rows[:, None], ends[rows, at, None] - len(members) + np.arange(len(members))
-        scores[cells], behind[cells] = queries[rows] @ shows[members].T, members
-    return scores, behind
-
-
-def _true_columns(marks: np.ndarray) -> pa.ListArray:
-    offsets = np.append(0, np.cumsum(marks.sum(axis=1))).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, np.nonzero(marks)[1].astype(np.int32))
+    """K-means clusters. A query searches the `probes` clusters whose centres it scores highest."""
+
+    def __init__(self, shows: np.ndarray, ids: np.ndarray, rng: np.random.Generator) -> None:
+        count = math.isqrt(len(shows))
+        sample = shows[rng.permutation(len(shows))[: SAMPLE_PER_CLUSTER * count]]
+        centres = sample[:count]
+        for _ in range(PASSES):
+            members = np.unique(nearest := _nearest(sample, centres))[:, None] == nearest
+            centres = members / members.sum(axis=1, keepdims=True) @ sample
+
+        _, self.cluster_of, self.sizes = np.unique(_nearest(shows, centres), return_inverse=True, return_counts=True)
+        order, firsts = np.argsort(self.cluster_of), run_starts(self.sizes)
+        self.place_in_cluster = np.argsort(order) - firsts[self.cluster_of]
+        self.shows, self.ids = np.split(shows[order], firsts[1:]), np.split(ids[order], firsts[1:])
+        self.centres = np.array([members.mean(axis=0) for members in self.shows])
+        self.probes = len(self.sizes)
+
+    def calibrate(self, queries: np.ndarray, best: Pairs, recall: float) -> int:
+        """Probe just enough clusters to hold the share `recall` of the `best` pairs. Returns the shows that takes."""
+        places = np.argsort(self._by_promise(queries), axis=1)
+        found = np.bincount(places[best[0], self.cluster_of[best[1]]], minlength=1).cumsum()
+        self.probes = int(np.searchsorted(found, recall * found[-1])) + 1
+        return math.ceil(self.probes * self.sizes.mean())
+
+    def scores(self, queries: np.ndarray, masked: Pairs, least: int) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's dot products with the shows of its clusters, side by side, and the ids of those shows.
+
+        A query goes on to further clusters until they hold `least` shows besides its `masked` ones. Masked pairs
+        and the rest of a row are minus infinity.
+        """
+        order, needed = self._by_promise(queries), least + np.bincount(masked[0], minlength=len(queries))
+        before = np.cumsum(self.sizes[order], axis=1) - self.sizes[order]
+        taken = (np.arange(len(self.sizes)) < self.probes) | (before < needed[:, None])
+        starts = np.empty_like(before)
+        np.put_along_axis(starts, order, np.where(taken, before, -1), axis=1)
+
+        scores = np.full((len(queries), (self.sizes[order] * taken).sum(axis=1).max()), -np.inf)
+        behind = np.zeros(scores.shape, np.int64)
+        for own_starts, shows, ids in zip(starts.T, self.shows, self.ids):
+            if len(rows := np.flatnonzero(own_starts >= 0)):
+                _runs(scores, len(ids))[rows, own_starts[rows]] = queries[rows] @ shows.T
+                _runs(behind, len(ids))[rows, own_starts[rows]] = ids
+        start = starts[masked[0], self.cluster_of[masked[1]]]
+        scores[masked[0][start >= 0], (start + self.place_in_cluster[masked[1]])[start >= 0]] = -np.inf
+        return scores, behind
+
+    def _by_promise(self, queries: np.ndarray) -> np.ndarray:
+        return np.argsort(-queries @ self.centres.T, axis=1)
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmax(points @ centres.T - np.square(centres).sum(axis=1) / 2, axis=1)
+
+
+def _runs(matrix: np.ndarray, length: int) -> np.ndarray:
+    """A view in which [row, start] is that row's `length` cells from `start`, so that they are written in one copy."""
+    return np.lib.stride_tricks.sliding_window_view(matrix, length, axis=1, writeable=True)

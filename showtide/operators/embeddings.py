@@ -45,10 +45,14 @@ def user_profiles(matrix: DataFrame, shows: DataFrame) -> DataFrame:
     return map_tiles(pairs, vectors, tiles, _pool_tile, f"{USER} long, vec array<double>")
 
 
-def recommend_by_profile(matrix: DataFrame, shows: DataFrame, n: int = 100) -> DataFrame:
-    """The `n` unseen shows whose vectors have the highest cosine with each user's profile."""
-    profiles = materialize(user_profiles(matrix, shows))
-    return retrieval.recommend(profiles, shows, matrix, n, retrieval.Search(cosine=True))
+def profile_scorer(matrix: DataFrame, shows: DataFrame) -> retrieval.Scorer:
+    """Scores shows by the cosine of their vectors with each user's profile."""
+    return retrieval.Scorer(materialize(user_profiles(matrix, shows)), shows, retrieval.Search(cosine=True))
+
+
+def recommend_by_profile(matrix: DataFrame, shows: DataFrame, n: int = 100, keep_seen: bool = False) -> DataFrame:
+    """The `n` shows that `profile_scorer` rates highest for each user, by default of the unseen ones."""
+    return profile_scorer(matrix, shows).lists(matrix, n, keep_seen)
 
 
 def gram_matrix(vectors: DataFrame, dim: int, centre: np.ndarray | float = 0.0) -> np.ndarray:

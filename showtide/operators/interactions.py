@@ -53,12 +53,6 @@ def id_dictionaries(views: DataFrame) -> DataFrame:
     return entries("user", users, USER).unionByName(entries("show", shows, SHOW))
 
 
-def baskets(pairs: DataFrame, owner: str, member: str, name: str, size: int) -> DataFrame:
-    """Gather each owner's members in a sorted list, in column `name`.
-
-    An owner with more than `size` members gets several lists of about that size, which together hold all of them.
-    """
-    pieces = pairs.groupBy(owner).agg(F.ceil(F.count("*") / size).alias("_pieces")).where(F.col("_pieces") > 1)
-    piece = F.pmod(F.xxhash64(member), F.coalesce("_pieces", F.lit(1))).alias("_piece")
-    groups = pairs.select(owner, member).join(pieces, owner, "left").groupBy(owner, piece)
-    return groups.agg(F.sort_array(F.collect_list(member)).alias(name)).drop("_piece")
+def member_lists(pairs: DataFrame, owner: str, member: str, name: str) -> DataFrame:
+    """Each owner's distinct members as one sorted list in column `name`. Meant for members that a catalogue bounds."""
+    return pairs.groupBy(owner).agg(F.sort_array(F.collect_set(member)).alias(name))

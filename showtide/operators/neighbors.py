@@ -43,11 +43,14 @@ def term_neighbors(term_weights: DataFrame, k: int = NEIGHBORS_PER_SHOW) -> Data
     return _cosine_neighbors(term_weights, "term", k).drop("shrink", "common")
 
 
-def recommend(matrix: DataFrame, neighbors: DataFrame, n: int) -> DataFrame:
-    """Each user's `n` best unseen shows. Every watched show votes for its neighbours with weight times similarity."""
+def recommend(matrix: DataFrame, neighbors: DataFrame, n: int, keep_seen: bool = False) -> DataFrame:
+    """Each user's `n` best shows, by default of the unseen ones.
+
+    Every watched show votes for its neighbours with weight times similarity.
+    """
     watched = matrix.select(USER, SHOW, "weight").toDF("id", "key", "value")
     reached = materialize(neighbors.select(NEIGHBOR, SHOW, "similarity").toDF("id", "key", "value"))
-    best = top_products(watched, reached, n, Skip.OWN_KEYS)
+    best = top_products(watched, reached, n, Skip.NOTHING if keep_seen else Skip.OWN_KEYS)
     return best.select("id", "other_id", "rank", "score").toDF(*LIST_COLUMNS)
 
 

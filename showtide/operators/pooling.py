@@ -32,17 +32,22 @@ def source_lists(feed: DataFrame, places: int) -> DataFrame:
     return top_k(distinct, [SOURCE, USER], ["_delivered", SHOW], places).drop("_delivered")
 
 
-def fuse(lists: DataFrame, size: int = POOL_SIZE, per: Sequence[str] = (USER,)) -> DataFrame:
+def fuse(
+    lists: DataFrame, size: int = POOL_SIZE, per: Sequence[str] = (USER,), placed: Sequence[str] = ()
+) -> DataFrame:
     """Merge `source_lists` into one pool per group, scored by the sum of reciprocal ranks.
 
+    Each source in `placed` gets a column `rank_<source>` with the show's place in its list, or null.
+
     The lists are already cut, so a user's rows are few and one shuffle serves both the sum and the ranking. Ratios of
     such scores often fall exactly on a rounding boundary, where the last digit of a plain sum would decide ranks.
     """
     shows = lists.repartition(*per).groupBy(*per, SHOW)
     score = exact_sum(1 / (FUSION_OFFSET + F.col("rank")))
-    scored = shows.agg(score.alias("score"), F.count("*").cast("int").alias("sources"))
+    places = [F.min(F.when(F.col(SOURCE) == name, F.col("rank"))).alias(f"rank_{name}") for name in placed]
+    scored = shows.agg(score.alias("score"), F.count("*").cast("int").alias("sources"), *places)
     pool = top_k(scored, per, best_first("score", SHOW, decimals=9), size)
-    return pool.select(*per, SHOW, "rank", "score", "sources")
+    return pool.select(*per, SHOW, "rank", "score", "sources", *(f"rank_{name}" for name in placed))
 
 
 def pool_candidates(feed: DataFrame, places: int = PLACES_PER_SOURCE, size: int = POOL_SIZE) -> DataFrame:

@@ -2,12 +2,11 @@
 
 Queries and shows are dealt into blocks. A task multiplies one block of each, masks the excluded pairs and returns
 only each query's best, so no table of all pairs ever exists and neither side has to fit in one place. An approximate
-search fills the show blocks cluster by cluster and sends a query only to the blocks of its most promising clusters.
+search has the same plan, but each task clusters its shows and scores only a query's most promising clusters.
 
 Vector tables have an id column and `vec`. They are read more than once, so they should be stored tables.
 """
 
-import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -19,21 +18,18 @@ from pyspark.sql import functions as F
 from showtide.columns import LIST_COLUMNS, NEIGHBOR, SHOW, USER
 from showtide.concurrency import side_by_side
 from showtide.functions.arrays import best_per_row, positions_in, stripes, to_matrix, unit_rows
-from showtide.functions.draws import random_key
-from showtide.operators.clusters import Clusters, scores_within_clusters
+from showtide.operators.clusters import Clusters
 from showtide.operators.ordering import best_first, top_k
 from showtide.operators.tiles import TILE, block_of, blocks_for, copy_to_blocks, map_tiles, parallelism
+from showtide.operators.twins import Twins
 from showtide.settings import SEED
-from showtide.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
 
 QUERIES_PER_TILE = 32_768
 SHOWS_PER_TILE = 16_384
 EXCLUSIONS_PER_TILE = 4_000_000
 
-# How many queries an approximate search answers exactly, to learn how widely it has to look.
-CALIBRATION_QUERIES = 400
+# How many queries each task of an approximate search answers exactly, to learn how widely it has to look.
+CALIBRATION_QUERIES = 64
 
 _SCORES_AT_ONCE = 2**21
 
@@ -57,6 +53,21 @@ class Search:
 UNROUNDED = Search(decimals=None)
 
 
+@dataclass(frozen=True)
+class Scorer:
+    """A fitted model: the vectors of its users and shows. With `twins`, only their stand-ins have a vector."""
+
+    users: DataFrame
+    shows: DataFrame
+    search: Search = UNROUNDED
+    twins: Twins | None = None
+
+    def lists(self, matrix: DataFrame, n: int, keep_seen: bool = False) -> DataFrame:
+        """Each user's `n` best shows, by default of those that the interaction matrix does not have."""
+        best = recommend(self.users, self.shows, None if keep_seen else matrix, n, self.search)
+        return self.twins.share(best) if self.twins else best
+
+
 def recommend(
     users: DataFrame, shows: DataFrame, seen: DataFrame | None, n: int, search: Search = Search()
 ) -> DataFrame:
@@ -98,60 +109,23 @@ class _Task:
             blocks_for(exclusions, show_blocks * EXCLUSIONS_PER_TILE),
             blocks_for(parallelism(spark), show_blocks),
         )
-        approximate = self.search.recall is not None and queries > 0 and shows > max(self.k, 1)
-        routed = self._route_by_cluster(shows) if approximate else self._route_everywhere(show_blocks)
+        asked = copy_to_blocks(self.queries, show_blocks, "block")
+        offered = self.shows.withColumn("block", block_of(show_blocks, "id"))
 
         # Excluded pairs travel among the queries. Their lists are empty, as long runs of null lists convert slowly.
-        lists = {name: F.array().cast(kind) for name, kind in routed.queries.dtypes if kind.startswith("array")}
-        left = routed.queries.unionByName(routed.excluded.withColumns(lists), allowMissingColumns=True)
+        no_vector = F.array().cast(self.queries.schema["vec"].dataType)
+        excluded = self.excluded.withColumns({"block": block_of(show_blocks, "other_id"), "vec": no_vector})
+        left = asked.unionByName(excluded, allowMissingColumns=True)
         left = left.withColumn("_queries", block_of(query_blocks, "id"))
-        right = copy_to_blocks(routed.shows, query_blocks, "_queries")
+        right = copy_to_blocks(offered, query_blocks, "_queries")
         tile = F.expr(f"_queries * {show_blocks} + block")
         sides = [side.withColumn(TILE, tile).drop("_queries", "block") for side in (left, right)]
-        kernel, schema = _TileSearch(self.k, self.search, approximate), "id long, other_id long, rank int, score double"
+        kernel, schema = _TileSearch(self.k, self.search), "id long, other_id long, rank int, score double"
         best = map_tiles(*sides, query_blocks * show_blocks, kernel, schema)
         if show_blocks == 1:
             return best
         return top_k(best, ["id"], best_first("score", "other_id", self.search.decimals), self.k)
 
-    def _route_everywhere(self, blocks: int) -> "_Task":
-        """Give every row the `block` of shows in which it is needed: all of them for a query."""
-        return replace(
-            self,
-            queries=copy_to_blocks(self.queries, blocks, "block"),
-            shows=self.shows.withColumn("block", block_of(blocks, "id")),
-            excluded=self.excluded.withColumn("block", block_of(blocks, "other_id")),
-        )
-
-    def _route_by_cluster(self, show_count: int) -> "_Task":
-        """As `_route_everywhere`, but a query gets its `clusters` and goes only to their blocks."""
-        search = self.search
-        (clusters, shows), (trial, exact) = side_by_side(
-            self.shows.sparkSession,
-            lambda: Clusters.fit(self.shows, show_count, SHOWS_PER_TILE, search.cosine, search.seed),
-            self._solve_a_few_exactly,
-        )
-        located = shows.select(F.col("id").alias("other_id"), "cluster", "block")
-        probes = clusters.probes_for(search.recall, trial, exact.join(located, "other_id"))
-        log.info("Searching %d of %d clusters for a recall of %.2f", probes, len(clusters.sizes), search.recall)
-
-        counted = self.queries.join(self.excluded.groupBy("id").count(), "id", "left")
-        plan = clusters.plan(probes, "vec", least_shows=self.k + F.coalesce("count", F.lit(0)))
-        planned = counted.withColumn("plan", plan)
-        return replace(
-            self,
-            queries=planned.select("id", "vec", "plan.clusters", F.explode("plan.blocks").alias("block")),
-            shows=shows,
-            excluded=self.excluded.join(located.drop("cluster"), "other_id"),
-        )
-
-    def _solve_a_few_exactly(self) -> tuple[DataFrame, DataFrame]:
-        shuffled = self.queries.orderBy(random_key(self.search.seed, "calibration", "id"))
-        trial = materialize(shuffled.limit(CALIBRATION_QUERIES))
-        excluded = self.excluded.join(trial, "id", "left_semi")
-        exact = _Task(trial, self.shows, excluded, self.k, replace(self.search, recall=None))
-        return trial, materialize(exact.solve())
-
 
 @dataclass(frozen=True)
 class _TileSearch:
@@ -159,7 +133,6 @@ class _TileSearch:
 
     k: int
     search: Search
-    approximate: bool
 
     def __call__(self, left: pa.Table, right: pa.Table) -> Iterator[list]:
         asked, excluded = left.filter(left["other_id"].is_null()), left.filter(left["other_id"].is_valid())
@@ -168,26 +141,37 @@ class _TileSearch:
         asked, right = asked.sort_by("id"), right.sort_by("id")
         ids, show_ids = asked["id"].to_numpy(), right["id"].to_numpy()
         queries, shows = self._matrix(asked), self._matrix(right)
-        masked_row = positions_in(ids, excluded["id"].to_numpy())
-        masked_column = positions_in(show_ids, excluded["other_id"].to_numpy())
-
-        for rows in stripes(len(ids), _SCORES_AT_ONCE // len(show_ids)):
-            here = (masked_row >= rows.start) & (masked_row < rows.stop) & (masked_column >= 0)
-            masked = np.zeros((rows.stop - rows.start, len(show_ids)), bool)
-            masked[masked_row[here] - rows.start, masked_column[here]] = True
-            if self.approximate:
-                wanted, cluster_of = asked["clusters"][rows], right["cluster"].to_numpy()
-                scores, behind = scores_within_clusters(queries[rows], wanted, shows, cluster_of)
-                candidates, masked = show_ids[behind], np.take_along_axis(masked, behind, axis=1)
+        sides = (ids, excluded["id"]), (show_ids, excluded["other_id"])
+        pairs = np.stack([positions_in(known, named.to_numpy()) for known, named in sides])
+        masked_row, masked_column = pairs[:, (pairs >= 0).all(axis=0)]
+
+        def best(rows: np.ndarray, clusters: Clusters | None = None) -> list[np.ndarray]:
+            place = np.full(len(ids), -1)
+            place[rows] = np.arange(len(rows))
+            here = place[masked_row] >= 0
+            masked = place[masked_row[here]], masked_column[here]
+            if clusters:
+                scores, candidates = clusters.scores(queries[rows], masked, self.k)
             else:
                 scores = queries[rows] @ shows.T
-                candidates = np.broadcast_to(show_ids, scores.shape)
-            scores[masked] = -np.inf
-            if self.search.cosine:
-                np.clip(scores, -1, 1, out=scores, where=scores > -np.inf)
-            row, column, rank = best_per_row(scores, candidates, self.k, self.search.decimals)
-            yield [ids[rows][row], candidates[row, column], rank, scores[row, column]]
+                scores[masked], candidates = -np.inf, np.broadcast_to(show_ids, scores.shape)
+            row, column, rank = best_per_row(self._clipped(scores), candidates, self.k, self.search.decimals)
+            return [ids[rows][row], candidates[row, column], rank, scores[row, column]]
+
+        waiting, clusters, scored = np.arange(len(ids)), None, len(show_ids)
+        if self.search.recall is not None:
+            rng = np.random.default_rng(self.search.seed)
+            trial, waiting = map(np.sort, np.split(rng.permutation(waiting), [CALIBRATION_QUERIES]))
+            yield (exact := best(trial))
+            clusters = Clusters(shows, show_ids, rng)
+            found = np.searchsorted(ids[trial], exact[0]), np.searchsorted(show_ids, exact[1])
+            scored = clusters.calibrate(queries[trial], found, self.search.recall)
+        for rows in stripes(len(waiting), _SCORES_AT_ONCE // max(scored, len(show_ids) // 4)):
+            yield best(waiting[rows], clusters)
 
     def _matrix(self, vectors: pa.Table) -> np.ndarray:
         matrix = to_matrix(vectors["vec"])
         return unit_rows(matrix) if self.search.cosine else matrix
+
+    def _clipped(self, scores: np.ndarray) -> np.ndarray:
+        return np.clip(scores, -1, 1, out=scores, where=scores > -np.inf) if self.search.cosine else scores

@@ -24,6 +24,9 @@ from showtide.operators.tiles import TILE, TileKernel, block_of, blocks_for, cop
 
 ENTRIES_PER_TILE = 4_000_000
 
+# Every further left block is another copy of the right side, so idle cores get one only for this much work.
+LEAST_ENTRIES_PER_BLOCK = 10_000
+
 # Vectors per side of a tile: many when it returns their best partners, fewer when it returns all partial sums.
 RANKED_PER_TILE = 32_768
 SUMMED_PER_TILE = 4_096
@@ -36,6 +39,7 @@ _PRODUCTS_AT_ONCE = 2**18
 class Skip(Enum):
     """Which partners a vector must not get: itself, or those whose id is one of its own keys."""
 
+    NOTHING = "nothing"
     SELF = "self"
     OWN_KEYS = "own keys"
 
@@ -71,10 +75,11 @@ class _Tiling:
         if key_blocks == 1:
             right_blocks = min(right_blocks, right_tiles)
         key_blocks = max(key_blocks, blocks_for(right_tiles, right_blocks))
+        to_fill_cores = blocks_for(parallelism(left.sparkSession), right_blocks * key_blocks)
         left_blocks = max(
             blocks_for(left_entries, key_blocks * ENTRIES_PER_TILE),
             blocks_for(left_ids, RANKED_PER_TILE if key_blocks == 1 else SUMMED_PER_TILE),
-            blocks_for(parallelism(left.sparkSession), right_blocks * key_blocks),
+            min(to_fill_cores, blocks_for(left_entries, LEAST_ENTRIES_PER_BLOCK)),
         )
         return cls(left_blocks, right_blocks, key_blocks)
 
@@ -105,24 +110,27 @@ def top_products(
     Both inputs are read more than once, so they should be stored tables.
     """
     tiling = _Tiling.fit(left, right)
+    mirrored = left is right and skip is Skip.SELF and not thinning
     floor = thinning.floor if thinning else 0.0
     if thinning:
         draw = random_fraction(thinning.seed, "thinning", "id", "key")
         left = left.withColumn("least_partner", floor * draw / F.col("value"))
 
     if tiling.key_blocks == 1:
-        kernel = partial(_best_in_tile, k=k, skip_self=skip is Skip.SELF, shrinks=shrinks, floor=floor)
+        kernel = partial(_best_in_tile, k=k, skip=skip, shrinks=shrinks, floor=floor)
         schema = "shrink int, id long, other_id long, rank int, score double, common long"
         scored = tiling.run(left, right, kernel, schema)
         if tiling.right_blocks == 1:
             return scored
     else:
         schema = "id long, other_id long, dot double, common long"
-        parts = tiling.run(left, right, partial(_sums_in_tile, floor=floor), schema)
+        parts = tiling.run(left, right, partial(_sums_in_tile, floor=floor, mirrored=mirrored), schema)
         sums = parts.groupBy("id", "other_id").agg(F.sum("dot").alias("dot"), F.sum("common").alias("common"))
-        if skip is Skip.SELF:
+        if mirrored:
+            sums = sums.selectExpr("stack(2, id, other_id, other_id, id) AS (id, other_id)", "dot", "common")
+        elif skip is Skip.SELF:
             sums = sums.where(F.col("id") != F.col("other_id"))
-        else:
+        elif skip is Skip.OWN_KEYS:
             sums = sums.join(left.select("id", F.col("key").alias("other_id")), ["id", "other_id"], "left_anti")
         per_shrink = sums.withColumn("shrink", F.explode(F.lit(list(shrinks))))
         scored = per_shrink.withColumn("score", F.col("dot") * (F.col("common") / (F.col("common") + F.col("shrink"))))
@@ -137,12 +145,13 @@ def _entries_of(vectors: pa.Table) -> pa.Table:
 
 
 def _best_in_tile(
-    left: pa.Table, right: pa.Table, k: int, skip_self: bool, shrinks: Sequence[int], floor: float
+    left: pa.Table, right: pa.Table, k: int, skip: Skip, shrinks: Sequence[int], floor: float
 ) -> Iterator[list]:
     for entries, ids, other_ids, dots, common in _multiply(left, right, floor):
-        rows = np.searchsorted(ids, entries["id"].to_numpy())
-        columns = positions_in(other_ids, entries["id" if skip_self else "key"].to_numpy())
-        common[rows[columns >= 0], columns[columns >= 0]] = 0
+        if skip is not Skip.NOTHING:
+            rows = np.searchsorted(ids, entries["id"].to_numpy())
+            columns = positions_in(other_ids, entries["id" if skip is Skip.SELF else "key"].to_numpy())
+            common[rows[columns >= 0], columns[columns >= 0]] = 0
         for shrink in shrinks:
             scores = np.where(common > 0, dots * (common / (common + shrink)) if shrink else dots, -np.inf)
             row, column, rank = best_per_row(scores, other_ids, k, decimals=6)
@@ -150,9 +159,10 @@ def _best_in_tile(
             yield [shrink_column, ids[row], other_ids[column], rank, scores[row, column], common[row, column]]
 
 
-def _sums_in_tile(left: pa.Table, right: pa.Table, floor: float) -> Iterator[list]:
+def _sums_in_tile(left: pa.Table, right: pa.Table, floor: float, mirrored: bool) -> Iterator[list]:
+    """The partial sums. If they will be `mirrored` after adding up, only those from the lower id to the higher."""
     for _, ids, other_ids, dots, common in _multiply(left, right, floor):
-        row, column = np.nonzero(common)
+        row, column = np.nonzero(common * (ids[:, None] < other_ids) if mirrored else common)
         yield [ids[row], other_ids[column], dots[row, column], common[row, column]]
 
 

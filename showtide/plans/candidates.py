@@ -25,11 +25,21 @@ log = logging.getLogger(__name__)
 
 POPULARITY = "toppop"
 COLLABORATIVE_SOURCES = ("itemknn", "als_wmf", "bpr", "lightgcn")
+
+# The sources that need no training; those and the collaborative models; and those with the main networks besides.
 POOL_SOURCES = (POPULARITY, "itemknn", "markov", "tfidf", "profile")
+FINAL_SOURCES = (*POOL_SOURCES, "als", "bpr", "lightgcn")
+ALL_SOURCES = tuple("toppop itemknn als bpr lightgcn markov sasrec tfidf profile two_tower multvae".split())
 
-# Per source name, the keyword arguments that replace its defaults.
+# Per source name, the keyword arguments that replace its defaults. All sources take `keep_seen`.
 Options = Mapping[str, Mapping[str, object]]
 
+ALL_SOURCE_OPTIONS: Options = {"bpr": {"negatives": 5}}
+ALL_SOURCE_POOL_SIZE = 500
+
+# A fitted source: from the length of a list, and whether seen shows compete, to the lists of all users.
+Lister = Callable[[int, bool], DataFrame]
+
 
 @dataclass
 class SourceInputs:
@@ -38,6 +48,7 @@ class SourceInputs:
     workspace: Workspace
     content: Content | None = None
     _writing_matrix: Lock = field(default_factory=Lock, init=False, repr=False)
+    _fitted: dict[tuple[str, str], Lister] = field(default_factory=dict, init=False, repr=False)
 
     @cached_property
     def train(self) -> DataFrame:
@@ -50,13 +61,21 @@ class SourceInputs:
             version = self.workspace.train.version
             return self.workspace.interactions.ensure(version, lambda: interaction_matrix(self.train))
 
+    def lists(self, name: str, n: int, keep_seen: bool = False, **options) -> DataFrame:
+        """One source's lists. It is fitted only once, however many kinds of list are asked of it."""
+        key = name, repr(sorted(options.items()))
+        if key not in self._fitted:
+            self._fitted[key] = SOURCES[name].fit(self, **options)
+        return self._fitted[key](n, keep_seen or SOURCES[name].keeps_seen)
+
 
 @dataclass(frozen=True)
 class Source:
-    """`make` takes the shared inputs, the length of a list and the source's own options."""
+    """`fit` takes the shared inputs and the source's own options. A source that `keeps_seen` always does."""
 
-    make: Callable[..., DataFrame]
+    fit: Callable[..., Lister]
     needs_content: bool = False
+    keeps_seen: bool = False
 
 
 def store_popularity(workspace: Workspace, decay_days: float = popularity.DECAY_DAYS) -> DataFrame:
@@ -69,98 +88,110 @@ def store_popularity(workspace: Workspace, decay_days: float = popularity.DECAY_
     return ranking
 
 
-def _popular(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return popularity.recommend(inputs.matrix, store_popularity(inputs.workspace, **options), n)
+def _popular(inputs: SourceInputs, **options) -> Lister:
+    ranking = store_popularity(inputs.workspace, **options)
+    return lambda n, keep_seen: popularity.recommend(inputs.matrix, ranking, n)
+
 
+def _markov(inputs: SourceInputs, **options) -> Lister:
+    transitions = markov.transitions(inputs.train, **options)
+    return lambda n, keep_seen: markov.recommend(inputs.train, transitions, n)
 
-def _item_knn(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return neighbors.recommend(inputs.matrix, neighbors.audience_neighbors(inputs.matrix, **options), n)
 
+def _by_neighbors(inputs: SourceInputs, nearest: DataFrame) -> Lister:
+    return partial(neighbors.recommend, inputs.matrix, nearest)
 
-def _als(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return als.recommend(inputs.matrix, n, als.Als(**options))
 
+def _by_scores(inputs: SourceInputs, scorer: retrieval.Scorer | lightgcn.Fitted) -> Lister:
+    return partial(scorer.lists, inputs.matrix)
 
-def _bpr(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return bpr.recommend(inputs.matrix, n, bpr.Bpr(**options))
 
+def _by_skipgram(inputs: SourceInputs, vectors: DataFrame) -> Lister:
+    nearest = retrieval.nearest_shows(vectors, pooling.PLACES_PER_SOURCE)
+    return _by_neighbors(inputs, nearest.where(F.col("similarity") > 0))
 
-def _lightgcn(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return lightgcn.recommend(inputs.matrix, n, lightgcn.LightGcn(**options))
 
+def _item_knn(inputs: SourceInputs, **options) -> Lister:
+    return _by_neighbors(inputs, neighbors.audience_neighbors(inputs.matrix, **options))
 
-def _markov(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return markov.recommend(inputs.train, markov.transitions(inputs.train, **options), n)
 
+def _als(inputs: SourceInputs, **options) -> Lister:
+    return _by_scores(inputs, als.fit(inputs.matrix, als.Als(**options)))
 
-def _self_attentive(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return next_show.recommend(inputs.train, n, next_show.SelfAttentive(**options))
 
+def _bpr(inputs: SourceInputs, **options) -> Lister:
+    return _by_scores(inputs, bpr.fit(inputs.matrix, bpr.Bpr(**options)))
 
-def _convolutional(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return next_show.recommend(inputs.train, n, next_show.Convolutional(**options))
 
+def _lightgcn(inputs: SourceInputs, **options) -> Lister:
+    return _by_scores(inputs, lightgcn.fit(inputs.matrix, lightgcn.LightGcn(**options)))
 
-def _contrastive(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return contrastive.recommend(inputs.train, inputs.matrix, n, contrastive.Contrastive(**options))
 
+def _self_attentive(inputs: SourceInputs, **options) -> Lister:
+    return _by_scores(inputs, next_show.fit(inputs.train, next_show.SelfAttentive(**options)))
 
-def _autoencoder(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return autoencoder.recommend(inputs.matrix, n, autoencoder.MultVae(**options))
 
+def _convolutional(inputs: SourceInputs, **options) -> Lister:
+    return _by_scores(inputs, next_show.fit(inputs.train, next_show.Convolutional(**options)))
 
-def _by_skipgram(inputs: SourceInputs, n: int, vectors: DataFrame) -> DataFrame:
-    return neighbors.recommend(inputs.matrix, retrieval.nearest_shows(vectors, n).where(F.col("similarity") > 0), n)
 
+def _contrastive(inputs: SourceInputs, **options) -> Lister:
+    return _by_scores(inputs, contrastive.fit(inputs.train, contrastive.Contrastive(**options)))
 
-def _item2vec(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return _by_skipgram(inputs, n, skipgram.session_vectors(inputs.train, skipgram.SkipGram(**options)))
 
+def _autoencoder(inputs: SourceInputs, **options) -> Lister:
+    return _by_scores(inputs, autoencoder.fit(inputs.matrix, autoencoder.MultVae(**options)))
 
-def _deepwalk(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return _by_skipgram(inputs, n, skipgram.viewing_graph_vectors(inputs.matrix, skipgram.SkipGram(**options)))
 
+def _item2vec(inputs: SourceInputs, **options) -> Lister:
+    return _by_skipgram(inputs, skipgram.session_vectors(inputs.train, skipgram.ShowWords(**options)))
 
-def _node2vec(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    return _by_skipgram(inputs, n, skipgram.succession_vectors(inputs.train, skipgram.SkipGram(**options)))
 
+def _deepwalk(inputs: SourceInputs, **options) -> Lister:
+    return _by_skipgram(inputs, skipgram.viewing_graph_vectors(inputs.matrix, skipgram.SkipGram(**options)))
 
-def _knowledge(inputs: SourceInputs, n: int, **options) -> DataFrame:
+
+def _node2vec(inputs: SourceInputs, **options) -> Lister:
+    return _by_skipgram(inputs, skipgram.succession_vectors(inputs.train, skipgram.ShowWords(**options)))
+
+
+def _knowledge(inputs: SourceInputs, **options) -> Lister:
     """A show's channels are taken from the train views, so this source needs no schedule."""
     aired = inputs.train.withColumnRenamed(VIEW_CHANNEL, CHANNEL)
     vectors = store_learned_graph_vectors(inputs.workspace, inputs.content.catalog, aired, GraphAttention(**options))
-    return embeddings.recommend_by_profile(inputs.matrix, vectors, n)
+    return _by_scores(inputs, embeddings.profile_scorer(inputs.matrix, vectors))
 
 
-def _tfidf(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    nearest = neighbors.term_neighbors(store_tfidf(inputs.workspace, inputs.content.catalog, **options))
-    return neighbors.recommend(inputs.matrix, nearest, n)
+def _tfidf(inputs: SourceInputs, **options) -> Lister:
+    weights = store_tfidf(inputs.workspace, inputs.content.catalog, **options)
+    return _by_neighbors(inputs, neighbors.term_neighbors(weights))
 
 
-def _bm25(inputs: SourceInputs, n: int, **options) -> DataFrame:
-    nearest = neighbors.term_neighbors(store_bm25(inputs.workspace, inputs.content.catalog, **options))
-    return neighbors.recommend(inputs.matrix, nearest, n)
+def _bm25(inputs: SourceInputs, **options) -> Lister:
+    weights = store_bm25(inputs.workspace, inputs.content.catalog, **options)
+    return _by_neighbors(inputs, neighbors.term_neighbors(weights))
 
 
-def _profile(inputs: SourceInputs, n: int) -> DataFrame:
-    return embeddings.recommend_by_profile(inputs.matrix, inputs.content.usable_text, n)
+def _profile(inputs: SourceInputs) -> Lister:
+    return _by_scores(inputs, embeddings.profile_scorer(inputs.matrix, inputs.content.usable_text))
 
 
-def _two_tower(inputs: SourceInputs, n: int, **options) -> DataFrame:
+def _two_tower(inputs: SourceInputs, **options) -> Lister:
     text = store_reduced_text(inputs.workspace, inputs.content.usable_text)
     model = two_tower.TwoTower(**options)
-    return two_tower.recommend(inputs.train, inputs.matrix, inputs.content.catalog, text, n, model)
+    return _by_scores(inputs, two_tower.fit(inputs.train, inputs.matrix, inputs.content.catalog, text, model))
 
 
 SOURCES = {
-    POPULARITY: Source(_popular),
+    POPULARITY: Source(_popular, keeps_seen=True),
     "itemknn": Source(_item_knn),
+    "als": Source(_als),
     "als_wmf": Source(_als),
     "bpr": Source(_bpr),
     "lightgcn": Source(_lightgcn),
-    "markov": Source(_markov),
-    "sasrec": Source(_self_attentive),
-    "convolutional": Source(_convolutional),
+    "markov": Source(_markov, keeps_seen=True),
+    "sasrec": Source(_self_attentive, keeps_seen=True),
+    "convolutional": Source(_convolutional, keeps_seen=True),
     "contrastive": Source(_contrastive),
     "multvae": Source(_autoencoder),
     "item2vec": Source(_item2vec),
@@ -174,24 +205,34 @@ SOURCES = {
 }
 
 
-def store_source(inputs: SourceInputs, name: str, n: int, options: Options | None = None) -> DataFrame:
-    """Write one source's lists of length `n`, unless they were already finished from the same inputs and options."""
+def store_source(
+    inputs: SourceInputs, name: str, n: int, options: Options | None = None, into: Workspace | None = None
+) -> DataFrame:
+    """Write one source's lists of length `n`, unless they were already finished from the same inputs and options.
+
+    The lists go `into` another workspace if one is given.
+    """
     _check_sources([name], inputs.content)
-    source, own_options = SOURCES[name], (options or {}).get(name, {})
-    recipe = [inputs.workspace.train.version, n, own_options, source.needs_content and inputs.content.version]
-    return inputs.workspace.candidates(name).ensure(recipe, lambda: source.make(inputs, n, **own_options))
+    own_options = (options or {}).get(name, {})
+    recipe = [inputs.workspace.train.version, n, own_options, SOURCES[name].needs_content and inputs.content.version]
+    return (into or inputs.workspace).candidates(name).ensure(recipe, lambda: inputs.lists(name, n, **own_options))
 
 
 def store_sources(
-    inputs: SourceInputs, names: Sequence[str], n: int, options: Options | None = None
+    inputs: SourceInputs, names: Sequence[str], n: int, options: Options | None = None, into: Workspace | None = None
 ) -> dict[str, DataFrame]:
     """`store_source` for several sources at the same time."""
     _check_sources(names, inputs.content)
     names = list(dict.fromkeys(names))
-    jobs = [partial(store_source, inputs, name, n, options) for name in names]
+    jobs = [partial(store_source, inputs, name, n, options, into) for name in names]
     return dict(zip(names, side_by_side(inputs.workspace.spark, *jobs)))
 
 
+def keeping_seen(sources: Sequence[str], options: Options | None = None) -> Options:
+    """`options` under which seen shows compete in all `sources`."""
+    return {name: {**(options or {}).get(name, {}), "keep_seen": True} for name in sources}
+
+
 def stored_feed(workspace: Workspace, sources: Sequence[str]) -> DataFrame:
     """The stored lists of these sources as one feed."""
     return pooling.as_feed({name: workspace.candidates(name).read() for name in sources})
@@ -203,17 +244,27 @@ def make_candidates(
     content: Content | None = None,
     options: Options | None = None,
     pool_size: int = pooling.POOL_SIZE,
+    with_places: bool = False,
 ) -> DataFrame:
-    """Run the unfinished `sources`, overwrite the pool with their merge and report how much it can reach."""
+    """Run the unfinished `sources`, overwrite the pool with their merge and report how much it can reach.
+
+    `with_places` adds a column `rank_<source>` for each source, which shows where it placed the candidate.
+    """
     lists = store_sources(SourceInputs(workspace, content), sources, pooling.PLACES_PER_SOURCE, options)
-    pool = workspace.pool.write(pooling.fuse(pooling.as_feed(lists), pool_size))
+    placed = list(lists) if with_places else []
+    pool = workspace.pool.write(pooling.fuse(pooling.as_feed(lists), pool_size, placed=placed))
     if workspace.validation.is_finished:
         recall = evaluation.pool_recall(pool, evaluation.truth_pairs(workspace.validation.read()), [100]).first()
-        level = logging.INFO if recall.target_met else logging.WARNING
-        log.log(level, "Pool recall at 100: %.3f, target %.2f", recall.recall or 0, POOL_RECALL_TARGET)
+        report_pool_recall("Pool", recall.recall)
     return pool
 
 
+def report_pool_recall(pool_name: str, recall: float | None) -> None:
+    """A recall below the target is a warning, not an error."""
+    level = logging.INFO if (recall or 0) >= POOL_RECALL_TARGET else logging.WARNING
+    log.log(level, "%s recall at 100: %.3f, target %.2f", pool_name, recall or 0, POOL_RECALL_TARGET)
+
+
 def logs_to_candidates(
     raw: RawFiles,
     workspace: Workspace,

@@ -48,14 +48,49 @@ def test_every_user_gets_a_full_list_of_unseen_shows(rows, facts, length):
     sequential.contrastive_session_candidates,
 )
 def test_unseen_lists_foresee_the_validation_weeks(rows, facts):
-    assert facts.lift(ranked_lists(rows), keeps_seen=False) > LEAST_LIFT
+    assert facts.lift(ranked_lists(rows), keeps_seen=False, depth=10) > LEAST_LIFT
+
+
+@pytest.mark.parametrize(
+    "analysis, keeps_seen",
+    [
+        (collaborative.als_candidates, False),
+        (collaborative.multvae_candidates, False),
+        (content.two_tower_candidates, False),
+        (content.kg_candidates, False),
+        (sequential.sasrec_candidates, True),
+        (sequential.conv_sequence_candidates, True),
+    ],
+)
+def test_whole_lists_foresee_the_validation_weeks(rows, facts, keeps_seen):
+    """Where a list holds most of the catalogue, even a perfect one has little lift; it then has to get halfway."""
+    lists = ranked_lists(rows)
+    perfect = facts.lift(facts.perfect_lists(keeps_seen, max(map(len, lists.values()))), keeps_seen)
+    assert facts.lift(lists, keeps_seen) > min(LEAST_LIFT, (1 + perfect) / 2)
+
+
+@pytest.mark.parametrize(
+    "analysis, keeps_seen",
+    [
+        (collaborative.multvae_candidates, False),
+        (content.two_tower_candidates, False),
+        (sequential.contrastive_session_candidates, False),
+        (sequential.sasrec_candidates, True),
+        (sequential.conv_sequence_candidates, True),
+    ],
+)
+def test_personal_lists_beat_the_popular_ones_where_tastes_are_planted(rows, facts, keeps_seen, made_up_tables):
+    if facts.data_dir != made_up_tables:
+        pytest.skip("only the made-up tables are known to have tastes")
+    lists, popular = ranked_lists(rows), facts.popular_lists(keeps_seen, 100)
+    assert facts.lift(lists, keeps_seen) > facts.lift(popular, keeps_seen)
 
 
 @on(content.kg_candidates)
 def test_knowledge_graph_lists_foresee_the_validation_weeks(rows, facts):
     lists = ranked_lists(rows, decimals=6)
     assert all(facts.seen[user].keys().isdisjoint(shows) for user, shows in lists.items())
-    assert facts.lift(lists, keeps_seen=False) > LEAST_LIFT
+    assert facts.lift(lists, keeps_seen=False, depth=10) > LEAST_LIFT
 
 
 FURTHER_SOURCES = ("bm25", "item2vec", "deepwalk", "node2vec", "knowledge")
@@ -73,7 +108,7 @@ def further_source_lists(spark, data_dir):
 def test_further_sources_offer_unseen_shows_better_than_chance(rows, facts, source):
     lists = ranked_lists(rows.filter(pc.field("source") == source).drop_columns("source"), decimals=6)
     assert all(facts.seen[user].keys().isdisjoint(shows) for user, shows in lists.items())
-    assert facts.lift(lists, keeps_seen=False) > 1.2
+    assert facts.lift(lists, keeps_seen=False, depth=10) > 1.2 and facts.lift(lists, keeps_seen=False) > 1.2
 
 
 @on(sequential.sasrec_candidates, sequential.conv_sequence_candidates)
@@ -81,7 +116,7 @@ def test_next_show_lists_are_full_and_foresee_the_validation_weeks(rows, facts):
     lists = ranked_lists(rows)
     assert lists.keys() == facts.seen.keys()
     assert all(len(shows) == min(100, len(facts.shows)) and facts.shows.issuperset(shows) for shows in lists.values())
-    assert facts.lift(lists, keeps_seen=True) > LEAST_LIFT
+    assert facts.lift(lists, keeps_seen=True, depth=10) > LEAST_LIFT
 
 
 @pytest.mark.parametrize(
@@ -141,6 +176,15 @@ def test_learned_neighbors_share_more_audience_than_random_shows(rows, facts, vo
     assert closest > LEAST_LIFT * fmean(cosines[a].get(b, 0) for a, b in combinations(shows, 2))
 
 
+@on(sequential.item2vec_neighbors)
+def test_close_session_vectors_belong_to_shows_that_share_a_session(rows, facts):
+    sessions = facts.rows("SELECT list(tv_show_id) FROM train_views WHERE user_id IS NOT NULL GROUP BY session_id")
+    together = {frozenset(pair) for (shows,) in sessions for pair in combinations(set(shows), 2)}
+    lists = ranked_lists(rows)
+    closest = fmean({show, other} in together for show, nearest in lists.items() for other in nearest[:10])
+    assert closest > fmean(set(pair) in together for pair in combinations(lists, 2))
+
+
 @on(content.kg_learned_encoder)
 def test_graph_encoder_puts_shows_of_one_genre_together(rows, facts):
     shows, vectors = map(np.array, zip(*tuples(rows, "tv_show_id", "vec")))

@@ -14,6 +14,12 @@ from tests.support import made_up
 
 def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption("--tables", help="check the analyses on this folder of TEST_DATA_DIR, not on the made-up tables")
+    parser.addoption("--slow", action="store_true", help="also run the tests that train at full size")
+
+
+def pytest_runtest_setup(item: pytest.Item) -> None:
+    if item.get_closest_marker("slow") and not item.config.getoption("--slow"):
+        pytest.skip("takes minutes; pass --slow to run it")
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,9 @@ from pathlib import Path
 
 import pytest
 
+from showtide.models import bpr
 from showtide.plans import candidates, prepare
+from showtide.settings import Calendar
 from showtide.sources.raw_csv import RawFiles
 from showtide.sources.stages import MissingStageError
 from tests.support.comparison import tuples
@@ -52,6 +54,26 @@ def test_a_stopped_run_goes_on_from_the_last_finished_stage(raw, workspace, monk
     assert tuples(prepare.make_data(raw, workspace)) == [(2, 2, 2, 2, 1.0, True, 1, 2, 0)]
 
 
+def test_the_whole_chain_goes_on_after_a_stop_between_its_models(raw, workspace, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    write_csv(Path(raw.view_log_path), LOG_HEADER, [LOG[0], (*LOG[1][:-1], 6)])
+    settings = prepare.Preparation(calendar=Calendar(train=(11, 26), validation=(27, 30)))
+    short = {"als_wmf": {"iterations": 1}, "bpr": {"passes": 1}, "lightgcn": {"epochs": 1}}
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(bpr, "fit", stop)
+        candidates.logs_to_candidates(raw, workspace, settings, options=short)
+    finished = [workspace.train, *map(workspace.candidates, ("itemknn", "als_wmf", "lightgcn"))]
+    versions = [stage.version for stage in finished]
+    assert not workspace.candidates("bpr").is_finished
+
+    lists = candidates.logs_to_candidates(raw, workspace, settings, options=short).where("user_id IS NOT NULL")
+    expected = [(source, *pair) for source in ("als_wmf", "bpr", "lightgcn") for pair in ((5, 20), (6, 10))]
+    assert sorted(tuples(lists, "source", "user_id", "tv_show_id")) == expected
+    assert [stage.version for stage in finished] == versions
+
+
 def test_an_empty_log_gives_zeros(raw, workspace):
     write_csv(Path(raw.view_log_path), LOG_HEADER, [])
     assert tuples(prepare.make_data(raw, workspace)) == [(0, 0, 2, 0, 0.0, False, 0, 0, 0)]

@@ -1,7 +1,7 @@
 """Distributed training: the ways for small and for large inputs agree, and the models find planted tastes."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from statistics import fmean
 
 import numpy as np
@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from showtide.models import als, bpr, lightgcn, training
+from showtide.models.network import Network
 from showtide.operators import tiles
 from tests.support import rows
 from tests.support.comparison import assert_same_table, tuples
@@ -35,6 +36,15 @@ def test_als_finds_tastes_when_audiences_are_too_large_for_one_task(planted, mon
     assert share_to_taste(als.recommend(planted, 3, als.Als(factors=3, iterations=2))) > 0.9
 
 
+def test_als_gives_the_same_factors_whether_or_not_a_hot_show_is_split(spark, monkeypatch):
+    matrix, model = rows.matrix(spark, rows.skewed_weights()), als.Als(factors=3, iterations=2)
+    whole = als.fit(matrix, model)
+    monkeypatch.setattr(als, "PAIRS_PER_TILE", 35)
+    split = als.fit(matrix, model)
+    assert_same_table(split.users, whole.users)
+    assert_same_table(split.shows, whole.shows)
+
+
 def test_summed_equations_give_the_same_factors(spark, monkeypatch):
     matrix = rows.matrix(spark, rows.skewed_weights())
     shows = rows.vectors(spark, "tv_show_id", np.random.default_rng(0).normal(size=(24, 4)))
@@ -45,7 +55,28 @@ def test_summed_equations_give_the_same_factors(spark, monkeypatch):
 
 def test_bpr_finds_tastes(planted):
     """The default rate is meant for long histories; on seven views per user it learns little beyond popularity."""
-    assert share_to_taste(bpr.recommend(planted, 3, bpr.Bpr(factors=4, learning_rate=0.03, syncs=2))) > 0.9
+    assert share_to_taste(bpr.recommend(planted, 3, bpr.Bpr(factors=4, learning_rate=0.03, passes_per_merge=50))) > 0.9
+
+
+def test_bpr_learns_as_much_with_many_shards_as_with_one(spark, monkeypatch):
+    matrix, model = rows.matrix(spark, rows.skewed_weights(200, 40)), bpr.Bpr(factors=4, passes=60)
+    biases = []
+    for shards in (1, 12):
+        monkeypatch.setattr(training, "_shard_count", lambda *tables: shards)
+        biases.append([vec[-1] for _, vec in sorted(tuples(bpr.fit(matrix, model).shows))])
+    assert biases[1][0] == pytest.approx(biases[0][0], rel=0.05) and biases[0][0] > 2
+
+    # The two fits draw different negatives, which alone moves a bias by about 0.03.
+    assert biases[1] == pytest.approx(biases[0], abs=0.1)
+
+
+def test_bpr_draws_as_many_negatives_as_asked_from_all_shows(spark, monkeypatch):
+    """The shows of its own shard would leave a user who is alone there nothing to draw."""
+    monkeypatch.setattr(training, "_shard_count", lambda *tables: 8)
+    model = bpr.Bpr(factors=0, passes=10, negatives=5)
+    matrix = rows.matrix(spark, np.eye(2)[[0, 0, 1]])
+    start, end = (dict(tuples(bpr.fit(matrix, own).shows)) for own in (replace(model, passes=0), model))
+    assert end[0][0] - start[0][0] == pytest.approx((2 - 1) * 10 * 5 * model.learning_rate / 2, rel=0.15)
 
 
 def test_lightgcn_finds_tastes_and_reports_a_falling_loss(planted, caplog):
@@ -71,19 +102,42 @@ def test_lightgcn_takes_the_same_steps_without_broadcasting(spark, monkeypatch):
 class Counting(training.ShardedModel):
     """Every stint adds the shard's number, counted from 1, to each row that the shard holds."""
 
+    syncs = 2
+
     def embeddings(self) -> dict[str, training.Embedding]:
         return {"show": training.Embedding(("shows",), 1, deviation=0)}
 
-    def train(self, examples, parameters, turn) -> list[float]:
+    def train(self, examples, parameters, memory, turn) -> list[float]:
         parameters["show"].values += turn.shard + 1
         return [float(turn.sync)]
 
 
-def test_rows_are_averaged_over_the_shards_that_hold_them(spark, monkeypatch):
+@pytest.mark.parametrize("fan", [32, 2], ids=["at once", "by partial sums"])
+def test_a_shared_row_gains_momentum_and_a_row_of_one_shard_just_moves(spark, monkeypatch, fan):
     monkeypatch.setattr(training, "MAX_IDS_PER_SHARD", 40)
+    monkeypatch.setattr(training, "FAN", fan)
     shared_and_own = spark.range(1, 61).select(F.array(F.lit(0).cast("long"), "id").alias("shows"))
-    trained = training.fit(Counting(syncs=2), shared_and_own)
+    trained = training.fit(Counting(), shared_and_own)
     values = {show: vec[0] for show, vec in tuples(trained.vectors("show", "id"))}
-    assert values.pop(0) == 2 * fmean([1, 2, 3])
+    assert values.pop(0) == pytest.approx((2 + 2 / 3) * fmean([1, 2, 3]))
     assert len(values) == 60 and set(values.values()) == {2, 4, 6}
     assert trained.losses == [0, 1]
+
+
+@dataclass(frozen=True)
+class Tally(Network):
+    """Each example has a row of its own, which Adam moves by the learning rate whenever the example is seen."""
+
+    def embeddings(self) -> dict[str, training.Embedding]:
+        return {"example": training.Embedding(("id",), 1, deviation=0)}
+
+    def loss(self, step) -> float:
+        vectors, backward = step.embed("example", step.column("id")[0])
+        backward(-np.ones_like(vectors))
+        return 0.0
+
+
+@pytest.mark.parametrize("examples", [10, 50_000])
+def test_every_example_is_seen_once_per_epoch_at_any_size(spark, examples):
+    trained = training.fit(Tally(learning_rate=1, epochs=3), spark.range(examples))
+    assert [round(vec[0], 2) for _, vec in tuples(trained.vectors("example", "id"))] == [3] * examples

@@ -1,6 +1,7 @@
 """Matrix work equals dense NumPy, also when the limits are so low that it is cut into many tiles."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from showtide.functions.arrays import unit_rows
@@ -32,6 +33,7 @@ def test_neighbors_and_their_votes(spark, monkeypatch, entries_per_tile):
 
     votes = WEIGHTS @ np.where(shrunk >= np.sort(shrunk)[:, [-6]], shrunk, 0)
     assert_best_of(neighbors.recommend(matrix, nearest, 5), votes, (votes > 0) & (WEIGHTS == 0), 5)
+    assert_best_of(neighbors.recommend(matrix, nearest, 5, keep_seen=True), votes, votes > 0, 5)
 
 
 @pytest.mark.parametrize("shows_per_tile", [1000, 6])
@@ -57,6 +59,22 @@ def test_a_clustered_search_over_many_blocks_keeps_lists_full(spark, monkeypatch
         assert all(len(found[user]) == 3 and not WEIGHTS[user, found[user]].any() for user in range(1, len(USERS)))
 
 
+def test_a_clustered_search_scores_a_fraction_of_the_shows_and_keeps_its_recall(spark):
+    rng = np.random.default_rng(0)
+    topics = rng.normal(size=(40, 16))
+    users, shows = (topics[rng.integers(40, size=count)] + rng.normal(0, 0.4, (count, 16)) for count in (3000, 2500))
+    scores = users @ shows.T
+    seen = scores >= np.sort(scores)[np.arange(3000), -1 - 300 * (np.arange(3000) % 100 == 0), None]
+    vectors = rows.vectors(spark, "user_id", users), rows.vectors(spark, "tv_show_id", shows)
+    matrix = spark.createDataFrame(pa.table(list(np.nonzero(seen)), ["user_id", "tv_show_id"]))
+    found = retrieval.recommend(*vectors, matrix, 20, retrieval.Search(recall=0.95)).toArrow()
+
+    assert set(map(len, ranked_lists(found, decimals=6).values())) == {20} and not seen[found[0], found[1]].any()
+    np.testing.assert_allclose(found[3], scores[found[0], found[1]])
+    last_of_the_best = np.sort(np.where(seen, -np.inf, scores))[:, -20]
+    assert 0.9 < np.mean(scores[found[0], found[1]] >= last_of_the_best[found[0]]) < 1
+
+
 @pytest.mark.parametrize("links_per_piece", [1000, 4])
 def test_smoothing_is_the_mean_of_the_powers_of_the_adjacency(spark, monkeypatch, links_per_piece):
     monkeypatch.setattr(graph, "LINKS_PER_PIECE", links_per_piece)

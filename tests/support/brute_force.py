@@ -1,9 +1,10 @@
 """What is known about a folder of tables without Spark: its SQL definitions, and plain loops for the rest."""
 
 import math
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-from functools import cache, cached_property
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, cached_property, partial
+from heapq import nlargest
 from itertools import combinations
 from statistics import fmean
 
@@ -114,8 +115,8 @@ class Facts:
         coverage = len(set().union(*lists.values()) & self.labels.keys()) / len(self.labels)
         return [*accuracy(lists, self.truth), fmean(variety), coverage]
 
-    def lift(self, lists: Lists, keeps_seen: bool, depth: int = 10) -> float:
-        """The validation shows in the heads of the lists, over what random lists of the same shows would hold."""
+    def lift(self, lists: Lists, keeps_seen: bool, depth: int | None = None) -> float:
+        """The validation shows in the lists, or in their heads, over what random lists of the same shows would hold."""
         hits = by_chance = 0.0
         for user, shows in lists.items():
             competing = self.shows if keeps_seen else self.shows - self.seen[user].keys()
@@ -125,6 +126,18 @@ class Facts:
             by_chance += len(head) * len(wanted) / max(len(competing), 1)
         return hits / by_chance
 
+    def ordered_by(self, worth: Callable[[int, int], float], keeps_seen: bool, length: int) -> Lists:
+        """Each user's competing shows of the highest `worth` to that user."""
+        competing = {user: self.shows if keeps_seen else self.shows - seen.keys() for user, seen in self.seen.items()}
+        return {user: nlargest(length, sorted(shows), partial(worth, user)) for user, shows in competing.items()}
+
+    def popular_lists(self, keeps_seen: bool, length: int) -> Lists:
+        audience = Counter(show for seen in self.seen.values() for show in seen)
+        return self.ordered_by(lambda user, show: audience[show], keeps_seen, length)
+
+    def perfect_lists(self, keeps_seen: bool, length: int) -> Lists:
+        return self.ordered_by(lambda user, show: show in self.truth.get(user, ()), keeps_seen, length)
+
 
 def best_first(scores: Mapping[int, float], decimals: int = 6) -> list[int]:
     return sorted(scores, key=lambda show: (-round(scores[show], decimals), show))
