@@ -9,7 +9,7 @@ from showtide.columns import SHOW, SOURCE, USER
 from showtide.functions.text import labels, people
 from showtide.functions.vectors import dot, is_usable, ratio
 from showtide.operators.tiles import for_heavy_work
-from showtide.settings import TEXT_DIM
+from showtide.settings import TEXT_DIM, Reranking
 from showtide.sources.scratch import materialize
 
 
@@ -25,8 +25,10 @@ def show_profiles(catalog: DataFrame, text_vectors: DataFrame, dim: int = TEXT_D
     return materialize(described.join(encoded, SHOW, "full"))
 
 
-def with_similarity(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the three parts and their mean to rows with `show_a` and `show_b`. A part that cannot be measured is 0."""
+def with_similarity(
+    pairs: DataFrame, profiles: DataFrame, weights: Sequence[float] = Reranking.similarity_weights
+) -> DataFrame:
+    """Add the three parts and their weighted mean to rows with `show_a` and `show_b`. An unmeasurable part is 0."""
     packed = profiles.select(SHOW, F.struct("genres", "people", "vec", "length"))
     joined = pairs.join(packed.toDF("show_a", "a"), "show_a", "left").join(packed.toDF("show_b", "b"), "show_b", "left")
     shared_genres = F.array_size(F.array_intersect("a.genres", "b.genres"))
@@ -37,7 +39,8 @@ def with_similarity(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
         ratio(shared_genres, F.array_size(F.array_union("a.genres", "b.genres"))).alias("genre_jaccard"),
         ratio(shared_people, F.least(F.array_size("a.people"), F.array_size("b.people"))).alias("people_overlap"),
     )
-    return parts.withColumn("similarity", (F.col("text_cosine") + F.col("genre_jaccard") + F.col("people_overlap")) / 3)
+    text, genres, cast = (weight * F.col(part) for weight, part in zip(weights, parts.columns[-3:], strict=True))
+    return parts.withColumn("similarity", (text + genres + cast) / sum(weights))
 
 
 def pairs_in_lists(lists: DataFrame, k: int, per: Sequence[str] = (SOURCE, USER)) -> DataFrame:

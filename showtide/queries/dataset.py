@@ -12,7 +12,7 @@ from showtide.operators.tiles import spread
 from showtide.plans import prepare
 from showtide.plans.content import Content
 from showtide.settings import EMBEDDING_DIM, Calendar
-from showtide.sources.scratch import materialize
+from showtide.sources.scratch import materialize, release
 from showtide.sources.stages import Workspace
 from showtide.sources.tables import PAST_SCHEDULES, read_table
 
@@ -29,6 +29,10 @@ class Dataset:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def views_of(self, log: str) -> DataFrame:
+        """The clean views of this viewing log."""
+        return cleaning.clean_views(cleaning.parse_views(spread(self.table(log), USER, "start_time")))
+
     def airings_of(self, *exports: str) -> DataFrame:
         """The clean airings of these schedule exports."""
         return cleaning.clean_airings(cleaning.parse_airings(read_table(self.spark, self.data_dir, *exports)))
@@ -47,7 +51,9 @@ class Dataset:
         """The workspace with both splits, from one matching of the log."""
         matched = materialize(self.matched)
         splits = self.calendar.train, self.calendar.validation
-        return self.staged(*(matched.where(sessions.in_weeks(weeks)) for weeks in splits))
+        self.staged(*(matched.where(sessions.in_weeks(weeks)) for weeks in splits))
+        release(matched)
+        return self.workspace
 
     def staged_sessions(self) -> Workspace:
         """The workspace with both splits, cut into sessions."""
@@ -58,7 +64,7 @@ class Dataset:
     @cached_property
     def views(self) -> DataFrame:
         """The clean views of all weeks."""
-        return cleaning.clean_views(cleaning.parse_views(spread(self.table("view_log"), USER, "start_time")))
+        return self.views_of("view_log")
 
     @cached_property
     def airings(self) -> DataFrame:
@@ -82,7 +88,10 @@ class Dataset:
     @cached_property
     def split_sessions(self) -> DataFrame:
         """The train and validation views with their sessions."""
-        return sessions.split_by_week(sessions.sessionize(materialize(self.matched)), self.calendar)
+        matched = materialize(self.matched)
+        numbered = sessions.sessionize(matched)
+        release(matched)
+        return sessions.split_by_week(numbered, self.calendar)
 
     @cached_property
     def train_sessions(self) -> DataFrame:

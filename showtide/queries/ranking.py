@@ -24,6 +24,14 @@ def make_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.make_candidates(data.staged_sessions(), content=data.content)
 
 
+def all_source_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven sources, trained ones included, merged into a stored pool that shows where each placed each candidate."""
+    data = Dataset(spark, data_dir)
+    settings = candidates.ALL_SOURCE_OPTIONS, candidates.ALL_SOURCE_POOL_SIZE
+    workspace = data.staged(train=data.train_sessions)
+    return candidates.make_candidates(workspace, candidates.ALL_SOURCES, data.content, *settings, with_places=True)
+
+
 def pool_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lists of all sources merged into one stored pool of at most 300 shows per user."""
     data = Dataset(spark, data_dir)

@@ -32,6 +32,7 @@ class Calendar:
     train: Weeks = (11, 24)
     validation: Weeks = (25, 30)
     label_weeks: int = 3
+    test_weeks: int = 12
 
     def __post_init__(self) -> None:
         if not self.train[0] <= self.train[1] < self.validation[0] <= self.validation[1]:
@@ -47,6 +48,11 @@ class Calendar:
         """The weeks on which the ranker is measured."""
         return self.labels[1] + 1, self.validation[1]
 
+    @property
+    def test(self) -> Weeks:
+        """The weeks for which the final lists are made."""
+        return self.validation[1] + 1, self.validation[1] + self.test_weeks
+
     @property
     def validation_start(self) -> datetime:
         return self.start_of(self.validation[0])
@@ -62,10 +68,14 @@ class Calendar:
 
 @dataclass(frozen=True)
 class Reranking:
-    """How a ranked pool becomes a final list: freshness boost first, then varied picks under a genre quota."""
+    """How a ranked pool becomes a final list: freshness boost first, then varied picks under a genre quota.
+
+    `similarity_weights` says how much text, genres and people count when two shows are compared.
+    """
 
     list_length: int = 5
     relevance_weight: float = 0.7
     max_per_genre: int | None = 3
     boost: float = 0.1
     boost_decay_days: float = 3.0
+    similarity_weights: tuple[float, float, float] = (1.0, 1.0, 1.0)

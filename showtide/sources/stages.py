@@ -2,6 +2,7 @@
 
 A stage is finished once its record lies beside the data. The record is written last and disappears first when the
 stage is overwritten, so a job that was stopped halfway leaves nothing that another job would take for complete.
+Tables from elsewhere have no record. They count if Spark marked them as complete, or if they were named as `given`.
 """
 
 import hashlib
@@ -9,6 +10,7 @@ import json
 import logging
 import uuid
 from collections.abc import Callable
+from copy import copy
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -36,6 +38,7 @@ class Stage:
 
     spark: SparkSession
     path: str
+    given: bool = False
 
     def read(self) -> DataFrame:
         """The stored rows. An unfinished stage is an error."""
@@ -43,6 +46,8 @@ class Stage:
 
     def write(self, df: DataFrame, recipe: object = None, facts: Callable[[], dict] = dict) -> DataFrame:
         """Overwrite the stage and return it. `facts` is asked afterwards for figures to keep in the record."""
+        if self.given:
+            raise PermissionError(f"{self.path} was given as an input, and no job overwrites it")
         df.write.mode("overwrite").parquet(self.path)
         record = {
             "version": uuid.uuid4().hex,
@@ -67,7 +72,8 @@ class Stage:
 
     @property
     def is_finished(self) -> bool:
-        return files.exists(self.spark, files.child(self.path, _RECORD))
+        marks = [self.path] if self.given else [files.child(self.path, name) for name in (_RECORD, "_SUCCESS")]
+        return any(files.exists(self.spark, mark) for mark in marks)
 
     @property
     def version(self) -> str:
@@ -81,22 +87,28 @@ class Stage:
 
     def _record(self) -> dict:
         record = files.read_json(self.spark, files.child(self.path, _RECORD))
-        if record is None:
+        if record is not None:
+            return record
+        if not self.is_finished:
             raise MissingStageError(f"No finished stage at {self.path}; run the job that writes it first")
-        return record
+        schema = self.spark.read.parquet(self.path).schema.jsonValue()
+        return {"version": files.fingerprint(self.spark, [self.path]), "facts": {}, "schema": schema}
 
 
 class Workspace:
-    """The output folder of a chain of jobs, and the places of everything in it."""
+    """The output folder of a chain of jobs, and the places of everything in it.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    `train` and `validation` name Parquet files or folders that another tool wrote, in place of the own two stages.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, train: str | None = None, validation: str | None = None) -> None:
         self.spark = spark
         self.root = str(root)
         self.airings = self.stage("interim/parsed_airings")
         self.views = self.stage("interim/parsed_views")
         self.matched = self.stage("interim/matched")
-        self.train = self.stage("interim/train")
-        self.validation = self.stage("interim/validation")
+        self.train = Stage(spark, train, given=True) if train else self.stage("interim/train")
+        self.validation = Stage(spark, validation, given=True) if validation else self.stage("interim/validation")
         self.interactions = self.stage("interim/interactions")
         self.pool = self.stage("interim/pool")
         self.unreadable_views = self.stage("unreadable/views")
@@ -119,6 +131,12 @@ class Workspace:
         phase.show_vectors, phase.submission_path = self.features("phase_show_vectors"), self.submission_path
         return phase
 
+    def submitting_as(self, name: str) -> "Workspace":
+        """This workspace with a submission folder of its own, for one of several submissions."""
+        outlet = copy(self)
+        outlet.submission_path = self.path(f"submissions/{name}")
+        return outlet
+
     def path(self, name: str) -> str:
         return files.child(self.root, name)
 

@@ -10,9 +10,10 @@ SCHEDULE = {"channel_id": "long", "tv_show_id": "long", "start_time": "string",
 
 PAST_SCHEDULES = ("schedule_11_20", "schedule_21_30")
 UPCOMING_SCHEDULE = "schedule_31_42"
+TEST_LOG = "view_log_31_42"
 
 COLUMNS = {
-    "view_log": VIEW_LOG,
+    **dict.fromkeys(("view_log", TEST_LOG), VIEW_LOG),
     **dict.fromkeys((*PAST_SCHEDULES, UPCOMING_SCHEDULE), SCHEDULE),
     "show_catalog": {
         "tv_show_id": "long",

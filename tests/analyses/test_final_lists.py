@@ -6,8 +6,9 @@ from collections import defaultdict
 import pytest
 
 from showtide.queries import quality, ranking
+from showtide.sources.tables import PAST_SCHEDULES, TEST_LOG, UPCOMING_SCHEDULE
 from tests.analyses import on
-from tests.support.brute_force import best_first, relative
+from tests.support.brute_force import Facts, accuracy, best_first, relative
 from tests.support.comparison import tuples
 
 
@@ -37,6 +38,29 @@ def test_reranked_submission_applies_boost_variety_quota_and_fill(rows, facts):
     assert sorted(tuples(rows)) == facts.submission(picks)
 
 
+@on(quality.score_submissions)
+def test_submissions_are_scored_on_what_the_requested_users_watched_later(rows, facts, tmp_path):
+    later = {"view_log": TEST_LOG, **dict.fromkeys((*PAST_SCHEDULES, UPCOMING_SCHEDULE), UPCOMING_SCHEDULE)}
+    for name, table in later.items():
+        (tmp_path / f"{name}.parquet").symlink_to(f"{facts.data_dir}/{table}.parquet")
+    requested = {user for (user,) in facts.rows("SELECT user_id FROM target_users")}
+    truth = {user: shows for user, shows in Facts(str(tmp_path)).watched_in(31, 42).items() if user in requested}
+
+    def scored(picks: dict) -> list[float]:
+        lists = {user: list(map(int, shows.split())) for user, shows, _ in facts.submission(picks)}
+        hits = sum(len(wanted.keys() & lists[user]) for user, wanted in truth.items())
+        return pytest.approx([len(truth), hits, *accuracy(lists, truth)])
+
+    boosted = facts.nested("SELECT user_id, tv_show_id, boosted_score FROM freshness_boost")
+    assert rows.column_names == ["submission", "users", "hits", "map_at_5", "recall_at_5", "ndcg_at_5"]
+    assert {name: figures for name, *figures in tuples(rows)} == {
+        "pool": scored(facts.pool),
+        "reranked": scored({user: facts.varied_picks(own, quota=3) for user, own in boosted.items()}),
+        "no_trend": scored({user: facts.varied_picks(relative(own), quota=3) for user, own in facts.pool.items()}),
+        "popular": scored({}),
+    }
+
+
 def assert_scorecards(rows, expected: dict, baseline: object) -> None:
     assert rows.column_names[1:] == ["map_at_5", "recall_at_5", "ndcg_at_5", "diversity", "coverage", "map_delta"]
     with_delta = {name: pytest.approx([*card, card[0] - expected[baseline][0]]) for name, card in expected.items()}

@@ -3,13 +3,15 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from showtide.concurrency import side_by_side
 from showtide.sources import scratch
 from showtide.sources.partitioned import PartitionedTable
-from showtide.sources.stages import MissingStageError
+from showtide.sources.stages import MissingStageError, Workspace
 from tests.support.comparison import tuples
 
 
@@ -33,6 +35,38 @@ def test_a_half_written_stage_counts_as_missing(spark, workspace):
         stage.read()
 
 
+def test_tables_from_other_tools_are_read_but_a_given_one_is_never_overwritten(spark, workspace, tmp_path):
+    spark.range(3).write.parquet(workspace.train.path)
+    assert workspace.train.read().count() == 3
+
+    given = Workspace(spark, workspace.root, train=str(tmp_path / "train.parquet"), validation=str(tmp_path / "lost"))
+    pq.write_table(pa.table({"id": [1]}), given.train.path)
+    version = given.train.version
+    pq.write_table(pa.table({"id": [1, 2]}), given.train.path)
+    assert given.train.read().count() == 2 and given.train.version != version
+    with pytest.raises(PermissionError):
+        given.train.write(spark.range(1))
+    with pytest.raises(MissingStageError):
+        given.validation.read()
+
+
+def test_the_record_of_a_streams_batches_does_not_grow(spark, workspace):
+    table, sizes = PartitionedTable(spark, workspace.path("table")), set()
+    for batch in range(4):
+        table.replace([0], spark.range(1), F.lit(0), batch)
+        sizes |= {record.stat().st_size for record in Path(table.path).glob("_table-*.json")}
+    assert len(sizes) == 1 and [table.has_applied(batch) for batch in (0, 3, 4)] == [True, True, False]
+
+
+def test_only_scratch_tables_are_freed(spark, workspace):
+    stage, stored = workspace.stage("numbers").write(spark.range(1)), scratch.materialize(spark.range(1))
+    files = [Path(table.inputFiles()[0].removeprefix("file://")) for table in (stage, stored)]
+    scratch.release(stage, stored.select("id"))
+    assert all(file.exists() for file in files)
+    scratch.release(stage, stored)
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_runs_keep_earlier_runs(spark, workspace):
     for size in (1, 2):
         workspace.record_run("study", {"size": size}, spark.range(size))

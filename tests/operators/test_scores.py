@@ -76,6 +76,20 @@ def test_the_genre_quota_gives_way_when_nothing_else_is_left(spark):
     assert sorted(tuples(picks, "rank", "tv_show_id")) == expected
 
 
+@pytest.mark.parametrize("weights, similarities, second_pick", [((0, 3, 1), [0.75, 0.25], 3), ((1, 0, 1), [0, 0.5], 2)])
+def test_weights_decide_which_likeness_counts(spark, weights, similarities, second_pick):
+    """Show 1 has its genre in common with show 2, and its actor with show 3."""
+    facts = [(1, "Ann", "drama"), (2, "Ben", "drama"), (3, "Ann", "news")]
+    shows = catalog(spark, [(show, None, [actor], None, [genre], None) for show, actor, genre in facts])
+    profiles = similarity.show_profiles(shows, rows.vectors(spark, "tv_show_id", {}))
+    measured = similarity.with_similarity(small_table(spark, [(1, 2), (1, 3)], "show_a long, show_b long"), profiles, weights)
+    assert sorted(tuples(measured, "show_b", "similarity")) == list(zip([2, 3], similarities))
+
+    pool = small_table(spark, [(7, 1, 1.0), (7, 2, 0.9), (7, 3, 0.9)], "user_id long, tv_show_id long, relevance double")
+    picks = variety.diversify(pool, profiles, Reranking(list_length=2, similarity_weights=weights))
+    assert sorted(tuples(picks, "rank", "tv_show_id")) == [(1, 1), (2, second_pick)]
+
+
 def test_terms_run_across_fields_and_keep_accents(spark):
     shows = catalog(spark, [(1, "École 2: ÉCOLE", [None, "Ян"], None, [], None), (2, " - ", None, None, None, "")])
     counted = dict(tuples(terms.show_terms(shows), "term", "tf"))

@@ -54,6 +54,7 @@ def write_tables(folder: Path, empty: bool = False) -> str:
         "user_embeddings": _vectors([*USERS, WITHOUT_VIEWS, WATCHES_EVERYTHING], tastes, rng),
         "candidate_feed": _feed(rng),
         "target_users": [(user,) for user in (*USERS[:-20], *TWINS, WITHOUT_VIEWS)],
+        "view_log_31_42": _view_log(rng, range(30, 34), weeks_watched=2),
     }
     for name, rows in tables.items():
         schema = pa.schema({column: _TYPES[kind] for column, kind in COLUMNS[name].items()})
@@ -104,10 +105,10 @@ def _view(user: int | None, channel: int | None, start: datetime, seconds: int)
     return user, channel, _spelled(start), _spelled(start + timedelta(seconds=seconds)), seconds
 
 
-def _view_log(rng: np.random.Generator) -> list[tuple]:
+def _view_log(rng: np.random.Generator, weeks: range = range(11, 31), weeks_watched: int = 13) -> list[tuple]:
     rows = []
     for number, user in enumerate(USERS):
-        for week in rng.choice(range(11, 31), 13, replace=False).tolist():
+        for week in rng.choice(weeks, weeks_watched, replace=False).tolist():
             own = [channel for channel in CHANNELS if channel % TASTES == number % TASTES]
             channel = int(rng.choice(own if rng.random() < 0.92 else CHANNELS))
             first = 0 if rng.random() < 0.4 else int(rng.integers(SLOTS_PER_EVENING - 3))
