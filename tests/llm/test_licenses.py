@@ -10,7 +10,9 @@ from tests.support.comparison import tuples
 
 
 def test_each_notice_is_found_as_itself_and_not_as_its_relatives(spark):
-    planted = {f"{prose(at, at)} {own.text.upper()} {prose(-at, at % 3)}": (own.license,) for at, own in enumerate(TEMPLATES)}
+    planted = {
+        f"{prose(at, at)} {own.text.upper()} {prose(-at, at % 3)}": (own.license,) for at, own in enumerate(TEMPLATES)
+    }
     planted |= dict.fromkeys([*ODD_TEXTS, "All the rights are reserved for a copy of the Software."], ())
     planted[f"CC BY-SA 4.0 {prose('long', 40_000)} CC BY 3.0.\nAll rights\nreserved"] = (
         "All-Rights-Reserved",
@@ -20,7 +22,7 @@ def test_each_notice_is_found_as_itself_and_not_as_its_relatives(spark):
     planted["All rights reserved."] = ("All-Rights-Reserved",)
     rows = with_odd_ids(planted)
     found = tuples(licenses.scan(documents(spark, rows), licenses.template_table(spark)), "doc_id", "licenses")
-    assert Counter((doc_id, tuple(names)) for doc_id, names in found) == Counter((at, planted[text]) for at, text in rows)
+    assert Counter((at, tuple(names)) for at, names in found) == Counter((at, planted[text]) for at, text in rows)
 
 
 def test_the_bands_lose_no_template_that_is_contained_enough(spark):

@@ -30,7 +30,7 @@ QUERY_COLUMNS = {
 
 def write_tables(folder: Path, rows: list[tuple], items: list[str]) -> str:
     def write(name: str, key: str, text: str, pairs: list[tuple], **nulls: pa.DataType) -> None:
-        columns = {key: pa.array([own for own, _ in pairs], pa.int64()), text: pa.array([own for _, own in pairs], "str")}
+        columns = {key: pa.array([own for own, _ in pairs], "int64"), text: pa.array([own for _, own in pairs], "str")}
         columns |= {column: pa.nulls(len(pairs), kind) for column, kind in nulls.items()}
         pq.write_table(pa.table(columns), folder / f"{name}.parquet")
 
@@ -47,7 +47,8 @@ def test_each_stage_takes_out_its_own_kind_and_clean_documents_reach_the_tokens(
     texts = [*clean[:18], expected[18], f"{clean[19]}\n{edited(footer, 0, 1)}"]
 
     # Made-up junk, a copy, a copy that only its white space disguises, and a leak.
-    texts += [prose("junk", 90).replace(" ", "### "), clean[0], clean[1].replace(" ", "\t"), f"{prose('leak', 90)} {item}"]
+    texts += [prose("junk", 90).replace(" ", "### "), clean[0], clean[1].replace(" ", "\t")]
+    texts.append(f"{prose('leak', 90)} {item}")
     rows = list(enumerate([*texts, *ODD_TEXTS]))
     encoded = corpus_pipeline.run(spark, write_tables(tmp_path, [*rows, rows[2], (None, clean[3])], [item]))
 

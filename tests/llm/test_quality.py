@@ -19,8 +19,8 @@ JUNK = [prose("a", 90).replace(" ", "$$$ "), prose("b", 90).upper().replace(" ",
 
 
 def test_base_counts_equal_plain_loops(spark):
-    texts = [*ODD_TEXTS, *JUNK, *CLEAN[-3:], "a b c a b c a", "a b\nc a b c", "x\n \nx\n \nx y\n<x>", "a a a", "a a a a"]
-    rows = with_odd_ids(texts)
+    repeats = ["a b c a b c a", "a b\nc a b c", "x\n \nx\n \nx y\n<x>", "a a a", "a a a a"]
+    rows = with_odd_ids([*ODD_TEXTS, *JUNK, *CLEAN[-3:], *repeats])
     judged = tuples(quality.judge(documents(spark, rows)), "doc_id", *BASE)
     assert Counter(judged) == Counter((doc_id, *brute_force.base_counts(text)) for doc_id, text in rows)
 
@@ -37,20 +37,22 @@ def test_exactly_the_clean_documents_stay_with_all_their_columns(spark, junk):
 def test_accuracies_are_learned_without_labels_and_a_poor_rule_is_outvoted(spark):
     rng, accuracies = np.random.default_rng(0), {"a": 0.95, "b": 0.85, "c": 0.8, "d": 0.55}
     truth = np.where(rng.random(8000) < 0.7, 1, -1)
-    votes = [np.where(rng.random(8000) < right, truth, -truth) * (rng.random(8000) < 0.8) for right in accuracies.values()]
+    votes = np.array([np.where(rng.random(8000) < right, truth, -truth) for right in accuracies.values()])
+    votes[rng.random(votes.shape) < 0.2] = 0
     columns = "a int, b int, c int, d int"
     rules = [quality.Rule(name, f"{name} < 0", f"{name} > 0") for name in accuracies]
     model = quality.fit(small_table(spark, np.transpose(votes).tolist(), columns), rules)
-    assert model.accuracies() == pytest.approx(accuracies, abs=0.03) and model.good_share == pytest.approx(0.7, abs=0.03)
+    assert model.accuracies() == pytest.approx(accuracies, abs=0.03)
+    assert model.good_share == pytest.approx(0.7, abs=0.03)
 
-    (outvoted,), (trusted,) = tuples(small_table(spark, [(1, 0, 0, -1), (-1, 0, 0, 1)], columns).select(model.posterior()))
+    disputed = small_table(spark, [(1, 0, 0, -1), (-1, 0, 0, 1)], columns)
+    (outvoted,), (trusted,) = tuples(disputed.select(model.posterior()))
     assert outvoted > 0.9 and trusted < 0.5
 
 
 def test_verdicts_agree_with_the_labels_of_the_sample_tables(spark, sample_root):
     folder = str(sample_root / "sf0.01")
-    labelled = queries.quality_verdicts(spark, folder).join(queries.read_table(spark, folder, "labels").toDF(
-        "doc_id", "label", "toxic"
-    ), "doc_id")
+    labels = queries.read_table(spark, folder, "labels").withColumnRenamed("quality", "label")
+    labelled = queries.quality_verdicts(spark, folder).join(labels, "doc_id")
     agreeing = [kept == label for kept, label in tuples(labelled.where("NOT base_failed"), "kept", "label")]
     assert np.mean(agreeing) >= 0.99

@@ -46,7 +46,8 @@ def assert_as_by_brute_force(spark, texts: list[str | None], length: int, **sett
 
 def test_copies_passages_and_periods_go_and_their_first_occurrence_stays(spark):
     long, digits = prose("long", 15_000), "".join(map(str, range(200)))
-    texts = [*ODD_TEXTS, long, edited(long, 0, 300), long[5000:9000] * 2, digits, f"x{digits[:99]}y", f"x{digits[7:107]}y"]
+    texts = [*ODD_TEXTS, long, edited(long, 0, 300), long[5000:9000] * 2]
+    texts += [digits, f"x{digits[:99]}y", f"x{digits[7:107]}y"]
     texts += [f"{prose(seed, 30)} {long[: 90 + 5 * seed]} {prose(-seed, 30)}" for seed in range(1, 30)]
     assert_as_by_brute_force(spark, texts, 100, shard_bytes=5000)
 

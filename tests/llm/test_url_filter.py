@@ -53,7 +53,8 @@ def test_a_name_gets_the_likeliest_of_all_its_splits(spark):
         return [[name], *([name[:cut], *rest] for cut in range(1, len(name)) for rest in splits(name[cut:]))]
 
     listed = small_table(spark, [(name,) for name in [*names, "", None]], "name string")
-    found = dict(tuples(url_filter.segment(listed, small_table(spark, list(counts.items()), "word string, count long"))))
+    model = small_table(spark, list(counts.items()), "word string, count long")
+    found = dict(tuples(url_filter.segment(listed, model)))
     assert found.keys() == names
     for name, words in found.items():
         assert "".join(words) == name and math.isclose(cost(words), min(map(cost, splits(name))))
