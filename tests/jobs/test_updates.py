@@ -50,7 +50,8 @@ def test_a_repeated_batch_counts_once(spark, workspace, monkeypatch, waiting_sha
 
 def test_one_late_row_waits_beside_its_week_and_counts_at_once(spark, workspace):
     rng = random.Random(0)
-    crowd = [(rng.getrandbits(62), 7, at("00:00", SUNDAY) + timedelta(seconds=rng.randrange(86_400))) for _ in range(5000)]
+    starts = [at("00:00", SUNDAY) + timedelta(seconds=rng.randrange(86_400)) for _ in range(5000)]
+    crowd = [(rng.getrandbits(62), 7, start) for start in starts]
     first, bridge, last = at("23:00", SUNDAY), at("23:45", SUNDAY), at("00:30", MONDAY)
     store = SessionStore(workspace)
     store.upsert(0, rows.matched(spark, [*crowd, (5, 7, first), (5, 7, last)]))

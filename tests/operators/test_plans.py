@@ -56,9 +56,10 @@ def test_a_large_schedule_costs_one_shuffle_of_the_log_and_changes_no_row(data,
     assert sum(number in of_the_log for number in executed) == 1
 
 
-@pytest.mark.parametrize("channel, day", [(1, "2021-01-01"), (1, "2019-01-01"), (2, "2020-04-03"), (None, "2020-04-03")])
-def test_late_early_and_unscheduled_views_form_no_hot_key(spark, plan_of, separate_partitions, monkeypatch, channel, day):
-    starts = [timedelta(minutes=minute) for minute in range(800)]
+@pytest.mark.usefixtures("plan_of", "separate_partitions")
+@pytest.mark.parametrize("channel, year", [(1, 2021), (1, 2019), (2, 2020), (None, 2020)])
+def test_late_early_and_unscheduled_views_form_no_hot_key(spark, monkeypatch, channel, year):
+    day, starts = f"{year}-04-03", [timedelta(minutes=minute) for minute in range(800)]
     aired = [(1, 5, at("00:00") + start, at("00:01") + start) for start in starts]
     views = rows.views(spark, [(7, channel, at("00:00", day) + start, at("00:05", day) + start) for start in starts])
     monkeypatch.setattr(tiles, "BROADCAST_BYTES", 2000)

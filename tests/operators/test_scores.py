@@ -82,10 +82,12 @@ def test_weights_decide_which_likeness_counts(spark, weights, similarities, seco
     facts = [(1, "Ann", "drama"), (2, "Ben", "drama"), (3, "Ann", "news")]
     shows = catalog(spark, [(show, None, [actor], None, [genre], None) for show, actor, genre in facts])
     profiles = similarity.show_profiles(shows, rows.vectors(spark, "tv_show_id", {}))
-    measured = similarity.with_similarity(small_table(spark, [(1, 2), (1, 3)], "show_a long, show_b long"), profiles, weights)
+    pairs = small_table(spark, [(1, 2), (1, 3)], "show_a long, show_b long")
+    measured = similarity.with_similarity(pairs, profiles, weights)
     assert sorted(tuples(measured, "show_b", "similarity")) == list(zip([2, 3], similarities))
 
-    pool = small_table(spark, [(7, 1, 1.0), (7, 2, 0.9), (7, 3, 0.9)], "user_id long, tv_show_id long, relevance double")
+    candidates = [(7, 1, 1.0), (7, 2, 0.9), (7, 3, 0.9)]
+    pool = small_table(spark, candidates, "user_id long, tv_show_id long, relevance double")
     picks = variety.diversify(pool, profiles, Reranking(list_length=2, similarity_weights=weights))
     assert sorted(tuples(picks, "rank", "tv_show_id")) == [(1, 1), (2, second_pick)]
 
