@@ -4,8 +4,8 @@ A transform lists, for every suffix in sorted order, the symbol before it. Symbo
 ends in a terminator of its own, written as 0, which sorts by the string's number and matches nothing.
 
 The merge is that of Holt and McMillan (2014): an interleave says which shard's row comes at each place, and one
-stable pass over the transforms makes it right for one more leading symbol. As in Egidi and Manzini (2017), the pass
-in which two neighbours first part is their common prefix, and settled rows are skipped.
+stable pass over the symbols before the rows makes it right for as many more leading symbols. As in Egidi and Manzini
+(2017), the pass in which two neighbours first part gives their common prefix, and settled rows are skipped.
 """
 
 from typing import NamedTuple
@@ -55,8 +55,8 @@ def merge(shards: list[np.ndarray], depth: int) -> Merged:
     longer = np.concatenate([first + _one_longer(shard) for first, shard in zip(firsts, shards)])
     empty = np.concatenate([first + np.arange(np.sum(shard == 0)) for first, shard in zip(firsts, shards)])
     interleave, common = _refine(symbols, longer, depth)
-    strings, lengths = _locate(symbols, longer, empty)
-    return Merged(strings[interleave], lengths[interleave], common)
+    strings, lengths = (values.take(interleave) for values in _locate(symbols, longer, empty))
+    return Merged(strings, lengths, np.minimum(common, lengths).clip(max=depth))
 
 
 def _one_longer(symbols: np.ndarray) -> np.ndarray:
@@ -66,36 +66,52 @@ def _one_longer(symbols: np.ndarray) -> np.ndarray:
     return rows
 
 
+def _strides(symbols: np.ndarray, longer: np.ndarray, stride: int, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's first `stride` symbols as one number, and the row of the suffix that starts so many earlier."""
+    leading, further = np.zeros(len(symbols), np.int64), np.arange(len(symbols))
+    in_front, empty = symbols.astype(np.int64) << (stride - 1) * bits, longer[symbols == 0]
+    for _ in range(stride):
+        leading[longer], further = in_front | leading >> bits, longer.take(further)
+        leading[empty] = 0
+    return leading, further
+
+
 def _refine(symbols: np.ndarray, longer: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """The interleave and the common prefixes.
+    """The interleave, and the common prefixes as if terminators matched each other.
 
-    Rows that agree on the known symbols form a block. They only ever move within it, so the places to which a block
-    sends its extended suffixes never change. A block of one row retires together with its place in `targets`.
+    A pass takes as many symbols as fit a machine word beside a row's place. Rows that agree on the known symbols
+    form a block, and `tails` holds the symbols behind those. Rows only ever move within their block, so the `targets`
+    to which it sends its extended suffixes never change. A block of one row sends its suffix once more and retires.
     """
-    by_symbol = np.argsort(symbols, kind="stable")
-    interleave, leading = longer[by_symbol], symbols[by_symbol]
-    common = np.where(run_heads(leading) | (leading == 0), 0, depth).astype(np.min_scalar_type(depth))
-    unsettled = targets = np.arange(len(symbols))
-    for known in range(1, depth):
-        if not len(unsettled):
-            break
-        rows, heads = interleave[unsettled], common[unsettled] < known
-        before = symbols[rows]
-        by_symbol = np.argsort(before, kind="stable")
-        whole_strings = len(before) - np.count_nonzero(before)
-        moved, places = by_symbol[whole_strings:], targets[whole_strings:]
-        interleave[places] = longer[rows][moved]
-        parted = places[1:][run_heads(np.cumsum(heads, dtype=np.int32)[moved])[1:]]
-        common[parted] = np.minimum(common[parted], known)
+    bits, place_bits = max(int(symbols.max()).bit_length(), 8), len(symbols).bit_length()
+    stride, last_symbol = (63 - place_bits) // bits, (1 << bits) - 1
+    leading, further = _strides(symbols, longer, stride, bits)
+    before = np.where(leading & last_symbol, leading << place_bits, 0).take(further)
+
+    # Each shard is in order already, so this sort only merges them.
+    rows = np.argsort(leading, kind="stable")
+    tails, places = leading.take(rows), np.arange(len(rows))
+    targets = np.argsort(tails & last_symbol > 0, kind="stable")
+    heads, unsettled = places == 0, np.ones(len(rows), bool)
+    interleave, common = np.empty_like(rows), np.where(heads, 0, depth)
+    for known in range(stride, depth + stride, stride):
+        parted = np.flatnonzero((run_heads(tails) | (tails & last_symbol == 0)) > heads)
+        differing_bits = np.frexp(tails.take(parted) ^ tails.take(parted - 1))[1]
+        common[places.take(parted)], heads[parted] = known - (differing_bits + bits - 1) // bits, True
+
         staying = ~(heads & np.append(heads[1:], True))
-        if 8 * np.count_nonzero(staying) < 7 * len(staying):
-            unsettled, targets = unsettled[staying], targets[staying[by_symbol]]
+        interleave[places], unsettled[places] = rows, staying
+        if not staying.any():
+            break
+        order = np.sort(before.take(rows) | np.arange(len(rows))) & (1 << place_bits) - 1
+        moved, targets = order.compress(unsettled.take(targets)), targets.compress(staying.take(order))
+        rows, tails, places, heads = further.take(rows.take(moved)), tails.take(moved), places[staying], heads[staying]
     return interleave, common
 
 
 def _locate(symbols: np.ndarray, longer: np.ndarray, empty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """String and length of every row's suffix, by walking all strings backwards from their `empty` suffixes."""
-    strings, lengths = np.empty(len(symbols), np.intp), np.empty(len(symbols), np.intp)
+    strings, lengths = np.empty((2, len(symbols)), np.int32)
     rows, owners, length = empty, np.arange(len(empty)), 0
     while len(rows):
         strings[rows], lengths[rows] = owners, length
