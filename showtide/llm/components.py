@@ -1,8 +1,8 @@
 """Distributed union-find.
 
 Every task merges the links that it sees and hands on one link per node, to the smallest node it was merged with.
-Between such passes each link jumps to its target's own target. These are the small-star and large-star steps of
-Kiveris et al. (2014), so the number of passes is polylogarithmic even for long chains.
+Between such passes a node's targets are linked to the smallest of them, and each link jumps to its target's own target.
+These are the small-star and large-star steps of Kiveris et al. (2014), so even a long chain takes few passes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,52 +14,68 @@ from pyspark.sql import functions as F
 
 from showtide.functions.arrays import flat_values, list_lengths
 from showtide.llm.batches import by_size
-from showtide.llm.tables import lookup, store
+from showtide.llm.tables import broadcast_if_small, lookup, store
 from showtide.sources.scratch import release
 
+FOREST = "node long, root long"
 
-def connected_components(adjacent: DataFrame, links_at_once: int = 500_000) -> DataFrame:
+_LINKS_AT_ONCE = 500_000
+
+
+def connected_components(forest: DataFrame) -> DataFrame:
     """`(node, root)` for every linked node but the smallest of its component, which is the `root`.
 
-    `adjacent` has a long `node` and an array of its `partners`; a node may come in any number of rows. The first
-    merge runs in the tasks that make those rows, so a dense group's links are never shuffled or written.
+    `forest` holds what `merge_links` or `merge_partners` made in any number of tasks. These run in the very tasks
+    that find the links, so a dense group's links are never shuffled or written.
     """
-    forest = store(_merged(adjacent, links_at_once))
+    forest = store(forest)
     while not (unsettled := store(_unsettled(forest))).isEmpty():
-        jumped = lookup(forest, unsettled, ["root"], spread=["node"])
-        links = jumped.select("node", F.array(F.coalesce("above", "root")).alias("partners"))
-        by_node = links.repartition("node").sortWithinPartitions("node")
-        superseded, forest = forest, store(_merged(by_node, links_at_once))
+        leaves = forest.join(broadcast_if_small(unsettled).select(F.col("root").alias("node")), "node", "left_anti")
+        inner = unsettled.select("root", F.array_min("above")).toDF("node", "root")
+        jumped = lookup(leaves.unionByName(inner), unsettled, ["root"], spread=["node"])
+        links = jumped.select("node", F.array(F.coalesce(F.array_min("above"), "root")).alias("partners"))
+        siblings = unsettled.select(F.array_min("above").alias("node"), F.col("above").alias("partners"))
+        superseded, forest = forest, store(merge_partners(links.unionByName(siblings)))
         release(superseded, unsettled)
     release(unsettled)
     return forest
 
 
-def _unsettled(forest: DataFrame) -> DataFrame:
-    """The nodes with several targets, and the targets that have a target, each with the smallest node `above` it."""
-    sources = forest.select(F.col("node").alias("root"), F.col("root").alias("above"))
-    ends = sources.unionByName(forest.select("root"), allowMissingColumns=True)
-    seen = ends.groupBy("root").agg(F.min("above").alias("above"), F.count("*").alias("links"))
-    return seen.where(F.col("above").isNotNull() & (F.col("links") > 1)).drop("links")
-
+def merge_partners(adjacent: DataFrame) -> DataFrame:
+    """`merge_links` over each partition of rows with a long `node` and an array of its `partners`."""
 
-def _merged(adjacent: DataFrame, links_at_once: int) -> DataFrame:
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, count = [np.zeros((2, 0), np.int64)], 0
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for rows in by_size(list_lengths(batch["partners"]), links_at_once):
+            for rows in by_size(list_lengths(batch["partners"]), _LINKS_AT_ONCE):
                 nodes, partners = batch["node"][rows].to_numpy(), batch["partners"][rows]
-                waiting.append(np.stack([np.repeat(nodes, list_lengths(partners)), flat_values(partners)]))
-                count += waiting[-1].shape[1]
-                if count >= links_at_once:
-                    # More links of the last node may follow, so its own waits for them.
-                    stars = _stars(np.hstack(waiting))
-                    held = stars[0] == nodes[-1]
-                    yield pa.record_batch(list(stars[:, ~held]), ["node", "root"])
-                    waiting, count = [stars[:, held]], 0
-        yield pa.record_batch(list(_stars(np.hstack(waiting))), ["node", "root"])
-
-    return adjacent.select("node", "partners").mapInArrow(merge, "node long, root long")
+                yield np.stack([np.repeat(nodes, list_lengths(partners)), flat_values(partners)])
+
+    return adjacent.select("node", "partners").mapInArrow(lambda batches: merge_links(links(batches)), FOREST)
+
+
+def merge_links(pieces: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Rows of a `FOREST` that connects the same nodes as the links, which come as pairs of rows of node ids."""
+    waiting, count = [np.zeros((2, 0), np.int64)], 0
+    for piece in pieces:
+        waiting.append(piece)
+        count += piece.shape[1]
+        if count >= _LINKS_AT_ONCE:
+            waiting, count = [_stars(np.hstack(waiting))], 0
+            if waiting[0].shape[1] >= _LINKS_AT_ONCE:
+                yield pa.record_batch(list(waiting[0]), ["node", "root"])
+                waiting = [waiting[0][:, :0]]
+    yield pa.record_batch(list(_stars(np.hstack(waiting))), ["node", "root"])
+
+
+def _unsettled(forest: DataFrame) -> DataFrame:
+    """The nodes with several links and the targets that have a link, each with the targets `above` it.
+
+    A merge leaves one link per node, so a node has no more targets than there were merges.
+    """
+    sources = forest.select(F.col("node").alias("root"), F.col("root").alias("above"))
+    ends = sources.unionByName(forest.select("root"), allowMissingColumns=True)
+    seen = ends.groupBy("root").agg(F.collect_set("above").alias("above"), F.count("*").alias("links"))
+    return seen.where((F.size("above") > 0) & (F.col("links") > 1)).drop("links")
 
 
 def _stars(links: np.ndarray) -> np.ndarray:

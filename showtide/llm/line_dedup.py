@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from showtide.llm.batches import balanced
 from showtide.llm.collisions import colliding_records
-from showtide.llm.components import connected_components
+from showtide.llm.components import connected_components, merge_partners
 from showtide.llm.documents import IDENTITY, identified, text_of
 from showtide.llm.line_signatures import BINS, band_keys, rows_per_band, shingles_of
 from showtide.llm.tables import lookup, store
@@ -116,7 +116,7 @@ def _components(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
     merged = blocks.where(F.col("blocks") > 1).join(roots, "node", "left")
     crowds = store(merged.withColumn("node", F.coalesce("root", "node")).drop("root"))
     across = _verified_links(_tiles_across_blocks(crowds, likeness.block_lines), likeness)
-    complete = connected_components(across.unionByName(roots.select("node", F.array("root").alias("partners"))))
+    complete = connected_components(across.unionByName(roots))
     release(roots, crowds)
     return complete
 
@@ -148,7 +148,7 @@ def _verified_links(tiled: DataFrame, likeness: Likeness) -> DataFrame:
             yield pa.record_batch({"node": [node for node, _ in found], "partners": [[other] for _, other in found]})
 
     gathered = tiled.select("tile", "node", "line").repartition("tile").sortWithinPartitions("tile", "node")
-    return gathered.mapInArrow(verify, "node long, partners array<long>")
+    return merge_partners(gathered.mapInArrow(verify, "node long, partners array<long>"))
 
 
 def _spanning_links(tile: Iterable[tuple[int, int, str]], likeness: Likeness) -> Iterator[tuple[int, int]]:

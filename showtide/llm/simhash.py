@@ -15,7 +15,7 @@ from xxhash import xxh64_intdigest
 
 from showtide.functions.arrays import to_lists
 from showtide.llm.batches import balanced
-from showtide.llm.components import connected_components
+from showtide.llm.components import connected_components, merge_partners
 from showtide.llm.covering import COVERING_RADIUS, anchors_within, home_anchors, nearness_tables
 from showtide.llm.documents import IDENTITY, identified
 from showtide.llm.tables import lookup, shuffle_partitions, store
@@ -114,7 +114,8 @@ def _resident_blocks(homes: DataFrame) -> DataFrame:
 
 
 def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
-    roots = connected_components(close_fingerprints(distinct, max_distance)).withColumnRenamed("node", "fingerprint")
+    forest = merge_partners(close_fingerprints(distinct, max_distance))
+    roots = connected_components(forest).withColumnRenamed("node", "fingerprint")
     return distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
 
 

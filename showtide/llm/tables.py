@@ -27,7 +27,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def broadcast_if_small(table: DataFrame, limit: int) -> DataFrame:
+def broadcast_if_small(table: DataFrame, limit: int = _BROADCAST_BYTES) -> DataFrame:
     """A stored table, marked for broadcasting if it has at most `limit` bytes."""
     return F.broadcast(table) if scratch.stored_bytes(table) <= limit else table
 
