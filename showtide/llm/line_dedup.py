@@ -7,26 +7,28 @@ Only the first line of each component stays.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showtide.llm.batches import balanced
+from showtide.llm.batches import balanced, run_heads
 from showtide.llm.collisions import colliding_records
-from showtide.llm.components import connected_components, merge_partners
+from showtide.llm.components import FOREST, connected_components, merge_links
 from showtide.llm.documents import IDENTITY, identified, text_of
-from showtide.llm.line_signatures import BINS, band_keys, rows_per_band, shingles_of
+from showtide.llm.line_signatures import BINS, band_keys, jaccard_matrix, rows_per_band, shingle_codes
 from showtide.llm.tables import lookup, store
 from showtide.sources.scratch import release
 
 _PLACE = [*IDENTITY, "line_no"]
 _BAND = np.dtype([("key", np.int64), ("digest", np.int64)])
 _BYTES_AT_ONCE = 1 << 18
-_LINKS_AT_ONCE = 10_000
+
+# A line takes a block's room for one line per 2^12 bytes. Its digest's low bits tell how much, as a power of two.
+_USUAL_LINE_BITS = 12
+_ROOM_MASK = 31
 
 
 @dataclass(frozen=True)
@@ -66,9 +68,10 @@ def _first_lines(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """For each document that has any, the numbers of its lines that are the first of their component."""
     numbered = identified(docs).select(*IDENTITY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     lines = numbered.where(_has_word(F.col("line"))).withColumn("line", F.trim("line"))
-    lines = lines.withColumn("digest", F.xxhash64("line"))
+    room = F.greatest(F.ceil(F.log2(F.octet_length("line"))) - _USUAL_LINE_BITS, F.lit(0))
+    lines = lines.withColumn("digest", F.xxhash64("line").bitwiseAND(~_ROOM_MASK).bitwiseOR(room))
 
-    # Equal lines, told by 128 bits of hashes, become one node without their text being shuffled.
+    # Equal lines, told by two hashes, become one node without their text being shuffled.
     firsts = lines.groupBy("digest", F.xxhash64("digest", "line")).agg(F.min(F.struct(*_PLACE)).alias("place"))
     nodes = store(firsts.select("digest", "place", F.monotonically_increasing_id().alias("node")))
 
@@ -96,11 +99,10 @@ def _bucket_members(lines: DataFrame, count: int, likeness: Likeness) -> DataFra
             yield records.ravel()
 
     shared = store(colliding_records(lines.select("digest", "line"), bands, _BAND, count * (BINS // rows)).distinct())
-    contents = shared.groupBy("key").agg(
-        F.count("*").alias("size"), F.min("digest").alias("least"), F.bit_xor("digest").alias("checksum")
-    )
-    different = contents.groupBy("size", "least", "checksum").agg(F.min("key").alias("key"))
-    buckets = store(different.select("key", F.ceil(F.col("size") / likeness.block_lines).alias("blocks")))
+    blocks = F.least(F.ceil(F.sum(_room()) / likeness.block_lines), F.count("*")).alias("blocks")
+    contents = shared.groupBy("key").agg(blocks, F.min("digest").alias("least"), F.bit_xor("digest").alias("checksum"))
+    different = contents.groupBy("blocks", "least", "checksum").agg(F.min("key").alias("key"))
+    buckets = store(different.select("key", "blocks"))
     members = store(lookup(shared, buckets, ["key"], spread=["digest"], how="inner"))
     release(shared, buckets)
     return members
@@ -123,56 +125,55 @@ def _components(members: DataFrame, texts: DataFrame, likeness: Likeness) -> Dat
 
 def _tiles_across_blocks(crowds: DataFrame, block_lines: int) -> DataFrame:
     """Lets the lines outside a bucket's largest component meet every block. No other pair can add a link."""
-    sizes = crowds.groupBy("key", "node").count()
-    outsiders = F.sum("count") - F.max("count")
-    plans = sizes.groupBy("key").agg(
-        F.max(F.struct("count", "node"))["node"].alias("largest"), F.ceil(outsiders / block_lines).alias("parts")
-    )
+    sizes = crowds.groupBy("key", "blocks", "node").agg(F.sum(_room()).alias("room"))
+    parts = F.least(F.ceil((F.sum("room") - F.max("room")) / block_lines), F.max("blocks")).alias("parts")
+    plans = sizes.groupBy("key").agg(F.max(F.struct("room", "node"))["node"].alias("largest"), parts)
     planned = lookup(crowds, store(plans.where(F.col("parts") > 0)), ["key"], spread=["digest"], how="inner")
 
     def each_of(count: str) -> Column:
         return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
-    own_part = F.pmod("digest", F.col("parts"))
+    own_part = F.pmod(F.xxhash64("digest"), F.col("parts"))
     as_host = F.transform(each_of("parts"), lambda part: F.xxhash64("key", "block", part))
     as_guest = F.transform(each_of("blocks"), lambda block: F.xxhash64("key", block, own_part))
     tiles = F.when(F.col("node") == F.col("largest"), as_host).otherwise(F.array_union(as_host, as_guest))
     return planned.select(F.explode(tiles).alias("tile"), "node", "line")
 
 
-def _verified_links(tiled: DataFrame, likeness: Likeness) -> DataFrame:
-    def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for part in balanced(batches, "line", _BYTES_AT_ONCE) for row in zip(*part.to_pydict().values()))
-        links = (link for _, tile in groupby(rows, itemgetter(0)) for link in _spanning_links(tile, likeness))
-        for found in batched(links, _LINKS_AT_ONCE):
-            yield pa.record_batch({"node": [node for node, _ in found], "partners": [[other] for _, other in found]})
-
-    gathered = tiled.select("tile", "node", "line").repartition("tile").sortWithinPartitions("tile", "node")
-    return merge_partners(gathered.mapInArrow(verify, "node long, partners array<long>"))
-
+def _room() -> Column:
+    return F.expr(f"shiftleft(1L, int(digest & {_ROOM_MASK}))")
 
-def _spanning_links(tile: Iterable[tuple[int, int, str]], likeness: Likeness) -> Iterator[tuple[int, int]]:
-    """Just enough links to connect what is similar in one tile: one from each line to each group that it joins.
 
-    A line is held as its difference from the tile's first line. Differences of near copies are tiny, and two of
-    them differ exactly as their lines do.
-    """
-    pivot, groups = None, []
-    for _, node, line in tile:
-        own = shingles_of(line, likeness.shingle)
-        pivot = pivot or own
-        size, change = len(own), own ^ pivot
-        joined, apart = [(node, size, change)], []
-        for group in groups:
-            for other, other_size, other_change in group:
-                differing = 0 if other == node else len(change) + len(other_change) - 2 * len(change & other_change)
-                if (size + other_size - differing) / (size + other_size + differing) >= likeness.threshold:
-                    yield node, other
-                    joined += group
-                    break
-            else:
-                apart.append(group)
-        groups = [*apart, joined]
+def _verified_links(tiled: DataFrame, likeness: Likeness) -> DataFrame:
+    """A forest that connects the lines of each tile that are alike."""
+
+    def links(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        for batch in _whole_tiles(batches):
+            (codes, owners), nodes = shingle_codes(batch["line"], likeness.shingle), batch["node"].to_numpy()
+            firsts = np.append(np.flatnonzero(run_heads(batch["tile"].to_numpy())), len(nodes))
+            pairs = []
+            for first, (begin, end) in zip(firsts.tolist(), pairwise(owners.searchsorted(firsts).tolist())):
+                alike = jaccard_matrix(codes[begin:end], owners[begin:end] - first) >= likeness.threshold
+                pairs.append(np.array(alike.nonzero()) + first)
+            pairs = np.hstack(pairs)
+            yield nodes[pairs[:, pairs[0] < pairs[1]]]
+
+    gathered = tiled.select("tile", "node", "line").repartition("tile").sortWithinPartitions("tile")
+    return gathered.mapInArrow(lambda batches: merge_links(links(batches)), FOREST)
+
+
+def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by tile, in small batches that part no tile."""
+    held, held_tile = [], None
+    for batch in balanced(batches, "line", _BYTES_AT_ONCE):
+        tiles = batch["tile"].to_numpy()
+        cut = int(tiles.searchsorted(tiles[-1]))
+        if tiles[-1] != held_tile and (held or cut):
+            yield pa.concat_batches([*held, batch[:cut]])
+            held = []
+        held, held_tile = [*held, batch[cut:]], tiles[-1]
+    if held:
+        yield pa.concat_batches(held)
 
 
 def _has_word(text: Column) -> Column:

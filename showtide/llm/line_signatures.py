@@ -1,4 +1,4 @@
-"""MinHash signatures of lines over character shingles, cut into bands.
+"""How alike lines are by their character shingles: MinHash bands to find candidates, and the exact measure.
 
 One hash per shingle fills all bins of a signature (one-permutation hashing, Li et al. 2012). A bin that stays empty
 borrows from the first filled one in a fixed random order (Shrivastava 2017), so two lines agree on any bin with the
@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from showtide.llm.batches import mixed, text_bytes
+from showtide.functions.arrays import stripes
+from showtide.llm.batches import mixed, run_heads, text_bytes
 
 BINS = 256
 
@@ -17,6 +18,7 @@ _VALUE_BITS = 24
 _EMPTY = np.uint32(0xFFFFFFFF)
 _SHIFTS = np.concatenate([[0], np.random.default_rng(0).permutation(np.arange(1, BINS))])
 _PROBES_AT_ONCE = 4
+_SHINGLES_AT_ONCE = 4096
 
 # The multipliers of MurmurHash3's 32-bit finaliser.
 _SPREAD, _FINISH = np.uint32(0x85EBCA6B), np.uint32(0xC2B2AE35)
@@ -32,11 +34,6 @@ def rows_per_band(threshold: float, recall: float) -> int:
     return max((rows for rows in range(1, BINS + 1) if collision_chance(threshold, rows) >= recall), default=1)
 
 
-def shingles_of(line: str, shingle: int) -> set[str]:
-    """A line shorter than a shingle is its own only shingle."""
-    return {line[first : first + shingle] for first in range(max(len(line) - shingle, 0) + 1)}
-
-
 def band_keys(lines: pa.Array, shingle: int, rows: int) -> np.ndarray:
     """One 64-bit key for each band (first axis) of each line (second axis)."""
     bands = BINS // rows
@@ -47,12 +44,40 @@ def band_keys(lines: pa.Array, shingle: int, rows: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _binned_minima(lines: pa.Array, shingle: int) -> np.ndarray:
+def shingle_codes(lines: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit code for every shingle of the lines in turn, and the number of the line that has it."""
+    points, lengths = _code_points(lines, shingle)
+    codes = np.zeros(len(points) - shingle, np.uint64)
+    for first in range(shingle):
+        codes = mixed(codes ^ points[first : first + len(codes)])
+    whole = np.ones(len(codes), bool)
+    whole[np.cumsum(lengths)[:, None] - np.arange(1, shingle)] = False
+    return codes[whole], np.repeat(np.arange(len(lines)), lengths - shingle + 1)
+
+
+def jaccard_matrix(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """The similarities among a few lines, from their `shingle_codes`. Shared shingles are a matrix product."""
+    count, order = owners[-1] + 1, np.argsort(codes)
+    owners, columns = owners[order], np.cumsum(run_heads(codes[order])) - 1
+    shared = np.zeros((count, count))
+    for stripe in stripes(int(columns[-1]) + 1, _SHINGLES_AT_ONCE):
+        entries = slice(*columns.searchsorted((stripe.start, stripe.stop)))
+        holds = np.zeros((count, stripe.stop - stripe.start), np.float32)
+        holds[owners[entries], columns[entries] - stripe.start] = 1
+        shared += holds @ holds.T
+    sizes = shared.diagonal()
+    return shared / (sizes[:, None] + sizes - shared)
+
+
+def _code_points(lines: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """All characters with some padding behind them, and each line's length. A short line is padded to one shingle."""
     padded = pc.utf8_rpad(lines, shingle, "\n")
-    lengths = pc.utf8_length(padded).to_numpy()
     joined = text_bytes(padded)[0].tobytes().decode() + "\n" * shingle
-    points = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
+    return np.frombuffer(joined.encode("utf-32-le"), np.uint32), pc.utf8_length(padded).to_numpy()
+
 
+def _binned_minima(lines: pa.Array, shingle: int) -> np.ndarray:
+    points, lengths = _code_points(lines, shingle)
     hashes = np.zeros(len(points) - shingle, np.uint32)
     for first in range(shingle):
         hashes += points[first : first + len(hashes)]
