@@ -4,31 +4,45 @@ A watched show has preference 1 and confidence 1 + alpha * weight; every other s
 
 Spark ML's solver gathers a show's whole audience in one task. Here the pairs are dealt into tiles once for each side,
 an audience too large for one tile being spread over many, and only the factors move from one half-step to the next.
+A side's factors are broadcast while they are few enough, and joined to the tiles beyond that. The solver is the same.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showtide.columns import SHOW, USER
 from showtide.concurrency import side_by_side
-from showtide.functions.arrays import positions_in, stripes, to_lists, to_matrix
+from showtide.functions.arrays import flat_values, positions_in, stripes, to_lists, to_matrix
 from showtide.functions.draws import normal_vector
 from showtide.functions.vectors import vector_sum
 from showtide.operators.embeddings import gram_matrix
 from showtide.operators.retrieval import Scorer
-from showtide.operators.tiles import TILE, TileKernel, block_of, map_tiles, place_tiles, tiles_for
+from showtide.operators.tiles import (
+    TILE,
+    TileKernel,
+    block_of,
+    map_placed_tiles,
+    map_tiles,
+    may_broadcast,
+    place_tiles,
+    tiles_for,
+)
 from showtide.settings import SEED
 from showtide.sources.scratch import LoopState, materialize, release
 
 # The most pairs that one task solves. A show with a larger audience has its equations summed over many tasks.
 PAIRS_PER_TILE = 500_000
 
+# Few enough for their equations to stay in the processor's cache.
+_SYSTEMS_AT_ONCE = 32
+
 
 @dataclass(frozen=True)
 class Als:
@@ -48,18 +62,22 @@ def recommend(matrix: DataFrame, n: int = 50, model: Als = Als(), keep_seen: boo
 
 def fit(matrix: DataFrame, model: Als = Als()) -> Scorer:
     """The user and the show factors. A vector's penalty is multiplied by its number of pairs (Zhou et al. 2008)."""
-    user_state, show_state = LoopState(), LoopState()
     start = matrix.select(USER).distinct().withColumn("vec", normal_vector(model.factors, 0.1, model.seed, USER))
     sides = [partial(_Side, matrix, own, other, model) for own, other in ((USER, SHOW), (SHOW, USER))]
-    by_user, by_show, users = side_by_side(matrix.sparkSession, *sides, partial(user_state.advance, start))
+    by_user, by_show = side_by_side(matrix.sparkSession, *sides)
+    users, shows = (
+        _BroadcastFactors(matrix.sparkSession) if may_broadcast(side.factor_bytes) else _JoinedFactors()
+        for side in (by_user, by_show)
+    )
     try:
+        users.replace(start)
         for _ in range(max(model.iterations, 1)):
-            shows = show_state.advance(by_show.solve(users, pair_penalty=model.regularization))
-            users = user_state.advance(by_user.solve(shows, pair_penalty=model.regularization))
+            shows.replace(by_show.solve(users, pair_penalty=model.regularization))
+            users.replace(by_user.solve(shows, pair_penalty=model.regularization))
     finally:
         by_user.free()
         by_show.free()
-    return Scorer(users, shows)
+    return Scorer(*side_by_side(matrix.sparkSession, users.finish, shows.finish))
 
 
 def fold_in_users(matrix: DataFrame, shows: DataFrame, model: Als = Als()) -> DataFrame:
@@ -69,7 +87,7 @@ def fold_in_users(matrix: DataFrame, shows: DataFrame, model: Als = Als()) -> Da
     """
     by_user = _Side(matrix, USER, SHOW, model)
     try:
-        return materialize(by_user.solve(shows.select(SHOW, "vec"), own_penalty=model.regularization))
+        return materialize(by_user.solve(_JoinedFactors(shows.select(SHOW, "vec")), own_penalty=model.regularization))
     finally:
         by_user.free()
 
@@ -80,14 +98,60 @@ class _Tiles:
     def __init__(self, pairs: DataFrame, by: str, count: int) -> None:
         self.count = count
         self.pairs = place_tiles(pairs.withColumn(TILE, block_of(count, by)), count).persist()
-        self.routes = materialize(self.pairs.select(TILE, "key").distinct())
 
-    def run(self, vectors: DataFrame, kernel: TileKernel, schema: str) -> DataFrame:
-        return map_tiles(self.pairs, self.routes.join(vectors, "key"), self.count, kernel, schema, left_is_placed=True)
+    @cached_property
+    def routes(self) -> DataFrame:
+        return materialize(self.pairs.select(TILE, "key").distinct())
 
     def free(self) -> None:
         self.pairs.unpersist()
-        release(self.routes)
+        if "routes" in vars(self):
+            release(self.routes)
+
+
+class _JoinedFactors:
+    """The current vectors of one side as a table, of which each tile is sent the rows that it needs."""
+
+    def __init__(self, table: DataFrame | None = None) -> None:
+        self._state, self._table = LoopState(), table
+
+    def replace(self, vectors: DataFrame) -> None:
+        self._table = self._state.advance(vectors)
+
+    def gram(self, dim: int) -> np.ndarray:
+        return gram_matrix(self._table, dim)
+
+    def meet(self, tiles: _Tiles, kernel: TileKernel, schema: str) -> DataFrame:
+        routed = tiles.routes.join(self._table.toDF("key", "vec"), "key")
+        return map_tiles(tiles.pairs, routed, tiles.count, kernel, schema, left_is_placed=True)
+
+    def finish(self) -> DataFrame:
+        return self._table
+
+
+class _BroadcastFactors:
+    """The same for a side whose vectors every executor can hold. A half-step is then one scan without a shuffle."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._shared: Broadcast | None = None
+
+    def replace(self, vectors: DataFrame) -> None:
+        self._schema, self._rows = vectors.schema, vectors.toDF("key", "vec").toArrow().sort_by("key")
+        superseded, self._shared = self._shared, self._spark.sparkContext.broadcast(self._rows)
+        if superseded is not None:
+            superseded.destroy()
+
+    def gram(self, dim: int) -> np.ndarray:
+        vectors = flat_values(self._rows["vec"]).reshape(-1, dim)
+        return vectors.T @ vectors
+
+    def meet(self, tiles: _Tiles, kernel: TileKernel, schema: str) -> DataFrame:
+        return map_placed_tiles(tiles.pairs, self._shared, kernel, schema)
+
+    def finish(self) -> DataFrame:
+        self._shared.destroy()
+        return materialize(self._spark.createDataFrame(self._rows.rename_columns(self._schema.names), self._schema))
 
 
 class _Side:
@@ -97,7 +161,8 @@ class _Side:
         self.own, self.dim = own, model.factors
         pairs = matrix.select(own, other, model.alpha * F.col("weight")).toDF("id", "key", "weight")
         sizes = pairs.groupBy("id").count()
-        total, largest = (size or 0 for size in sizes.agg(F.sum("count"), F.max("count")).first())
+        ids, total, largest = (size or 0 for size in sizes.agg(F.count("*"), F.sum("count"), F.max("count")).first())
+        self.factor_bytes = 8 * ids * (self.dim + 1)
         tiles, self.spread = tiles_for(matrix.sparkSession, total, PAIRS_PER_TILE), None
         if largest > PAIRS_PER_TILE:
             hot = materialize(sizes.where(F.col("count") > PAIRS_PER_TILE))
@@ -105,12 +170,14 @@ class _Side:
             pairs = pairs.join(hot, "id", "left_anti")
         self.whole = _Tiles(pairs, "id", tiles)
 
-    def solve(self, fixed: DataFrame, pair_penalty: float = 0.0, own_penalty: float = 0.0) -> DataFrame:
+    def solve(
+        self, fixed: _JoinedFactors | _BroadcastFactors, pair_penalty: float = 0.0, own_penalty: float = 0.0
+    ) -> DataFrame:
         """One half-step: this side's vectors, given the `fixed` ones of the other side."""
-        vectors, dim = fixed.toDF("key", "vec"), self.dim
-        shared = gram_matrix(vectors, dim) + own_penalty * np.eye(dim)
+        dim = self.dim
+        shared = fixed.gram(dim) + own_penalty * np.eye(dim)
         solve_whole = partial(_solve_tile, shared=shared, pair_penalty=pair_penalty)
-        whole = self.whole.run(vectors, solve_whole, f"{self.own} long, vec array<double>")
+        whole = fixed.meet(self.whole, solve_whole, f"{self.own} long, vec array<double>")
         if self.spread is None:
             return whole
 
@@ -119,7 +186,7 @@ class _Side:
             return to_lists(_solutions(to_matrix(system).reshape(-1, dim, dim + 1), shared))
 
         write_down = partial(_equations_of_tile, pair_penalty=pair_penalty)
-        parts = self.spread.run(vectors, write_down, "id long, row long, terms array<double>")
+        parts = fixed.meet(self.spread, write_down, "id long, row long, terms array<double>")
         summed = parts.groupBy("id", "row").agg(vector_sum("terms", dim + 1).alias("terms"))
         system = F.flatten(F.sort_array(F.collect_list(F.struct("row", "terms")))["terms"])
         return whole.union(summed.groupBy("id").agg(system.alias("system")).select("id", solve_summed("system")))
@@ -139,7 +206,7 @@ def _systems(pairs: pa.Table, fixed: pa.Table, pair_penalty: float) -> Iterator[
     pairs, rows = pairs.filter(rows >= 0), rows[rows >= 0]
     weights = pairs["weight"].to_numpy()
     ids, firsts, counts = np.unique(pairs["id"].to_numpy(), return_index=True, return_counts=True)
-    for stripe in stripes(len(ids), 256):
+    for stripe in stripes(len(ids), _SYSTEMS_AT_ONCE):
         systems = np.empty((stripe.stop - stripe.start, dim, dim + 1))
         for system, first, count in zip(systems, firsts[stripe], counts[stripe]):
             own, weight = vectors[rows[first : first + count]], weights[first : first + count]

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -100,6 +101,18 @@ def map_tiles(
     return left_tiles.cogroup(place_tiles(right, tiles).groupBy(TILE)).applyInArrow(run, schema)
 
 
+def map_placed_tiles(placed: DataFrame, right: Broadcast, kernel: TileKernel, schema: str) -> DataFrame:
+    """`map_tiles` for a result of `place_tiles` whose tiles all have one broadcast Arrow table as their right side."""
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (tile := [batch for batch in batches if batch.num_rows]) and right.value.num_rows:
+            for columns in kernel(pa.Table.from_batches(tile), right.value):
+                yield pa.record_batch(columns, layout)
+
+    return placed.mapInArrow(run, schema)
+
+
 def rows_for_tiles(tiled: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """The rows of `lookup` that each tile refers to, once per tile instead of once per referring row."""
     return tiled.select(TILE, key).distinct().join(lookup, key, how)

@@ -45,6 +45,17 @@ def test_als_gives_the_same_factors_whether_or_not_a_hot_show_is_split(spark, mo
     assert_same_table(split.shows, whole.shows)
 
 
+@pytest.mark.parametrize("limit", [0, 1000], ids=["neither side", "only the shows"])
+def test_als_gives_the_same_factors_whichever_side_is_broadcast(spark, monkeypatch, limit):
+    matrix, model = rows.matrix(spark, rows.skewed_weights()), als.Als(factors=3, iterations=2)
+    broadcast = als.fit(matrix, model)
+    monkeypatch.setattr(tiles, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(als, "PAIRS_PER_TILE", 35)
+    joined = als.fit(matrix, model)
+    assert_same_table(joined.users, broadcast.users)
+    assert_same_table(joined.shows, broadcast.shows)
+
+
 def test_summed_equations_give_the_same_factors(spark, monkeypatch):
     matrix = rows.matrix(spark, rows.skewed_weights())
     shows = rows.vectors(spark, "tv_show_id", np.random.default_rng(0).normal(size=(24, 4)))
