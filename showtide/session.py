@@ -13,7 +13,9 @@ _SETTINGS = {
 }
 
 # On one machine, shuffles are small and Spark's defaults would merge them into fewer tasks than there are cores.
+# Every sort and aggregation of every task would also claim a page of 64 MB, however few its rows.
 _LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.driver.memory": "8g",
     "spark.sql.ui.explainMode": "simple",
