@@ -1,4 +1,6 @@
-"""Common given names and made-up surnames, by script and gender. They serve to find people and to stand in for them."""
+"""Common given names, and the parts of made-up names, by script and gender. They find people and stand in for them."""
+
+from itertools import product
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Madame Monsieur Mme Señor Señora Sr Sra".split()
 
@@ -19,19 +21,39 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλειος Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης Χρήστος".split(),
 }
 
-_STEMS = {
+# Made-up given names, for a corpus in which the common ones all belong to real people. No list is shorter than above.
+_GIVEN_STEMS = {
+    "Latin": "Al Bel Cor Dar Flor Jul Lor Mar Ros Val".split(),
+    "Cyrillic": "Вел Добр Люб Мил Рад Свет".split(),
+    "Greek": "Αριστ Θε Καλλ Κλε Φιλ".split(),
+}
+_GIVEN_ENDINGS = {
+    ("Latin", "female"): "ella etta iana ina issa".split(),
+    ("Latin", "male"): "ando bert ian ius win".split(),
+    ("Cyrillic", "female"): "омира ослава".split(),
+    ("Cyrillic", "male"): "омир ослав".split(),
+    ("Greek", "female"): "οδώρα ονίκη".split(),
+    ("Greek", "male"): "όδωρος οκλής".split(),
+}
+SPARE_GIVEN_NAMES = {
+    kind: [stem + end for stem in _GIVEN_STEMS[kind[0]] for end in endings] for kind, endings in _GIVEN_ENDINGS.items()
+}
+
+# A made-up surname is a stem and an ending, with as many syllables between them as it takes to tell people apart.
+SURNAME_STEMS = {
     "Latin": "Ald Ash Bram Brent Cald Dun Elm Fair Glen Hart Holl Kings Lang Marl North Oak Pem Rad Stan Wick".split(),
     "Cyrillic": "Берез Ветр Гром Дуб Журавл Звон Клен Лист Мороз Озер Полян Сокол Туман Холм".split(),
     "Greek": "Αλεξ Ανδρ Βασιλ Γιανν Δημητρ Ζαφειρ Λαμπρ Μαρκ Νικολ Πετρ Σταυρ Χριστ".split(),
 }
-_ENDINGS = {
+SURNAME_ENDINGS = {
     ("Latin", "any"): "berg bourne brook bury by combe croft dale field ford ham ley mann mont stead ton wood".split(),
     ("Cyrillic", "female"): "ова ина ская".split(),
     ("Cyrillic", "male"): "ов ин ский".split(),
     ("Greek", "female"): "άκη ίδου οπούλου".split(),
     ("Greek", "male"): "άκης ίδης όπουλος".split(),
 }
-SURNAMES = {kind: [stem + end for stem in _STEMS[kind[0]] for end in endings] for kind, endings in _ENDINGS.items()}
+_SOUNDS = {"Latin": ("aeiou", "bdfgklmnrstv"), "Cyrillic": ("аеиоу", "бвгдклмнрст"), "Greek": ("αειο", "γδκλμνπρστ")}
+SYLLABLES = {script: list(map("".join, product(*sounds))) for script, sounds in _SOUNDS.items()}
 
 # How the surnames of women end in the scripts that mark them.
 FEMININE_ENDING = "[аяαάηήυύ]$"

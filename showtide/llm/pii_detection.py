@@ -14,17 +14,46 @@ from showtide.llm.person_names import GIVEN_NAMES, TITLES
 # How the keys of widely used services begin.
 KEY_PREFIX = r"(?:AKIA|ASIA|gh[pousr]_|sk-|xox[abpr]-)"
 
+# The length of an IBAN, and the countries whose IBANs are that long (ISO 13616).
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|NL",
+    19: "SI",
+    20: "AT|EE|LT|LU",
+    21: "CH|HR|LI|LV",
+    22: "BG|DE|GB|IE|RS",
+    24: "CZ|ES|RO|SE|SK",
+    25: "PT",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC",
+    28: "CY|HU|PL",
+    29: "BR|UA",
+    31: "MT",
+}
+_IBANS = "|".join(rf"(?:{codes})\d\d(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items())
+_HEXTET = r"(?::\p{XDigit}{1,4})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_FORMATS = {
+_LETTERED_FORMATS = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,127}+@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++){1,8}",
+    "iban": rf"(?=[A-Z]{{2}}\d)(?:{_IBANS})",
+    "ipv6_address": r"(?=\p{XDigit}{4}:)(?i:[23]...|f[cd]..|fe80)"
+    rf"(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})",
+}
+_NUMERIC_FORMATS = {
     "ip_address": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
     "card": r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[.-]\d{4}"
     r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}(?!\.\d)",
 }
+_FORMATS = _LETTERED_FORMATS | _NUMERIC_FORMATS
+
+# A service's key, a JSON web token, the body of a private key, or what is assigned to a name like `password`.
 _SECRET = (
     rf"{KEY_PREFIX}(?=[a-z_-]*+[A-Z0-9])[A-Za-z0-9_-]{{16,}}+"
+    r"|eyJ[\w-]{8,1024}+\.eyJ[\w-]{8,}+\.[\w-]{16,}+"
+    r"|(?<=\n)(?<=PRIVATE KEY-----\r?\n)[A-Za-z0-9+/=\r\n]{16,}(?<=\S)"
     r"""|(?<=[=:] ?["']?)(?<=(?i:[_-]key|apikey|token|secret|password|passwd)["']? ?[=:] ?["']?)"""
     r"""(?!(?<=: )\p{L}++(?!\p{N}))[^\s"',;]{6,}(?<=[\p{L}\p{N}=])"""
 )
@@ -34,8 +63,8 @@ _PERSON = (
     rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}})(?:(?:{'|'.join(TITLES)})\.? (?:{_GIVEN}){{0,2}}|(?:{_GIVEN}){{1,2}})"
     r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?"
 )
-_NUMBERS = "|".join(pattern for kind, pattern in _FORMATS.items() if kind != "email")
-_STRUCTURED = rf"{_FORMATS['email']}|{_SECRET}|(?=[\d+(])(?:{_NUMBERS})"
+_NUMBERS = rf"(?=[\d+(])(?:{'|'.join(_NUMERIC_FORMATS.values())})"
+_STRUCTURED = "|".join([*_LETTERED_FORMATS.values(), _SECRET, _NUMBERS])
 _OPEN, _CLOSE = r"(?<![\p{L}\p{N}_])(?:", r")(?![\p{L}\p{N}_])"
 _COUNTRY_CODE = r"^\+(?:\d{1,3}(?=\D)|[17]|\d\d)"
 
@@ -62,24 +91,39 @@ def entity(mention: Column, names: Column) -> Column:
     kind = F.when(F.array_contains(names, mention) & F.array_contains(word_list(_ALL_GIVEN), mention), "given_name")
     kind = kind.when(F.array_contains(names, mention), "surname")
     for name, pattern in _FORMATS.items():
-        valid = luhn_sum(digits_of(mention)) % 10 == 0 if name == "card" else F.lit(True)
+        valid = luhn_sum(ungrouped(mention)) % 10 == 0 if name == "card" else F.lit(True)
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(valid, name))
 
     def with_value(found: Column) -> Column:
-        number = digits_of(F.regexp_replace(mention, _COUNTRY_CODE, ""))
-        value = F.when(found == "email", F.lower(mention)).when(is_number(found), number).otherwise(mention)
+        number = ungrouped(F.regexp_replace(mention, _COUNTRY_CODE, ""))
+        value = F.when(ignores_case(found), F.lower(mention)).when(is_number(found), number).otherwise(mention)
         return F.struct(found.alias("kind"), value.alias("value"))
 
     return given(kind.otherwise("secret"), with_value)
 
 
 def is_number(kind: Column) -> Column:
-    """Whether entities of this kind are their digits, however these are grouped."""
-    return kind.isin("card", "national_id", "phone")
+    """Whether entities of this kind are their digits and capitals, however these are grouped."""
+    return kind.isin("card", "iban", "national_id", "phone")
+
+
+def ignores_case(kind: Column) -> Column:
+    """Whether entities of this kind are the same in capitals."""
+    return kind.isin("email", "ipv6_address")
+
+
+def ungrouped(text: Column) -> Column:
+    return F.regexp_replace(text, "[^0-9A-Z]", "")
+
+
+def iban_check_digits(country: Column, account: Column) -> Column:
+    """The two digits that leave a remainder of 1 modulo 97, letters counting as 10 to 35."""
 
+    def appended(rest: Column, character: Column) -> Column:
+        return (rest * F.when(character > "9", 100).otherwise(10) + F.conv(character, 36, 10).cast("int")) % 97
 
-def digits_of(text: Column) -> Column:
-    return F.regexp_replace(text, r"\D", "")
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), appended)
+    return F.lpad((98 - rest).cast("string"), 2, "0")
 
 
 def luhn_sum(digits: Column) -> Column:

@@ -6,6 +6,7 @@ corpus. A surrogate that another entity has already, or that is itself a real va
 """
 
 import hashlib
+import hmac
 import string
 from functools import reduce
 
@@ -13,21 +14,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showtide.functions.projections import computed_once
+from showtide.llm import person_names
 from showtide.llm import pii_detection as detection
 from showtide.llm.documents import IDENTITY, identified, text_of
 from showtide.llm.expressions import given, word_list
-from showtide.llm.person_names import FEMININE_ENDING, GIVEN_NAMES, SURNAMES
 from showtide.llm.tables import lookup, store
 from showtide.sources.scratch import release
 
 _ENTITY = ["kind", "value"]
 
-# A character is replaced by one of its own class. Letters of any other class become consonants.
+# A character is replaced by one of its own class.
 _CLASSES = ["aeiou", "bcdf", "ghjklmnpqrstvwxyz", "àáâäèéêëìíîïòóôöùúûü", "аеиоуыэюя", "бвгджзклмнпрстфхцчш"]
 _CLASSES += ["αεηιουω", "βγδζθκλμνξπρστφχψ"]
 _CLASSES += [letters.upper() for letters in _CLASSES] + [string.digits]
 _HEX_CLASSES = ["abcdef", "ABCDEF", string.digits]
 
+# Any other letter is replaced by one of these code points of its script, and in any other script by a Latin one.
+_SCRIPT_LETTERS = {
+    "Greek": range(0x3B1, 0x3C2),
+    "Cyrillic": range(0x430, 0x449),
+    "Armenian": range(0x561, 0x587),
+    "Hebrew": range(0x5D0, 0x5EB),
+    "Arabic": range(0x627, 0x63B),
+    "Devanagari": range(0x915, 0x929),
+    "Thai": range(0xE01, 0xE2F),
+    "Georgian": range(0x10D0, 0x10F1),
+    "Hiragana": range(0x3042, 0x3094),
+    "Katakana": range(0x30A2, 0x30F4),
+    "Han": range(0x4E00, 0x9FA6, 200),
+    "Hangul": range(0xAC00, 0xD7A4, 112),
+}
+
 _DRAWS_PER_RETRY = 8
 _PASSES_IN_FORMAT = 3
 _MAX_PASSES = 40
@@ -36,10 +53,11 @@ _MAX_PASSES = 40
 def replace_pii(docs: DataFrame, key: bytes) -> DataFrame:
     """`(doc_id, text, n_replaced, replacements)` for every row; `replacements` lists kinds and surrogates in order.
 
-    The kinds are email, ip_address, card, national_id, phone, secret, given_name and surname. A text without any
-    comes back unchanged, and a null text stays null. Rows with null or repeated ids each get their own text's
-    result. Where a format has too few free values left, surrogates grow: names become double names, and other values
-    get more digits. The `key` becomes part of the query plan, so keep Spark's logs as private as the key.
+    The kinds are email, ip_address, ipv6_address, card, iban, national_id, phone, secret, given_name and surname. A
+    text without any comes back unchanged, and a null text stays null. Rows with null or repeated ids each get their
+    own text's result. Where a format has too few free values left, given names become made-up ones, surnames get more
+    syllables, and other values more digits. The `key` becomes part of the query plan, so keep Spark's logs as private
+    as the key.
     """
     suspects = identified(docs).where(detection.may_have_mentions(F.col("text")))
     named = suspects.select(*IDENTITY, "text", computed_once(names=detection.name_parts(F.col("text"))))
@@ -73,19 +91,23 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     In each pass the waiting entities bid for their first free draw, and the smallest value wins a contested one.
     """
     waiting = real = store(entities.select(*_ENTITY).distinct())
-    taken, won = real.withColumnRenamed("value", "surrogate"), []
+    taken, won, outbid = real.withColumnRenamed("value", "surrogate"), [], []
     for number in range(_MAX_PASSES):
         draws = range(number * _DRAWS_PER_RETRY, (number + 1) * _DRAWS_PER_RETRY) if number else [0]
         seeded = waiting.withColumn("draw", F.explode(F.lit(list(draws))))
         seeded = seeded.select("*", computed_once(seed=_hmac(key, F.concat_ws("\n", "kind", "draw", "value"))))
-        drawn = seeded.select(*_ENTITY, "draw", computed_once(surrogate=_draw(max(number + 1 - _PASSES_IN_FORMAT, 0))))
+        surrogate = _draw(max(number + 1 - _PASSES_IN_FORMAT, 0))
+        if number + 1 == _PASSES_IN_FORMAT:
+            surrogate = F.coalesce(_spare_given_name(key), surrogate)
+        drawn = seeded.select(*_ENTITY, "draw", computed_once(surrogate=surrogate))
         free = drawn.join(taken, ["kind", "surrogate"], "left_anti")
         bids = free.groupBy(*_ENTITY).agg(F.min_by("surrogate", "draw").alias("surrogate"))
         won.append(store(bids.groupBy("kind", "surrogate").agg(F.min("value").alias("value"))))
         waiting, taken = store(waiting.join(won[-1], _ENTITY, "left_anti")), taken.unionByName(won[-1].drop("value"))
+        outbid.append(waiting)
         if waiting.isEmpty():
             assigned = store(reduce(DataFrame.unionByName, won))
-            release(real, *won)
+            release(real, *won, *outbid)
             return assigned
     raise RuntimeError("The corpus holds nearly all values of some format, so no distinct surrogates are left")
 
@@ -103,17 +125,23 @@ def _below(limit: Column, place: Column | int) -> Column:
 
 
 def _draw(growth: int) -> Column:
-    """A canonical value like the row's `value`, decided by its `seed` and longer by `growth` digits or names."""
+    """A canonical value like the row's `value`, decided by its `seed` and the longer the more `growth` it has."""
     kind, value = F.col("kind"), F.col("value")
     service = F.regexp_extract(value, f"^{detection.KEY_PREFIX}", 0)
-    head = F.when(kind == "card", F.left(value, F.lit(1))).otherwise(service)
+    public = F.when(kind == "card", 1).when(kind.isin("iban", "ipv6_address"), 4)
+    head = F.coalesce(F.left(value, public), service)
     tail = F.when(kind == "email", F.regexp_extract(value, r"\.[^.]+$", 0)).otherwise("")
     size = F.length(value) - F.length(head) - F.length(tail) - (kind == "card").cast("int")
     middle = F.concat(F.substring(value, F.length(head) + 1, size), F.lit("0" * growth))
 
     def finished(drawn: Column) -> Column:
         check_digit = F.pmod(-detection.luhn_sum(F.concat(drawn, F.lit("0"))), F.lit(10))
-        return F.concat(drawn, F.when(kind == "card", check_digit.cast("string")).otherwise(tail))
+        country, account = F.substring(drawn, 1, 2), F.substr(drawn, F.lit(5))
+        return (
+            F.when(kind == "card", F.concat(drawn, check_digit.cast("string")))
+            .when(kind == "iban", F.concat(country, detection.iban_check_digits(country, account), account))
+            .otherwise(F.concat(drawn, tail))
+        )
 
     return (
         F.when(kind.isin("given_name", "surname"), _name(growth))
@@ -126,15 +154,23 @@ def _scrambled(text: Column) -> Column:
     def with_classes(classes: Column) -> Column:
         def replaced(character: Column, place: Column) -> Column:
             own = F.get(F.filter(classes, lambda members: members.contains(character)), 0)
-            members = F.coalesce(own, F.when(character.rlike(r"\p{L}"), _CLASSES[2]), character)
+            members = F.coalesce(own, F.when(character.rlike(r"\p{L}"), _letters_like(character)), character)
             return given(members, lambda chosen: F.substring(chosen, _below(F.length(chosen), place) + 1, 1))
 
         return F.array_join(F.transform(F.split(text, ""), replaced), "")
 
-    is_hex = text.rlike(r"^\p{XDigit}+$")
+    is_hex = text.rlike(r"^[\p{XDigit}:]+$")
     return given(F.when(is_hex, word_list(_HEX_CLASSES)).otherwise(word_list(_CLASSES)), with_classes)
 
 
+def _letters_like(letter: Column) -> Column:
+    """Letters of the same script and case."""
+    alphabets = {rf"\p{{Is{script}}}": "".join(map(chr, points)) for script, points in _SCRIPT_LETTERS.items()}
+    scripts = [F.when(letter.rlike(script), alphabet) for script, alphabet in alphabets.items()]
+    small = F.coalesce(*scripts, F.lit(string.ascii_lowercase))
+    return given(small, lambda letters: F.when(letter.rlike(r"\p{Lu}"), F.upper(letters)).otherwise(letters))
+
+
 def _ip_address(keep_widths: bool) -> Column:
     def octet(old: Column, place: Column) -> Column:
         if not keep_widths:
@@ -145,18 +181,45 @@ def _ip_address(keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split("value", r"\."), octet).cast("array<string>"), ".")
 
 
+def _one_of(words: list[str], place: Column | int) -> Column:
+    return F.get(word_list(words), _below(F.lit(len(words)), place))
+
+
 def _name(growth: int) -> Column:
-    """A name from the list of the same script and gender. Surnames in any other script get Latin ones."""
-    value = F.col("value")
-    pools = [F.when(F.array_contains(word_list(names), value), word_list(names)) for names in GIVEN_NAMES.values()]
-    for (script, gender), names in SURNAMES.items():
-        same_gender = F.lit(True) if gender == "any" else value.rlike(FEMININE_ENDING) == (gender == "female")
-        pools.append(F.when(value.rlike(rf"^\p{{Is{script}}}") & same_gender, word_list(names)))
+    """A name of the same script and gender, with as many hyphens. Surnames in any other script get Latin ones."""
+    value, syllables = F.col("value"), 2 * growth
+
+    def made_up(script: str, gender: str, part: Column) -> Column:
+        middle = [person_names.SYLLABLES[script]] * syllables
+        pools = [person_names.SURNAME_STEMS[script], *middle, person_names.SURNAME_ENDINGS[script, gender]]
+        return F.concat(*[_one_of(pool, part * len(pools) + place) for place, pool in enumerate(pools)])
+
+    def surname(old: Column, part: Column) -> Column:
+        choices = []
+        for script, gender in person_names.SURNAME_ENDINGS:
+            fits = old.rlike(rf"^\p{{Is{script}}}")
+            if gender != "any":
+                fits &= old.rlike(person_names.FEMININE_ENDING) == (gender == "female")
+            choices.append(F.when(fits, made_up(script, gender, part)))
+        return F.coalesce(*choices, made_up("Latin", "any", part))
+
+    common = person_names.GIVEN_NAMES.values() if growth == 0 else ()
+    given_names = [F.when(F.array_contains(word_list(names), value), _one_of(names, 0)) for names in common]
+    return F.coalesce(*given_names, F.array_join(F.transform(F.split(value, "-"), surname), "-"))
+
+
+def _spare_given_name(key: bytes) -> Column:
+    """The made-up name that the key sets aside for a common given name alone, so that it is never contested."""
 
-    def drawn(pool: Column) -> Column:
-        return F.concat_ws("-", *[F.get(pool, _below(F.size(pool), part)) for part in range(growth + 1)])
+    def keyed(name: str) -> bytes:
+        return hmac.digest(key, name.encode(), "sha256")
 
-    return given(F.coalesce(*pools, word_list(SURNAMES["Latin", "any"])), drawn)
+    common, spare = [], []
+    for kind, names in person_names.GIVEN_NAMES.items():
+        common += names
+        spare += sorted(person_names.SPARE_GIVEN_NAMES[kind], key=keyed)[: len(names)]
+    set_aside = F.map_from_arrays(word_list(common), word_list(spare))
+    return F.when(F.col("kind") == "given_name", F.try_element_at(set_aside, F.col("value")))
 
 
 def _spelled_like_mention() -> Column:
@@ -164,14 +227,15 @@ def _spelled_like_mention() -> Column:
     mention, value, surrogate = F.col("mention"), F.col("value"), F.col("surrogate")
 
     def digit(character: Column, place: Column) -> Column:
-        position = F.length(value) - F.length(detection.digits_of(F.substr(mention, place + 2)))
-        return F.when(character.rlike(r"\d") & (position > 0), F.substring(surrogate, position, 1)).otherwise(character)
+        position = F.length(value) - F.length(detection.ungrouped(F.substr(mention, place + 2)))
+        in_value = character.rlike("[0-9A-Z]") & (position > 0)
+        return F.when(in_value, F.substring(surrogate, position, 1)).otherwise(character)
 
     grown = F.substr(surrogate, F.length(value) + 1)
     grouped = F.concat(F.array_join(F.transform(F.split(mention, ""), digit), ""), grown)
     return (
         F.when(surrogate.isNull(), mention)
         .when(detection.is_number(F.col("kind")), grouped)
-        .when((F.col("kind") == "email") & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(detection.ignores_case(F.col("kind")) & (mention == F.upper(mention)), F.upper(surrogate))
         .otherwise(surrogate)
     )
