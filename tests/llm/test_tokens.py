@@ -41,6 +41,13 @@ def with_character_map(rule: str, squeezes: bool) -> bytes:
     return b"".join(raw for number, _, raw in fields if number < 3) + b"\x1a" + size + settings
 
 
+def without_byte_pieces(model_type: int) -> bytes:
+    """The model's other pieces as a unigram (1) or BPE (2) model, to which rare characters are unknown."""
+    fields = pieces._fields(with_character_map("nmt_nfkc", squeezes=True))
+    kept = (raw for number, value, raw in fields if number == 3 or number == 1 and b"<0x" not in value)
+    return b"".join(kept) + bytes([2 << 3 | 2, 2, 3 << 3, model_type])
+
+
 @pytest.mark.parametrize("name", [COUNTING_TOKENIZER, PIECE_MODEL])
 def test_counts_equal_those_of_the_library(spark, name):
     counted = token_counts.count_tokens(documents(spark, ROWS), tokenizer_file(name), batch_bytes=500)
@@ -86,6 +93,18 @@ def test_spans_lead_through_a_compiled_character_map_to_the_source(rule, squeeze
         assert (ids.tolist(), list(zip(bounds[:-1], bounds[1:]))) == (expected["ids"], expected["offsets"]), text
 
 
+@pytest.mark.parametrize("model_type", [1, 2], ids=["unigram", "bpe"])
+def test_an_unknown_piece_spans_the_characters_that_it_stands_for(model_type):
+    source, unknown = without_byte_pieces(model_type), 0
+    model, library = pieces.PieceModel(source), SentencePieceProcessor(model_proto=source)
+    for text in map(str.encode, [*jumbles(1500), " ".join(jumbles(1500))]):
+        ids, bounds = model.encode(text)
+        expected = library.encode_as_offset_mapping(text)
+        assert (ids.tolist(), list(zip(bounds[:-1], bounds[1:]))) == (expected["ids"], expected["offsets"]), text
+        unknown += library.unk_id() in ids
+    assert unknown > 100
+
+
 def test_marks_have_empty_spans():
     model = pieces.PieceModel(Path(tokenizer_file(PIECE_MODEL)).read_bytes())
     ids, bounds = model.encode(b"the end", begin=True, end=True)
