@@ -91,7 +91,7 @@ class LogStream:
 
     @cached_property
     def _index(self) -> AsOfIndex:
-        return matching.index_airings(self.airings)
+        return matching.index_airings(self.airings).for_many_lookups()
 
     def _labelled(self, parsed: DataFrame) -> DataFrame:
         return matching.label_views(cleaning.clean_views(parsed), self._index)
