@@ -164,7 +164,7 @@ class PopularityStore:
         self.decay_days = decay_days
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("as_of", "last_view")
+        return popularity.current_popularity(self.table.read(), self.decay_days)
 
     def upsert(self, batch: Batch, views: DataFrame) -> None:
         """Add a batch of matched views, however late. Shows without new views decay too."""
@@ -172,7 +172,7 @@ class PopularityStore:
             return
         arrived = materialize(popularity.daily_popularity(views, self.decay_days))
         sums = arrived.unionByName(self.table.read()) if self.table.exists else arrived
-        self.table.replace([0], popularity.current_popularity(sums, self.decay_days), F.lit(0), batch)
+        self.table.replace([0], popularity.aged_popularity(sums, self.decay_days), F.lit(0), batch)
         release(arrived)
 
 
