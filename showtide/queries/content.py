@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showtide.concurrency import side_by_side
 from showtide.operators import embeddings, features, neighbors, retrieval, terms
@@ -90,8 +91,11 @@ def kg_learned_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kg_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 unseen shows closest to each user's history in the space of `kg_learned_encoder`."""
-    return _by_profile(Dataset(spark, data_dir), _learned_graph_vectors)
+    """The 100 unseen shows closest to each user's history in the space of `kg_learned_encoder`.
+
+    Scores have the six decimals by which they are ranked, so they never rise along a list.
+    """
+    return _by_profile(Dataset(spark, data_dir), _learned_graph_vectors).withColumn("score", F.round("score", 6))
 
 
 def _by_terms(data: Dataset, store_weights: Callable[[Workspace, DataFrame], DataFrame]) -> DataFrame:
