@@ -83,14 +83,14 @@ class InteractionStore:
         if self.table.has_applied(batch):
             return
         next_part = max(self.table.parts, default=-1) + 1
-        self.table.replace([], interactions.interaction_totals(views), F.lit(next_part), batch)
+        self.table.replace([], interactions.interaction_totals(views), next_part, batch)
         if _is_due(self.table, self._waiting(), [self.MERGED]):
             self.merge()
 
     def merge(self) -> None:
         """Merge the waiting batches in now."""
         if self._waiting():
-            self.table.replace(self.table.parts, self.read(), F.lit(self.MERGED))
+            self.table.replace(self.table.parts, self.read(), self.MERGED)
 
     def _waiting(self) -> list[int]:
         return [part for part in self.table.parts if part != self.MERGED]

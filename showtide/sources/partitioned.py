@@ -58,13 +58,18 @@ class PartitionedTable:
         located = [files.locate(self.spark, folder) for folder in self._live_folders(self._record(), parts)]
         return sum(file_system.getContentSummary(location).getLength() for file_system, location in located)
 
-    def replace(self, parts: Iterable[int], rows: DataFrame, part: Column, batch: Batch | None = None) -> None:
-        """Put `rows` in place of the partitions `parts` and of those they fall in, and note `batch` as applied."""
+    def replace(self, parts: Iterable[int], rows: DataFrame, part: Column | int, batch: Batch | None = None) -> None:
+        """Put `rows` in place of the partitions `parts` and of those they fall in, and note `batch` as applied.
+
+        A number as `part` puts all rows in that partition, which spares the shuffle that gathers them by partition.
+        """
         record = self._record()
         in_first_slot = [int(number) for number, slot in record["live"].items() if slot == 0]
-        placed = rows.withColumn("part", part).withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
+        placed = rows.withColumn("part", F.lit(part)).withColumn("slot", F.col("part").isin(in_first_slot).cast("int"))
+        if isinstance(part, Column):
+            placed = placed.hint("rebalance", "part")
         written = Observation()
-        observed = placed.hint("rebalance", "part").observe(written, F.collect_set("part").alias("parts"))
+        observed = placed.observe(written, F.collect_set("part").alias("parts"))
         observed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", ["part", "slot"])
 
         emptied = set(parts)
