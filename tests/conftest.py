@@ -44,6 +44,15 @@ def separate_partitions(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(setting)
 
 
+@pytest.fixture
+def rows_per_batch(spark: SparkSession) -> Iterator[int]:
+    """Makes Spark hand rows to Python in tiny batches, so that a test meets the seams between them."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 7)
+    yield 7
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
     return Workspace(spark, str(tmp_path / "workspace"))
