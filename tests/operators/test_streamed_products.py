@@ -42,3 +42,12 @@ def test_viewers_vote_for_audience_neighbors_a_few_at_a_time(spark):
     matrix, votes = rows.matrix(spark, WEIGHTS), WEIGHTS @ nearest(WEIGHTS.T, 6)
     lists = neighbors.recommend(matrix, neighbors.audience_neighbors(matrix, k=6), 5)
     assert_best_of(lists, votes, (votes > 0) & (WEIGHTS == 0), 5)
+
+
+@pytest.mark.usefixtures("small_pieces_only")
+def test_viewers_vote_for_term_neighbors_a_few_at_a_time(spark):
+    terms = np.maximum(np.random.default_rng(1).normal(size=(30, WEIGHTS.shape[1])), 0)
+    weights = rows.matrix(spark, terms).selectExpr("tv_show_id", "concat('term ', user_id) AS term", "weight")
+    votes = WEIGHTS @ nearest(terms.T, 6)
+    lists = neighbors.recommend(rows.matrix(spark, WEIGHTS), neighbors.term_neighbors(weights, k=6), 10)
+    assert_best_of(lists, votes, (votes > 0) & (WEIGHTS == 0), 10)
