@@ -51,3 +51,11 @@ def test_viewers_vote_for_term_neighbors_a_few_at_a_time(spark):
     votes = WEIGHTS @ nearest(terms.T, 6)
     lists = neighbors.recommend(rows.matrix(spark, WEIGHTS), neighbors.term_neighbors(weights, k=6), 10)
     assert_best_of(lists, votes, (votes > 0) & (WEIGHTS == 0), 10)
+
+
+@pytest.mark.usefixtures("small_pieces_only")
+def test_a_large_audience_meets_itself_a_few_shows_at_a_time(spark, monkeypatch):
+    weights = rows.skewed_weights(200, 40)
+    monkeypatch.setattr(sparse, "ENTRIES_PER_TILE", np.count_nonzero(weights) // 10)
+    cosines = nearest(weights.T, 6)
+    assert_best_of(neighbors.audience_neighbors(rows.matrix(spark, weights), k=6), cosines, cosines > 0, 6)
